@@ -1,0 +1,52 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Give the folder that the cluster shares for intermediate results.
+
+    Only a session that runs on one machine may do without the setting.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsdesk-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Name an unused folder inside the shared one, grouped under this application's id."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/newsdesk-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once into a Parquet table in the shared folder and read it from there.
+
+    Besides cutting the lineage, this tells Spark the table's true size. A later join
+    broadcasts it only if it is small, and otherwise shuffles it and splits skewed partitions.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the actions inside the block; lost blocks are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
