@@ -5,11 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.jobs.clean import DEFAULT_RULES, CleaningReport, CleaningRules, clean_articles
-from newsdesk.jobs.convert import convert_payloads
+from newsdesk.jobs.convert import convert_landed
 from newsdesk.jobs.ingest import delivered_months, ingest_months
 from newsdesk.jobs.load import load_articles
 from newsdesk.jobs.outcomes import Outcomes
-from newsdesk.sources.raw_zone import read_raw
 from newsdesk.sources.scratch import new_folder
 from newsdesk.sources.warehouse import Warehouse
 
@@ -56,7 +55,6 @@ def update_archive(
     """
     months = delivered_months(deliveries) if months is None else months
     ingested = ingest_months(deliveries, months, archive.raw_dir, archive.ledger_dir)
-    landed = read_raw(deliveries.sparkSession, archive.raw_dir)
-    converted = convert_payloads(landed, archive.monthly_dir)
+    converted = convert_landed(deliveries.sparkSession, archive.raw_dir, archive.monthly_dir)
     loaded = load_articles(archive.monthly_dir, archive.warehouse)
     return ArchiveRun(ingested, converted, loaded, clean_articles(archive.warehouse, rules=rules))

@@ -9,9 +9,10 @@ from newsdesk import schema
 from newsdesk.jobs.outcomes import Outcomes, save_outcomes
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.payloads import explode_documents_or_reason, monthly_payloads, with_status
-from newsdesk.sources.monthly import replace_feed_periods, scan_converted
+from newsdesk.sources.monthly import has_periods, replace_feed_periods, scan_converted
 from newsdesk.sources.raw_folders import scan_raw_folders
-from newsdesk.sources.scratch import cached
+from newsdesk.sources.raw_zone import read_raw
+from newsdesk.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,20 @@ def convert_archive(
 
     With `feed_id`, the folder itself is that feed's.
     """
-    return convert_payloads(monthly_payloads(scan_raw_folders(spark, json_dir, feed_id)), monthly_dir)
+    raw_files = scan_raw_folders(spark, json_dir, feed_id)
+    return convert_payloads(monthly_payloads(raw_files), monthly_dir)
+
+
+def convert_landed(
+    spark: SparkSession, raw_dir: str, monthly_dir: str, only_new: bool = True
+) -> Outcomes:
+    """Convert the raw zone's payloads: those whose month is not in the store yet, or all."""
+    payloads = read_raw(spark, raw_dir)
+    if only_new and has_periods(spark, monthly_dir):
+        stored = scan_converted(spark, monthly_dir).select(schema.FEED_PERIOD).distinct()
+        new = payloads.select(schema.FEED_PERIOD).join(stored, schema.FEED_PERIOD, "left_anti")
+        payloads = payloads.join(materialize(new), schema.FEED_PERIOD, "left_semi")
+    return convert_payloads(payloads, monthly_dir)
 
 
 def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:

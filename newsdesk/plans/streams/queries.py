@@ -15,12 +15,10 @@ from newsdesk.streaming.runtime import replay
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate deliveries as they arrive and keep each month's newest valid payload."""
-    raw_dir, state_dir = new_folder(spark, "raw"), new_folder(spark, "deliveries")
-    replay(
-        read_table(spark, data_dir, "deliveries"),
-        lambda stream: ingest.start_delivery_ingest(stream, raw_dir, state_dir),
-    )
-    return ingest.read_delivery_outcomes(spark, state_dir)
+    output_dir = new_folder(spark, "archive")
+    deliveries = read_table(spark, data_dir, "deliveries")
+    replay(deliveries, lambda stream: ingest.start_delivery_ingest(stream, output_dir))
+    return ingest.read_delivery_outcomes(spark, output_dir)
 
 
 def stream_convert_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +39,10 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_manifest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each feed's counters and month statuses current from the outcome reports."""
-    state_dir = new_folder(spark, "reports")
+    output_dir = new_folder(spark, "reports")
     ingest_log = read_table(spark, data_dir, "ingest_log")
-    replay(ingest_log, lambda stream: ingest.start_manifest_state(stream, state_dir))
-    return ingest.read_manifest_state(spark, state_dir)
+    replay(ingest_log, lambda stream: ingest.start_manifest_state(stream, output_dir))
+    return ingest.read_manifest_state(spark, output_dir)
 
 
 def stream_latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,14 @@ from newsdesk.streaming import runtime
 
 
 def start_delivery_ingest(
-    deliveries: DataFrame, raw_dir: str, state_dir: str, interval: str | None = None
+    deliveries: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each month's newest valid payload in the raw zone, and count its deliveries.
 
+    The raw zone is `<output_dir>/raw`, so the output folder may be the root of an archive.
     A batch lands its winners before it records them, so a replayed batch lands the same again.
     """
-    table = _delivery_state(deliveries.sparkSession, state_dir)
+    table = _delivery_state(deliveries.sparkSession, output_dir)
 
     def land_and_tally(batch: DataFrame) -> DataFrame:
         arrived = with_period(batch)
@@ -48,15 +49,15 @@ def start_delivery_ingest(
             )
         )
         winners = merged.select("winner.delivery_id")
-        write_raw(arrived.join(winners, "delivery_id", "left_semi"), raw_dir)
+        write_raw(arrived.join(winners, "delivery_id", "left_semi"), f"{output_dir}/raw")
         return merged
 
     return runtime.merge_batches(deliveries, table, land_and_tally, interval)
 
 
-def read_delivery_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
+def read_delivery_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read how many deliveries each month received and rejected, and which one it holds."""
-    tallies = _delivery_state(spark, state_dir).read()
+    tallies = _delivery_state(spark, output_dir).read()
     return tallies.select(
         *schema.FEED_PERIOD,
         "received",
@@ -97,7 +98,7 @@ def ingest_new_files(
 
 
 def start_manifest_state(
-    ingest_log: DataFrame, state_dir: str, interval: str | None = None
+    ingest_log: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each month's counters and latest status current from reports that repeat or are late.
 
@@ -110,13 +111,13 @@ def start_manifest_state(
         F.count_if(status == schema.FAILED).alias("failures"),
         F.max(F.struct("logged_at", "entry_id", "status")).alias("latest"),
     )
-    return runtime.store_updates(tallies, _report_state(ingest_log.sparkSession, state_dir), interval)
+    return runtime.store_updates(tallies, _report_state(ingest_log.sparkSession, output_dir), interval)
 
 
-def read_manifest_state(spark: SparkSession, state_dir: str) -> DataFrame:
+def read_manifest_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read each feed's counters, its months by current status, and the time of its last report."""
     status = F.col("latest.status")
-    feeds = _report_state(spark, state_dir).read().groupBy("feed_id")
+    feeds = _report_state(spark, output_dir).read().groupBy("feed_id")
     return feeds.agg(
         F.sum("successes").alias("success_count"),
         F.sum("failures").alias("failed_count"),
@@ -126,7 +127,8 @@ def read_manifest_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def _delivery_state(spark: SparkSession, root: str) -> VersionedTable:
+def _delivery_state(spark: SparkSession, output_dir: str) -> VersionedTable:
+    root = f"{output_dir}/delivery-outcomes"
     return VersionedTable(spark, root, schema.FEED_PERIOD, schema.DELIVERY_TALLY)
 
 
