@@ -13,26 +13,23 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """Parse one JSON object into a struct with the given fields, written as DDL.
-
-    The result is null unless the whole text is one well-formed object whose fields fit their
-    types. Spark's parser stops after the first value and would overlook anything behind it, so
-    the text is parsed as the first item of a list whose second item marks the end.
-    """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
-    frame = f"items array<struct<{fields}, _end_of_text boolean>>, unparsed string"
-    intact = F.filter(
-        F.array(F.from_json(framed, frame, _STANDARD_JSON)),
-        lambda parsed: F.isnull(parsed["unparsed"]) & F.get(parsed["items"], 1)["_end_of_text"],
-    )
-    return F.get(F.get(intact, 0)["items"], 0)
+# Any JSON string; where it is the key of a string value, that value's quotes without its content.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_AND_QUOTES = rf'("{_STRING_CONTENT}")(?:(:"){_STRING_CONTENT}("))?'
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Tell whether the whole text is one well-formed JSON object."""
-    return F.isnotnull(parse_object(text, "_unused string"))
+    return F.isnotnull(_parse_whole(text, "_unused string", despite_errors=F.lit(False)))
+
+
+def parse_object(text: ColumnOrName, fields: str) -> Column:
+    """Parse a JSON object into a struct with the given fields, written as DDL.
+
+    The struct is null unless the whole text is one well-formed object. A field that does not fit
+    its type is null. Spark flags both faults alike, so a flagged text is parsed a second time.
+    """
+    return _parse_whole(text, fields, despite_errors=is_json_object(text))
 
 
 def nested_field(parent: ColumnOrName, name: str) -> Column:
@@ -40,20 +37,25 @@ def nested_field(parent: ColumnOrName, name: str) -> Column:
     return parse_object(parent, f"`{name}` string")[name]
 
 
-def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant value."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(spark_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(spark_type))
-        .when(spark_type != "VOID", "number")
-        .otherwise("null")
-    )
-
-
 def field_types(document: ColumnOrName) -> Column:
-    """List the top-level keys of a JSON object, each with the JSON type of its value."""
-    fields = F.map_entries(F.from_json(document, "map<string, variant>"))
-    return F.array_distinct(F.transform(fields, lambda f: F.struct(f["key"], json_type(f["value"]))))
+    """List the top-level keys of a compact JSON object, each with the JSON type of its value."""
+
+    def typed(field: Column) -> Column:
+        value = field["value"]
+        json_type = (
+            F.when(F.isnull(value), "null")
+            .when(value == "", "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(field["key"], json_type)
+
+    # Read as text, the string "12" would look like the number, so strings are emptied first.
+    emptied = F.regexp_replace(document, _KEY_AND_QUOTES, "$1$2$3")
+    fields = F.map_entries(F.from_json(emptied, "map<string, string>"))
+    return F.array_distinct(F.transform(fields, typed))
 
 
 def payload_documents(body: ColumnOrName) -> Column:
@@ -61,7 +63,7 @@ def payload_documents(body: ColumnOrName) -> Column:
 
     The result is null if the payload is malformed or has no such array.
     """
-    documents = parse_object(body, "response struct<docs array<string>>")["response"]["docs"]
+    documents = _response(body)["docs"]
     # As text, a string that holds JSON looks like a document. Only a payload with a string that
     # starts with a brace can have one, so only such a payload is parsed again to blank them.
     typed = F.try_variant_get(F.try_parse_json(body), "$.response.docs", "array<variant>")
@@ -75,16 +77,16 @@ def payload_documents(body: ColumnOrName) -> Column:
 
 def payload_doc_count(body: ColumnOrName) -> Column:
     """Count the documents of a payload; an unusable payload has none."""
-    return F.coalesce(F.array_size(payload_documents(body)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(_response(body)["docs"]), F.lit(0)).cast("bigint")
 
 
 def payload_defect(body: ColumnOrName) -> Column:
     """Name the first structural check that a payload without documents fails."""
-    response = parse_object(body, "response struct<docs string>")["response"]
+    response = _response(body)
     return (
         F.when(~is_json_object(body), "malformed")
         .when(F.isnull(response), "missing_response")
-        .when(F.isnull(payload_documents(body)), "missing_docs")
+        .when(F.isnull(response["docs"]), "missing_docs")
         .otherwise("empty")
     )
 
@@ -99,23 +101,40 @@ def keyword_list(keywords: Column, element: StructType = schema.KEYWORD) -> Colu
 
     An element that is no object becomes null, and so does a field that does not fit its type.
     """
-    array = F.when(keywords.startswith("["), keywords)
-    as_text = StructType([StructField(name, StringType()) for name in element.names])
-    # One stray element fails the parse of the whole array; only then is each parsed on its own.
-    one_by_one = F.transform(
-        F.from_json(array, "array<string>"),
-        lambda item: F.when(item.startswith("{"), F.from_json(item, as_text)),
-    )
-    tags = F.coalesce(F.from_json(array, ArrayType(as_text)), one_by_one)
 
     def typed(tag: Column) -> Column:
         fields = [tag[field.name].try_cast(field.dataType).alias(field.name) for field in element]
         return F.when(F.isnotnull(tag), F.struct(*fields))
 
-    return F.transform(tags, typed)
+    array = F.when(keywords.startswith("["), keywords)
+    as_text = ArrayType(StructType([StructField(name, StringType()) for name in element.names]))
+    # One stray element fails the fast parse of the whole array; a variant tolerates it.
+    tolerant = F.try_parse_json(array).try_cast(as_text)
+    return F.transform(F.coalesce(F.from_json(array, as_text), tolerant), typed)
 
 
 def multimedia_count(multimedia: ColumnOrName) -> Column:
     """Count the elements of a JSON array or the keys of an object; anything else gives 0."""
     keys = F.array_size(F.array_distinct(F.json_object_keys(multimedia)))
     return F.coalesce(F.json_array_length(multimedia), keys, F.lit(0)).cast("bigint")
+
+
+def _response(body: ColumnOrName) -> Column:
+    return parse_object(body, "response struct<docs array<string>>")["response"]
+
+
+def _parse_whole(text: ColumnOrName, fields: str, despite_errors: Column) -> Column:
+    """Parse text as the first item of a list whose second item marks the end.
+
+    Spark's parser stops after the first value and would otherwise overlook anything behind it.
+    """
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
+    frame = f"items array<struct<{fields}, _end_of_text boolean>>, unparsed string"
+
+    def is_intact(parsed: Column) -> Column:
+        reached_end = F.get(parsed["items"], 1)["_end_of_text"]
+        return reached_end & (F.isnull(parsed["unparsed"]) | despite_errors)
+
+    # Filtering a one-element array tests the parse and yields it without evaluating it twice.
+    intact = F.filter(F.array(F.from_json(framed, frame, _STANDARD_JSON)), is_intact)
+    return F.get(F.get(intact, 0)["items"], 0)

@@ -43,7 +43,10 @@ def predict_front_page(articles: DataFrame, test_from: datetime.date = TEST_FROM
         logistic = LogisticRegression(
             weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, maxIter=25
         )
-        model = Pipeline(stages=[hasher, logistic]).fit(profiles)
+        # The fitted model is sent to tasks along with the session that trained it, and Spark
+        # cannot serialise a session in which any job has observed metrics.
+        isolated = articles.sparkSession.newSession().read.schema(profiles.schema)
+        model = Pipeline(stages=[hasher, logistic]).fit(isolated.parquet(*profiles.inputFiles()))
         scored = model.transform(wanted).withColumn("score", vector_to_array("probability")[1])
 
     rows = materialize(scored.select("id", "front_page", "score"))

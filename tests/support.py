@@ -3,13 +3,14 @@
 import datetime
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,14 @@ def frame(spark: SparkSession, rows: list, declared: str | StructType) -> DataFr
     return spark.createDataFrame(_arrow_table(rows, declared), declared)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, type_name: str = "string"
+) -> list:
+    """Apply a column function to each of the values, keeping their order."""
+    inputs = frame(spark, list(enumerate(values)), f"position int, value {type_name}")
+    return [result for _, result in rows_of(inputs.select("position", function(inputs.value)))]
+
+
 def articles_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, [article(**row) for row in rows], schema.FILED_ARTICLE)
 
@@ -70,6 +79,13 @@ def write_parquet(path, rows: list, declared: StructType) -> None:
     pq.write_table(_arrow_table(rows, declared), path)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return str(folder)
+
+
 def write_data_dir(folder, **tables: list) -> str:
     """Write a data folder in which every table that is not given is empty."""
     for name, declared in TABLE_SCHEMAS.items():
@@ -82,6 +98,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((df.select(*columns) if columns else df).toArrow())
 
 
+def data_files(folder) -> set[Path]:
+    """List the Parquet files under a folder. Spark never uses a file name twice."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
