@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsdesk.functions.text import byline_authors
 from newsdesk.operators.components import with_components
 from newsdesk.operators.pairs import cooccurrence_counts
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 
 def author_output(articles: DataFrame) -> DataFrame:

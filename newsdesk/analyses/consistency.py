@@ -12,7 +12,7 @@ from newsdesk.operators.filters import drop_null_rows, select_complete
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.operators.series import monthly_volume
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 
 def late_articles_by_period(articles: DataFrame) -> DataFrame:

@@ -15,35 +15,53 @@ from newsdesk.operators.groups import (
 from newsdesk.operators.series import with_month
 from newsdesk.operators.similarity import cosine_similarities
 from newsdesk.operators.terms import StopWords
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 MIN_HEADLINES = 1000
-
-
-def large_desk_terms(
-    articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_headlines: int = MIN_HEADLINES
-) -> DataFrame:
-    """Count the words of the desks that have enough headlines; wordless ones count towards that."""
-    headlines = select_complete(articles, ["news_desk", "headline_main"])
-    large = groups_with_min_rows(headlines, "news_desk", min_headlines)
-    # Joining after the counting keeps single headlines out of any shuffle by desk.
-    frequencies = terms.term_frequencies(headlines, stop_words=stop_words)
-    return frequencies.join(large, "news_desk", "left_semi")
+CLOUD_DESKS = 3
+CLOUD_WORDS = 60
 
 
 def top_word_per_desk(
     articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_headlines: int = MIN_HEADLINES
 ) -> DataFrame:
     """Find the most common headline word of each large desk."""
-    return terms.top_term(large_desk_terms(articles, stop_words, min_headlines))
+    top = terms.top_term(terms.term_frequencies(articles, stop_words=stop_words))
+    return top.join(large_desks(articles, min_headlines), "news_desk")
 
 
 def desk_word_weights(
-    desk_terms: DataFrame, desks: int = 3, max_words: int = 60, seed: int = 42
+    articles: DataFrame,
+    stop_words: StopWords = STOP_WORDS,
+    min_headlines: int = MIN_HEADLINES,
+    desks: int = CLOUD_DESKS,
+    seed: int = 42,
 ) -> DataFrame:
-    """Give word-cloud data for desks drawn from `large_desk_terms`, or none if there are too few."""
-    weights = terms.top_term_weights(desk_terms, k=max_words)
-    clouds = materialize(weights)
+    """Give word-cloud data for some large desks drawn at random, or none if there are too few."""
+    return draw_clouds(word_clouds(articles, stop_words, min_headlines), desks, seed)
+
+
+def large_desks(articles: DataFrame, min_headlines: int = MIN_HEADLINES) -> DataFrame:
+    """List the desks that have enough headlines; those without a word count too."""
+    headlines = select_complete(articles, ["news_desk", "headline_main"])
+    return groups_with_min_rows(headlines, "news_desk", min_headlines).select("news_desk")
+
+
+def word_clouds(
+    articles: DataFrame,
+    stop_words: StopWords = STOP_WORDS,
+    min_headlines: int = MIN_HEADLINES,
+    max_words: int = CLOUD_WORDS,
+) -> DataFrame:
+    """Give every large desk's leading words with their counts, ranks and weights."""
+    # Ranking comes first, so the join by desk sees only a few rows even of the largest desk.
+    frequencies = terms.term_frequencies(articles, stop_words=stop_words)
+    leading = terms.top_term_weights(frequencies, k=max_words)
+    return leading.join(large_desks(articles, min_headlines), "news_desk")
+
+
+def draw_clouds(clouds: DataFrame, desks: int = CLOUD_DESKS, seed: int = 42) -> DataFrame:
+    """Keep the clouds of the desks that the seed draws."""
     return clouds.join(F.broadcast(sample_groups(clouds, "news_desk", desks, seed)), "news_desk")
 
 
@@ -142,8 +160,9 @@ def desk_vocabulary_similarity(
     articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_headlines: int = MIN_HEADLINES
 ) -> DataFrame:
     """Compare the word counts of each two large desks."""
-    desk_terms = large_desk_terms(articles, stop_words, min_headlines)
-    similarities = cosine_similarities(desk_terms.select("news_desk", "word", "n"))
+    large = materialize(large_desks(articles, min_headlines))
+    frequencies = terms.term_frequencies(articles, stop_words=stop_words)
+    similarities = cosine_similarities(frequencies.join(large, "news_desk", "left_semi"))
     return similarities.toDF("desk_a", "desk_b", "shared_words", "cosine")
 
 

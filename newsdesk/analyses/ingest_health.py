@@ -8,7 +8,7 @@ from newsdesk.functions.json_text import field_types
 from newsdesk.operators.manifests import manifest_counters, manifest_entries
 from newsdesk.operators.payloads import explode_documents, monthly_payloads, with_doc_count
 from newsdesk.operators.periods import outcome_counts, period_runs
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 CALLS_PER_MINUTE = 5
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.dates import utc_date
-from newsdesk.functions.text import distinct_tags
+from newsdesk.functions.text import distinct_tags, is_complete_tag
 from newsdesk.operators.groups import top_per_group
 from newsdesk.operators.pagerank import weighted_pagerank
 from newsdesk.operators.pairs import cooccurrence_counts
 from newsdesk.operators.series import with_month
 from newsdesk.operators.timestamps import dated
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 
 def top_keywords_by_month(articles: DataFrame, k: int = 10) -> DataFrame:
@@ -44,7 +44,7 @@ def keyword_coverage_runs(
 
 def keyword_cooccurrence(articles: DataFrame, min_together: int = 3) -> DataFrame:
     """Find tags that share articles, with the Jaccard index of their sets of articles."""
-    pairs = cooccurrence_counts(articles, distinct_tags("keywords_raw"))
+    pairs = _tag_pairs(articles)
     # A tag is at least as frequent as any of its pairs, so this keeps all counts that are needed.
     # With all sides read from storage, the joins broadcast by size or split a hub tag.
     frequent = materialize(pairs.where(F.col("n") >= min_together))
@@ -70,12 +70,20 @@ def keyword_centrality(
     articles: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
     """Score tags by weighted PageRank in the network of tags that share articles."""
-    links = cooccurrence_counts(articles, distinct_tags("keywords_raw")).where("a < b")
+    links = _tag_pairs(articles).where("a < b")
     return weighted_pagerank(links, damping, tolerance).selectExpr(
         "node.name AS tag_name", "node.value AS tag_value", "neighbours", "strength", "score"
     )
 
 
 def _tag_counts(articles: DataFrame, key: str) -> DataFrame:
-    tags = articles.select(key, F.inline(distinct_tags("keywords_raw")).alias("tag_name", "tag_value"))
-    return tags.groupBy(key, "tag_name", "tag_value").agg(F.count("*").alias("article_count"))
+    tags = articles.select(key, F.explode(distinct_tags(F.col("keywords_raw"))).alias("tag"))
+    complete = tags.where(is_complete_tag(F.col("tag"))).selectExpr(
+        key, "tag.name AS tag_name", "tag.value AS tag_value"
+    )
+    return complete.groupBy(complete.columns).agg(F.count("*").alias("article_count"))
+
+
+def _tag_pairs(articles: DataFrame) -> DataFrame:
+    pairs = cooccurrence_counts(articles, distinct_tags(F.col("keywords_raw")))
+    return pairs.where(is_complete_tag(F.col("a")) & is_complete_tag(F.col("b")))

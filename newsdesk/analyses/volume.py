@@ -8,7 +8,7 @@ from newsdesk.functions.numbers import log_scale
 from newsdesk.operators import series
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.timestamps import dated
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 BUSIEST_DESKS = 10
 HOURS_PER_DAY = 24

@@ -13,6 +13,7 @@ from newsdesk.jobs import analyse, clean, convert, ingest, load
 from newsdesk.jobs.archive import Archive, update_archive
 from newsdesk.operators import manifests, nulls, periods
 from newsdesk.plans.catalog import named_queries
+from newsdesk.scratch import scratch_scope
 from newsdesk.session import build_session
 from newsdesk.sources.ledger import import_manifests, read_ledger
 from newsdesk.sources.raw_folders import write_raw_folders
@@ -40,8 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__}")
-    else:
-        args.run(build_session(args.master), args)
+        return
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        args.run(spark, args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -4,7 +4,7 @@ They go through the session's Hadoop file systems, so they work wherever Spark r
 """
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def scanned_files(df: DataFrame) -> list[str]:
+    """List the URIs of a scan's files, like `inputFiles`, but with one call to the JVM for all."""
+    jvm = df.sparkSession._jvm
+    return jvm.String.join("\n", jvm.java.util.Arrays.asList(df._jdf.inputFiles())).splitlines()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = _locate(spark, folder)
@@ -44,3 +50,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _locate(spark, source)
     if not filesystem.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with its content. This is only for scratch folders made in the same run."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)

@@ -59,10 +59,12 @@ def byline_authors(byline: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(F.transform(pieces, lambda name: F.trim(name)), ""))
 
 
-def distinct_tags(keywords: ColumnOrName) -> Column:
-    """List an article's distinct `(name, value)` tags, leaving out incomplete ones."""
-    complete = F.filter(keywords, lambda tag: (tag["name"] != "") & (tag["value"] != ""))
-    tags = F.transform(
-        complete, lambda tag: F.struct(tag["name"].alias("name"), tag["value"].alias("value"))
-    )
-    return F.array_distinct(tags)
+def distinct_tags(keywords: Column) -> Column:
+    """List the distinct `(name, value)` pairs among an article's keywords, complete or not."""
+    pairs = F.arrays_zip(keywords["name"].alias("name"), keywords["value"].alias("value"))
+    return F.array_distinct(pairs)
+
+
+def is_complete_tag(tag: Column) -> Column:
+    """Tell whether a tag has both a name and a value that are neither null nor empty."""
+    return (tag["name"] != "") & (tag["value"] != "")

@@ -9,7 +9,7 @@ from newsdesk.functions.text import STOP_WORDS
 from newsdesk.jobs.clean import CLEAN_TABLE, DEFAULT_RULES, CleaningRules, clean_articles
 from newsdesk.jobs.load import ARTICLES_TABLE
 from newsdesk.operators.terms import StopWords, top_term
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 from newsdesk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,10 +26,10 @@ def analyse_articles(
 
     Results of an earlier run are never replaced, so each run needs its own output folder.
     """
-    desk_terms = materialize(headlines.large_desk_terms(articles, stop_words, min_headlines))
+    clouds = materialize(headlines.word_clouds(articles, stop_words, min_headlines))
     results = {
-        "top_word_per_desk": top_term(desk_terms),
-        "desk_word_weights": headlines.desk_word_weights(desk_terms, seed=seed),
+        "top_word_per_desk": top_term(clouds),
+        "desk_word_weights": headlines.draw_clouds(clouds, seed=seed),
         "desk_volume_matrix": volume.desk_volume_matrix(articles),
         "desk_length_trend": length.desk_length_trend(articles),
     }

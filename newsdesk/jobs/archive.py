@@ -9,7 +9,7 @@ from newsdesk.jobs.convert import convert_landed
 from newsdesk.jobs.ingest import delivered_months, ingest_months
 from newsdesk.jobs.load import load_articles
 from newsdesk.jobs.outcomes import Outcomes
-from newsdesk.sources.scratch import new_folder
+from newsdesk.scratch import new_folder
 from newsdesk.sources.warehouse import Warehouse
 
 

@@ -9,10 +9,10 @@ from newsdesk import schema
 from newsdesk.jobs.outcomes import Outcomes, save_outcomes
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.payloads import explode_documents_or_reason, monthly_payloads, with_status
+from newsdesk.scratch import cached, materialize
 from newsdesk.sources.monthly import has_periods, replace_feed_periods, scan_converted
 from newsdesk.sources.raw_folders import scan_raw_folders
 from newsdesk.sources.raw_zone import read_raw
-from newsdesk.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 

@@ -20,9 +20,9 @@ from newsdesk.operators.periods import (
     month_spine,
     pending_periods,
 )
+from newsdesk.scratch import cached, materialize
 from newsdesk.sources.ledger import read_ledger, upsert_ledger
 from newsdesk.sources.raw_zone import write_raw
-from newsdesk.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 

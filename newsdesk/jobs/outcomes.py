@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from newsdesk.operators.periods import outcome_counts
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 
 class Outcomes(NamedTuple):

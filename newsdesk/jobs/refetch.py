@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from newsdesk.operators.duplicates import collapse_copies
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.periods import period_inventory
+from newsdesk.scratch import materialize
 from newsdesk.sources.monthly import scan_articles, write_monthly_parquet
-from newsdesk.sources.scratch import materialize
 from newsdesk.sources.versioned import VersionedTable
 
 

@@ -14,8 +14,8 @@ from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.operators.series import monthly_sums
 from newsdesk.operators.terms import StopWords, term_frequencies
+from newsdesk.scratch import materialize
 from newsdesk.sources.monthly import scan_periods, write_monthly_parquet
-from newsdesk.sources.scratch import materialize
 from newsdesk.sources.versioned import VersionedTable
 
 

@@ -10,7 +10,7 @@ from newsdesk.models.holdout import TEST_FROM, Predictions, report, split_by_tim
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.terms import explode_words, term_frequencies
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 MIN_DESK_SHARE = 0.05
 SMOOTHING = 3

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.analyses.placement import IS_FRONT_PAGE
 from newsdesk.models.holdout import TEST_FROM, Predictions, report, split_by_time
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 FEATURES = ["news_desk", "section_name", "type_of_material", "source", "length", "pictures"]
 HASH_BUCKETS = 1 << 14

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.models.holdout import TEST_FROM, Predictions, report, split_by_time
 from newsdesk.operators.stats import summary_stats
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 FEATURES = ["news_desk", "section_name", "type_of_material", "source", "multimedia_count"]
 HASH_BUCKETS = 1 << 14

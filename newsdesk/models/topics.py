@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.text import STOP_WORDS
 from newsdesk.operators.terms import StopWords, top_terms, with_words
-from newsdesk.sources.scratch import cached
+from newsdesk.scratch import cached
 
 HASH_BUCKETS = 1 << 14
 MAX_ITERATIONS = 12

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.groups import with_group_stats
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 LINKS_PER_CHUNK = 500_000
 
@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(_contract_chunks(links.where("node != parent"), links_per_chunk))
+    links = materialize(_flatten_chunks(links.where("node != parent"), links_per_chunk))
     while not _only_stars(links):
-        links = materialize(_contract_chunks(_hook_and_jump(links), links_per_chunk))
+        links = materialize(_flatten_chunks(_hook_and_jump(links), links_per_chunk))
 
     stars = with_group_stats(
         links, "parent", spread_by="node", members=(F.sum, F.lit(1)), first=(F.min, "node")
@@ -59,7 +59,7 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
     return jumped.selectExpr("node", "coalesce(above, parent) AS parent")
 
 
-def _contract_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
+def _flatten_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """Replace each chunk of links by stars over the same nodes, which saves whole passes.
 
     This is right for any way of cutting the links up, so a task holds one bounded chunk at a
@@ -79,7 +79,7 @@ def _contract_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
         members = np.flatnonzero(centre != np.arange(len(names)))
         return pa.record_batch({"node": names.take(members), "parent": names.take(centre[members])})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -89,7 +89,7 @@ def _contract_chunks(links: DataFrame, links_per_chunk: int) -> DataFrame:
         if chunk:
             yield stars(chunk)
 
-    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
+    return links.hint("rebalance", "node").mapInArrow(flatten, links.schema)
 
 
 def _only_stars(links: DataFrame) -> bool:

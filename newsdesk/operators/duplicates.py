@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsdesk import schema
 from newsdesk.operators.filters import quoted
 from newsdesk.operators.timestamps import cast_timestamp
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 
 def as_single_copies(df: DataFrame, order: str = "pub_date") -> DataFrame:

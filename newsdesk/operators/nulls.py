@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from newsdesk.operators.filters import drop_null_rows, quoted
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 MAX_NULL_SHARE = 0.10
 MAX_LOCAL_PATTERNS = 20_000

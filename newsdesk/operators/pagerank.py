@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.sources.scratch import cached, materialize
+from newsdesk.scratch import cached, materialize
 
 ARCS_PER_SLICE = 50_000
 STEPS_PER_CHECK = 6

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import schema
 from newsdesk.functions.dates import month_number, period_key, period_start
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 DEFAULT_START_YEAR = 2022
 DEFAULT_END_YEAR = 2024

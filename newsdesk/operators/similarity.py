@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 VECTORS_PER_BLOCK = 256
 FEATURES_PER_SHARD = 4096

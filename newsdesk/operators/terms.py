@@ -5,16 +5,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import (
-    STOP_WORDS,
-    is_meaningful,
-    normalize_text,
-    split_words,
-    tokenize,
-)
+from newsdesk.functions.text import STOP_WORDS, is_meaningful, normalize_text, split_words, tokenize
 from newsdesk.operators.filters import select_complete
 from newsdesk.operators.groups import top_per_group
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 
 # A short list becomes a filter; a table with a `word` column, of any size, is joined.
 StopWords = Collection[str] | DataFrame

@@ -11,7 +11,7 @@ from newsdesk.operators import duplicates, nulls
 from newsdesk.operators.stats import row_count
 from newsdesk.operators.timestamps import classify_dates
 from newsdesk.schema import ARTICLE_COLUMNS, CORE_COLUMNS
-from newsdesk.sources.scratch import new_folder
+from newsdesk.scratch import new_folder
 from newsdesk.sources.tables import read_articles, read_stop_words
 from newsdesk.sources.warehouse import Warehouse
 

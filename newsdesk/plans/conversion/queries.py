@@ -9,34 +9,34 @@ from newsdesk.jobs.clean import CLEAN_TABLE
 from newsdesk.operators import flatten
 from newsdesk.operators.payloads import explode_documents, monthly_payloads
 from newsdesk.operators.series import monthly_sums, sums_to_figures
+from newsdesk.scratch import new_folder
 from newsdesk.sources.monthly import write_monthly_parquet
 from newsdesk.sources.raw_folders import write_raw_folders
-from newsdesk.sources.scratch import new_folder
-from newsdesk.sources.tables import read_articles, read_table
+from newsdesk.sources.tables import read_articles, read_raw_files, read_table
 
 
 def flatten_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one flat, typed row for each document in the raw files."""
-    payloads = monthly_payloads(read_table(spark, data_dir, "raw_files"))
+    payloads = monthly_payloads(read_raw_files(spark, data_dir))
     return flatten.flatten_articles(explode_documents(payloads))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which document fields have which JSON types in each period."""
-    return ingest_health.payload_schema_drift(read_table(spark, data_dir, "raw_files"))
+    return ingest_health.payload_schema_drift(read_raw_files(spark, data_dir))
 
 
 def convert_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the raw files into their folders, convert these and report on every file."""
     json_dir = new_folder(spark, "json")
-    write_raw_folders(monthly_payloads(read_table(spark, data_dir, "raw_files")), json_dir)
+    write_raw_folders(monthly_payloads(read_raw_files(spark, data_dir)), json_dir)
     return convert.convert_archive(spark, json_dir, new_folder(spark, "monthly")).rows
 
 
 def convert_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the raw files, rebuild the articles table and sum both up in one row."""
     archive = Archive.scratch(spark)
-    payloads = monthly_payloads(read_table(spark, data_dir, "raw_files"))
+    payloads = monthly_payloads(read_raw_files(spark, data_dir))
     return load.convert_and_load(payloads, archive.monthly_dir, archive.warehouse)
 
 

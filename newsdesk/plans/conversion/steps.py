@@ -7,9 +7,9 @@ from newsdesk.jobs.load import ARTICLES_TABLE
 from newsdesk.operators import periods, stats
 from newsdesk.operators.payloads import explode_documents, monthly_payloads
 from newsdesk.plans.conversion.queries import flatten_articles
+from newsdesk.scratch import new_folder
 from newsdesk.sources import monthly, raw_folders
-from newsdesk.sources.scratch import new_folder
-from newsdesk.sources.tables import read_articles, read_table
+from newsdesk.sources.tables import read_articles, read_raw_files, read_table
 from newsdesk.sources.warehouse import Warehouse
 
 _DOCUMENT_KEY = ("feed_id", "period", "pos")
@@ -24,7 +24,7 @@ def period_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the raw files into their folders and list the documents that a scan finds there."""
     json_dir = new_folder(spark, "json")
-    payloads = monthly_payloads(read_table(spark, data_dir, "raw_files"))
+    payloads = monthly_payloads(read_raw_files(spark, data_dir))
     raw_folders.write_raw_folders(payloads, json_dir)
     documents = raw_folders.scan_archive(spark, json_dir)
     return documents.select(*_DOCUMENT_KEY, json_text.nested_field("document", "_id").alias("id"))
@@ -32,7 +32,7 @@ def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_field(spark: SparkSession, data_dir: str, name: str = "paywalled") -> DataFrame:
     """Read from every document a field that the flat articles do not keep."""
-    documents = explode_documents(monthly_payloads(read_table(spark, data_dir, "raw_files")))
+    documents = explode_documents(monthly_payloads(read_raw_files(spark, data_dir)))
     return documents.select(*_DOCUMENT_KEY, json_text.nested_field("document", name).alias(name))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsdesk.analyses import estimates
 from newsdesk.jobs.summaries import refresh_distinct_estimates
 from newsdesk.models import desk, forecast, front_page, length, topics
-from newsdesk.sources.scratch import new_folder
+from newsdesk.scratch import new_folder
 from newsdesk.sources.tables import read_articles, read_stop_words
 
 

@@ -14,7 +14,7 @@ def top_word_per_desk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def desk_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give word-cloud data: the 60 leading words of three large desks drawn at random."""
-    return headlines.desk_word_weights(headlines.large_desk_terms(*_inputs(spark, data_dir)))
+    return headlines.desk_word_weights(*_inputs(spark, data_dir))
 
 
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

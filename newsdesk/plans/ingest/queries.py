@@ -10,10 +10,10 @@ from newsdesk.analyses import ingest_health
 from newsdesk.jobs import ingest
 from newsdesk.jobs.archive import Archive
 from newsdesk.operators import manifests, payloads, periods
+from newsdesk.scratch import new_folder
 from newsdesk.sources.ledger import import_manifests, read_ledger
 from newsdesk.sources.raw_zone import read_raw
-from newsdesk.sources.scratch import new_folder
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import read_raw_files, read_table
 
 # The day on which the tables were exported; later months cannot be expected in them.
 RUN_DATE = datetime.date(2025, 1, 15)
@@ -21,7 +21,7 @@ FIRST_RUN_CUTOFF = datetime.datetime(2025, 1, 11, tzinfo=datetime.UTC)
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every delivery on its own and count its documents."""
+    """Check every delivery on its own and count its documents."""
     deliveries = payloads.with_period(read_table(spark, data_dir, "deliveries"))
     return payloads.validate_payloads(deliveries).select(
         "delivery_id", *schema.FEED_PERIOD, "status", "reason", "doc_count"
@@ -84,7 +84,7 @@ def manifest_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost, damaged and unrecorded raw files."""
     return ingest_health.manifest_raw_reconciliation(
-        read_table(spark, data_dir, "manifests"), read_table(spark, data_dir, "raw_files")
+        read_table(spark, data_dir, "manifests"), read_raw_files(spark, data_dir)
     )
 
 
@@ -93,7 +93,7 @@ def archive_coverage_gaps(
 ) -> DataFrame:
     """List each feed's runs of months without a usable raw file."""
     months = periods.month_spine(read_table(spark, data_dir, "feeds"), as_of)
-    return ingest_health.archive_coverage_gaps(months, read_table(spark, data_dir, "raw_files"))
+    return ingest_health.archive_coverage_gaps(months, read_raw_files(spark, data_dir))
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from newsdesk import schema
 from newsdesk.jobs import ingest
 from newsdesk.operators import manifests, payloads, periods
 from newsdesk.plans.ingest.queries import RUN_DATE
+from newsdesk.scratch import new_folder
 from newsdesk.sources import ledger
 from newsdesk.sources.raw_zone import read_raw
-from newsdesk.sources.scratch import new_folder
-from newsdesk.sources.tables import read_table
+from newsdesk.sources.tables import read_raw_files, read_table
 
 
 def month_spine(spark: SparkSession, data_dir: str, as_of: datetime.date = RUN_DATE) -> DataFrame:
@@ -28,7 +28,7 @@ def period_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_doc_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents in every raw file, strays included."""
-    files = payloads.with_doc_count(read_table(spark, data_dir, "raw_files"))
+    files = payloads.with_doc_count(read_raw_files(spark, data_dir))
     return files.select("feed_id", "file_path", "doc_count")
 
 

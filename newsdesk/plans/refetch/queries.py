@@ -6,8 +6,8 @@ from newsdesk.analyses import consistency
 from newsdesk.jobs import refetch, summaries
 from newsdesk.operators.series import sums_to_figures
 from newsdesk.schema import CORE_COLUMNS
+from newsdesk.scratch import new_folder
 from newsdesk.sources.monthly import write_monthly_parquet
-from newsdesk.sources.scratch import new_folder
 from newsdesk.sources.tables import read_articles, read_stop_words, read_table
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from newsdesk.operators.payloads import monthly_payloads
 from newsdesk.operators.periods import period_inventory
 from newsdesk.schema import CORE_COLUMNS
+from newsdesk.scratch import new_folder
 from newsdesk.sources.monthly import scan_converted
 from newsdesk.sources.raw_folders import write_raw_folders
-from newsdesk.sources.scratch import new_folder
-from newsdesk.sources.tables import read_articles, read_stop_words, read_table
+from newsdesk.sources.tables import read_articles, read_raw_files, read_stop_words, read_table
 from newsdesk.streaming import articles, ingest
 from newsdesk.streaming.runtime import replay
 
@@ -32,7 +32,7 @@ def stream_convert_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the raw files into their folders, convert these as a stream and list the store."""
     json_dir, monthly_dir = new_folder(spark, "json"), new_folder(spark, "monthly")
-    write_raw_folders(monthly_payloads(read_table(spark, data_dir, "raw_files")), json_dir)
+    write_raw_folders(monthly_payloads(read_raw_files(spark, data_dir)), json_dir)
     ingest.ingest_new_files(spark, json_dir, monthly_dir).awaitTermination()
     return period_inventory(scan_converted(spark, monthly_dir))
 

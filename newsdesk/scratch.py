@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdesk import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder that the cluster shares for intermediate results.
@@ -28,7 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder inside the shared one, grouped under this application's id."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/newsdesk-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/newsdesk-{application}/{label}-{uuid.uuid4().hex}"
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the folders that `new_folder` made up within the block, and no others.
+
+    Outside any scope they stay, because a frame that was handed to the caller may still read them.
+    """
+    folders: list[str] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            filesystem.remove(spark, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

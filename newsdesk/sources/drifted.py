@@ -18,10 +18,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from newsdesk import schema
+from newsdesk import filesystem, schema
 from newsdesk.operators.periods import union_periods
-from newsdesk.sources import filesystem
 from newsdesk.sources.monthly import PERIOD_FOLDER_PREFIX, restore_blank_period
+from newsdesk.sources.tables import empty_table
 
 _MONTH_FILE = r"(\d{4}-\d\d)\.parquet"
 _CONCURRENT_FOOTER_READS = 8
@@ -39,7 +39,7 @@ def scan_drifted_articles(spark: SparkSession, root: str) -> DataFrame:
         if name.startswith(PERIOD_FOLDER_PREFIX) or re.fullmatch(_MONTH_FILE, name)
     ]
     if not months:
-        return spark.createDataFrame([], schema.FILED_ARTICLE).limit(0)
+        return empty_table(spark, schema.FILED_ARTICLE)
 
     @inheritable_thread_target(spark)
     def stored_schema(name: str) -> StructType:

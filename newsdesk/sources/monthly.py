@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsdesk import schema
+from newsdesk import filesystem, schema
 from newsdesk.operators.periods import keep_periods_of
-from newsdesk.sources import filesystem
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
+from newsdesk.sources.tables import empty_table
 
 PERIOD_FOLDER_PREFIX = "period="
 
@@ -30,7 +30,7 @@ def write_monthly_parquet(rows: DataFrame, root: str) -> None:
 def scan_periods(spark: SparkSession, root: str, declared: StructType) -> DataFrame:
     """Read all periods under `root` as one relation; a missing store is empty."""
     if not has_periods(spark, root):
-        return spark.createDataFrame([], declared).limit(0)
+        return empty_table(spark, declared)
     return restore_blank_period(spark.read.schema(declared).parquet(root))
 
 

@@ -10,12 +10,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk import schema
+from newsdesk import filesystem, schema
 from newsdesk.operators.payloads import explode_documents, monthly_payloads
-from newsdesk.sources import filesystem
+from newsdesk.sources.tables import empty_table
 
 _JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_FILES_PER_TASK = 2_000
 
 
 def scan_raw_folders(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
@@ -24,13 +26,20 @@ def scan_raw_folders(spark: SparkSession, root: str, feed_id: int | None = None)
     With `feed_id`, `root` itself is that feed's folder. A missing or empty folder gives no rows.
     """
     if not filesystem.list_names(spark, root):
-        return spark.createDataFrame([], schema.RAW_FILE).limit(0)
+        return empty_table(spark, schema.RAW_FILE)
     files = spark.read.format("binaryFile").schema(_WHOLE_FILE).options(**_JSON_FILES).load(root)
-    filled = _place(_contents(files), root, feed_id)
+    uris = filesystem.scanned_files(files)
+
+    # Left alone, Spark starts a task for every 32 files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, len(uris) // _FILES_PER_TASK)
+    found, size = files.coalesce(tasks).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    filled = _place(_contents(files), root, feed_id).coalesce(max(tasks, size // _BYTES_PER_TASK))
+    if found == len(uris):
+        return filled
+
     # A scan skips files of zero bytes, yet they are failed downloads that must be reported.
     # Spark has listed them anyway, and comparing the paths opens no file.
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = _place(spark.createDataFrame(listing), root, feed_id)
+    listed = _place(spark.createDataFrame(pa.table({"uri": uris})), root, feed_id)
     blank = listed.join(filled, ["feed_id", "file_path"], "left_anti").withColumn("body", F.lit(""))
     return filled.unionByName(blank, allowMissingColumns=True)
 

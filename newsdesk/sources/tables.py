@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newsdesk import schema
 
@@ -20,6 +21,11 @@ TABLE_SCHEMAS = {
 MAX_INLINE_STOP_WORDS = 5_000
 
 
+def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
+    """Give a table without rows. The limit tells the optimizer so, which spares joins with it."""
+    return spark.createDataFrame([], declared).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -30,6 +36,15 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "articles")
 
 
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw files, spread over all cores if the scan alone would leave some idle.
+
+    JSON compresses so well that a table of a few splits can hold gigabytes of text to parse.
+    """
+    files, cores = read_table(spark, data_dir, "raw_files"), spark.sparkContext.defaultParallelism
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+
+
 def read_stop_words(
     spark: SparkSession, data_dir: str, max_inline: int = MAX_INLINE_STOP_WORDS
 ) -> Collection[str] | DataFrame:

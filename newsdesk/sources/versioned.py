@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsdesk.sources import filesystem
+from newsdesk import filesystem
+from newsdesk.sources.tables import empty_table
 
 MAX_CHANGE_SETS = 32
 
@@ -77,7 +78,7 @@ class VersionedTable:
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"no table was written at {self.root}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         base = reader.parquet(live[0]).drop(_VERSION)
         if len(live) == 1:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsdesk.sources.scratch import new_folder
+from newsdesk.scratch import new_folder
 from newsdesk.sources.versioned import VersionedTable
 
 

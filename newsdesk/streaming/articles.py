@@ -12,7 +12,7 @@ from newsdesk.operators.duplicates import as_single_copies, collapse_copies
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.series import monthly_sums, sums_to_figures
 from newsdesk.operators.terms import StopWords, term_frequencies, top_terms
-from newsdesk.sources.scratch import materialize
+from newsdesk.scratch import materialize
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.streaming.runtime import merge_batches, store_updates
 

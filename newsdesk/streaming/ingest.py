@@ -12,9 +12,9 @@ from newsdesk.operators.payloads import (
     with_doc_count,
     with_period,
 )
+from newsdesk.scratch import materialize
 from newsdesk.sources.raw_folders import stream_raw_folders
 from newsdesk.sources.raw_zone import write_raw
-from newsdesk.sources.scratch import materialize
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.streaming import runtime
 

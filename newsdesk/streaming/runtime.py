@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsdesk.sources import filesystem
-from newsdesk.sources.scratch import new_folder
+from newsdesk import filesystem
+from newsdesk.scratch import new_folder, scratch_scope
 from newsdesk.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
@@ -65,7 +65,8 @@ def merge_batches(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _is_stored(batch_id, table):
-            table.upsert(changed_rows(batch))
+            with scratch_scope(table.spark):
+                table.upsert(changed_rows(batch))
 
     return start(stream.writeStream.foreachBatch(merge), table.root, interval)
 

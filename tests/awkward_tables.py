@@ -4,7 +4,6 @@ Everything here is made up for the tests, including the deliberately corrupted J
 """
 
 import datetime
-import json
 from random import Random
 
 from tests.support import article, delivery, log_entry, payload, raw_file, tags, write_data_dir

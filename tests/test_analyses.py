@@ -33,9 +33,9 @@ def test_top_word_needs_a_thousand_headlines_and_breaks_ties_alphabetically(spar
 
 def test_word_weights_need_three_desks_with_words(spark):
     rows = headline_rows("A", "vote vote court") + headline_rows("B", "storm") + headline_rows("C", "of")
-    desk_terms = headlines.large_desk_terms(articles_frame(spark, rows), min_headlines=1)
-    assert rows_of(headlines.desk_word_weights(desk_terms)) == []
-    assert rows_of(headlines.desk_word_weights(desk_terms, desks=2)) == [
+    articles = articles_frame(spark, rows)
+    assert rows_of(headlines.desk_word_weights(articles, min_headlines=1)) == []
+    assert rows_of(headlines.desk_word_weights(articles, min_headlines=1, desks=2)) == [
         ("A", "court", 1, 2, 0.5),
         ("A", "vote", 2, 1, 1.0),
         ("B", "storm", 1, 1, 1.0),

@@ -97,10 +97,9 @@ def test_senseless_arguments_are_refused(warehouse):
 def test_the_four_analyses_are_written_and_never_replace_earlier_ones(spark, tiny_dir, tmp_path):
     articles = read_articles(spark, tiny_dir)
     analyse_articles(articles, str(tmp_path), min_headlines=100)
-    desk_terms = headlines.large_desk_terms(articles, min_headlines=100)
     expected = {
         "top_word_per_desk": headlines.top_word_per_desk(articles, min_headlines=100),
-        "desk_word_weights": headlines.desk_word_weights(desk_terms),
+        "desk_word_weights": headlines.desk_word_weights(articles, min_headlines=100),
         "desk_volume_matrix": volume.desk_volume_matrix(articles),
         "desk_length_trend": length.desk_length_trend(articles),
     }

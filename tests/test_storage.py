@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdesk import schema
-from newsdesk.sources import monthly, raw_folders, scratch
+from newsdesk import schema, scratch
+from newsdesk.sources import monthly, raw_folders
 from newsdesk.sources.drifted import scan_drifted_articles
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.sources.warehouse import Warehouse

@@ -87,5 +87,6 @@ def test_byline_authors(spark, byline, authors):
 def test_tags_count_once_and_only_when_complete(spark):
     keywords = [*tags("Rain", "Rain", "rain", "", None), *tags("Rain", name=""), None]
     articles = articles_frame(spark, [{"keywords_raw": keywords}, {}])
-    found = articles.select(F.inline(text.distinct_tags("keywords_raw")))
+    listed = articles.select(F.explode(text.distinct_tags(articles.keywords_raw)).alias("tag"))
+    found = listed.where(text.is_complete_tag(listed.tag)).select("tag.*")
     assert rows_of(found) == [("subject", "Rain"), ("subject", "rain")]
