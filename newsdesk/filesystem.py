@@ -28,8 +28,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def scanned_files(df: DataFrame) -> list[str]:
     """List the URIs of a scan's files, like `inputFiles`, but with one call to the JVM for all."""
-    jvm = df.sparkSession._jvm
-    return jvm.String.join("\n", jvm.java.util.Arrays.asList(df._jdf.inputFiles())).splitlines()
+    strings = getattr(df.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", df._jdf.inputFiles()).splitlines()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -57,10 +57,10 @@ class PeriodCounts:
         outgoing = keep_periods_of(self._parts(), refetched)
         taken_back = materialize(outgoing.select(*self.keys, (-F.col(leading)).alias("change")))
         self.save(refetched)
-        incoming = keep_periods_of(self._parts(), refetched)
-        changes = taken_back.union(incoming.select(*self.keys, leading))
-        rows = self._parts().withColumn("change", F.lit(0))
-        rows = rows.unionByName(changes, allowMissingColumns=True)
+
+        parts = self._parts()
+        changes = taken_back.union(keep_periods_of(parts, refetched).select(*self.keys, leading))
+        rows = parts.withColumn("change", F.lit(0)).unionByName(changes, allowMissingColumns=True)
         return self._add_up(rows, [*self.measures, "change"]).where(F.col(leading) > 0)
 
     def _parts(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.text import STOP_WORDS
 from newsdesk.operators.terms import StopWords, top_terms, with_words
-from newsdesk.scratch import cached
+from newsdesk.scratch import materialize
 
 HASH_BUCKETS = 1 << 14
 MAX_ITERATIONS = 12
@@ -30,11 +30,12 @@ def headline_topics(
     """
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
     worded = with_words(articles, stop_words=stop_words).where("size(words) > 0")
-    with cached(hasher.transform(worded.groupBy("words").count())) as examples:
-        model = _fit(examples, topics, seed) if examples.count() else None
-        occurrences = _assign(examples, model).withColumn("word", F.explode("words"))
-        counts = occurrences.groupBy("topic", "word").agg(F.sum("count").alias("n"))
-        top_terms(counts, ["topic"], LEADING_WORDS).write.parquet(words_dir)
+    examples = hasher.transform(materialize(worded.groupBy("words").count()))
+    model = None if examples.isEmpty() else _fit(examples, topics, seed)
+
+    occurrences = _assign(examples, model).withColumn("word", F.explode("words"))
+    counts = occurrences.groupBy("topic", "word").agg(F.sum("count").alias("n"))
+    top_terms(counts, ["topic"], LEADING_WORDS).write.parquet(words_dir)
     return _assign(hasher.transform(worded), model).select(*articles.columns, "topic")
 
 

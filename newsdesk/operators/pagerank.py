@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.scratch import cached, materialize
+from newsdesk.scratch import materialize
 
 ARCS_PER_SLICE = 50_000
 STEPS_PER_CHECK = 6
@@ -22,7 +22,7 @@ def weighted_pagerank(
 
     `edges` lists each pair of different nodes once, as `a`, `b` and a positive weight `n`.
     Scores average 1, and every single one is within the relative `tolerance` of the solution.
-    The arcs are partitioned once; a step moves only the scores and their partial sums.
+    The steps between two checks share one shuffle of the arcs and move only scores and their sums.
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-9")
@@ -39,19 +39,20 @@ def weighted_pagerank(
             f"ceil(neighbours / {arcs_per_slice}) AS slices",
         )
     )
+    arcs = materialize(_sliced_arcs(both_ways, nodes))
+    mean_strength, has_hubs = nodes.selectExpr("avg(strength)", "max(slices) > 1").first()
+    # Without hubs, a step leaves the scores partitioned as the next one needs them.
+    keys = ["id", "slice"] if has_hubs else ["id"]
 
-    scores = nodes.selectExpr("id", "slices", "strength", "1D AS guess", "1D AS earlier")
+    start = F.col("strength") / mean_strength * damping + (1 - damping)
+    scores = nodes.select("id", "slices", "strength", start.alias("guess"), start.alias("earlier"))
     boosts = _chebyshev_boosts(damping)
-    with cached(_sliced_arcs(both_ways, nodes)) as arcs:
-        # Only a filled cache tells the planner how it is partitioned.
-        arcs.count()
-        while True:
-            for boost in islice(boosts, STEPS_PER_CHECK):
-                scores = _step(arcs, scores, damping, boost)
-            scores = materialize(scores)
-            if _is_accurate(scores, damping, tolerance):
-                break
-    return nodes.join(scores.select("id", "score"), "id").drop("id", "slices")
+    while True:
+        for boost in islice(boosts, STEPS_PER_CHECK):
+            scores = _step(arcs, scores, keys, damping, boost)
+        scores = materialize(scores)
+        if _is_accurate(scores, damping, tolerance):
+            return nodes.join(scores.select("id", "score"), "id").drop("id", "slices")
 
 
 def _sliced_arcs(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -63,10 +64,12 @@ def _sliced_arcs(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
     arcs = both_ways.join(nodes, "node").join(targets, "other")
     arcs = arcs.selectExpr("id", "pmod(xxhash64(target), slices) AS slice", "target", "n")
     loops = nodes.selectExpr("id", "0L AS slice", "id AS target", "0L AS n")
-    return arcs.union(loops).repartition("id", "slice").sortWithinPartitions("id", "slice")
+    return arcs.union(loops)
 
 
-def _step(arcs: DataFrame, scores: DataFrame, damping: float, boost: float) -> DataFrame:
+def _step(
+    arcs: DataFrame, scores: DataFrame, keys: list[str], damping: float, boost: float
+) -> DataFrame:
     """Apply the PageRank equation to `guess`, giving `score`, and extrapolate the next guess."""
     copies = scores.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
     own = [
@@ -75,7 +78,7 @@ def _step(arcs: DataFrame, scores: DataFrame, damping: float, boost: float) -> D
     ]
     score = F.expr(f"{1 - damping}D + {damping}D * sum(guess * n / strength) AS score")
     return (
-        arcs.join(copies, ["id", "slice"])
+        arcs.join(copies.hint("shuffle_hash"), keys)
         .groupBy("target")
         .agg(score, *own)
         .selectExpr(
@@ -90,7 +93,7 @@ def _step(arcs: DataFrame, scores: DataFrame, damping: float, boost: float) -> D
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """Give the factors of Chebyshev's semi-iteration, which needs a third of the plain steps.
+    """Give the factors of Chebyshev's semi-iteration, which at worst needs a third as many steps.
 
     It applies because an undirected graph has real eigenvalues, here within plus or minus damping.
     """

@@ -10,7 +10,7 @@ from newsdesk.sources.monthly import scan_converted
 from newsdesk.sources.raw_folders import write_raw_folders
 from newsdesk.sources.tables import read_articles, read_raw_files, read_stop_words, read_table
 from newsdesk.streaming import articles, ingest
-from newsdesk.streaming.runtime import replay
+from newsdesk.streaming.replay import replay
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

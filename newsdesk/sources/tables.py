@@ -39,10 +39,11 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw files, spread over all cores if the scan alone would leave some idle.
 
-    JSON compresses so well that a table of a few splits can hold gigabytes of text to parse.
+    JSON compresses so well that a table of a few splits can hold a great deal of text to parse.
+    One that Spark does not split at all is too small to repay the shuffle.
     """
     files, cores = read_table(spark, data_dir, "raw_files"), spark.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    return files.repartition(cores) if 1 < files.rdd.getNumPartitions() < cores else files
 
 
 def read_stop_words(

@@ -11,7 +11,8 @@ from newsdesk.sources.raw_zone import read_raw
 from newsdesk.sources.tables import read_articles
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.streaming import articles, ingest
-from newsdesk.streaming.runtime import read_inbox, replay
+from newsdesk.streaming.replay import replay
+from newsdesk.streaming.runtime import read_inbox
 from tests.support import (
     article,
     data_files,
