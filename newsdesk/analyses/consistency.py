@@ -60,10 +60,10 @@ def refetch_changes(articles: DataFrame, refetched: DataFrame) -> DataFrame:
 
     stored = keep_periods_of(articles, refetched)
     both = latest(stored, "old").join(latest(refetched, "new"), keys, "full")
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn").otherwise("changed")
+    one_sided = F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn")
     differing = [F.when(F.expr(f"NOT old.{name} <=> new.{name}"), name) for name in compared]
     return both.where("NOT old <=> new").select(
         *keys,
-        change.alias("change"),
-        F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
+        F.coalesce(one_sided, F.lit("changed")).alias("change"),
+        F.when(F.isnull(one_sided), F.concat_ws(",", *differing)).alias("changed_columns"),
     )

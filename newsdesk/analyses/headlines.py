@@ -137,7 +137,7 @@ def headline_phrases(
     articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_count: int = 5
 ) -> DataFrame:
     """Find neighbouring words that recur, with their pointwise mutual information."""
-    headlines = terms.with_words(select_complete(articles, ["headline_main"]), stop_words=stop_words)
+    headlines = terms.with_words(articles.select("headline_main"), stop_words=stop_words)
     neighbours = headlines.selectExpr("words", "posexplode(words) AS (pos, first_word)").selectExpr(
         "first_word", "get(words, pos + 1) AS second_word"
     )

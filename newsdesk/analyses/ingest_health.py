@@ -20,9 +20,8 @@ def manifest_counter_audit(manifests: DataFrame) -> DataFrame:
     audit = audit.fillna(0, ["succeeded", "failed"]).withColumnsRenamed(
         {"succeeded": "listed_success", "failed": "listed_failed"}
     )
-    return audit.withColumn(
-        "consistent", F.expr("stored_success <=> listed_success AND stored_failed <=> listed_failed")
-    )
+    consistent = F.expr("stored_success <=> listed_success AND stored_failed <=> listed_failed")
+    return audit.withColumn("consistent", consistent)
 
 
 def manifest_raw_reconciliation(manifests: DataFrame, raw_files: DataFrame) -> DataFrame:

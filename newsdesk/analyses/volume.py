@@ -16,7 +16,7 @@ HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
 
 def desk_volume_matrix(articles: DataFrame, desks: int = BUSIEST_DESKS) -> DataFrame:
-    """Give heatmap data: the busiest desks' counts in every month in which one of them published."""
+    """Give heatmap data: the busiest desks' counts in each month in which any of them published."""
     grid = series.busiest_grid(series.monthly_volume(articles), "news_desk", "month", desks)
     return series.order_by_group_and_month(grid).select(
         "news_desk",

@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdesk import schema
 from newsdesk.analyses.headlines import MIN_HEADLINES
@@ -60,8 +61,8 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
     if args.manifests:
         import_manifests(spark.read.schema(schema.MANIFEST).parquet(args.manifests), ledger_dir)
     if args.manifest_json:
-        text = spark.read.text(args.manifest_json, wholetext=True)
-        import_manifests(text.selectExpr(f"{args.feed_id}L AS feed_id", "value AS body"), ledger_dir)
+        text = spark.read.text(args.manifest_json, wholetext=True).toDF("body")
+        import_manifests(text.withColumn("feed_id", F.lit(args.feed_id)), ledger_dir)
     if args.log:
         ingest.merge_ingest_log(spark.read.schema(schema.LOG_ENTRY).parquet(args.log), ledger_dir)
     manifests.ledger_counters(read_ledger(spark, ledger_dir)).orderBy("feed_id").show()
@@ -81,7 +82,9 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     if args.json_dir:
         outcomes = convert.convert_archive(spark, args.json_dir, archive.monthly_dir, args.feed_id)
     else:
-        outcomes = convert.convert_landed(spark, archive.raw_dir, archive.monthly_dir, args.only_new)
+        outcomes = convert.convert_landed(
+            spark, archive.raw_dir, archive.monthly_dir, args.only_new
+        )
     if outcomes.failed:
         outcomes.rows.where("reason IS NOT NULL").show()
 

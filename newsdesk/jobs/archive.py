@@ -10,7 +10,7 @@ from newsdesk.jobs.ingest import delivered_months, ingest_months
 from newsdesk.jobs.load import load_articles
 from newsdesk.jobs.outcomes import Outcomes
 from newsdesk.scratch import new_folder
-from newsdesk.sources.warehouse import Warehouse
+from newsdesk.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
 
 class Archive(NamedTuple):
@@ -22,7 +22,9 @@ class Archive(NamedTuple):
     warehouse: Warehouse
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, database: str = "newsdesk") -> "Archive":
+    def at(
+        cls, spark: SparkSession, root: str, database: str | None = DEFAULT_DATABASE
+    ) -> "Archive":
         """Lay an archive out under one folder."""
         warehouse = Warehouse(spark, f"{root}/tables", database)
         return cls(f"{root}/raw", f"{root}/ledger", f"{root}/monthly", warehouse)
@@ -30,8 +32,7 @@ class Archive(NamedTuple):
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Archive":
         """Give an empty archive in the shared folder."""
-        archive = cls.at(spark, new_folder(spark, "archive"))
-        return archive._replace(warehouse=Warehouse.scratch(spark))
+        return cls.at(spark, new_folder(spark, "archive"), database=None)
 
 
 class ArchiveRun(NamedTuple):

@@ -4,7 +4,8 @@ import logging
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import schema
@@ -59,6 +60,12 @@ class CleaningReport:
         """The number of rows that were removed as copies."""
         return self.rows_before - self.rows_after
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Give the counts as one row, for monitoring."""
+        counts = {name: count for name, count in vars(self).items() if name != "decisions"}
+        row = {**counts, "rows_removed": self.rows_removed}
+        return spark.createDataFrame(pa.Table.from_pylist([row]))
+
     def __str__(self) -> str:
         lines = [
             f"{step.column_name}: {step.action} ({step.null_count} of {step.rows_before} rows null)"
@@ -68,7 +75,8 @@ class CleaningReport:
             f"Null cells: {self.null_cells_before} before, {self.null_cells_after} after",
             f"Rows set aside for unreadable dates: {self.unreadable_dates}",
             f"Repeated ids: {self.repeated_ids}",
-            f"Rows: {self.rows_before} before, {self.rows_after} after, {self.rows_removed} removed",
+            f"Rows: {self.rows_before} before, {self.rows_after} after, "
+            f"{self.rows_removed} removed",
         ]
         return "\n".join(lines)
 

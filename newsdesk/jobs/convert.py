@@ -51,9 +51,10 @@ def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
         replace_feed_periods(flat.where(F.isnull("reason")), monthly_dir)
         verdicts = flat.where("reason IS NOT NULL OR pos = 0").select(*schema.FEED_PERIOD, "reason")
         stored = scan_converted(flat.sparkSession, monthly_dir).groupBy(schema.FEED_PERIOD).count()
-        report = with_status(verdicts).join(stored, schema.FEED_PERIOD, "left")
-        rows_written = F.expr("if(reason IS NULL, count, 0) AS rows_written")
-        outcomes = save_outcomes(report.select(*schema.FEED_PERIOD, "status", "reason", rows_written))
+        report = with_status(verdicts.join(stored, schema.FEED_PERIOD, "left")).selectExpr(
+            *schema.FEED_PERIOD, "status", "reason", "if(reason IS NULL, count, 0) AS rows_written"
+        )
+        outcomes = save_outcomes(report)
 
     if outcomes.succeeded or outcomes.failed:
         log.info("Converted %d files; %d failed", outcomes.succeeded, outcomes.failed)

@@ -9,7 +9,7 @@ from newsdesk.scratch import materialize
 
 
 class Outcomes(NamedTuple):
-    """One row per feed and period with its `status` and `reason`, and how many there are of each."""
+    """One row per feed and period with its `status` and `reason`, and their tally."""
 
     rows: DataFrame
     succeeded: int

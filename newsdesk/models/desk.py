@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import spelling_key
@@ -22,10 +22,11 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
     Each word of a headline votes for the desks that used it. A headline without a known word
     gets the commonest desk, which is also the baseline.
     """
-    labelled = drop_null_rows(articles, ["headline_main"]).withColumn("label", spelling_key("news_desk"))
+    headlines = drop_null_rows(articles, ["headline_main"])
+    labelled = headlines.withColumn("label", spelling_key("news_desk"))
     training, wanted = split_by_time(labelled, F.isnull("label"), test_from)
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    fallback = F.lit(commonest and commonest.label).cast("string")
+    fallback = F.lit(commonest.label if commonest else None).cast("string")
 
     elected = materialize(_elect(wanted.select("headline_main").distinct(), word_votes(training)))
     predicted = F.coalesce("desk", fallback).alias("predicted_desk")
@@ -34,8 +35,8 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
             "id", "headline_main", "role", "label", predicted
         )
     )
-    hits = [F.avg((F.col("label") == guess).cast("int")) for guess in (rows.predicted_desk, fallback)]
-    return report(rows, "Accuracy", *rows.where("role = 'test'").agg(*hits).first())
+    hits = rows.where("role = 'test'").agg(_accuracy(rows.predicted_desk), _accuracy(fallback))
+    return report(rows, "Accuracy", *hits.first())
 
 
 def word_votes(training: DataFrame) -> DataFrame:
@@ -56,4 +57,9 @@ def word_votes(training: DataFrame) -> DataFrame:
 def _elect(headlines: DataFrame, votes: DataFrame) -> DataFrame:
     ballots = explode_words(headlines).join(votes, "word")
     tallies = ballots.groupBy("headline_main", "desk").agg(F.sum("vote").alias("votes"))
-    return tallies.groupBy("headline_main").agg(F.expr("min_by(desk, struct(-votes, desk)) AS desk"))
+    winner = F.expr("min_by(desk, struct(-votes, desk)) AS desk")
+    return tallies.groupBy("headline_main").agg(winner)
+
+
+def _accuracy(guess: Column) -> Column:
+    return F.avg((F.col("label") == guess).cast("int"))

@@ -27,7 +27,8 @@ def forecast_desk_volume(
     Each desk gets a trend and a yearly wave, fitted to the square roots of its counts so that a
     single hectic month does not bend them. Desks are chosen by the training months alone.
     """
-    counts = monthly_volume(articles).withColumn("x", month_number("month") - month_number(first_month))
+    months_since_first = month_number("month") - month_number(first_month)
+    counts = monthly_volume(articles).withColumn("x", months_since_first)
     histories = (
         counts.where(F.col("x").between(0, training_months + horizon - 1))
         .groupBy("news_desk")

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,9 @@ from newsdesk.scratch import materialize
 FEATURES = ["news_desk", "section_name", "type_of_material", "source", "length", "pictures"]
 HASH_BUCKETS = 1 << 14
 PRIOR_STRENGTH = 2.0
+MAX_ITERATIONS = 25
+TYPICAL_WORDS = 800
+FEWEST_WORDS = 50
 SCORE_LEVELS = 10_000
 
 
@@ -24,35 +27,45 @@ def predict_front_page(articles: DataFrame, test_from: datetime.date = TEST_FROM
 
     The metric is the chance that a front-page article outscores another; guessing gives 0.5.
     """
-    printed = articles.where("print_page != '' AND print_section != ''").selectExpr(
-        "*",
-        f"{IS_FRONT_PAGE} AS front_page",
-        # In half doublings, with a typical or unknown length at 0.
-        "round(2 * log2(greatest(coalesce(word_count, 800), 50) / 800)) / 2 AS length",
-        "round(2 * log2(greatest(multimedia_count, 0) + 1)) / 2 AS pictures",
-    )
+    printed = _with_features(articles.where("print_page != '' AND print_section != ''"))
     training, wanted = split_by_time(printed, F.lit(False), test_from)
     # Equal rows are merged into weighted ones, so the solver iterates over a small table.
-    profiles = materialize(training.groupBy(*FEATURES, F.expr("double(front_page) AS label")).count())
+    label = F.expr("double(front_page) AS label")
+    profiles = materialize(training.groupBy(*FEATURES, label).count())
     examples, share = profiles.selectExpr("sum(count)", "sum(label * count) / sum(count)").first()
 
     if share in (None, 0, 1):
         scored = wanted.withColumn("score", F.lit(share).cast("double"))
     else:
-        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS)
-        logistic = LogisticRegression(
-            weightCol="count", regParam=PRIOR_STRENGTH / examples, standardization=False, maxIter=25
-        )
-        # The fitted model is sent to tasks along with the session that trained it, and Spark
-        # cannot serialise a session in which any job has observed metrics.
-        isolated = articles.sparkSession.newSession().read.schema(profiles.schema)
-        model = Pipeline(stages=[hasher, logistic]).fit(isolated.parquet(*profiles.inputFiles()))
+        model = _fit(profiles, penalty=PRIOR_STRENGTH / examples)
         scored = model.transform(wanted).withColumn("score", vector_to_array("probability")[1])
 
     rows = materialize(scored.select("id", "front_page", "score"))
     return report(rows, "Area under the ROC curve", _area_under_curve(rows), 0.5)
 
 
+def _with_features(printed: DataFrame) -> DataFrame:
+    """Add the label, and the two numbers in half doublings; an unknown length counts as typical."""
+    words = f"greatest(coalesce(word_count, {TYPICAL_WORDS}), {FEWEST_WORDS})"
+    return printed.selectExpr(
+        "*",
+        f"{IS_FRONT_PAGE} AS front_page",
+        f"rint(2 * log2({words} / {TYPICAL_WORDS})) / 2 AS length",
+        "rint(2 * log2(greatest(multimedia_count, 0) + 1)) / 2 AS pictures",
+    )
+
+
+def _fit(profiles: DataFrame, penalty: float) -> PipelineModel:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS)
+    logistic = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
+    )
+    # The fitted model is sent to tasks along with the session that trained it, and Spark cannot
+    # serialise a session in which any job has observed metrics. So a fresh one does the training.
+    reader = profiles.sparkSession.newSession().read.schema(profiles.schema)
+    return Pipeline(stages=[hasher, logistic]).fit(reader.parquet(*profiles.inputFiles()))
+
+
 def _area_under_curve(rows: DataFrame) -> float | None:
     """Compute the metric from a histogram of scores; it needs rows of both classes."""
     levels = rows.where("score IS NOT NULL").groupBy(F.floor(rows.score * SCORE_LEVELS))

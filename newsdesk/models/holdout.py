@@ -38,7 +38,9 @@ def split_by_time(
     return rows.where("role = 'train'"), rows.where("role != 'train'")
 
 
-def report(rows: DataFrame, metric: str, score: float | None, baseline: float | None) -> Predictions:
+def report(
+    rows: DataFrame, metric: str, score: float | None, baseline: float | None
+) -> Predictions:
     """Log how a model did and bundle that with its predictions."""
     log.info("%s on the test rows: %s, against %s for the baseline", metric, score, baseline)
     return Predictions(rows, metric, score, baseline)

@@ -2,10 +2,10 @@
 
 import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.models.holdout import TEST_FROM, Predictions, report, split_by_time
@@ -14,35 +14,52 @@ from newsdesk.scratch import materialize
 
 FEATURES = ["news_desk", "section_name", "type_of_material", "source", "multimedia_count"]
 HASH_BUCKETS = 1 << 14
+RIDGE_PENALTY = 0.001
+MAX_ITERATIONS = 25
 
 
 def predict_word_count(articles: DataFrame, test_from: datetime.date = TEST_FROM) -> Predictions:
     """Predict the length of later rows and of rows that have none; media rows of length 0 stay out.
 
-    The model is a ridge regression on the logarithm of length: the fields act as factors, rare
-    huge lengths do little harm, and every prediction is positive. The baseline is the median.
+    The baseline always predicts the median of the training rows.
     """
     relevant = articles.where("word_count > 0 OR word_count IS NULL")
     training, wanted = split_by_time(relevant, F.isnull("word_count"), test_from)
     median = summary_stats(training).first().median_words
-
     if median is None:
         estimated = wanted.withColumn("prediction", F.lit(None))
     else:
-        # Least squares gives the same fit on one weighted row per combination of fields, so the
-        # archive is read once and the solver iterates over a small table.
-        profiles = training.groupBy(FEATURES).agg(
-            F.avg(F.ln("word_count")).alias("label"), F.count("*").alias("weight")
-        )
-        hasher = FeatureHasher(
-            inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS
-        )
-        ridge = LinearRegression(
-            weightCol="weight", regParam=0.001, standardization=False, solver="l-bfgs", maxIter=25
-        )
-        estimated = Pipeline(stages=[hasher, ridge]).fit(materialize(profiles)).transform(wanted)
+        estimated = fit_log_length(training).transform(wanted)
 
     predicted = F.exp("prediction").alias("predicted_words")
     rows = materialize(estimated.select("id", "role", "word_count", predicted))
-    errors = [F.avg(F.abs(rows.word_count - guess)) for guess in (rows.predicted_words, median)]
-    return report(rows, "Mean absolute error", *rows.where("role = 'test'").agg(*errors).first())
+    errors = rows.where("role = 'test'").agg(_error(rows.predicted_words), _error(F.lit(median)))
+    return report(rows, "Mean absolute error", *errors.first())
+
+
+def fit_log_length(training: DataFrame) -> PipelineModel:
+    """Fit a ridge regression to the logarithm of length.
+
+    On that scale the fields act as factors, rare huge lengths do little harm, and every
+    predicted length is positive.
+    """
+    # Least squares gives the same fit on one weighted row per combination of fields, so the
+    # solver iterates over a small table instead of the archive.
+    profiles = training.groupBy(FEATURES).agg(
+        F.avg(F.ln("word_count")).alias("label"), F.count("*").alias("weight")
+    )
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASH_BUCKETS
+    )
+    ridge = LinearRegression(
+        weightCol="weight",
+        regParam=RIDGE_PENALTY,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=MAX_ITERATIONS,
+    )
+    return Pipeline(stages=[hasher, ridge]).fit(materialize(profiles))
+
+
+def _error(guess: Column) -> Column:
+    return F.avg(F.abs(F.col("word_count") - guess))

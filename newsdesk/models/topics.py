@@ -28,7 +28,9 @@ def headline_topics(
     Headlines are too short to mix topics, so they are clustered: spherical k-means on hashed
     words. The model has a fixed size whatever the vocabulary, and applying it shuffles nothing.
     """
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    )
     worded = with_words(articles, stop_words=stop_words).where("size(words) > 0")
     examples = hasher.transform(materialize(worded.groupBy("words").count()))
     model = None if examples.isEmpty() else _fit(examples, topics, seed)
@@ -56,7 +58,8 @@ def _fit(examples: DataFrame, topics: int, seed: int) -> KMeansModel:
             weightCol="count",
             predictionCol="topic",
         ).fit(examples)
-        sizes = [size for _, size in model.transform(examples).groupBy("topic").sum("count").collect()]
+        per_topic = model.transform(examples).groupBy("topic").sum("count")
+        sizes = [size for _, size in per_topic.collect()]
         if max(sizes) <= MAX_TOPIC_SHARE * sum(sizes):
             return model
         attempts.append((max(sizes), attempt, model))

@@ -41,7 +41,8 @@ def flatten_articles(documents: DataFrame, keyword: StructType = schema.KEYWORD)
         for name in schema.ARTICLE_COLUMNS
     ]
     carried = [name for name in documents.columns if name != "document"]
-    return documents.withColumn("_doc", F.from_json("document", _DOCUMENT)).select(*carried, *article)
+    parsed = documents.withColumn("_doc", F.from_json("document", _DOCUMENT))
+    return parsed.select(*carried, *article)
 
 
 def _nested_json(field: str) -> Column:

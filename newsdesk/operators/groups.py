@@ -71,5 +71,7 @@ def with_group_stats(
     partial = (df if source is None else source).groupBy(key, salt)
     partial = partial.agg(*[merge(value).alias(name) for name, (merge, value) in stats.items()])
     group = Window.partitionBy(key)
-    merged = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in stats.items()})
+    merged = partial.withColumns(
+        {name: merge(name).over(group) for name, (merge, _) in stats.items()}
+    )
     return df.select("*", salt).join(merged, [key, "_salt"]).select(*df.columns, *stats)

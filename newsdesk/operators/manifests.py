@@ -62,4 +62,5 @@ def ledger_manifests(entries: DataFrame) -> DataFrame:
     listed = ledger_state(entries).groupBy("feed_id").agg(statuses.alias("statuses"))
     feeds = ledger_counters(entries).join(listed, "feed_id", "left")
     completed = F.map_from_entries(F.coalesce("statuses", F.array())).alias("completed")
-    return feeds.select("feed_id", F.to_json(F.struct(completed, "success", "failed")).alias("body"))
+    body = F.to_json(F.struct(completed, "success", "failed"))
+    return feeds.select("feed_id", body.alias("body"))

@@ -51,9 +51,8 @@ def null_profile(
     columns = list(columns or df.columns)
     counts = ", ".join(f"count_if({quoted(column)} IS NULL)" for column in columns)
     totals = df.selectExpr("count(*) AS n_rows", f"array({counts}) AS nulls")
-    per_column = totals.select(
-        "*", F.explode(F.map_from_arrays(F.lit(columns), "nulls")).alias("column_name", "null_count")
-    )
+    by_name = F.map_from_arrays(F.lit(columns), "nulls")
+    per_column = totals.select("*", F.explode(by_name).alias("column_name", "null_count"))
     share = F.try_divide("null_count", "n_rows")
     return per_column.select(
         "column_name",

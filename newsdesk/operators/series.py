@@ -79,7 +79,7 @@ def busiest_grid(
         F.sum("article_count").alias("total"),
         F.map_from_entries(F.collect_list(F.struct(axis, "article_count"))).alias("cells"),
     )
-    top = top_groups(packed, key, k).agg(F.collect_list(F.struct(key, "total", "cells")).alias("top"))
+    top = top_groups(packed, key, k).agg(F.collect_list(F.struct(packed.columns)).alias("top"))
     if axis_values is None:
         axis_values = F.array_distinct(F.flatten(F.transform("top.cells", F.map_keys)))
     rows = top.select(axis_values.alias("points"), F.inline("top"))

@@ -36,7 +36,8 @@ def with_words(
     words = _keep_meaningful(df.select(text).distinct().select(text, numbered), stop_words)
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
     lists = materialize(words.groupBy(text).agg(in_order.alias(output)))
-    return df.join(lists, text, "left").select(*df.columns, F.coalesce(output, F.array()).alias(output))
+    or_empty = F.coalesce(output, F.array()).alias(output)
+    return df.join(lists, text, "left").select(*df.columns, or_empty)
 
 
 def term_frequencies(

@@ -6,6 +6,7 @@ WITH spellings AS (
 )
 SELECT
     *,
-    first(news_desk) OVER (PARTITION BY desk_key ORDER BY article_count DESC, news_desk) AS main_spelling,
+    first(news_desk) OVER (PARTITION BY desk_key ORDER BY article_count DESC, news_desk)
+        AS main_spelling,
     (sum(article_count) OVER (PARTITION BY desk_key))::BIGINT AS key_count
 FROM spellings

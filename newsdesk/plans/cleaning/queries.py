@@ -55,7 +55,7 @@ def purge_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_pub_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read every publication date as a UTC time and flag the unreadable; if strict, fail on them."""
+    """Read every publication date as a UTC time; flag unreadable ones or, if strict, fail."""
     dates = classify_dates(read_articles(spark, data_dir), strict=strict)
     return dates.select("id", "period", "pub_date_text", "pub_date", "outcome")
 
@@ -77,6 +77,20 @@ def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(clean.CLEAN_TABLE).select(*CORE_COLUMNS)
 
 
+def clean_keeping_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean without the missing-value policy, removing every copy of a repeated id."""
+    warehouse = Warehouse.scratch(spark)
+    rules = clean.CleaningRules(max_null_share=None, dedup="purge")
+    clean.clean_articles(warehouse, read_articles(spark, data_dir), rules=rules)
+    return warehouse.table(clean.CLEAN_TABLE).select(*CORE_COLUMNS)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the articles and tell in one row what each step found and removed."""
+    report = clean.clean_articles(Warehouse.scratch(spark), read_articles(spark, data_dir))
+    return report.to_frame(spark)
+
+
 def clean_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the articles, write the four standing analyses and count the rows of each."""
     results = analyse.clean_and_analyse(

@@ -59,15 +59,18 @@ def scan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the articles as a named table and list each month as the catalog serves it."""
-    table = Warehouse.scratch(spark).rebuild_table(read_articles(spark, data_dir), ARTICLES_TABLE)
-    return periods.period_inventory(table)
+    """Build a table from the refetched articles, rebuild it from all, and list its months."""
+    warehouse = Warehouse.scratch(spark)
+    for name in ("refetched_articles", "articles"):
+        warehouse.rebuild_table(read_table(spark, data_dir, name), ARTICLES_TABLE)
+    return periods.period_inventory(warehouse.table(ARTICLES_TABLE))
 
 
 def union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each month would hold if refetched rows were appended instead of replacing it."""
     refetched = read_table(spark, data_dir, "refetched_articles")
-    return periods.period_inventory(periods.union_periods(read_articles(spark, data_dir), refetched))
+    appended = periods.union_periods(read_articles(spark, data_dir), refetched)
+    return periods.period_inventory(appended)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

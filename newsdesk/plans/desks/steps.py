@@ -52,7 +52,8 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every desk's monthly counts on the heatmap's logarithmic scale."""
-    return monthly_volume(spark, data_dir).withColumn("log_count", numbers.log_scale("article_count"))
+    counts = monthly_volume(spark, data_dir)
+    return counts.withColumn("log_count", numbers.log_scale("article_count"))
 
 
 def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:

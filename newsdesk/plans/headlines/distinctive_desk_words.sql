@@ -8,7 +8,8 @@ WITH compared AS (
 )
 SELECT
     news_desk,
-    (row_number() OVER (PARTITION BY news_desk ORDER BY n / (n_other + 1) DESC, word))::INTEGER AS rank,
+    (row_number() OVER (PARTITION BY news_desk ORDER BY n / (n_other + 1) DESC, word))::INTEGER
+        AS rank,
     word,
     n,
     n_other,

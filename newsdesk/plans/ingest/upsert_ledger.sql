@@ -16,6 +16,7 @@ listed AS (
 )
 SELECT
     feed_id,
-    to_json({completed: coalesce(completed, map()), success: success, failed: failed})::VARCHAR AS body
+    to_json({completed: coalesce(completed, map()), success: success, failed: failed})::VARCHAR
+        AS body
 FROM counters
 LEFT JOIN listed USING (feed_id)

@@ -7,7 +7,8 @@ WITH daily AS (
 starts AS (
     SELECT tag_name, tag_value, pub_day
     FROM daily
-    QUALIFY coalesce(pub_day - lag(pub_day) OVER (PARTITION BY tag_name, tag_value ORDER BY pub_day), 8) > 7
+    WINDOW history AS (PARTITION BY tag_name, tag_value ORDER BY pub_day)
+    QUALIFY coalesce(pub_day - lag(pub_day) OVER history, 8) > 7
 )
 SELECT tag_name, tag_value, starts.pub_day AS first_day, max(daily.pub_day) AS last_day,
     count(*) AS active_days, sum(n)::BIGINT AS article_count

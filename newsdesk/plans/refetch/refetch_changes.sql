@@ -10,7 +10,8 @@ WITH latest AS (
 SELECT
     period,
     id,
-    CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+    CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'withdrawn' ELSE 'changed' END
+        AS change,
     CASE WHEN change = 'changed' THEN concat_ws(
         ',',
         if(a.pub_time IS DISTINCT FROM b.pub_time, 'pub_date', NULL),

@@ -24,7 +24,8 @@ walk AS (
             c.column_name AS next_column,
             required,
             coalesce(sum(n), 0)::BIGINT AS remaining,
-            coalesce(sum(n) FILTER (list_contains(null_columns, c.column_name)), 0)::BIGINT AS missing
+            coalesce(sum(n) FILTER (list_contains(null_columns, c.column_name)), 0)::BIGINT
+                AS missing
         FROM walk
         JOIN {{shared/article_columns}} AS c ON c.step = walk.step + 1
         LEFT JOIN patterns ON NOT list_has_any(null_columns, required)

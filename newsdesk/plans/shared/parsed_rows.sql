@@ -9,10 +9,12 @@ parts AS (
         *,
         regexp_extract(
             pub_date,
-            '^(\d{4}-\d\d-\d\d)(?:T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:Z|([+-])(\d\d):?(\d\d))?)?$',
+            '^(\d{4}-\d\d-\d\d)(?:T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)'
+                || '(?:Z|([+-])(\d\d):?(\d\d))?)?$',
             ['day', 'clock', 'sign', 'hours', 'minutes']
         ) AS iso,
-        regexp_replace(lower(headline_main), '[^a-z\t-\r\x1c-\x1f\x{85}\p{Z}]', '', 'g') AS normalized,
+        regexp_replace(lower(headline_main), '[^a-z\t-\r\x1c-\x1f\x{85}\p{Z}]', '', 'g')
+            AS normalized,
         (SELECT coalesce(list(word), []) FROM stop_words) AS stop_list
     FROM both_tables
 )

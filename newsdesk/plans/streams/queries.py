@@ -65,5 +65,7 @@ def stream_desk_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every desk's word counts current and give its ten leading words."""
     output_dir, stop_words = new_folder(spark, "desk-terms"), read_stop_words(spark, data_dir)
     rows = read_articles(spark, data_dir).select("news_desk", "headline_main")
-    replay(rows, lambda stream: articles.start_desk_terms(stream, output_dir, stop_words=stop_words))
+    replay(
+        rows, lambda stream: articles.start_desk_terms(stream, output_dir, stop_words=stop_words)
+    )
     return articles.read_desk_top_words(spark, output_dir)

@@ -49,7 +49,7 @@ def import_manifests(manifests: DataFrame, root: str) -> int:
 def _append(entries: DataFrame, root: str) -> int:
     table = _table(entries.sparkSession, root)
     run = table.version() + 1
-    absent = {name: F.lit(None) for name in schema.LEDGER_ENTRY.names if name not in entries.columns}
+    absent = dict.fromkeys(set(schema.LEDGER_ENTRY.names) - set(entries.columns), F.lit(None))
     complete = entries.withColumns({**absent, "run": F.lit(run)}).select(
         [F.col(field.name).cast(field.dataType) for field in schema.LEDGER_ENTRY]
     )

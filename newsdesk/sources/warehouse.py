@@ -1,30 +1,35 @@
 """Named tables that live in one folder and can be queried with Spark SQL."""
 
 import re
-import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsdesk import filesystem
 from newsdesk.scratch import new_folder
 from newsdesk.sources.versioned import VersionedTable
 
+DEFAULT_DATABASE = "newsdesk"
+
 
 class Warehouse:
     """Tables stored under `root` and published in the catalog as `<database>.<name>`.
 
     The folder is the source of truth, so tables are found again in a later session even
-    without a metastore.
+    without a metastore. With no database, nothing is published.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "newsdesk") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = DEFAULT_DATABASE
+    ) -> None:
         self.spark = spark
         self.root = root
-        self.database = _identifier(database)
+        self.database = _identifier(database) if database else None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """Give an empty warehouse in the shared folder that clashes with no other."""
-        return cls(spark, new_folder(spark, "warehouse"), f"newsdesk_{uuid.uuid4().hex[:12]}")
+        """Give an empty warehouse in the shared folder that leaves no trace in a metastore."""
+        return cls(spark, new_folder(spark, "warehouse"), database=None)
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""
@@ -36,11 +41,13 @@ class Warehouse:
         An earlier table of that name stays in place until the new one is completely written.
         """
         folder = self._storage(name).replace(rows)
+        if not self.database:
+            return self.spark.read.schema(rows.schema).parquet(folder)
         qualified = f"{self.database}.{name}"
-        location = self.root.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        return self.spark.catalog.createTable(qualified, folder, "parquet", rows.schema)
+        location = unquote(filesystem.qualify(self.spark, folder))
+        return self.spark.catalog.createTable(qualified, location, "parquet", rows.schema)
 
     def _storage(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{_identifier(name)}")
@@ -49,4 +56,4 @@ class Warehouse:
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table or database name")
-    return name
+    return name.lower()

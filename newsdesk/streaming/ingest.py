@@ -76,8 +76,8 @@ def start_conversion(
     Readers see only what the stream's own log lists, so no batch job may write to this store.
     """
     articles = flatten_articles(explode_documents(monthly_payloads(raw_files)))
-    writer = articles.hint("rebalance", "period").writeStream.format("parquet")
-    return runtime.start(writer.partitionBy("period").option("path", monthly_dir), monthly_dir, interval)
+    writer = articles.hint("rebalance", "period").writeStream.partitionBy("period")
+    return runtime.start(writer.format("parquet").options(path=monthly_dir), monthly_dir, interval)
 
 
 def ingest_new_files(
@@ -111,7 +111,8 @@ def start_manifest_state(
         F.count_if(status == schema.FAILED).alias("failures"),
         F.max(F.struct("logged_at", "entry_id", "status")).alias("latest"),
     )
-    return runtime.store_updates(tallies, _report_state(ingest_log.sparkSession, output_dir), interval)
+    table = _report_state(ingest_log.sparkSession, output_dir)
+    return runtime.store_updates(tallies, table, interval)
 
 
 def read_manifest_state(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def store_updates(
         else:
             table.upsert(changed)
 
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(store), table.root, interval)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, table.root, interval)
 
 
 def merge_batches(

@@ -118,8 +118,9 @@ def write_awkward_tables(folder) -> str:
 
 def _article(random: Random, period: str) -> dict:
     pick = random.choice
+    hot = [*tags("Hot", "Hot", "hot"), *tags("Hot", name="place")]
     keywords = [
-        pick(ODD_TAGS + tags("Hot", "Hot", "hot", f"T{random.randrange(30)}") + tags("Hot", name="p"))
+        pick([*ODD_TAGS, *hot, *tags(f"T{random.randrange(30)}")])
         for _ in range(pick([0, 1, 2, 3, 8]))
     ]
     return article(
@@ -135,7 +136,9 @@ def _article(random: Random, period: str) -> dict:
         headline_main=pick([None, *[_headline(random)] * 15]),
         headline_print=pick([None, "", _headline(random)]),
         word_count=pick([None, 0, 100, 100, 250, 10**9, random.randrange(2000)]),
-        byline_original=pick([*BYLINES, f"By A{random.randrange(400)} and A{random.randrange(400)}"]),
+        byline_original=pick(
+            [*BYLINES, f"By A{random.randrange(400)} and A{random.randrange(400)}"]
+        ),
         keywords_raw=pick([None, keywords, keywords, keywords]),
         print_page=pick([None, "", "1", "01", "12A"]),
         print_section=pick([None, "", "A", "a"]),
@@ -151,7 +154,9 @@ def _headline(random: Random) -> str:
 
 def _date(random: Random) -> str | None:
     day = datetime.date(2021, 12, 1) + datetime.timedelta(random.randrange(200) * 5)
-    return random.choice([random.choice(ODD_DATES), *[f"{day}T{random.randrange(24):02}:00:00Z"] * 2])
+    return random.choice(
+        [random.choice(ODD_DATES), *[f"{day}T{random.randrange(24):02}:00:00Z"] * 2]
+    )
 
 
 def _time(random: Random) -> str:

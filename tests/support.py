@@ -3,8 +3,7 @@
 import datetime
 import json
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -49,7 +48,7 @@ def delivery(delivery_id, period, body, at="2025-01-09T00:00", status=200, feed_
 
 
 def raw_file(file_path: str, body: str, feed_id: int = 1) -> dict:
-    return {"feed_id": feed_id, "file_path": file_path, "modified_at": utc("2025-01-01"), "body": body}
+    return dict(feed_id=feed_id, file_path=file_path, modified_at=utc("2025-01-01"), body=body)
 
 
 def log_entry(entry_id, period, status, at, feed_id=1) -> dict:
@@ -63,7 +62,10 @@ def frame(spark: SparkSession, rows: list, declared: str | StructType) -> DataFr
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: list, type_name: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: list,
+    type_name: str = "string",
 ) -> list:
     """Apply a column function to each of the values, keeping their order."""
     inputs = frame(spark, list(enumerate(values)), f"position int, value {type_name}")
@@ -120,20 +122,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def physical_plan(df: DataFrame) -> str:
+    """Give the plan as text; after an action, only the plan that was really executed."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _arrow_table(rows: list, declared: StructType) -> pa.Table:

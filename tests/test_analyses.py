@@ -28,11 +28,13 @@ def test_top_word_needs_a_thousand_headlines_and_breaks_ties_alphabetically(spar
     rows = headline_rows("Enough", "zebra apple", *[""] * 999)
     rows += headline_rows("One short", None, *["vote"] * 999)
     rows += headline_rows("Only filler", *["the new year"] * 1000)
-    assert rows_of(headlines.top_word_per_desk(articles_frame(spark, rows))) == [("Enough", "apple", 1)]
+    top = headlines.top_word_per_desk(articles_frame(spark, rows))
+    assert rows_of(top) == [("Enough", "apple", 1)]
 
 
 def test_word_weights_need_three_desks_with_words(spark):
-    rows = headline_rows("A", "vote vote court") + headline_rows("B", "storm") + headline_rows("C", "of")
+    rows = headline_rows("A", "vote vote court") + headline_rows("B", "storm")
+    rows += headline_rows("Only filler", "of")
     articles = articles_frame(spark, rows)
     assert rows_of(headlines.desk_word_weights(articles, min_headlines=1)) == []
     assert rows_of(headlines.desk_word_weights(articles, min_headlines=1, desks=2)) == [
@@ -53,10 +55,12 @@ def test_matrix_fills_zeros_skips_silent_months_and_is_ordered_by_date(spark):
 
 
 def test_trend_weighs_articles_or_spellings(spark):
-    lengths = [("Business", 100), ("Business", 200), ("business", 600), ("Business ", 9), ("Metro", 9)]
+    lengths = [("Business", 100), ("Business", 200), ("business", 600)]
+    lengths += [("Business ", 9), ("Metro", 9)]
     articles = articles_frame(spark, [on_day(0, news_desk=d, word_count=n) for d, n in lengths])
     assert rows_of(length.desk_length_trend(articles)) == [("business", JANUARY, 300)]
-    assert rows_of(length.desk_length_trend(articles, weighted=False)) == [("business", JANUARY, 2, 375)]
+    unweighted = length.desk_length_trend(articles, weighted=False)
+    assert rows_of(unweighted) == [("business", JANUARY, 2, 375)]
     assert rows_of(length.desk_length_trend(articles, desks=["Travel"])) == []
 
 
@@ -67,7 +71,12 @@ def test_median_is_exact_and_halves_go_to_even(spark):
 
 
 def test_a_spike_needs_four_weeks_of_history(spark):
-    days = {"early": [0, 27, 27, 27], "due": [0, 28, 28, 28], "quiet": [0, 29, 29, 29], "few": [0, 29, 29]}
+    days = {
+        "early": [0, 27, 27, 27],
+        "due": [0, 28, 28, 28],
+        "quiet": [0, 29, 29, 29],
+        "few": [0, 29, 29],
+    }
     rows = [on_day(day, news_desk=desk) for desk, offsets in days.items() for day in offsets]
     spikes = volume.desk_volume_spikes(articles_frame(spark, rows))
     assert rows_of(spikes, "news_desk", "baseline") == [("due", 1 / 28), ("quiet", 0)]
@@ -89,7 +98,8 @@ def test_a_run_survives_seven_days_of_silence_but_not_eight(spark):
 )
 def test_a_span_of_calls_may_start_anywhere_and_excludes_its_end(spark, times, peak):
     calls = [delivery(n, "2022-01", None, f"2025-01-09T00:{time}") for n, time in enumerate(times)]
-    assert rows_of(ingest_health.peak_call_rates(frame(spark, calls, schema.DELIVERY))) == [(1, peak)]
+    rates = ingest_health.peak_call_rates(frame(spark, calls, schema.DELIVERY))
+    assert rows_of(rates) == [(1, peak)]
 
 
 @pytest.mark.parametrize("analysis", [volume.desk_volume_matrix, length.desk_length_trend])

@@ -18,7 +18,9 @@ def test_stage_by_stage_through_an_export_equals_one_update(spark, tiny_dir, tmp
     main(["convert", staged, "--json-dir", f"{export}/json"])
     main(["load", staged])
     main(["clean", staged])
-    cleaned = [Archive.at(spark, root).warehouse.table("articles_clean") for root in (direct, staged)]
+    cleaned = [
+        Archive.at(spark, root).warehouse.table("articles_clean") for root in (direct, staged)
+    ]
     assert rows_of(cleaned[0]) == rows_of(cleaned[1]) != []
 
     main(["analyse", staged, "--min-headlines", "2"])

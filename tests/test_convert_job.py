@@ -43,7 +43,9 @@ def test_each_file_succeeds_or_fails_alone(spark, archive, tmp_path):
 def test_converting_again_replaces_only_the_converted_feeds_periods(spark, archive, tmp_path):
     convert_archive(spark, write_files(tmp_path / "json", FILES), archive.monthly_dir)
     april = data_files(f"{archive.monthly_dir}/period=2022-04")
-    again = write_files(tmp_path / "one", {"2022/01.json": payload({"_id": "d"}), "2022/04.json": "{"})
+    again = write_files(
+        tmp_path / "one", {"2022/01.json": payload({"_id": "d"}), "2022/04.json": "{"}
+    )
     for _ in range(2):
         outcomes = convert_archive(spark, again, archive.monthly_dir, feed_id=1)
         assert rows_of(outcomes.rows, "period", "rows_written") == [("2022-01", 1), ("2022-04", 0)]

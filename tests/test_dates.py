@@ -62,7 +62,9 @@ def test_any_time_and_offset_reads_back(spark, samples):
 
 def test_calendar_fields_are_in_utc(spark):
     times = [utc("2022-02-01T00:00:00"), utc("1969-12-31T23:59:59")]
-    labels = evaluate(spark, lambda time: dates.month_label(dates.month_start(time)), times, "timestamp")
+    labels = evaluate(
+        spark, lambda time: dates.month_label(dates.month_start(time)), times, "timestamp"
+    )
     assert labels == ["February, 2022", "December, 1969"]
     assert evaluate(spark, dates.utc_hour, times, "timestamp") == [0, 23]
 

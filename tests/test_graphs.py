@@ -23,7 +23,9 @@ def solve_pagerank(weights: dict) -> dict:
     for (a, b), weight in weights.items():
         matrix[index[a], index[b]] = matrix[index[b], index[a]] = weight
     strength = matrix.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * matrix / strength, np.full(len(nodes), 0.15))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * matrix / strength, np.full(len(nodes), 0.15)
+    )
     return dict(zip(nodes, zip((matrix > 0).sum(axis=0), strength, scores)))
 
 
@@ -37,7 +39,9 @@ def assert_ranks_match(actual: dict, expected: dict) -> None:
 def test_pairs_are_complete_however_lists_are_tiled(spark, block_size):
     random = Random(1)
     lists = [random.sample(range(12), random.randrange(11)) for _ in range(30)] * 2
-    expected = Counter(pair for items in lists for pair in combinations_with_replacement(sorted(items), 2))
+    expected = Counter(
+        pair for items in lists for pair in combinations_with_replacement(sorted(items), 2)
+    )
     table = frame(spark, [(items,) for items in [*lists, None]], "items array<int>")
     counts = cooccurrence_counts(table, "items", block_size)
     assert {(a, b): n for a, b, n in rows_of(counts)} == expected
@@ -80,7 +84,9 @@ def test_keyword_centrality_solves_the_pagerank_equation(spark, request, tables)
 
 
 @pytest.mark.parametrize(("vectors_per_block", "features_per_shard"), [(3, 4), (256, 4096)])
-def test_cosines_are_exact_however_the_matrix_is_tiled(spark, vectors_per_block, features_per_shard):
+def test_cosines_are_exact_however_the_matrix_is_tiled(
+    spark, vectors_per_block, features_per_shard
+):
     random = Random(3)
     vectors = {
         name: {f"w{word}": random.randrange(1, 9) for word in random.sample(range(15), 4)}

@@ -44,7 +44,10 @@ def run(spark, archive):
 
 
 def test_good_months_land_whole_and_a_second_run_lands_nothing(spark, archive, run):
-    failures = [("2022-02", "failed", 4, "malformed", 0), ("2022-03", "failed", None, "missing_file", 0)]
+    failures = [
+        ("2022-02", "failed", 4, "malformed", 0),
+        ("2022-03", "failed", None, "missing_file", 0),
+    ]
     assert run(DELIVERIES) == [("2022-01", "success", 1, None, 1), *failures]
     assert rows_of(read_raw(spark, archive.raw_dir)) == [(1, "2022-01", 1, FIRST)]
 
@@ -73,7 +76,11 @@ def test_nothing_is_recorded_if_landing_fails(spark, archive, run, monkeypatch):
 
 
 def test_merging_raises_the_counters_once_and_the_latest_report_wins(spark, archive):
-    manifest = {"completed": {"2022-01": "success", "2022-02": "success"}, "success": 5, "failed": 1}
+    manifest = {
+        "completed": {"2022-01": "success", "2022-02": "success"},
+        "success": 5,
+        "failed": 1,
+    }
     manifests = frame(spark, [(1, json.dumps(manifest))], schema.MANIFEST)
     reports = [log_entry(9, "2022-01", "failed", LATER)] * 2
     reports.append(log_entry(3, "2022-01", "success", LATER, feed_id=2))

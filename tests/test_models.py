@@ -68,8 +68,8 @@ def test_length_prediction_learns_only_from_earlier_positive_lengths(spark):
         {},
     ]
     trained = predict_word_count(articles_frame(spark, rows)).rows
-    estimate = pytest.approx(500)
-    assert rows_of(trained, "role", "predicted_words") == [("missing", estimate), ("test", estimate)]
+    words = pytest.approx(500)
+    assert rows_of(trained, "role", "predicted_words") == [("missing", words), ("test", words)]
     untrained = predict_word_count(articles_frame(spark, rows[1:])).rows
     assert rows_of(untrained, "predicted_words") == [(None,), (None,)]
 
@@ -83,7 +83,9 @@ def test_front_page_scores_separate_the_classes(articles):
     assert exact >= 0.7 and rows.score.between(0, 1).all()
 
 
-@pytest.mark.parametrize(("pages", "score"), [([], None), (["1"], 1), (["1", "01", "2", "3"], 0.25)])
+@pytest.mark.parametrize(
+    ("pages", "score"), [([], None), (["1"], 1), (["1", "01", "2", "3"], 0.25)]
+)
 def test_front_page_score_without_any_signal_is_the_base_rate(spark, pages, score):
     rows = [{"pub_date": EARLY, "print_section": "A", "print_page": page} for page in pages]
     rows += [{"pub_date": LATE, "print_section": "A", "print_page": page} for page in ("1", "")]

@@ -1,12 +1,13 @@
 """Every named query against its equivalent SQL, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import inheritable_thread_target
 
 from newsdesk.plans.catalog import equivalent_sql, named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -19,7 +20,9 @@ def comparisons(request, spark):
 
     @inheritable_thread_target(spark)
     def compare(query, data_dir):
-        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+        result = query(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(result))
+        assert_matches_sql(result, equivalent_sql(query), data_dir)
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

@@ -32,8 +32,9 @@ VERDICTS = {
     None: ("malformed", 0),
 }
 
+misleading_strings = st.sampled_from(["", "7", "{}", "[1]", 'é"'])
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-99, 99) | st.sampled_from(["", "7", "{}", "[1]", 'é"']),
+    st.none() | st.booleans() | st.integers(-99, 99) | misleading_strings,
     lambda inner: st.lists(inner, max_size=3)
     | st.dictionaries(st.sampled_from(["main", "name", "rank", "x"]), inner, max_size=3),
     max_leaves=6,
@@ -92,7 +93,9 @@ def test_word_count_is_an_integer_or_the_text_of_one(spark):
 def test_no_shape_of_a_nested_field_disturbs_the_others(spark, documents):
     rows = flatten(spark, *({**document, "language": "en"} for document in documents))
     for document, row in zip(documents, rows, strict=True):
-        headline, keywords, media = (document[key] for key in ("headline", "keywords", "multimedia"))
+        headline, keywords, media = (
+            document[key] for key in ("headline", "keywords", "multimedia")
+        )
         assert row.language == "en"
         assert row.multimedia_count == (len(media) if isinstance(media, list | dict) else 0)
         main = headline.get("main") if isinstance(headline, dict) else None

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pandas as pd
 import pytest
@@ -104,7 +106,8 @@ def test_months_with_inferred_types_load_with_the_declared_ones(spark, tmp_path)
 
 
 def test_exported_payloads_read_back_unchanged(spark, tmp_path):
-    payloads = [(1, "2022-01", payload({"_id": "é"}) + "\r\n"), (1, "2022-02", ""), (22, "2023-12", "é")]
+    body = payload({"_id": "é"}) + "\r\n"
+    payloads = [(1, "2022-01", body), (1, "2022-02", ""), (22, "2023-12", "é")]
     table = frame(spark, payloads, "feed_id bigint, period string, body string")
     root = tmp_path / "7" / "raw files é"
     for _ in range(2):
@@ -121,14 +124,24 @@ def test_a_period_cannot_lead_the_export_out_of_its_folder(spark, tmp_path):
         raw_folders.write_raw_folders(table, str(tmp_path / "raw"))
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def materialized_file():
+        uri = scratch.materialize(spark.range(3)).inputFiles()[0]
+        return Path(urlsplit(uri).path)
+
+    outside = materialized_file()
+    with scratch.scratch_scope(spark):
+        inside = materialized_file()
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+    assert outside.is_relative_to(urlsplit(scratch.shared_folder(spark)).path)
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    configured = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context
+    )
     assert scratch.shared_folder(configured) == "hdfs:///shared"

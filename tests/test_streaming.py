@@ -41,14 +41,16 @@ def feed_with_crash(spark, tmp_path, output_dir, monkeypatch):
 
     def feed(start, declared, first, second):
         def run():
-            start(read_inbox(spark, str(tmp_path / "inbox"), declared), output_dir).awaitTermination()
+            stream = read_inbox(spark, str(tmp_path / "inbox"), declared)
+            start(stream, output_dir).awaitTermination()
 
         write_parquet(tmp_path / "inbox" / "first.parquet", first, declared)
         run()
         write_parquet(tmp_path / "inbox" / "second.parquet", second, declared)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(VersionedTable, "upsert", upsert_then_crash)
-            run()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                run()
         run()
 
     return feed
@@ -65,7 +67,9 @@ def test_desk_figures_count_late_rows_once(spark, output_dir, feed_with_crash):
 
 
 def test_a_word_can_take_the_lead_later(spark, output_dir, feed_with_crash):
-    first, second = ([article(news_desk="", headline_main=text)] for text in ("win win tie", "tie tie"))
+    first, second = (
+        [article(news_desk="", headline_main=text)] for text in ("win win tie", "tie tie")
+    )
     feed_with_crash(articles.start_desk_terms, schema.FILED_ARTICLE, first, second)
     assert rows_of(articles.read_desk_top_words(spark, output_dir, k=1)) == [("", 1, "tie", 3)]
 

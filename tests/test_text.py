@@ -19,7 +19,7 @@ from tests.support import articles_frame, evaluate, frame, rows_of, tags
         ("Café São Paulo", ["caf", "paulo"]),
         ("Who's We're", ["whos"]),
         ("vote vote VOTE", ["vote", "vote", "vote"]),
-        ("İzmir Kelvin", ["izmir", "kelvin"]),
+        ("İzmir \N{KELVIN SIGN}elvin", ["izmir", "kelvin"]),
         ("It's the New Year", []),
         ("", []),
         (None, []),
@@ -40,10 +40,12 @@ def test_exactly_the_white_space_characters_split_words(spark):
     assert splitting == set(filter(str.isspace, characters))
 
 
-@given(st.lists(st.text("tThHeEaz é\t\n ​'-9ß"), min_size=20))
+@given(st.lists(st.text("tThHeEaz é\t\n\xa0\u200b'-9ß"), min_size=20))
 def test_tokenize_agrees_with_splitting_first(spark, headlines):
     def expected(headline):
-        pieces = ["".join(c for c in piece if "a" <= c <= "z") for piece in headline.lower().split()]
+        pieces = [
+            "".join(c for c in piece if "a" <= c <= "z") for piece in headline.lower().split()
+        ]
         return [piece for piece in pieces if len(piece) >= 3 and piece not in text.STOP_WORDS]
 
     assert evaluate(spark, text.tokenize, headlines) == list(map(expected, headlines))
@@ -63,7 +65,9 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, awkward_dir):
 
 
 def test_a_very_long_text_counts_in_full(spark):
-    texts = frame(spark, [("A", "vote " * 200_000 + "last")], "news_desk string, headline_main string")
+    texts = frame(
+        spark, [("A", "vote " * 200_000 + "last")], "news_desk string, headline_main string"
+    )
     counts = terms.term_and_text_frequencies(texts)
     assert rows_of(counts) == [("A", "last", 1, 1), ("A", "vote", 200_000, 1)]
 
