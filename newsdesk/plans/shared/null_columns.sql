@@ -1,6 +1,7 @@
 -- The articles, each with the names of the columns in which it is null.
-SELECT
-    *,
-    to_json(articles) AS cells,
-    [c FOR c IN json_keys(cells) IF json_type(cells, '$.' || c) = 'NULL'] AS null_columns
-FROM articles
+-- Applied as a JSON merge patch, a row keeps only its other columns.
+SELECT * EXCLUDE (cells, filled), [c FOR c IN json_keys(cells) IF c NOT IN filled] AS null_columns
+FROM (
+    SELECT *, to_json(articles) AS cells, json_keys(json_merge_patch('{}', cells)) AS filled
+    FROM articles
+)

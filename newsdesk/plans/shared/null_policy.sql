@@ -1,5 +1,5 @@
 -- One row per step of the policy; `required` lists the columns that have cost rows so far.
-WITH RECURSIVE patterns AS (
+WITH RECURSIVE patterns AS MATERIALIZED (
     SELECT null_columns, count(*) AS n FROM {{shared/null_columns}} GROUP BY null_columns
 ),
 walk AS (
