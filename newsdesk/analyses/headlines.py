@@ -67,9 +67,11 @@ def draw_clouds(clouds: DataFrame, desks: int = CLOUD_DESKS, seed: int = 42) ->
 
 def headline_tokens(articles: DataFrame, stop_words: StopWords = STOP_WORDS) -> DataFrame:
     """List each headline's meaningful words, and count the short and filler words left out."""
-    headlines = terms.with_words(articles.select("id", "headline_main"), stop_words=stop_words)
-    dropped = F.size(split_words(normalize_text("headline_main"))) - F.size("words")
-    return headlines.withColumn("n_dropped", dropped.cast("bigint"))
+    pieces = split_words(normalize_text("headline_main")).alias("pieces")
+    headlines = articles.select("id", "headline_main", pieces)
+    return terms.filter_word_lists(headlines, "pieces", stop_words, output="words").selectExpr(
+        "id", "headline_main", "words", "bigint(size(pieces) - size(words)) AS n_dropped"
+    )
 
 
 def desk_term_frequencies(articles: DataFrame, stop_words: StopWords = STOP_WORDS) -> DataFrame:

@@ -39,12 +39,20 @@ def is_meaningful(
     return (F.octet_length(word) >= min_length) & ~word.isin(sorted(stop_words))
 
 
+def meaningful_words(
+    pieces: ColumnOrName,
+    stop_words: Collection[str] = STOP_WORDS,
+    min_length: int = MIN_WORD_LENGTH,
+) -> Column:
+    """Drop short words and stop words from a list of normalised words."""
+    return F.filter(pieces, lambda word: is_meaningful(word, stop_words, min_length))
+
+
 def tokenize(
     text: ColumnOrName, stop_words: Collection[str] = STOP_WORDS, min_length: int = MIN_WORD_LENGTH
 ) -> Column:
     """List the meaningful words of a text in order, repeats included."""
-    pieces = split_words(normalize_text(text))
-    return F.filter(pieces, lambda word: is_meaningful(word, stop_words, min_length))
+    return meaningful_words(split_words(normalize_text(text)), stop_words, min_length)
 
 
 def spelling_key(name: ColumnOrName) -> Column:

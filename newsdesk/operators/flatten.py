@@ -24,7 +24,10 @@ def flatten_articles(documents: DataFrame, keyword: StructType = schema.KEYWORD)
     One row in is one row out. Absent fields and children of anything but an object give null;
     only `keywords` and `multimedia_count` fall back on `[]` and 0.
     """
-    keywords = _nested_json("keywords")
+    parsed = documents.withColumn("_doc", F.from_json("document", _DOCUMENT)).withColumns(
+        {"_keywords": _nested_json("keywords"), "_multimedia": _nested_json("multimedia")}
+    )
+    keywords = F.col("_keywords")
     derived = {
         "id": F.col("_doc._id"),
         "headline_main": F.col("_doc.headline.main"),
@@ -34,14 +37,13 @@ def flatten_articles(documents: DataFrame, keyword: StructType = schema.KEYWORD)
         "byline_original": F.col("_doc.byline.original"),
         "keywords_raw": keyword_list(keywords, keyword),
         "keywords": keywords_text(keywords),
-        "multimedia_count": multimedia_count(_nested_json("multimedia")),
+        "multimedia_count": multimedia_count("_multimedia"),
     }
     article = [
         derived[name].alias(name) if name in derived else f"_doc.{name}"
         for name in schema.ARTICLE_COLUMNS
     ]
     carried = [name for name in documents.columns if name != "document"]
-    parsed = documents.withColumn("_doc", F.from_json("document", _DOCUMENT))
     return parsed.select(*carried, *article)
 
 

@@ -41,7 +41,9 @@ def pending_periods(spine: DataFrame, state: DataFrame, retry_failed: bool = Tru
     `state` has at most one `status` per feed and period. Without `retry_failed`, any period
     that was tried before is skipped.
     """
-    tried = spine.join(state.select(*schema.FEED_PERIOD, "status"), schema.FEED_PERIOD, "left")
+    # Unpacked manifests are far larger than their files suggest, so they must not be broadcast.
+    statuses = state.select(*schema.FEED_PERIOD, "status").hint("merge")
+    tried = spine.join(statuses, schema.FEED_PERIOD, "left")
     status = F.col("status")
     is_open = ~status.eqNullSafe(schema.SUCCESS) if retry_failed else status.isNull()
     is_retry = status.eqNullSafe(schema.FAILED).alias("is_retry")

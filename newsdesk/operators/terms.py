@@ -5,7 +5,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import STOP_WORDS, is_meaningful, normalize_text, split_words, tokenize
+from newsdesk.functions.text import (
+    STOP_WORDS,
+    is_meaningful,
+    meaningful_words,
+    normalize_text,
+    split_words,
+)
 from newsdesk.operators.filters import select_complete
 from newsdesk.operators.groups import top_per_group
 from newsdesk.scratch import materialize
@@ -30,14 +36,19 @@ def with_words(
     output: str = "words",
 ) -> DataFrame:
     """Add each text's meaningful words as a list, in order; a null text has an empty one."""
+    pieces = df.withColumn("_pieces", split_words(normalize_text(text)))
+    return filter_word_lists(pieces, "_pieces", stop_words, output).drop("_pieces")
+
+
+def filter_word_lists(df: DataFrame, pieces: str, stop_words: StopWords, output: str) -> DataFrame:
+    """Add a copy of a list of normalised words that lacks the short ones and the stop words."""
     if not isinstance(stop_words, DataFrame):
-        return df.withColumn(output, tokenize(text, stop_words))
-    numbered = F.posexplode(split_words(normalize_text(text))).alias("pos", "word")
-    words = _keep_meaningful(df.select(text).distinct().select(text, numbered), stop_words)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
-    lists = materialize(words.groupBy(text).agg(in_order.alias(output)))
+        return df.withColumn(output, meaningful_words(pieces, stop_words))
+    numbered = df.select(pieces).distinct().select("*", F.posexplode(pieces).alias("pos", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"].alias(output)
+    lists = materialize(_keep_meaningful(numbered, stop_words).groupBy(pieces).agg(in_order))
     or_empty = F.coalesce(output, F.array()).alias(output)
-    return df.join(lists, text, "left").select(*df.columns, or_empty)
+    return df.join(lists, pieces, "left").select(*df.columns, or_empty)
 
 
 def term_frequencies(

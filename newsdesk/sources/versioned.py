@@ -72,31 +72,43 @@ class VersionedTable:
         if len(self._live_commits()) > 1:
             self._commit(self.read(), self.version(), _SNAPSHOT)
 
-    def read(self) -> DataFrame:
-        """Give the current rows. The frame keeps showing them after later writes."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Give the current rows, or those whose keys occur in `wanted`.
+
+        The frame keeps showing the same rows after later writes.
+        """
         live = [commit.folder for commit in self._live_commits()]
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"no table was written at {self.root}")
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        base = reader.parquet(live[0]).drop(_VERSION)
-        if len(live) == 1:
-            return base
-        versioned = StructType(list(base.schema)).add(_VERSION, "long")
-        changes = self.spark.read.schema(versioned).parquet(*live[1:])
-        if self.keys:
-            base = base.join(changes, self.keys, "left_anti").select(base.columns)
-        if self.keys and len(live) > 2:
-            newest = F.max_by(F.struct(*base.columns), _VERSION).alias("_newest")
-            changes = changes.groupBy(self.keys).agg(newest).select("_newest.*")
-        return base.unionByName(changes.drop(_VERSION))
+        base = self._narrow(reader.parquet(live[0]).drop(_VERSION), wanted)
+        return self._apply_changes(base, live[1:], wanted) if live[1:] else base
 
     def superseded_folders(self) -> list[str]:
         """List the folders that reads no longer use, for a retention policy to expire."""
         live = self._live_commits()
         return [commit.folder for commit in self._commits() if commit not in live]
 
+    def _apply_changes(
+        self, base: DataFrame, folders: list[str], wanted: DataFrame | None
+    ) -> DataFrame:
+        versioned = StructType(list(base.schema)).add(_VERSION, "long")
+        changes = self._narrow(self.spark.read.schema(versioned).parquet(*folders), wanted)
+        if not self.keys:
+            return base.unionByName(changes.drop(_VERSION))
+        unchanged = base.join(changes, self.keys, "left_anti").select(base.columns)
+        if len(folders) > 1:
+            newest = F.max_by(F.struct(*base.columns), _VERSION).alias("_newest")
+            changes = changes.groupBy(self.keys).agg(newest).select("_newest.*")
+        return unchanged.unionByName(changes.drop(_VERSION))
+
+    def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        if wanted is None:
+            return rows
+        return rows.join(wanted, self.keys, "left_semi").select(rows.columns)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{name}")

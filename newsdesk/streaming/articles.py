@@ -54,7 +54,7 @@ def start_latest_articles(
 
     def changed_rows(batch: DataFrame) -> DataFrame:
         arrived = drop_null_rows(batch, ["id"])
-        held = table.read().join(materialize(arrived.select("id").distinct()), "id", "left_semi")
+        held = table.read(wanted=materialize(arrived.select("id").distinct()))
         return collapse_copies(held.unionByName(as_single_copies(arrived)))
 
     return merge_batches(articles, table, changed_rows, interval)

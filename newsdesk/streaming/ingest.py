@@ -37,8 +37,7 @@ def start_delivery_ingest(
             "if(doc_count > 0, 0L, 1L) AS rejected",
             "if(doc_count > 0, struct(fetched_at, delivery_id, doc_count), NULL) AS winner",
         )
-        months = arrived.select(schema.FEED_PERIOD).distinct()
-        held = table.read().join(months, schema.FEED_PERIOD, "left_semi")
+        held = table.read(wanted=arrived.select(schema.FEED_PERIOD).distinct())
         merged = materialize(
             held.unionByName(tallies)
             .groupBy(schema.FEED_PERIOD)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk import filesystem
-from newsdesk.scratch import new_folder
+from newsdesk.scratch import new_folder, scratch_scope
 from newsdesk.streaming.runtime import read_inbox
 
 PARTITIONS_PER_FILE = 2
@@ -31,23 +31,28 @@ def replay(
     delivered to the job's inbox, and the job starts afresh from its saved progress.
     """
     spark, parts = rows.sparkSession, runs * batches_per_run
-    folder = new_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    dealt = rows.withColumn("part", F.pmod(F.monotonically_increasing_id(), parts))
-    dealt.write.partitionBy("part").parquet(waiting)
-    filesystem.make_folder(spark, inbox)
+    with scratch_scope(spark):
+        waiting, inbox = new_folder(spark, "waiting"), new_folder(spark, "inbox")
+        dealt = rows.withColumn("part", F.pmod(F.monotonically_increasing_id(), parts))
+        dealt.write.partitionBy("part").parquet(waiting)
+        for first in range(0, parts, batches_per_run):
+            files = _deliver(spark, waiting, inbox, range(first, first + batches_per_run))
+            files_per_batch = max(1, math.ceil(files / batches_per_run))
+            stream = read_inbox(spark, inbox, rows.schema, files_per_batch)
+            with _state_partitions(spark, at_most=PARTITIONS_PER_FILE * files_per_batch):
+                job = start_job(stream)
+            job.awaitTermination()
+
 
-    for first_part in range(0, parts, batches_per_run):
-        files = 0
-        for part in range(first_part, first_part + batches_per_run):
-            if names := filesystem.list_names(spark, f"{waiting}/part={part}"):
-                filesystem.move(spark, f"{waiting}/part={part}", f"{inbox}/{part}")
-                files += len(names)
-        files_per_batch = max(1, math.ceil(files / batches_per_run))
-        stream = read_inbox(spark, inbox, rows.schema, files_per_batch)
-        with _state_partitions(spark, at_most=PARTITIONS_PER_FILE * files_per_batch):
-            job = start_job(stream)
-        job.awaitTermination()
+def _deliver(spark: SparkSession, waiting: str, inbox: str, parts: range) -> int:
+    """Move whole parts into the inbox and give their number of files."""
+    filesystem.make_folder(spark, inbox)
+    files = 0
+    for part in parts:
+        if names := filesystem.list_names(spark, f"{waiting}/part={part}"):
+            filesystem.move(spark, f"{waiting}/part={part}", f"{inbox}/{part}")
+            files += len(names)
+    return files
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -49,5 +50,7 @@ def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == expected
 
 
-def test_every_query_says_what_it_does_in_one_line():
-    assert all(query.__doc__ and "\n" not in query.__doc__ for query in QUERIES.values())
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listing, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in QUERIES.items()}
