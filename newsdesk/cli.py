@@ -13,6 +13,7 @@ from newsdesk.analyses.headlines import MIN_HEADLINES
 from newsdesk.jobs import analyse, clean, convert, ingest, load
 from newsdesk.jobs.archive import Archive, update_archive
 from newsdesk.operators import manifests, nulls, periods
+from newsdesk.operators.timestamps import UnreadableDateError
 from newsdesk.plans.catalog import named_queries
 from newsdesk.scratch import scratch_scope
 from newsdesk.session import build_session
@@ -23,6 +24,8 @@ from newsdesk.streaming import articles as article_streams
 from newsdesk.streaming import ingest as ingest_streams
 from newsdesk.streaming.runtime import read_inbox
 
+_DESKS_SHOWN = 200
+
 # Each streaming job's input schema and the function that starts it.
 _STREAMS = {
     "deliveries": (schema.DELIVERY, ingest_streams.start_delivery_ingest),
@@ -44,8 +47,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{query.__doc__}")
         return
     spark = build_session(args.master)
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except (FileNotFoundError, UnreadableDateError) as error:
+        raise SystemExit(f"newsdesk {args.command}: {error}") from error
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +112,11 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Write the four standing analyses of a table to a new folder."""
     articles = Archive.at(spark, args.archive).warehouse.table(args.table)
     now = datetime.datetime.now(datetime.UTC)
-    output = args.output or f"{args.archive}/analyses/{now:%Y-%m-%dT%H%M%SZ}"
+    output = args.output or f"{args.archive.rstrip('/')}/analyses/{now:%Y-%m-%dT%H%M%SZ}"
     results = analyse.analyse_articles(
         articles, output, min_headlines=args.min_headlines, seed=args.seed
     )
-    results["top_word_per_desk"].orderBy("news_desk").show(truncate=False)
+    results["top_word_per_desk"].orderBy("news_desk").show(_DESKS_SHOWN, truncate=False)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:

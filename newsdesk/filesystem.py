@@ -7,20 +7,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Give the Hadoop file system that holds a path, and the path as Hadoop's own object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Give the full URI that Spark means by a path, which may be relative or lack a scheme."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder, sorted; a missing folder is empty."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -34,25 +35,19 @@ def scanned_files(df: DataFrame) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.mkdirs(location):
         raise OSError(f"could not create {folder}")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    filesystem, location = _locate(spark, source)
-    if not filesystem.rename(location, _locate(spark, target)[1]):
+    filesystem, location = locate(spark, source)
+    if not filesystem.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a folder with its content. This is only for scratch folders made in the same run."""
-    filesystem, location = _locate(spark, folder)
-    filesystem.delete(location, True)

@@ -26,6 +26,7 @@ class Archive(NamedTuple):
         cls, spark: SparkSession, root: str, database: str | None = DEFAULT_DATABASE
     ) -> "Archive":
         """Lay an archive out under one folder."""
+        root = root.rstrip("/")
         warehouse = Warehouse(spark, f"{root}/tables", database)
         return cls(f"{root}/raw", f"{root}/ledger", f"{root}/monthly", warehouse)
 

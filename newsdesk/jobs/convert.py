@@ -32,12 +32,12 @@ def convert_landed(
     spark: SparkSession, raw_dir: str, monthly_dir: str, only_new: bool = True
 ) -> Outcomes:
     """Convert the raw zone's payloads: those whose month is not in the store yet, or all."""
-    payloads = read_raw(spark, raw_dir)
+    months = None
     if only_new and has_periods(spark, monthly_dir):
+        landed = read_raw(spark, raw_dir).select(schema.FEED_PERIOD)
         stored = scan_converted(spark, monthly_dir).select(schema.FEED_PERIOD).distinct()
-        new = payloads.select(schema.FEED_PERIOD).join(stored, schema.FEED_PERIOD, "left_anti")
-        payloads = payloads.join(materialize(new), schema.FEED_PERIOD, "left_semi")
-    return convert_payloads(payloads, monthly_dir)
+        months = materialize(landed.subtract(stored))
+    return convert_payloads(read_raw(spark, raw_dir, months), monthly_dir)
 
 
 def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:

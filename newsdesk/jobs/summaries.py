@@ -15,7 +15,7 @@ from newsdesk.operators.periods import keep_periods_of
 from newsdesk.operators.series import monthly_sums
 from newsdesk.operators.terms import StopWords, term_frequencies
 from newsdesk.scratch import materialize
-from newsdesk.sources.monthly import scan_periods, write_monthly_parquet
+from newsdesk.sources.monthly import gather_periods, scan_periods, write_monthly_parquet
 from newsdesk.sources.versioned import VersionedTable
 
 
@@ -45,7 +45,7 @@ class PeriodCounts:
         # A row without keys for each period replaces even a part that has nothing left to count.
         periods = articles.select("period").distinct()
         parts = self.count(articles).unionByName(periods, allowMissingColumns=True)
-        write_monthly_parquet(parts.hint("rebalance", "period"), self.root)
+        write_monthly_parquet(gather_periods(parts), self.root)
 
     def totals(self) -> DataFrame:
         """Add up all stored parts."""

@@ -52,7 +52,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in folders:
-            filesystem.remove(spark, folder)
+            store, location = filesystem.locate(spark, folder)
+            store.delete(location, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

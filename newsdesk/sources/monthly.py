@@ -53,14 +53,23 @@ def replace_feed_periods(articles: DataFrame, root: str) -> None:
     """Store converted articles in place of the earlier rows of the same feed and period.
 
     All feeds share a period's folder, since a folder per feed and month would mean a mass of
-    small files. Other feeds' rows are carried over within the periods that are written, and
-    no other period is read.
+    small files. New months are simply appended. Only a period that already holds one of the
+    converted feeds is rewritten, with the rows of its other feeds carried over.
     """
     spark = articles.sparkSession
     rows = articles.select(schema.CONVERTED_ARTICLE.names)
     if has_periods(spark, root):
         converted = materialize(rows.select(schema.FEED_PERIOD).distinct())
-        affected = keep_periods_of(scan_converted(spark, root), converted)
-        rows = rows.unionByName(affected.join(converted, schema.FEED_PERIOD, "left_anti"))
-    # Rebalancing gathers each period into full-sized files and splits a period that is too large.
-    write_monthly_parquet(rows.hint("rebalance", "period"), root)
+        stored = keep_periods_of(scan_converted(spark, root), converted)
+        outdated = materialize(converted.intersect(stored.select(schema.FEED_PERIOD).distinct()))
+        if not outdated.isEmpty():
+            others = keep_periods_of(stored, outdated).join(outdated, schema.FEED_PERIOD, "anti")
+            rewritten = keep_periods_of(rows, outdated).unionByName(others)
+            write_monthly_parquet(gather_periods(rewritten), root)
+            rows = rows.join(materialize(outdated.select("period").distinct()), "period", "anti")
+    gather_periods(rows).write.mode("append").partitionBy("period").parquet(root)
+
+
+def gather_periods(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that each period gets full-sized files, splitting one that is too large."""
+    return rows.hint("rebalance", "period")

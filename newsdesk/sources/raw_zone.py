@@ -10,7 +10,10 @@ from newsdesk.sources.versioned import VersionedTable
 
 
 def _table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, schema.FEED_PERIOD, schema.LANDED_PAYLOAD)
+    # Payloads are hardly ever replaced, so compacting would copy the whole zone for no gain.
+    return VersionedTable(
+        spark, root, schema.FEED_PERIOD, schema.LANDED_PAYLOAD, max_change_sets=None
+    )
 
 
 def write_raw(payloads: DataFrame, root: str) -> None:
@@ -18,6 +21,6 @@ def write_raw(payloads: DataFrame, root: str) -> None:
     _table(payloads.sparkSession, root).upsert(payloads.select(schema.LANDED_PAYLOAD.names))
 
 
-def read_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Read `feed_id`, `period`, `delivery_id` and `body`; a missing zone is empty."""
-    return _table(spark, root).read()
+def read_raw(spark: SparkSession, root: str, months: DataFrame | None = None) -> DataFrame:
+    """Read the payloads of all months, or of the given feeds' periods; a missing zone is empty."""
+    return _table(spark, root).read(months)

@@ -35,7 +35,7 @@ class VersionedTable:
 
     With `keys`, a later row replaces the earlier one with the same key; keys must be non-null
     and unique within a write. Without `keys`, change sets are appended. A table that has a
-    `schema` reads as empty before its first write.
+    `schema` reads as empty before its first write. Beyond `max_change_sets` it compacts itself.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class VersionedTable:
         root: str,
         keys: Sequence[str] = (),
         schema: StructType | None = None,
-        max_change_sets: int = MAX_CHANGE_SETS,
+        max_change_sets: int | None = MAX_CHANGE_SETS,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -64,7 +64,7 @@ class VersionedTable:
         """Store new and changed rows, without rewriting the others."""
         version = self.version() + 1
         self._commit(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _CHANGES)
-        if len(self._live_commits()) > self.max_change_sets:
+        if self.max_change_sets and len(self._live_commits()) > self.max_change_sets:
             self.compact()
 
     def compact(self) -> None:
@@ -100,8 +100,10 @@ class VersionedTable:
             return base.unionByName(changes.drop(_VERSION))
         unchanged = base.join(changes, self.keys, "left_anti").select(base.columns)
         if len(folders) > 1:
-            newest = F.max_by(F.struct(*base.columns), _VERSION).alias("_newest")
-            changes = changes.groupBy(self.keys).agg(newest).select("_newest.*")
+            # One aggregate per column lets a reader skip the columns it does not need.
+            values = [name for name in changes.columns if name not in self.keys]
+            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
+            changes = changes.groupBy(self.keys).agg(*newest)
         return unchanged.unionByName(changes.drop(_VERSION))
 
     def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:

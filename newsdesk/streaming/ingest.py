@@ -13,6 +13,7 @@ from newsdesk.operators.payloads import (
     with_period,
 )
 from newsdesk.scratch import materialize
+from newsdesk.sources.monthly import gather_periods
 from newsdesk.sources.raw_folders import stream_raw_folders
 from newsdesk.sources.raw_zone import write_raw
 from newsdesk.sources.versioned import VersionedTable
@@ -75,7 +76,7 @@ def start_conversion(
     Readers see only what the stream's own log lists, so no batch job may write to this store.
     """
     articles = flatten_articles(explode_documents(monthly_payloads(raw_files)))
-    writer = articles.hint("rebalance", "period").writeStream.partitionBy("period")
+    writer = gather_periods(articles).writeStream.partitionBy("period")
     return runtime.start(writer.format("parquet").options(path=monthly_dir), monthly_dir, interval)
 
 

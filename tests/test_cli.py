@@ -35,6 +35,11 @@ def test_a_manifest_file_is_taken_into_the_ledger(tmp_path, capsys):
     assert "|7|31|42|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_missing_table_ends_the_command_with_a_message(tmp_path):
+    with pytest.raises(SystemExit, match="no table was written"):
+        main(["clean", str(tmp_path)])
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     rows = [article(news_desk="Metro", headline_main="Vote")]
     write_parquet(tmp_path / "inbox" / "rows.parquet", rows, schema.FILED_ARTICLE)

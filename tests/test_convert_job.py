@@ -57,6 +57,23 @@ def test_converting_again_replaces_only_the_converted_feeds_periods(spark, archi
     assert data_files(f"{archive.monthly_dir}/period=2022-04") == april
 
 
+def test_new_feeds_are_appended_without_rewriting_their_periods(spark, archive, tmp_path):
+    convert_archive(spark, write_files(tmp_path / "json", FILES), archive.monthly_dir)
+    april = data_files(f"{archive.monthly_dir}/period=2022-04")
+    paths = ["2/2022/01.json", "3/2022/01.json", "3/2022/04.json"]
+    more = dict.fromkeys(paths, payload({"_id": "e"}))
+    convert_archive(spark, write_files(tmp_path / "more", more), archive.monthly_dir)
+    assert data_files(f"{archive.monthly_dir}/period=2022-04") > april
+    assert rows_of(scan_converted(spark, archive.monthly_dir), "feed_id", "id") == [
+        (1, None),
+        (1, "a"),
+        (1, "b"),
+        (2, "e"),
+        (3, "e"),
+        (3, "e"),
+    ]
+
+
 @pytest.mark.parametrize("files", [{}, {"1/readme.txt": "no payloads here"}])
 def test_an_empty_folder_is_reported_not_raised(spark, archive, tmp_path, caplog, files):
     outcomes = convert_archive(spark, write_files(tmp_path / "json", files), archive.monthly_dir)

@@ -12,7 +12,7 @@ from newsdesk.sources import monthly, raw_folders
 from newsdesk.sources.drifted import scan_drifted_articles
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.sources.warehouse import Warehouse
-from tests.support import articles_frame, data_files, frame, payload, rows_of
+from tests.support import articles_frame, data_files, frame, payload, physical_plan, rows_of
 
 
 def pairs(spark, *rows):
@@ -30,6 +30,8 @@ def test_later_rows_replace_earlier_ones_without_rewriting_them(spark, tmp_path)
     table.upsert(pairs(spark, ("b", 2), ("d", 2)))
     table.upsert(pairs(spark, ("b", None), ("c", 3)))
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", 3), ("d", 2)]
+    assert rows_of(table.read(wanted=pairs(spark, ("a", 0), ("c", 0)))) == [("a", 1), ("c", 3)]
+    assert "value" not in physical_plan(table.read().select("key"))
     assert rows_of(first_view) == [("a", 1), ("b", 1), ("c", 1)]
     assert first_files < data_files(tmp_path)
 
