@@ -1,5 +1,7 @@
 """The monthly store: flattened articles as Parquet, in one `period=YYYY-MM` folder per month."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,9 +69,15 @@ def replace_feed_periods(articles: DataFrame, root: str) -> None:
             rewritten = keep_periods_of(rows, outdated).unionByName(others)
             write_monthly_parquet(gather_periods(rewritten), root)
             rows = rows.join(materialize(outdated.select("period").distinct()), "period", "anti")
-    gather_periods(rows).write.mode("append").partitionBy("period").parquet(root)
+    _append(gather_periods(rows), root)
 
 
 def gather_periods(rows: DataFrame) -> DataFrame:
     """Shuffle rows so that each period gets full-sized files, splitting one that is too large."""
     return rows.hint("rebalance", "period")
+
+
+def _append(rows: DataFrame, root: str) -> None:
+    # Under the default attempt id, Hadoop would also commit what a killed job left half done.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.mode("append").options(**attempt).partitionBy("period").parquet(root)

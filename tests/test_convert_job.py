@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from newsdesk import schema
@@ -6,7 +8,7 @@ from newsdesk.jobs.convert import convert_archive
 from newsdesk.jobs.load import load_articles
 from newsdesk.sources.monthly import scan_converted, write_monthly_parquet
 from newsdesk.sources.tables import read_table
-from tests.support import articles_frame, data_files, payload, rows_of, write_files
+from tests.support import articles_frame, data_files, payload, rows_of, write_files, write_parquet
 
 # The damaged files and the strays are made up for the tests.
 FILES = {
@@ -74,6 +76,13 @@ def test_new_feeds_are_appended_without_rewriting_their_periods(spark, archive,
     ]
 
 
+def test_files_that_a_killed_conversion_left_behind_are_not_taken_in(spark, archive, tmp_path):
+    leftover = "_temporary/0/task_1_0001_m_000000/period=2022-01/part-0.parquet"
+    write_parquet(Path(archive.monthly_dir, leftover), [{"feed_id": 1}], schema.CONVERTED_ARTICLE)
+    convert_archive(spark, write_files(tmp_path / "json", FILES), archive.monthly_dir)
+    assert scan_converted(spark, archive.monthly_dir).count() == 4
+
+
 @pytest.mark.parametrize("files", [{}, {"1/readme.txt": "no payloads here"}])
 def test_an_empty_folder_is_reported_not_raised(spark, archive, tmp_path, caplog, files):
     outcomes = convert_archive(spark, write_files(tmp_path / "json", files), archive.monthly_dir)
