@@ -23,15 +23,18 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
     gets the commonest desk, which is also the baseline.
     """
     headlines = drop_null_rows(articles, ["headline_main"])
-    labelled = headlines.withColumn("label", spelling_key("news_desk"))
+    # Words carry a fingerprint of their headline through the shuffles rather than its whole text.
+    labelled = headlines.withColumns(
+        {"label": spelling_key("news_desk"), "fingerprint": F.xxhash64("headline_main")}
+    )
     training, wanted = split_by_time(labelled, F.isnull("label"), test_from)
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest.label if commonest else None).cast("string")
 
-    elected = materialize(_elect(wanted.select("headline_main").distinct(), word_votes(training)))
+    elected = materialize(_elect(wanted, word_votes(training)))
     predicted = F.coalesce("desk", fallback).alias("predicted_desk")
     rows = materialize(
-        wanted.join(elected, "headline_main", "left").select(
+        wanted.join(elected, "fingerprint", "left").select(
             "id", "headline_main", "role", "label", predicted
         )
     )
@@ -54,11 +57,12 @@ def word_votes(training: DataFrame) -> DataFrame:
     return materialize(votes)
 
 
-def _elect(headlines: DataFrame, votes: DataFrame) -> DataFrame:
+def _elect(rows: DataFrame, votes: DataFrame) -> DataFrame:
+    headlines = rows.select("fingerprint", "headline_main").distinct()
     ballots = explode_words(headlines).join(votes, "word")
-    tallies = ballots.groupBy("headline_main", "desk").agg(F.sum("vote").alias("votes"))
+    tallies = ballots.groupBy("fingerprint", "desk").agg(F.sum("vote").alias("votes"))
     winner = F.expr("min_by(desk, struct(-votes, desk)) AS desk")
-    return tallies.groupBy("headline_main").agg(winner)
+    return tallies.groupBy("fingerprint").agg(winner)
 
 
 def _accuracy(guess: Column) -> Column:

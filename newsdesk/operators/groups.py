@@ -50,7 +50,7 @@ def top_per_group(
     """Keep each group's first `k` rows in the given order, with their `rank` from 1.
 
     Spark applies the limit within every task before the shuffle, so a group reaches its final
-    task with at most `k` rows from each.
+    task with at most `k` rows from each. It does so for limits of up to 1,000.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -29,16 +29,7 @@ def weighted_pagerank(
     both_ways = materialize(edges).selectExpr(
         "n", "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     )
-    degrees = both_ways.groupBy("node").agg(
-        F.count("*").alias("neighbours"), F.sum("n").alias("strength")
-    )
-    nodes = materialize(
-        degrees.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS id",
-            f"ceil(neighbours / {arcs_per_slice}) AS slices",
-        )
-    )
+    nodes = _numbered_nodes(both_ways, arcs_per_slice)
     arcs = materialize(_sliced_arcs(both_ways, nodes))
     mean_strength, has_hubs = nodes.selectExpr("avg(strength)", "max(slices) > 1").first()
     # Without hubs, a step leaves the scores partitioned as the next one needs them.
@@ -55,6 +46,15 @@ def weighted_pagerank(
             return nodes.join(scores.select("id", "score"), "id").drop("id", "slices")
 
 
+def _numbered_nodes(both_ways: DataFrame, arcs_per_slice: int) -> DataFrame:
+    """Give each node its degree and a number, which is stable because it is written down."""
+    degrees = both_ways.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.sum("n").alias("strength")
+    )
+    slices = F.ceil(F.col("neighbours") / arcs_per_slice).alias("slices")
+    return materialize(degrees.select("*", F.monotonically_increasing_id().alias("id"), slices))
+
+
 def _sliced_arcs(both_ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Number the arcs' ends and deal each hub's arcs into slices that different tasks hold.
 
