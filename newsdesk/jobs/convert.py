@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from newsdesk import schema
 from newsdesk.jobs.outcomes import Outcomes, save_outcomes
 from newsdesk.operators.flatten import flatten_articles
-from newsdesk.operators.payloads import explode_documents_or_reason, monthly_payloads, with_status
+from newsdesk.operators.payloads import (
+    explode_documents_or_reason,
+    gather_documents,
+    monthly_payloads,
+    with_status,
+)
 from newsdesk.scratch import cached, materialize
 from newsdesk.sources.monthly import has_periods, replace_feed_periods, scan_converted
 from newsdesk.sources.raw_folders import scan_raw_folders
@@ -46,11 +51,13 @@ def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
     A payload that fails writes nothing, leaves its month's earlier rows and affects no other.
     Each outcome has `rows_written`, counted in the store afterwards.
     """
-    documents = explode_documents_or_reason(payloads.select(*schema.FEED_PERIOD, "body"))
-    with cached(flatten_articles(documents)) as flat:
-        replace_feed_periods(flat.where(F.isnull("reason")), monthly_dir)
-        verdicts = flat.where("reason IS NOT NULL OR pos = 0").select(*schema.FEED_PERIOD, "reason")
-        stored = scan_converted(flat.sparkSession, monthly_dir).groupBy(schema.FEED_PERIOD).count()
+    spark, bodies = payloads.sparkSession, payloads.select(*schema.FEED_PERIOD, "body")
+    with cached(explode_documents_or_reason(bodies)) as rows:
+        documents = gather_documents(rows.where(F.isnull("reason")))
+        replace_feed_periods(flatten_articles(documents), monthly_dir)
+
+        verdicts = rows.where("reason IS NOT NULL OR pos = 0").select(*schema.FEED_PERIOD, "reason")
+        stored = scan_converted(spark, monthly_dir).groupBy(schema.FEED_PERIOD).count()
         report = with_status(verdicts.join(stored, schema.FEED_PERIOD, "left")).selectExpr(
             *schema.FEED_PERIOD, "status", "reason", "if(reason IS NULL, count, 0) AS rows_written"
         )

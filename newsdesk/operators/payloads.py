@@ -7,6 +7,8 @@ from newsdesk import schema
 from newsdesk.functions.dates import period_from_path, period_key
 from newsdesk.functions.json_text import payload_defect, payload_doc_count, payload_documents
 
+DOCUMENTS_PER_CHUNK = 5_000
+
 
 def with_period(deliveries: DataFrame) -> DataFrame:
     """Add the `period` that each delivery was asked for."""
@@ -75,6 +77,15 @@ def explode_documents_or_reason(payloads: DataFrame) -> DataFrame:
     return judged.select("*", numbered).drop("documents")
 
 
+def gather_documents(documents: DataFrame, per_chunk: int = DOCUMENTS_PER_CHUNK) -> DataFrame:
+    """Shuffle documents by period, so that flattening and writing them gives full-sized files.
+
+    Spark splits a period that is too large, and a long payload is dealt out in chunks.
+    """
+    chunked = documents.withColumn("_chunk", F.floor(F.col("pos") / per_chunk))
+    return chunked.hint("rebalance", "period", "_chunk").drop("_chunk")
+
+
 def _is_answered(payloads: DataFrame) -> Column:
     if "http_status" not in payloads.columns:
         return F.lit(True)

@@ -66,15 +66,9 @@ def replace_feed_periods(articles: DataFrame, root: str) -> None:
         outdated = materialize(converted.intersect(stored.select(schema.FEED_PERIOD).distinct()))
         if not outdated.isEmpty():
             others = keep_periods_of(stored, outdated).join(outdated, schema.FEED_PERIOD, "anti")
-            rewritten = keep_periods_of(rows, outdated).unionByName(others)
-            write_monthly_parquet(gather_periods(rewritten), root)
+            write_monthly_parquet(keep_periods_of(rows, outdated).unionByName(others), root)
             rows = rows.join(materialize(outdated.select("period").distinct()), "period", "anti")
-    _append(gather_periods(rows), root)
-
-
-def gather_periods(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that each period gets full-sized files, splitting one that is too large."""
-    return rows.hint("rebalance", "period")
+    _append(rows, root)
 
 
 def _append(rows: DataFrame, root: str) -> None:

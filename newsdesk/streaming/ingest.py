@@ -8,12 +8,12 @@ from newsdesk import schema
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.payloads import (
     explode_documents,
+    gather_documents,
     monthly_payloads,
     with_doc_count,
     with_period,
 )
 from newsdesk.scratch import materialize
-from newsdesk.sources.monthly import gather_periods
 from newsdesk.sources.raw_folders import stream_raw_folders
 from newsdesk.sources.raw_zone import write_raw
 from newsdesk.sources.versioned import VersionedTable
@@ -75,8 +75,8 @@ def start_conversion(
 
     Readers see only what the stream's own log lists, so no batch job may write to this store.
     """
-    articles = flatten_articles(explode_documents(monthly_payloads(raw_files)))
-    writer = gather_periods(articles).writeStream.partitionBy("period")
+    documents = gather_documents(explode_documents(monthly_payloads(raw_files)))
+    writer = flatten_articles(documents).writeStream.partitionBy("period")
     return runtime.start(writer.format("parquet").options(path=monthly_dir), monthly_dir, interval)
 
 

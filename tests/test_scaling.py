@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.groups import with_group_stats
+from newsdesk.operators.payloads import explode_documents, gather_documents
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.plans.catalog import equivalent_sql, named_queries
 from newsdesk.sources.monthly import scan_articles, write_monthly_parquet
-from tests.support import articles_frame, assert_matches_sql, physical_plan, rows_of
+from tests.support import articles_frame, assert_matches_sql, frame, payload, physical_plan, rows_of
 
 QUERIES = named_queries()
 
@@ -75,6 +77,13 @@ def test_a_hot_key_gets_its_statistics_in_many_tasks(large_scale):
     assert max(count for _, count in shares) < 5_000
 
 
+def test_a_long_payload_is_flattened_in_many_tasks(large_scale):
+    payloads = frame(large_scale, [("2022-01", payload(*[{}] * 500))], "period string, body string")
+    articles = flatten_articles(gather_documents(explode_documents(payloads), per_chunk=10))
+    shares = [n for (n,) in rows_of(articles.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(shares) == 500 and max(shares) < 250
+
+
 def test_a_scan_of_some_periods_opens_no_other_period(spark, tmp_path):
     write_monthly_parquet(articles_frame(spark, [{}, {"period": "2022-02"}]), str(tmp_path))
     # Made-up damage: reading this file would fail the scan.
