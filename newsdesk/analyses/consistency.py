@@ -41,12 +41,14 @@ def desk_spelling_variants(articles: DataFrame) -> DataFrame:
 
 def article_identity_groups(articles: DataFrame) -> DataFrame:
     """Group the ids that chains of shared addresses reveal to be the same story."""
-    sightings = materialize(drop_null_rows(articles, ["id"]).select("id", "web_url").distinct())
+    sightings = drop_null_rows(articles, ["id"]).select("id", "web_url")
+    addresses = sightings.where("web_url != ''").groupBy("web_url")
+    id_ranges = addresses.agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
+    # Few addresses are shared. Written down, they are broadcast by size or a hot one is split.
+    shared = materialize(id_ranges.where("smallest < largest").drop("largest"))
     # Linking each id to the smallest one at its address connects them all without forming pairs.
-    links = with_group_stats(
-        sightings.where("web_url != ''"), "web_url", spread_by="id", smallest=(F.min, "id")
-    )
-    return with_components(sightings.select("id").distinct(), "id", links.select("id", "smallest"))
+    links = sightings.join(shared, "web_url").select("id", "smallest").distinct()
+    return with_components(sightings.select("id").distinct(), "id", links)
 
 
 def refetch_changes(articles: DataFrame, refetched: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ CLOUD_WORDS = 60
 def top_word_per_desk(
     articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_headlines: int = MIN_HEADLINES
 ) -> DataFrame:
-    """Find the most common headline word of each large desk."""
-    top = terms.top_term(terms.term_frequencies(articles, stop_words=stop_words))
-    return top.join(large_desks(articles, min_headlines), "news_desk")
+    """Find the most common word of each desk with enough headlines; wordless ones count too."""
+    return terms.leading_terms_of_large_groups(articles, 1, min_headlines, stop_words=stop_words)
 
 
 def desk_word_weights(
@@ -41,12 +40,6 @@ def desk_word_weights(
     return draw_clouds(word_clouds(articles, stop_words, min_headlines), desks, seed)
 
 
-def large_desks(articles: DataFrame, min_headlines: int = MIN_HEADLINES) -> DataFrame:
-    """List the desks that have enough headlines; those without a word count too."""
-    headlines = select_complete(articles, ["news_desk", "headline_main"])
-    return groups_with_min_rows(headlines, "news_desk", min_headlines).select("news_desk")
-
-
 def word_clouds(
     articles: DataFrame,
     stop_words: StopWords = STOP_WORDS,
@@ -54,10 +47,10 @@ def word_clouds(
     max_words: int = CLOUD_WORDS,
 ) -> DataFrame:
     """Give every large desk's leading words with their counts, ranks and weights."""
-    # Ranking comes first, so the join by desk sees only a few rows even of the largest desk.
-    frequencies = terms.term_frequencies(articles, stop_words=stop_words)
-    leading = terms.top_term_weights(frequencies, k=max_words)
-    return leading.join(large_desks(articles, min_headlines), "news_desk")
+    leading = terms.leading_terms_of_large_groups(
+        articles, max_words, min_headlines, stop_words=stop_words
+    )
+    return terms.top_term_weights(leading, k=max_words)
 
 
 def draw_clouds(clouds: DataFrame, desks: int = CLOUD_DESKS, seed: int = 42) -> DataFrame:
@@ -162,8 +155,9 @@ def desk_vocabulary_similarity(
     articles: DataFrame, stop_words: StopWords = STOP_WORDS, min_headlines: int = MIN_HEADLINES
 ) -> DataFrame:
     """Compare the word counts of each two large desks."""
-    large = materialize(large_desks(articles, min_headlines))
-    frequencies = terms.term_frequencies(articles, stop_words=stop_words)
+    headlines = select_complete(articles, ["news_desk", "headline_main"])
+    large = materialize(groups_with_min_rows(headlines, "news_desk", min_headlines))
+    frequencies = terms.term_frequencies(headlines, stop_words=stop_words)
     similarities = cosine_similarities(frequencies.join(large, "news_desk", "left_semi"))
     return similarities.toDF("desk_a", "desk_b", "shared_words", "cosine")
 

@@ -19,6 +19,9 @@ from newsdesk.scratch import materialize
 # A short list becomes a filter; a table with a `word` column, of any size, is joined.
 StopWords = Collection[str] | DataFrame
 
+# Normalised words hold only letters, so none can equal this.
+_TEXT_MARKER = "<one text>"
+
 
 def explode_words(
     df: DataFrame, text: str = "headline_main", stop_words: StopWords = STOP_WORDS
@@ -80,6 +83,29 @@ def term_and_text_frequencies(
     return words.agg(F.count("*").alias("n"), F.count_if("is_first").alias("texts"))
 
 
+def leading_terms_of_large_groups(
+    df: DataFrame,
+    k: int,
+    min_texts: int,
+    key: str = "news_desk",
+    text: str = "headline_main",
+    stop_words: StopWords = STOP_WORDS,
+) -> DataFrame:
+    """Count the `k` most frequent words of each group that has `min_texts` texts, in one scan.
+
+    Every text, even a wordless one, also yields a marker. Counted like a word and ranked first,
+    it brings the group's size along without a second scan or a join.
+    """
+    marked = F.array_append(split_words(normalize_text(text)), _TEXT_MARKER)
+    pieces = select_complete(df, [key, text]).select(key, F.explode(marked).alias("word"))
+    counts = _keep_meaningful(pieces, stop_words).groupBy(key, "word").agg(F.count("*").alias("n"))
+    is_word = F.col("word") != _TEXT_MARKER
+    leading = top_per_group(counts, [key], [is_word, F.desc("n"), "word"], k + 1)
+    texts = F.min_by("n", "rank").over(Window.partitionBy(key))
+    sized = leading.withColumn("texts", texts)
+    return sized.where(is_word & (F.col("texts") >= min_texts)).select(counts.columns)
+
+
 def top_terms(frequencies: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Rank each group's `k` most frequent words; ties go to the alphabetically first."""
     top = top_per_group(frequencies, keys, [F.desc("n"), "word"], k)

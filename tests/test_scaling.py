@@ -36,6 +36,8 @@ def executed_plan(spark, data_dir, name):
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
+        ("top_word_per_desk", "news_desk,headline_main"),
+        ("desk_word_weights", "news_desk,headline_main"),
         ("desk_volume_matrix", "pub_date,news_desk"),
         ("desk_length_trend", "pub_date,news_desk,word_count"),
         ("forecast_desk_volume", "pub_date,news_desk"),
@@ -43,8 +45,8 @@ def executed_plan(spark, data_dir, name):
         ("approx_frequent_words", "headline_main"),
     ],
 )
-def test_articles_are_scanned_once_and_only_for_the_columns_needed(spark, tiny_dir, name, columns):
-    plan = re.sub(r"#\d+L?", "", executed_plan(spark, tiny_dir, name))
+def test_articles_are_scanned_once_and_for_needed_columns_only(spark, sample_dir, name, columns):
+    plan = re.sub(r"#\d+L?", "", executed_plan(spark, sample_dir, name))
     assert re.findall(r"FileScan parquet \[(.*?)\]", plan) == [columns]
 
 
