@@ -14,6 +14,7 @@ from newsdesk.operators.payloads import (
     monthly_payloads,
     with_status,
 )
+from newsdesk.operators.periods import keep_periods_of
 from newsdesk.scratch import cached, materialize
 from newsdesk.sources.monthly import has_periods, replace_feed_periods, scan_converted
 from newsdesk.sources.raw_folders import scan_raw_folders
@@ -57,7 +58,8 @@ def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
         replace_feed_periods(flatten_articles(documents), monthly_dir)
 
         verdicts = rows.where("reason IS NOT NULL OR pos = 0").select(*schema.FEED_PERIOD, "reason")
-        stored = scan_converted(spark, monthly_dir).groupBy(schema.FEED_PERIOD).count()
+        touched = keep_periods_of(scan_converted(spark, monthly_dir), verdicts)
+        stored = touched.groupBy(schema.FEED_PERIOD).count()
         report = with_status(verdicts.join(stored, schema.FEED_PERIOD, "left")).selectExpr(
             *schema.FEED_PERIOD, "status", "reason", "if(reason IS NULL, count, 0) AS rows_written"
         )

@@ -13,6 +13,9 @@ from newsdesk.sources.tables import empty_table
 
 PERIOD_FOLDER_PREFIX = "period="
 
+# A streaming file sink keeps its log here, and readers then see only the files that it lists.
+_STREAM_LOG = "_spark_metadata"
+
 
 def has_periods(spark: SparkSession, root: str) -> bool:
     """Tell whether any period was written under `root`."""
@@ -20,13 +23,17 @@ def has_periods(spark: SparkSession, root: str) -> bool:
     return any(name.startswith(PERIOD_FOLDER_PREFIX) for name in names)
 
 
+def is_streamed(spark: SparkSession, root: str) -> bool:
+    """Tell whether a stream maintains the store."""
+    return _STREAM_LOG in filesystem.list_names(spark, root)
+
+
 def write_monthly_parquet(rows: DataFrame, root: str) -> None:
     """Write rows by `period`, replacing the periods that occur and leaving all others alone.
 
     Nothing is shuffled: each task writes one file for every period it holds.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("period").parquet(root)
+    _write(rows, root, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
 
 def scan_periods(spark: SparkSession, root: str, declared: StructType) -> DataFrame:
@@ -68,10 +75,12 @@ def replace_feed_periods(articles: DataFrame, root: str) -> None:
             others = keep_periods_of(stored, outdated).join(outdated, schema.FEED_PERIOD, "anti")
             write_monthly_parquet(keep_periods_of(rows, outdated).unionByName(others), root)
             rows = rows.join(materialize(outdated.select("period").distinct()), "period", "anti")
-    _append(rows, root)
+    # Under the default attempt id, Hadoop would also commit what a killed job left half done.
+    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    _write(rows, root, "append", attempt)
 
 
-def _append(rows: DataFrame, root: str) -> None:
-    # Under the default attempt id, Hadoop would also commit what a killed job left half done.
-    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.write.mode("append").options(**attempt).partitionBy("period").parquet(root)
+def _write(rows: DataFrame, root: str, mode: str, options: dict[str, str]) -> None:
+    if is_streamed(rows.sparkSession, root):
+        raise ValueError(f"a stream maintains {root}, so readers would not see these rows")
+    rows.write.mode(mode).options(**options).partitionBy("period").parquet(root)

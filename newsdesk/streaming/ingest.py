@@ -14,6 +14,7 @@ from newsdesk.operators.payloads import (
     with_period,
 )
 from newsdesk.scratch import materialize
+from newsdesk.sources.monthly import has_periods, is_streamed
 from newsdesk.sources.raw_folders import stream_raw_folders
 from newsdesk.sources.raw_zone import write_raw
 from newsdesk.sources.versioned import VersionedTable
@@ -71,10 +72,10 @@ def read_delivery_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_conversion(
     raw_files: DataFrame, monthly_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the articles of each new raw file to a monthly store, exactly once.
-
-    Readers see only what the stream's own log lists, so no batch job may write to this store.
-    """
+    """Append the articles of each new raw file to a monthly store of its own, exactly once."""
+    spark = raw_files.sparkSession
+    if has_periods(spark, monthly_dir) and not is_streamed(spark, monthly_dir):
+        raise ValueError(f"batch jobs maintain {monthly_dir}, and a stream would hide their rows")
     documents = gather_documents(explode_documents(monthly_payloads(raw_files)))
     writer = flatten_articles(documents).writeStream.partitionBy("period")
     return runtime.start(writer.format("parquet").options(path=monthly_dir), monthly_dir, interval)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsdesk import schema
+from newsdesk.jobs.convert import convert_archive
 from newsdesk.sources.monthly import scan_converted
 from newsdesk.sources.raw_zone import read_raw
 from newsdesk.sources.tables import read_articles
@@ -122,6 +123,17 @@ def test_each_file_is_converted_once_however_old_it_looks(spark, tmp_path, outpu
     assert rows_of(stored, "feed_id", "id", "keywords") == [(1, "a", "[]"), (2, "b", "[]")]
 
 
+def test_streams_and_batch_jobs_refuse_each_others_stores(spark, tmp_path, output_dir):
+    json_dir = write_files(tmp_path / "json", {"1/2022/01.json": payload({})})
+    ingest.ingest_new_files(spark, json_dir, output_dir).awaitTermination()
+    with pytest.raises(ValueError, match="a stream maintains"):
+        convert_archive(spark, json_dir, output_dir)
+
+    convert_archive(spark, json_dir, str(tmp_path / "batch"))
+    with pytest.raises(ValueError, match="batch jobs maintain"):
+        ingest.ingest_new_files(spark, json_dir, str(tmp_path / "batch"))
+
+
 def test_replay_resumes_one_stream_over_several_batches(spark, tiny_dir, output_dir):
     rows, runs = read_articles(spark, tiny_dir), []
 
