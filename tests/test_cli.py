@@ -1,10 +1,11 @@
+import pandas as pd
 import pytest
 
 from newsdesk import schema
 from newsdesk.cli import main
 from newsdesk.jobs.archive import Archive
 from newsdesk.streaming.articles import read_desk_top_words
-from tests.support import article, rows_of, write_parquet
+from tests.support import article, log_entry, rows_of, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,3 +55,18 @@ def test_queries_are_listed_shown_and_saved(spark, tiny_dir, tmp_path, capsys):
     assert "headline_seo" in capsys.readouterr().out
     main(["query", "null_profile", tiny_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 22
+
+
+def test_another_tools_monthly_files_are_loaded(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    pd.DataFrame({"word_count": [7, None]}).to_parquet(tmp_path / "old" / "2022-01.parquet")
+    main(["load", str(tmp_path), "--parquet-dir", str(tmp_path / "old")])
+    loaded = Archive.at(spark, str(tmp_path)).warehouse.table("articles")
+    assert rows_of(loaded, "period", "word_count") == [("2022-01", None), ("2022-01", 7)]
+
+
+def test_outcome_reports_are_merged_into_the_ledger(tmp_path, capsys):
+    reports = [log_entry(1, "2022-01", "failed", "2025-01-01", feed_id=7)] * 2
+    write_parquet(tmp_path / "log.parquet", reports, schema.LOG_ENTRY)
+    main(["ledger", str(tmp_path), "--log", str(tmp_path / "log.parquet")])
+    assert "|7|0|1|" in capsys.readouterr().out.replace(" ", "")

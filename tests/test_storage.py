@@ -147,3 +147,14 @@ def test_a_cluster_must_name_a_shared_folder():
         conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context
     )
     assert scratch.shared_folder(configured) == "hdfs:///shared"
+
+
+def test_only_a_local_session_gets_a_temporary_folder_and_keeps_it(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert [Path(folder).parent for folder in folders[1:]] == [tmp_path]
