@@ -31,6 +31,8 @@ def named_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """Give the DuckDB statement that lies beside a query, if SQL can state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / f"{query.__name__}.sql"
     return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None
 
