@@ -31,18 +31,18 @@ class Training:
     """Bounds and rates of training.
 
     The sample has at most `max_per_label` toxic and as many other documents. A feature is admitted
-    if its G statistic reaches `min_evidence`, up to `max_features`. The learning rate of a
-    coordinate is `alpha / (beta + sqrt(sum of its squared gradients))`.
+    if its G statistic reaches `min_evidence`, by default the 1% level, up to `max_features`. The
+    learning rate of a coordinate is `alpha / (beta + sqrt(sum of its squared gradients))`.
     """
 
     max_per_label: int = 4_000
     max_features: int = 1 << 18
-    min_evidence: float = 10.0
-    smoothing: float = 8.0
+    min_evidence: float = 6.63
+    smoothing: float = 16.0
     examples_per_shard: int = 1_000
     epochs: int = 2
     passes_per_epoch: int = 4
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.1
