@@ -1,5 +1,7 @@
 """Reading JSON text whose shape cannot be trusted."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -17,6 +19,19 @@ _STANDARD_JSON = {
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY_AND_QUOTES = rf'("{_STRING_CONTENT}")(?:(:"){_STRING_CONTENT}("))?'
 
+# Text that no payload can know, and therefore cannot imitate.
+_MARK = secrets.token_hex(8)
+
+# Everything up to the next number that has a fraction or an exponent, and then that number.
+_UP_TO_FRACTION = (
+    rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
+_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+
+# The start of a string that, read as text, would look like an object or an array.
+_LOOKALIKE = r'"(?:[{\[]|\\u00[57][bB])'
+
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Tell whether the whole text is one well-formed JSON object."""
@@ -34,7 +49,34 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
 def nested_field(parent: ColumnOrName, name: str) -> Column:
     """Read one child of a JSON object as text; anything but an object has no children."""
-    return parse_object(parent, f"`{name}` string")[name]
+    return restore_numbers(parse_object(protect_numbers(parent), f"`{name}` string")[name])
+
+
+def protect_numbers(text: ColumnOrName) -> Column:
+    """Turn the fractional numbers of JSON text into marked strings.
+
+    Spark's parser would respell them as doubles: `1.50` as `1.5`, `12345678.0` as `1.2345678E7`.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2"')
+    return F.when(text.rlike(_MAYBE_FRACTION), marked).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """Undo `protect_numbers` in a value that was parsed as text: a number, or JSON with numbers."""
+    restored = F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
+def holds_container(document: ColumnOrName, name: str, text: Column) -> Column:
+    """Tell whether the field of a compact object that was read as `text` is an array or object.
+
+    A string that holds JSON reads the same. If the field may be one, the object is parsed again
+    with such strings defaced.
+    """
+    defaced = F.from_json(_deface_lookalikes(document), f"`{name}` string")[name]
+    may_be_string = F.contains(document, F.lit(f'"{name}":"'))
+    return F.left(F.when(may_be_string, defaced).otherwise(text), F.lit(1)).isin("[", "{")
 
 
 def field_types(document: ColumnOrName) -> Column:
@@ -61,18 +103,19 @@ def field_types(document: ColumnOrName) -> Column:
 def payload_documents(body: ColumnOrName) -> Column:
     """List the elements of a payload's `response.docs` as compact JSON text.
 
-    The result is null if the payload is malformed or has no such array.
+    An element that is no object is null. The result is null if the payload is malformed or has no
+    such array.
     """
-    documents = _response(body)["docs"]
-    # As text, a string that holds JSON looks like a document. Only a payload with a string that
-    # starts with a brace can have one, so only such a payload is parsed again to blank them.
-    typed = F.try_variant_get(F.try_parse_json(body), "$.response.docs", "array<variant>")
-    without_strings = F.zip_with(
-        documents,
-        F.coalesce(typed, F.array()),
-        lambda text, value: F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text),
-    )
-    return F.when(F.contains(body, F.lit('"{')), without_strings).otherwise(documents)
+
+    def if_object(text: Column, witness: Column) -> Column:
+        return F.when(witness.startswith("{"), restore_numbers(text))
+
+    documents = _response(protect_numbers(body))["docs"]
+    # As text, a string that holds JSON looks like a document. A payload that may have one is
+    # parsed again with such strings defaced.
+    verified = F.zip_with(documents, _response(_deface_lookalikes(body))["docs"], if_object)
+    plain = F.transform(documents, lambda text: if_object(text, text))
+    return F.when(F.regexp_like(body, F.lit(_LOOKALIKE)), verified).otherwise(plain)
 
 
 def payload_doc_count(body: ColumnOrName) -> Column:
@@ -103,10 +146,10 @@ def keyword_list(keywords: Column, element: StructType = schema.KEYWORD) -> Colu
     """
 
     def typed(tag: Column) -> Column:
-        fields = [tag[field.name].try_cast(field.dataType).alias(field.name) for field in element]
+        fields = [restore_numbers(tag[f.name]).try_cast(f.dataType).alias(f.name) for f in element]
         return F.when(F.isnotnull(tag), F.struct(*fields))
 
-    array = F.when(keywords.startswith("["), keywords)
+    array = F.when(keywords.startswith("["), protect_numbers(keywords))
     as_text = ArrayType(StructType([StructField(name, StringType()) for name in element.names]))
     # One stray element fails the fast parse of the whole array; a variant tolerates it.
     tolerant = F.try_parse_json(array).try_cast(as_text)
@@ -119,6 +162,11 @@ def multimedia_count(multimedia: ColumnOrName) -> Column:
     return F.coalesce(F.json_array_length(multimedia), keys, F.lit(0)).cast("bigint")
 
 
+def _deface_lookalikes(text: ColumnOrName) -> Column:
+    # No bracket can follow a closing quote, so this changes only the content of strings.
+    return F.regexp_replace(text, _LOOKALIKE, '"_')
+
+
 def _response(body: ColumnOrName) -> Column:
     return parse_object(body, "response struct<docs array<string>>")["response"]
 
@@ -128,11 +176,11 @@ def _parse_whole(text: ColumnOrName, fields: str, despite_errors: Column) -> Col
 
     Spark's parser stops after the first value and would otherwise overlook anything behind it.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
-    frame = f"items array<struct<{fields}, _end_of_text boolean>>, unparsed string"
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_end_of_text":"{_MARK}"}}]}}'))
+    frame = f"items array<struct<{fields}, _end_of_text string>>, unparsed string"
 
     def is_intact(parsed: Column) -> Column:
-        reached_end = F.get(parsed["items"], 1)["_end_of_text"]
+        reached_end = F.get(parsed["items"], 1)["_end_of_text"] == _MARK
         return reached_end & (F.isnull(parsed["unparsed"]) | despite_errors)
 
     # Filtering a one-element array tests the parse and yields it without evaluating it twice.

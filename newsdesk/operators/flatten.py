@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk import schema
-from newsdesk.functions.json_text import keyword_list, keywords_text, multimedia_count
+from newsdesk.functions import json_text
 from newsdesk.functions.numbers import integer_or_null
 
 # Leaves are read as text, which any JSON value fits, so a drifting type never costs a document.
@@ -24,31 +24,35 @@ def flatten_articles(documents: DataFrame, keyword: StructType = schema.KEYWORD)
     One row in is one row out. Absent fields and children of anything but an object give null;
     only `keywords` and `multimedia_count` fall back on `[]` and 0.
     """
-    parsed = documents.withColumn("_doc", F.from_json("document", _DOCUMENT)).withColumns(
+    fields = F.from_json(json_text.protect_numbers("document"), _DOCUMENT)
+    parsed = documents.withColumn("_doc", fields).withColumns(
         {"_keywords": _nested_json("keywords"), "_multimedia": _nested_json("multimedia")}
     )
     keywords = F.col("_keywords")
     derived = {
-        "id": F.col("_doc._id"),
-        "headline_main": F.col("_doc.headline.main"),
-        "headline_print": F.col("_doc.headline.print_headline"),
-        "headline_seo": F.col("_doc.headline.seo"),
+        "id": _text("_id"),
+        "headline_main": _text("headline.main"),
+        "headline_print": _text("headline.print_headline"),
+        "headline_seo": _text("headline.seo"),
         "word_count": integer_or_null("_doc.word_count"),
-        "byline_original": F.col("_doc.byline.original"),
-        "keywords_raw": keyword_list(keywords, keyword),
-        "keywords": keywords_text(keywords),
-        "multimedia_count": multimedia_count("_multimedia"),
+        "byline_original": _text("byline.original"),
+        "keywords_raw": json_text.keyword_list(keywords, keyword),
+        "keywords": json_text.keywords_text(keywords),
+        "multimedia_count": json_text.multimedia_count("_multimedia"),
     }
     article = [
-        derived[name].alias(name) if name in derived else f"_doc.{name}"
+        (derived[name] if name in derived else _text(name)).alias(name)
         for name in schema.ARTICLE_COLUMNS
     ]
     carried = [name for name in documents.columns if name != "document"]
     return parsed.select(*carried, *article)
 
 
+def _text(path: str) -> Column:
+    return json_text.restore_numbers(F.col(f"_doc.{path}"))
+
+
 def _nested_json(field: str) -> Column:
     """Give a field's JSON text if it is an array or object, rather than a string that holds one."""
-    text = F.col(f"_doc.{field}")
-    unquoted = F.concat(F.lit(f'"{field}":'), F.left(text, F.lit(1)))
-    return F.when(F.contains("document", unquoted), text)
+    is_nested = json_text.holds_container("document", field, F.col(f"_doc.{field}"))
+    return F.when(is_nested, _text(field))

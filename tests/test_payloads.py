@@ -29,6 +29,7 @@ VERDICTS = {
     payload({}) + "}": ("malformed", 0),
     payload({}) + "," + payload({}): ("malformed", 0),
     payload({}) + payload({}): ("malformed", 0),
+    payload({}) + ',{"_end_of_text":true}]} <html>': ("malformed", 0),
     None: ("malformed", 0),
 }
 
@@ -132,3 +133,48 @@ def test_the_last_of_a_manifests_repeated_periods_counts(spark):
     body = '{"completed": {"2022-01": "failed", "2022-01": "success"}}'
     entries = manifest_entries(frame(spark, [(1, body)], schema.MANIFEST))
     assert rows_of(entries) == [(1, "2022-01", "success")]
+
+
+def flatten_text(spark, *documents):
+    body = '{"response": {"docs": [%s]}}' % ", ".join(documents)
+    payloads = frame(spark, [(body,)], "body string")
+    return flatten_articles(explode_documents(payloads)).orderBy("pos").collect()
+
+
+def test_a_string_that_holds_json_is_never_taken_for_it(spark):
+    rows = flatten_text(
+        spark,
+        '{"keywords": "[oops", "x": {"keywords": []}}',
+        '{"multimedia": "[1,2]", "x": {"multimedia": []}}',
+        r'{"keywords": [], "keywords": "\u005b1]", "multimedia": " [1]"}',
+        r'" {\"_id\":\"ghost\"}"',
+        r'"{\"_id\":\"ghost\"}"',
+        r'"\u007b\"_id\":\"ghost\"}"',
+    )
+    found = {(row.id, row.keywords, row.keywords_raw, row.multimedia_count) for row in rows}
+    assert len(rows) == 6 and found == {(None, "[]", None, 0)}
+
+
+def test_a_lookalike_elsewhere_hides_no_real_list(spark):
+    text = '{"snippet": "{x", "keywords": ["["], "multimedia": {"multimedia": "[", "keywords": ""}}'
+    (row,) = flatten_text(spark, text)
+    assert (row.snippet, row.keywords, row.multimedia_count) == ("{x", '["["]', 2)
+
+
+def test_a_number_in_a_text_column_keeps_its_spelling(spark):
+    numbers = ["12345678.0", "1.50", "-0.10", "1e3", "2E-7", "0.12345678901234567890123", "7"]
+    template = (
+        '{"snippet": "a: 1.50, \\"b\\": 2.0", "print_page" : N, "word_count": N, "x": [N, N],'
+        ' "headline": {"main":N}, "keywords": [{"value":N,"rank":1}]}'
+    )
+    rows = flatten_text(spark, *(template.replace("N", number) for number in numbers))
+    for number, row in zip(numbers, rows, strict=True):
+        assert row.print_page == row.headline_main == row.keywords_raw[0].value == number
+        assert row.keywords == '[{"value":%s,"rank":1}]' % number
+        assert (row.snippet, row.word_count) == ('a: 1.50, "b": 2.0', 7 if number == "7" else None)
+
+
+def test_protecting_numbers_mends_no_malformed_payload(spark):
+    flaws = ["{1.5: 2}", '{"a": 1.}', '{"a": 01.5}', '{"a": 1.5.5}', '{"a": 1.5e}', '{"a": 1.5 2.5}']
+    bodies = [('{"response": {"docs": [{"b": 0.5}, %s]}}' % flaw,) for flaw in flaws]
+    assert explode_documents(frame(spark, bodies, "body string")).isEmpty()
