@@ -4,7 +4,9 @@ import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,14 +26,14 @@ from newsdesk.sources.monthly import PERIOD_FOLDER_PREFIX, restore_blank_period
 from newsdesk.sources.tables import empty_table
 
 _MONTH_FILE = r"(\d{4}-\d\d)\.parquet"
-_CONCURRENT_FOOTER_READS = 8
+_CONCURRENT_MONTHS = 8
 
 
 def scan_drifted_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Read every month under `root` by its own schema and give it the declared one.
+    """Read every file under `root` by its own schema and give it the declared one.
 
-    A month is a `period=YYYY-MM` folder or a `YYYY-MM.parquet` file. Only one footer per month
-    is read up front, and months that turn out to share a schema share a scan.
+    A month is a `period=YYYY-MM` folder or a `YYYY-MM.parquet` file. Tasks read the footers of
+    all files up front, and the months or files that turn out to share a schema share a scan.
     """
     months = [
         name
@@ -42,13 +44,14 @@ def scan_drifted_articles(spark: SparkSession, root: str) -> DataFrame:
         return empty_table(spark, schema.FILED_ARTICLE)
 
     @inheritable_thread_target(spark)
-    def stored_schema(name: str) -> StructType:
-        return spark.read.parquet(f"{root}/{name}").schema
+    def stored_schemas(name: str) -> list[tuple[StructType, list[str]]]:
+        return _by_schema(spark, [f"{root}/{name}"])
 
     alike = defaultdict(list)
-    with ThreadPoolExecutor(_CONCURRENT_FOOTER_READS) as pool:
-        for name, stored in zip(months, pool.map(stored_schema, months)):
-            alike[stored, name.startswith(PERIOD_FOLDER_PREFIX)].append(f"{root}/{name}")
+    with ThreadPoolExecutor(_CONCURRENT_MONTHS) as pool:
+        for name, groups in zip(months, pool.map(stored_schemas, months)):
+            for stored, paths in groups:
+                alike[stored, name.startswith(PERIOD_FOLDER_PREFIX)] += paths
 
     scans = []
     for (stored, partitioned), paths in alike.items():
@@ -70,6 +73,21 @@ def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     return rows.select(_conform_fields(rows, rows.schema, declared))
 
 
+def _by_schema(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+    """Merge the schemas of all files under the paths, halving the paths while their types clash."""
+    try:
+        reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return [(reader.parquet(*paths).schema, paths)]
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    if len(paths) == 1:
+        names = filesystem.list_names(spark, paths[0])
+        paths = [f"{paths[0]}/{name}" for name in names if not name.startswith(("_", "."))]
+    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+    return [group for half in halves if half for group in _by_schema(spark, half)]
+
+
 def _conform_fields(
     parent: DataFrame | Column, stored: StructType, declared: StructType
 ) -> list[Column]:
@@ -96,6 +114,8 @@ def _conform_value(value: Column, stored: DataType, declared: DataType) -> Colum
         case (FractionalType(), StringType()) | (StringType(), IntegralType()):
             # Type inference turns integers into floats as soon as one of them is missing.
             return F.regexp_replace(value.cast("string"), r"\.0+\z", "").try_cast(declared)
+        case FractionalType(), IntegralType():
+            return F.when(value % 1 == 0, value.try_cast(declared))
         case (AtomicType() | NullType(), AtomicType()):
             return value.try_cast(declared)
         case _, StringType():

@@ -107,6 +107,22 @@ def test_months_with_inferred_types_load_with_the_declared_ones(spark, tmp_path)
     ]
 
 
+def test_every_file_of_a_month_is_read_by_its_own_schema(spark, tmp_path):
+    files = {
+        "period=2022-01/a.parquet": {"word_count": [12.7]},
+        "period=2022-01/b.parquet": {"word_count": [3.0], "language": ["fr"]},
+        "period=2022-02/a.parquet": {"word_count": [4]},
+        "period=2022-02/b.parquet": {"word_count": ["5"], "language": ["de"]},
+        "period=2022-02/c.parquet": {"word_count": [6.0]},
+    }
+    for name, columns in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pd.DataFrame(columns).to_parquet(tmp_path / name, index=False)
+    loaded = scan_drifted_articles(spark, str(tmp_path))
+    expected = [(None, None), (3, "fr"), (4, None), (5, "de"), (6, None)]
+    assert rows_of(loaded, "word_count", "language") == expected
+
+
 def test_exported_payloads_read_back_unchanged(spark, tmp_path):
     body = payload({"_id": "é"}) + "\r\n"
     payloads = [(1, "2022-01", body), (1, "2022-02", ""), (22, "2023-12", "é")]
