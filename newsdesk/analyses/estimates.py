@@ -14,6 +14,9 @@ from newsdesk.operators.terms import StopWords, explode_words
 SKETCH_PRECISION = 14
 SKETCHES = ("ids", "bylines", "words")
 
+# The tasks' sketches are merged in this many lots first, so the last task gets no more than that.
+SKETCH_LOTS = 1_024
+
 # A frequent-items sketch with m counters errs by at most this many m-ths of all occurrences.
 _FREQUENT_ITEMS_ERROR = 3.5
 
@@ -71,8 +74,12 @@ def approx_frequent_words(
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / max_error)
     candidates = min(math.ceil(1 / (min_share - 2 * max_error)), counters)
     words = explode_words(articles.select("headline_main"), stop_words=stop_words)
-    summary = words.selectExpr(
-        f"approx_top_k(word, {candidates}, {counters}) AS leading", "count(*) AS total"
+    lots = words.groupBy((F.spark_partition_id() % SKETCH_LOTS).alias("lot")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n")
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    summary = lots.selectExpr(
+        f"approx_top_k_estimate({merged}, {candidates}) AS leading", "sum(n) AS total"
     )
     estimates = summary.selectExpr("inline(leading) AS (word, estimate)", "total")
     return estimates.where(F.col("estimate") >= F.col("total") * (min_share - max_error))
