@@ -88,9 +88,11 @@ def read_spans(spans: DataFrame, path: str) -> DataFrame:
     Only the symbols under a span are expanded. A span may cross documents and shards. It is cut
     to the corpus, and gives no row if nothing is left of it or one of its numbers is null.
     """
+    shards = _placed_shards(spans.sparkSession, path).drop("doc_ids", "doc_tokens")
+    total = shards.agg(F.sum("shard_tokens")).first()[0] or 0
 
     def blocks(start: str, length: str) -> str:
-        first, last = f"greatest({start}, 0)", f"{start} + {length} - 1"
+        first, last = f"greatest({start}, 0)", f"least({start} + {length}, {total}) - 1"
         size = POSITIONS_PER_BLOCK
         return f"explode(sequence({first} DIV {size}, ({last}) DIV {size})) AS block"
 
@@ -108,15 +110,14 @@ def read_spans(spans: DataFrame, path: str) -> DataFrame:
             yield pa.record_batch(columns, ["start", "length", "begin", "ids"])
 
     wanted = spans.selectExpr("bigint(start) AS start", "bigint(length) AS length").distinct()
-    wanted = wanted.where("length > 0 AND start + length > 0")
+    wanted = wanted.dropna().where(f"greatest(start, 0) < least(start + length, {total})")
     wanted = wanted.selectExpr("array(start, length) AS span", blocks("start", "length"))
     # Spans are gathered by block, in bounded lots, so that a shard is not copied for each.
     lots = wanted.groupBy("block").agg(F.ceil(F.count("*") / SPANS_PER_READ).alias("lots"))
     reads = wanted.join(lots, "block").groupBy("block", F.pmod(F.xxhash64("span"), "lots"))
     reads = reads.agg(F.collect_list("span").alias("spans")).select("block", "spans")
-    shards = _placed_shards(spans.sparkSession, path).drop("doc_ids", "doc_tokens")
-    shards = shards.selectExpr("*", blocks("shard_start", "shard_tokens")).join(reads, "block")
-    parts = shards.mapInArrow(extract, "start bigint, length bigint, begin bigint, ids binary")
+    needed = shards.selectExpr("*", blocks("shard_start", "shard_tokens")).join(reads, "block")
+    parts = needed.mapInArrow(extract, "start bigint, length bigint, begin bigint, ids binary")
     in_order = F.sort_array(F.collect_list(F.struct("begin", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return parts.groupBy("start", "length").agg(joined.alias("ids"))
