@@ -12,7 +12,6 @@ from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.terms import explode_words, term_frequencies
 from newsdesk.scratch import materialize
 
-MIN_DESK_SHARE = 0.05
 SMOOTHING = 3
 
 
@@ -24,9 +23,8 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
     """
     headlines = drop_null_rows(articles, ["headline_main"])
     # Words carry a fingerprint of their headline through the shuffles rather than its whole text.
-    labelled = headlines.withColumns(
-        {"label": spelling_key("news_desk"), "fingerprint": F.xxhash64("headline_main")}
-    )
+    label, fingerprint = spelling_key("news_desk"), F.unhex(F.md5("headline_main"))
+    labelled = headlines.withColumns({"label": label, "fingerprint": fingerprint})
     training, wanted = split_by_time(labelled, F.isnull("label"), test_from)
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest.label if commonest else None).cast("string")
@@ -45,13 +43,12 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
 def word_votes(training: DataFrame) -> DataFrame:
     """Learn each word's `vote` for a `desk`: the square of the desk's smoothed share of the word.
 
-    Squaring lets a word that belongs to one desk outvote several that all desks use. A desk with
-    a negligible share is taken as noise and gets no vote, which also keeps the model sparse.
+    Squaring lets a word that belongs to one desk outvote several that all desks use.
     Votes are scaled to integers so that their sums do not depend on the order of rows.
     """
     counts = materialize(term_frequencies(training, ["label"]))
     shares = with_group_stats(counts, "word", spread_by="label", total=(F.sum, "n"))
-    votes = shares.where(F.col("n") >= F.col("total") * MIN_DESK_SHARE).selectExpr(
+    votes = shares.selectExpr(
         "word", "label AS desk", f"bigint(1e9 * pow(n / (total + {SMOOTHING}), 2)) AS vote"
     )
     return materialize(votes)

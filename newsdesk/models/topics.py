@@ -1,20 +1,27 @@
 """Discovering topics in headlines without labels."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.text import STOP_WORDS
 from newsdesk.operators.terms import StopWords, top_terms, with_words
 from newsdesk.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HASH_BUCKETS = 1 << 14
 MAX_ITERATIONS = 12
 MAX_TOPIC_SHARE = 0.5
-MAX_ATTEMPTS = 3
+MIN_SHARE_OF_TOPICS_USED = 0.5
 LEADING_WORDS = 10
 
+# Orders headlines by the least hash of their words, which keeps similar ones close together.
+_POSITION = "shiftleft(bigint(array_min(transform(words, w -> hash(w)))), 32) ^ hash(words)"
+
 
 def headline_topics(
     articles: DataFrame,
@@ -27,40 +34,72 @@ def headline_topics(
 
     Headlines are too short to mix topics, so they are clustered: spherical k-means on hashed
     words. The model has a fixed size whatever the vocabulary, and applying it shuffles nothing.
+
+    Clusters are then split until at least half of the topics are used and none holds over half
+    of the rows. If too few different headlines make that impossible, a warning says so.
     """
-    hasher = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
-    )
     worded = with_words(articles, stop_words=stop_words).where("size(words) > 0")
-    examples = hasher.transform(materialize(worded.groupBy("words").count()))
-    model = None if examples.isEmpty() else _fit(examples, topics, seed)
+    wordings = materialize(worded.groupBy("words").count())
+    model = None if wordings.isEmpty() else _fit(wordings, topics, seed)
+    clustered = materialize(_cluster(wordings, model))
+    moves = _balance(clustered, topics)
 
-    occurrences = _assign(examples, model).withColumn("word", F.explode("words"))
+    occurrences = _moved(clustered, moves).withColumn("word", F.explode("words"))
     counts = occurrences.groupBy("topic", "word").agg(F.sum("count").alias("n"))
     top_terms(counts, ["topic"], LEADING_WORDS).write.parquet(words_dir)
-    return _assign(hasher.transform(worded), model).select(*articles.columns, "topic")
-
-
-def _assign(rows: DataFrame, model: KMeansModel | None) -> DataFrame:
-    return model.transform(rows) if model else rows.withColumn("topic", F.lit(0))
-
-
-def _fit(examples: DataFrame, topics: int, seed: int) -> KMeansModel:
-    """Cluster, starting over if an unlucky start lets one topic swallow most headlines."""
-    attempts = []
-    for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(
-            k=topics,
-            distanceMeasure="cosine",
-            initMode="random",
-            maxIter=MAX_ITERATIONS,
-            seed=seed + attempt,
-            weightCol="count",
-            predictionCol="topic",
-        ).fit(examples)
-        per_topic = model.transform(examples).groupBy("topic").sum("count")
-        sizes = [size for _, size in per_topic.collect()]
-        if max(sizes) <= MAX_TOPIC_SHARE * sum(sizes):
-            return model
-        attempts.append((max(sizes), attempt, model))
-    return min(attempts)[-1]
+    return _moved(_cluster(worded, model), moves).select(*articles.columns, "topic")
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    return hasher.transform(rows)
+
+
+def _fit(wordings: DataFrame, topics: int, seed: int) -> KMeansModel:
+    word_sets = wordings.groupBy(F.array_sort(F.array_distinct("words")).alias("words"))
+    examples = materialize(word_sets.agg(F.sum("count").alias("count")))
+    return KMeans(
+        k=topics,
+        distanceMeasure="cosine",
+        maxIter=MAX_ITERATIONS,
+        seed=seed,
+        weightCol="count",
+        predictionCol="topic",
+    ).fit(_hashed(examples))
+
+
+def _cluster(rows: DataFrame, model: KMeansModel | None) -> DataFrame:
+    rows = model.transform(_hashed(rows)) if model else rows.withColumn("topic", F.lit(0))
+    return rows.drop("features").withColumn("position", F.expr(_POSITION))
+
+
+def _balance(clustered: DataFrame, topics: int) -> list[Column]:
+    """List the moves that split large topics in two, merging small ones to free their numbers."""
+    topic, moves = F.col("topic"), []
+    while True:
+        extents = _moved(clustered, moves).groupBy("topic").agg(
+            F.sum("count").alias("rows"),
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+        )
+        used = extents.orderBy("rows", "topic").take(topics)
+        limit = MAX_TOPIC_SHARE * sum(one.rows for one in used)
+        too_few = len(used) < MIN_SHARE_OF_TOPICS_USED * topics
+        unwieldy = [one for one in used if too_few or one.rows > limit]
+        divisible = [one for one in unwieldy if one.first < one.last]
+        is_full = len(used) == topics
+        if not divisible or (is_full and used[0].rows + used[1].rows > limit):
+            if unwieldy:
+                log.warning("The headlines are too much alike to balance %d topics", topics)
+            return moves
+        if is_full:
+            moves.append(F.when(topic == used.pop(0).topic, used[0].topic))
+        free, largest = min(set(range(topics)) - {one.topic for one in used}), divisible[-1]
+        upper_half = F.col("position") > (largest.first + largest.last) // 2
+        moves.append(F.when((topic == largest.topic) & upper_half, free))
+
+
+def _moved(rows: DataFrame, moves: list[Column]) -> DataFrame:
+    for move in moves:
+        rows = rows.withColumn("topic", F.coalesce(move, "topic"))
+    return rows

@@ -2,6 +2,8 @@
 
 import datetime
 import math
+from itertools import permutations, product
+from string import ascii_lowercase
 
 import pandas as pd
 import pytest
@@ -130,3 +132,34 @@ def test_topics_of_fewer_headlines_than_topics(spark, tmp_path):
     rows = [{"headline_main": text} for text in ("Storm warning", "STORM WARNING!", "of", None)]
     topics = rows_of(headline_topics(articles_frame(spark, rows), str(tmp_path / "words")), "topic")
     assert topics == [(0,), (0,)]
+
+
+def test_desks_are_learned_from_words_that_many_desks_share(spark):
+    rows = [
+        {"news_desk": x + y, "headline_main": f"region{x} topic{y}", "pub_date": f"{year}-06-01"}
+        for x, y in product(ascii_lowercase[:21], repeat=2)
+        for year in (2022, 2023, 2024)
+    ]
+    assert predict_missing_desk(articles_frame(spark, rows)).score == 1
+
+
+def reordered_headlines():
+    stories = ([f"{story}word{letter}" for letter in "abcdef"] for story in "xyz")
+    reordered = [" ".join(order) for words in stories for order in permutations(words)]
+    return reordered + [f"other{letter}" for letter in ascii_lowercase] * 100
+
+
+@pytest.mark.parametrize(
+    "headlines",
+    [
+        reordered_headlines(),
+        reordered_headlines()[:720],
+        ["unrelated" + "".join(letters) for letters in product("abcdefgh", repeat=3)],
+    ],
+    ids=["three stories in all orders", "one story in all orders", "no word in common"],
+)
+def test_topics_are_many_and_none_dominates(spark, tmp_path, headlines):
+    articles = articles_frame(spark, [{"headline_main": text} for text in headlines])
+    sizes = headline_topics(articles, str(tmp_path / "words")).toPandas().topic.value_counts()
+    assert sizes.sum() == len(headlines) and set(sizes.index) <= set(range(20))
+    assert len(sizes) >= 10 and sizes.max() <= len(headlines) / 2
