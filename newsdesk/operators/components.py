@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.operators.groups import with_group_stats
-from newsdesk.scratch import materialize
+from newsdesk.scratch import discard, materialize
 
 LINKS_PER_CHUNK = 500_000
 
@@ -28,7 +28,11 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(_flatten_chunks(links.where("node != parent"), links_per_chunk))
     while not _only_stars(links):
-        links = materialize(_flatten_chunks(_hook_and_jump(links), links_per_chunk))
+        # With both sides of a join read from storage, adaptive execution splits a hub's partition.
+        best = materialize(links.groupBy("node").agg(F.min("parent").alias("best")))
+        flatter = materialize(_flatten_chunks(_hook_and_jump(links, best), links_per_chunk))
+        discard(links, best)
+        links = flatter
 
     stars = with_group_stats(
         links, "parent", spread_by="node", members=(F.sum, F.lit(1)), first=(F.min, "node")
@@ -49,10 +53,8 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     )
 
 
-def _hook_and_jump(links: DataFrame) -> DataFrame:
-    """Hook each node's other parents to its smallest one, then point every link a step higher."""
-    # With both sides of a join read from storage, adaptive execution splits a hub's partition.
-    best = materialize(links.groupBy("node").agg(F.min("parent").alias("best")))
+def _hook_and_jump(links: DataFrame, best: DataFrame) -> DataFrame:
+    """Hook each node's other parents to its `best` one, then point every link a step higher."""
     rivals = links.join(best, "node").where("parent != best").select("parent", "best")
     hooked = best.union(rivals).toDF("node", "parent")
     jumped = hooked.join(best.toDF("parent", "above"), "parent", "left")

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.scratch import materialize
+from newsdesk.scratch import discard, materialize
 
 ARCS_PER_SLICE = 50_000
 STEPS_PER_CHECK = 6
@@ -26,7 +26,8 @@ def weighted_pagerank(
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie in [0, 1) and tolerance must be at least 1e-9")
-    both_ways = materialize(edges).selectExpr(
+    edges = materialize(edges)
+    both_ways = edges.selectExpr(
         "n", "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     )
     nodes = _numbered_nodes(both_ways, arcs_per_slice)
@@ -37,12 +38,15 @@ def weighted_pagerank(
 
     start = F.col("strength") / mean_strength * damping + (1 - damping)
     scores = nodes.select("id", "slices", "strength", start.alias("guess"), start.alias("earlier"))
-    boosts = _chebyshev_boosts(damping)
+    boosts, earlier = _chebyshev_boosts(damping), []
     while True:
         for boost in islice(boosts, STEPS_PER_CHECK):
             scores = _step(arcs, scores, keys, damping, boost)
         scores = materialize(scores)
+        discard(*earlier)
+        earlier = [scores]
         if _is_accurate(scores, damping, tolerance):
+            discard(edges, arcs)
             return nodes.join(scores.select("id", "score"), "id").drop("id", "slices")
 
 
@@ -78,7 +82,7 @@ def _step(
     ]
     score = F.expr(f"{1 - damping}D + {damping}D * sum(guess * n / strength) AS score")
     return (
-        arcs.join(copies.hint("shuffle_hash"), keys)
+        arcs.join(copies.hint("merge"), keys)
         .groupBy("target")
         .agg(score, *own)
         .selectExpr(

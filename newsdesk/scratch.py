@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from newsdesk import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,8 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folders.reset(token)
         for folder in folders:
-            store, location = filesystem.locate(spark, folder)
-            store.delete(location, True)
+            filesystem.remove_own_folder(spark, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -64,7 +65,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of frames that `materialize` gave and that nothing will read again."""
+    for table in tables:
+        filesystem.remove_own_folder(table.sparkSession, _table_folders.pop(table))
 
 
 @contextmanager
