@@ -1,3 +1,3 @@
 """Ingest, clean and analyse news archives on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

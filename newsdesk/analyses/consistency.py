@@ -69,3 +69,18 @@ def refetch_changes(articles: DataFrame, refetched: DataFrame) -> DataFrame:
         F.coalesce(one_sided, F.lit("changed")).alias("change"),
         F.when(F.isnull(one_sided), F.concat_ws(",", *differing)).alias("changed_columns"),
     )
+
+
+def article_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two cleaned tables by id: each article's latest core columns and its `change`."""
+    core = F.struct(*schema.CORE_COLUMNS)
+    old, new = before.select("id", core.alias("old")), after.select("id", core.alias("new"))
+    change = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("updated")
+    )
+    latest = F.coalesce("new", "old").alias("row")
+    compared = old.join(new, "id", "full").select(latest, change.alias("change"))
+    return compared.select("row.*", "change")

@@ -1,6 +1,7 @@
 """Ingest, clean and analyse news archives on Spark."""
 
 import datetime
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from newsdesk import schema
 from newsdesk.analyses.headlines import MIN_HEADLINES
-from newsdesk.jobs import analyse, clean, convert, ingest, load
+from newsdesk.jobs import analyse, clean, convert, ingest, load, repair
 from newsdesk.jobs.archive import Archive, update_archive
 from newsdesk.operators import manifests, nulls, periods
 from newsdesk.operators.timestamps import UnreadableDateError
 from newsdesk.plans.catalog import named_queries
 from newsdesk.scratch import scratch_scope
 from newsdesk.session import build_session
+from newsdesk.sources.conversion_log import conversion_failures
 from newsdesk.sources.ledger import import_manifests, read_ledger
 from newsdesk.sources.raw_folders import write_raw_folders
 from newsdesk.sources.raw_zone import read_raw
@@ -26,6 +28,13 @@ from newsdesk.streaming.runtime import read_inbox
 
 _DESKS_SHOWN = 200
 
+# Which months that already have a payload are ingested again.
+_REFRESHES = {
+    "never": ingest.ingest_months,
+    "open": ingest.refresh_open_months,
+    "changed": ingest.ingest_changes,
+}
+
 # Each streaming job's input schema and the function that starts it.
 _STREAMS = {
     "deliveries": (schema.DELIVERY, ingest_streams.start_delivery_ingest),
@@ -58,11 +67,21 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate, land and record the pending months."""
     archive, deliveries = Archive.at(spark, args.archive), _deliveries(spark, args)
     months = _months(deliveries, args)
-    ingest.ingest_months(deliveries, months, archive.raw_dir, archive.ledger_dir, args.retry)
+    if not args.retry:
+        state = manifests.ledger_state(read_ledger(spark, archive.ledger_dir))
+        months = months.join(state.where(state.status != schema.SUCCESS), schema.FEED_PERIOD, "anti")
+    _REFRESHES[args.refresh](deliveries, months, archive.raw_dir, archive.ledger_dir)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Restore lost and damaged raw months from deliveries, and correct the ledger."""
+    archive = Archive.at(spark, args.archive)
+    actions = repair.repair_raw_zone(_deliveries(spark, args), archive.raw_dir, archive.ledger_dir)
+    _report(actions.where("action != 'kept'"), "repairs", args)
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> None:
-    """Take manifests and outcome reports into the ledger, and show each feed's counters."""
+    """Take manifests and outcome reports into the ledger, and report each feed's counters."""
     ledger_dir = Archive.at(spark, args.archive).ledger_dir
     if args.manifests:
         import_manifests(spark.read.schema(schema.MANIFEST).parquet(args.manifests), ledger_dir)
@@ -71,7 +90,7 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
         import_manifests(text.withColumn("feed_id", F.lit(args.feed_id)), ledger_dir)
     if args.log:
         ingest.merge_ingest_log(spark.read.schema(schema.LOG_ENTRY).parquet(args.log), ledger_dir)
-    manifests.ledger_counters(read_ledger(spark, ledger_dir)).orderBy("feed_id").show()
+    _report(manifests.ledger_counters(read_ledger(spark, ledger_dir)), "counters", args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -83,16 +102,23 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
-    """Flatten the raw zone, or folders of JSON files, into the monthly store."""
+    """Flatten new and changed payloads, landed or in JSON files, into the monthly store."""
     archive = Archive.at(spark, args.archive)
     if args.json_dir:
-        outcomes = convert.convert_archive(spark, args.json_dir, archive.monthly_dir, args.feed_id)
-    else:
-        outcomes = convert.convert_landed(
-            spark, archive.raw_dir, archive.monthly_dir, args.only_new
+        convert.convert_archive(
+            spark, args.json_dir, archive.monthly_dir, args.feed_id, args.only_new
         )
-    if outcomes.failed:
-        outcomes.rows.where("reason IS NOT NULL").show()
+    else:
+        convert.convert_landed(spark, archive.raw_dir, archive.monthly_dir, args.only_new)
+    failures = conversion_failures(spark, archive.monthly_dir)
+    if not failures.where("state = 'open'").isEmpty():
+        _report(failures, "conversion-failures", args)
+
+
+def _replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced table copies, which nothing reads any more."""
+    for folder in Archive.at(spark, args.archive).warehouse.replaced_folders():
+        print(folder)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -111,12 +137,12 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Write the four standing analyses of a table to a new folder."""
     articles = Archive.at(spark, args.archive).warehouse.table(args.table)
-    now = datetime.datetime.now(datetime.UTC)
-    output = args.output or f"{args.archive.rstrip('/')}/analyses/{now:%Y-%m-%dT%H%M%SZ}"
+    output = args.output or _dated_folder(args, "analyses")
     results = analyse.analyse_articles(
         articles, output, min_headlines=args.min_headlines, seed=args.seed
     )
     results["top_word_per_desk"].orderBy("news_desk").show(_DESKS_SHOWN, truncate=False)
+    print(f"All results are in {output}")
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -133,13 +159,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show or save its result."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    query = named_queries()[args.name]
+    run_date = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data_dir, **run_date)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 
 
+def _report(rows: DataFrame, name: str, args: Namespace) -> None:
+    """Save a report on feeds in full inside the archive, and show how it begins."""
+    folder = _dated_folder(args, f"reports/{name}")
+    rows.write.parquet(folder)
+    rows.sparkSession.read.parquet(folder).orderBy("feed_id").show()
+    print(f"The whole report is in {folder}")
+
+
+def _dated_folder(args: Namespace, parent: str) -> str:
+    now = datetime.datetime.now(datetime.UTC)
+    return f"{args.archive.rstrip('/')}/{parent}/{now:%Y-%m-%dT%H%M%S.%fZ}"
+
+
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schema.DELIVERY).parquet(args.deliveries)
 
@@ -172,9 +213,12 @@ def _parser() -> ArgumentParser:
         return subparser.add_argument
 
     add = command("ingest", _ingest)
-    _add_ingest_options(add)
+    _add_ingest_options(add, refresh="never")
     add("--no-retry", dest="retry", action="store_false", help="skip months that failed before")
 
+    add = command("repair", _repair)
+    add("deliveries", help="Parquet table of delivered answers")
+
     add = command("ledger", _ledger)
     add("--manifests", help="Parquet table of manifests to import")
     add("--manifest-json", help="one feed's manifest file to import")
@@ -205,9 +249,11 @@ def _parser() -> ArgumentParser:
     add("--seed", type=int, default=42, help="for drawing the word-cloud desks")
 
     add = command("update", _update)
-    _add_ingest_options(add)
+    _add_ingest_options(add, refresh="changed")
     _add_cleaning_options(add)
 
+    command("replaced", _replaced)
+
     add = command("stream", _stream, on_archive=False)
     add("job", choices=_STREAMS)
     add("inbox")
@@ -219,15 +265,27 @@ def _parser() -> ArgumentParser:
     add("data_dir", help="folder with articles.parquet and the other input tables")
     add("--output", help="save the result as Parquet in this new folder")
     add("--rows", type=int, default=20, help="how many rows to show")
+    _add_run_date(add)
     return parser
 
 
-def _add_ingest_options(add: Callable) -> None:
-    today = datetime.datetime.now(datetime.UTC).date()
+def _add_ingest_options(add: Callable, refresh: str) -> None:
     add("deliveries", help="Parquet table of delivered answers")
     add("--feeds", help="Parquet table of feeds; by default every feed that has a delivery")
     add("--start-year", type=int, default=periods.DEFAULT_START_YEAR)
     add("--end-year", type=int, default=periods.DEFAULT_END_YEAR)
+    add(
+        "--refresh",
+        choices=_REFRESHES,
+        default=refresh,
+        help="replace no payload, those fetched before their month ended, or any that has a later "
+        "valid answer (default: %(default)s)",
+    )
+    _add_run_date(add)
+
+
+def _add_run_date(add: Callable) -> None:
+    today = datetime.datetime.now(datetime.UTC).date()
     add("--as-of", type=datetime.date.fromisoformat, default=today, help="skip later months")
 
 

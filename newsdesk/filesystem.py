@@ -4,7 +4,7 @@ They go through the session's Hadoop file systems, so they work wherever Spark r
 """
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -27,12 +27,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def scanned_files(df: DataFrame) -> list[str]:
-    """List the URIs of a scan's files, like `inputFiles`, but with one call to the JVM for all."""
-    strings = getattr(df.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", df._jdf.inputFiles()).splitlines()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = locate(spark, folder)
@@ -51,3 +45,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = locate(spark, source)
     if not filesystem.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder whose unique name the caller made up in this run; never pass any other."""
+    filesystem, location = locate(spark, folder)
+    filesystem.delete(location, True)

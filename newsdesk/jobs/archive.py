@@ -1,12 +1,13 @@
 """An archive's layout under one root, and the run through all of its stages."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.jobs.clean import DEFAULT_RULES, CleaningReport, CleaningRules, clean_articles
 from newsdesk.jobs.convert import convert_landed
-from newsdesk.jobs.ingest import delivered_months, ingest_months
+from newsdesk.jobs.ingest import delivered_months, ingest_changes
 from newsdesk.jobs.load import load_articles
 from newsdesk.jobs.outcomes import Outcomes
 from newsdesk.scratch import new_folder
@@ -50,13 +51,16 @@ def update_archive(
     deliveries: DataFrame,
     months: DataFrame | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    ingest: Callable[[DataFrame, DataFrame, str, str], Outcomes] = ingest_changes,
 ) -> ArchiveRun:
     """Ingest, convert, load and clean, ending in the tables `articles` and `articles_clean`.
 
-    Without `months`, every month that has a delivery is taken. A second run gives the same tables.
+    Without `months`, every month that has a delivery is taken. `ingest` decides which payloads are
+    replaced, and only new and replaced ones are converted. A second run gives the same tables. The
+    warehouse can then list or free the copies that were replaced.
     """
     months = delivered_months(deliveries) if months is None else months
-    ingested = ingest_months(deliveries, months, archive.raw_dir, archive.ledger_dir)
+    ingested = ingest(deliveries, months, archive.raw_dir, archive.ledger_dir)
     converted = convert_landed(deliveries.sparkSession, archive.raw_dir, archive.monthly_dir)
     loaded = load_articles(archive.monthly_dir, archive.warehouse)
     return ArchiveRun(ingested, converted, loaded, clean_articles(archive.warehouse, rules=rules))

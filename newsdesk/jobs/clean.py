@@ -112,7 +112,13 @@ def clean_articles(
     )
     cleaned = (unique.where("copies = 1") if rules.dedup == "purge" else unique).drop("copies")
     null_cells = F.expr(nulls.count_null_cells(_article_columns(cleaned)))
-    warehouse.rebuild_table(cleaned.observe(saved, F.expr("count(*) AS n"), null_cells), target)
+
+    def check_no_nulls() -> None:
+        if rules.max_null_share is not None and (left := saved.get["total_null_cells"]):
+            raise RuntimeError(f"{left} null cells are left, so {target} was not replaced")
+
+    counted = cleaned.observe(saved, F.expr("count(*) AS n"), null_cells)
+    warehouse.rebuild_table(counted, target, check_no_nulls)
 
     report = CleaningReport(
         decisions=policy.decisions,
@@ -124,8 +130,6 @@ def clean_articles(
         rows_after=saved.get["n"],
     )
     log.info("Cleaned into %s\n%s", target, report)
-    if rules.max_null_share is not None and report.null_cells_after:
-        raise RuntimeError(f"{report.null_cells_after} null cells are left in {target}")
     return report
 
 

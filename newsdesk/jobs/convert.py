@@ -1,72 +1,115 @@
-"""Convert raw payloads to flat monthly Parquet."""
+"""Convert raw payloads to flat monthly Parquet.
+
+Articles are stored first and logged second. A run that stops in between converts the same
+payloads again, which replaces the same rows.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import schema
-from newsdesk.jobs.outcomes import Outcomes, save_outcomes
+from newsdesk.functions.dates import period_from_path
+from newsdesk.jobs.outcomes import Outcomes
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.payloads import (
+    DOCUMENTS_PER_CHUNK,
     explode_documents_or_reason,
     gather_documents,
-    monthly_payloads,
     with_status,
 )
-from newsdesk.operators.periods import keep_periods_of
-from newsdesk.scratch import cached, materialize
-from newsdesk.sources.monthly import has_periods, replace_feed_periods, scan_converted
-from newsdesk.sources.raw_folders import scan_raw_folders
-from newsdesk.sources.raw_zone import read_raw
+from newsdesk.scratch import materialize, scratch_scope
+from newsdesk.sources import conversion_log
+from newsdesk.sources.monthly import replace_feed_periods
+from newsdesk.sources.raw_folders import list_raw_files, read_listed_files
+from newsdesk.sources.raw_zone import current_versions, read_raw
+from newsdesk.sources.tables import with_schema
 
 log = logging.getLogger(__name__)
 
 
 def convert_archive(
-    spark: SparkSession, json_dir: str, monthly_dir: str, feed_id: int | None = None
+    spark: SparkSession,
+    json_dir: str,
+    monthly_dir: str,
+    feed_id: int | None = None,
+    only_new: bool = False,
 ) -> Outcomes:
-    """Convert every `<feed_id>/YYYY/MM.json` file under a folder; other files are ignored.
+    """Convert the `<feed_id>/YYYY/MM.json` files under a folder; other files are ignored.
 
-    With `feed_id`, the folder itself is that feed's.
+    With `feed_id`, the folder itself is that feed's. With `only_new`, a file that was tried
+    before is not opened unless its modification time has changed.
     """
-    raw_files = scan_raw_folders(spark, json_dir, feed_id)
-    return convert_payloads(monthly_payloads(raw_files), monthly_dir)
+    files = list_raw_files(spark, json_dir, feed_id).withColumns(
+        {"period": period_from_path("file_path"), "landing": F.lit(None).cast("bigint")}
+    )
+    files = files.where(F.isnotnull("period"))
+    if only_new:
+        files = conversion_log.not_yet_tried(files, monthly_dir)
+    return convert_payloads(read_listed_files(files, json_dir), monthly_dir)
 
 
 def convert_landed(
     spark: SparkSession, raw_dir: str, monthly_dir: str, only_new: bool = True
 ) -> Outcomes:
-    """Convert the raw zone's payloads: those whose month is not in the store yet, or all."""
+    """Convert the raw zone's payloads: those that landed since their month was tried, or all."""
     months = None
-    if only_new and has_periods(spark, monthly_dir):
-        landed = read_raw(spark, raw_dir).select(schema.FEED_PERIOD)
-        stored = scan_converted(spark, monthly_dir).select(schema.FEED_PERIOD).distinct()
-        months = materialize(landed.subtract(stored))
-    return convert_payloads(read_raw(spark, raw_dir, months), monthly_dir)
+    if only_new:
+        versions = current_versions(spark, raw_dir).withColumnRenamed("fetched_at", "modified_at")
+        months = materialize(conversion_log.not_yet_tried(versions, monthly_dir))
+    payloads = read_raw(spark, raw_dir, months).withColumnRenamed("fetched_at", "modified_at")
+    return convert_payloads(payloads, monthly_dir)
 
 
 def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
     """Store each payload's articles in place of the earlier ones of its feed and period.
 
     A payload that fails writes nothing, leaves its month's earlier rows and affects no other.
-    Each outcome has `rows_written`, counted in the store afterwards.
+    Each outcome has `rows_written`, counted in the store afterwards, and stays in the store's log.
     """
-    spark, bodies = payloads.sparkSession, payloads.select(*schema.FEED_PERIOD, "body")
-    with cached(explode_documents_or_reason(bodies)) as rows:
-        documents = gather_documents(rows.where(F.isnull("reason")))
-        replace_feed_periods(flatten_articles(documents), monthly_dir)
-
-        verdicts = rows.where("reason IS NOT NULL OR pos = 0").select(*schema.FEED_PERIOD, "reason")
-        touched = keep_periods_of(scan_converted(spark, monthly_dir), verdicts)
-        stored = touched.groupBy(schema.FEED_PERIOD).count()
-        report = with_status(verdicts.join(stored, schema.FEED_PERIOD, "left")).selectExpr(
-            *schema.FEED_PERIOD, "status", "reason", "if(reason IS NULL, count, 0) AS rows_written"
-        )
-        outcomes = save_outcomes(report)
-
-    if outcomes.succeeded or outcomes.failed:
-        log.info("Converted %d files; %d failed", outcomes.succeeded, outcomes.failed)
-    else:
-        log.warning("Found no monthly file to convert")
-    return outcomes
+    spark, run = payloads.sparkSession, None
+    with scratch_scope(spark):
+        rows, tally = _parse_once(payloads)
+        if tally["succeeded"] or tally["failed"]:
+            counts = replace_feed_periods(_articles(rows, tally["put_off"]), monthly_dir)
+            verdicts = with_status(rows.where("reason IS NOT NULL OR pos = 0")).select(
+                *schema.FEED_PERIOD, *conversion_log.VERSION, "status", "reason"
+            )
+            report = verdicts.join(counts, schema.FEED_PERIOD, "left").withColumn(
+                "rows_written", F.expr("if(reason IS NULL, count, 0)")
+            )
+            run = conversion_log.record_conversions(report, monthly_dir)
+            log.info("Converted %d files; %d failed", tally["succeeded"], tally["failed"])
+        else:
+            log.warning("Found no monthly file to convert")
+    logged = conversion_log.read_conversions(spark, monthly_dir).where(F.col("run") == run)
+    outcomes = logged.select(*schema.FEED_PERIOD, "status", "reason", "rows_written")
+    return Outcomes(outcomes, tally["succeeded"], tally["failed"])
+
+
+def _parse_once(payloads: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Write down a flat row for each document and a `reason` for each payload that has none.
+
+    Of a very long payload only the first chunk is flattened; the rest is `put_off` as text.
+    """
+    rows = explode_documents_or_reason(with_schema(payloads, schema.PAYLOAD_VERSION))
+    is_early, document = F.col("pos") < DOCUMENTS_PER_CHUNK, F.col("document")
+    split = {"put_off": F.when(~is_early, document), "document": F.when(is_early, document)}
+    tally = Observation()
+    counted = flatten_articles(rows.withColumns(split)).observe(
+        tally,
+        F.count_if(F.col("pos") == 0).alias("succeeded"),
+        F.count("reason").alias("failed"),
+        F.count_if(~is_early).alias("put_off"),
+    )
+    return materialize(counted), tally.get
+
+
+def _articles(rows: DataFrame, put_off: int) -> DataFrame:
+    articles = rows.where(F.col("pos") < DOCUMENTS_PER_CHUNK).select(schema.CONVERTED_ARTICLE.names)
+    if not put_off:
+        return articles
+    rest = rows.where(F.col("pos") >= DOCUMENTS_PER_CHUNK)
+    documents = rest.selectExpr(*schema.FEED_PERIOD, "pos", "put_off AS document")
+    return articles.unionByName(materialize(flatten_articles(gather_documents(documents))))

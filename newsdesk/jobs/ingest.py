@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk import schema
+from newsdesk.functions.dates import period_start
 from newsdesk.jobs.outcomes import Outcomes, save_outcomes
-from newsdesk.operators.manifests import ledger_state
-from newsdesk.operators.payloads import latest_answers, validate_payloads, with_period
+from newsdesk.operators.manifests import landed_months, ledger_state
+from newsdesk.operators.payloads import (
+    answers,
+    latest_answers,
+    monthly_payloads,
+    validate_payloads,
+    with_period,
+    with_status,
+)
 from newsdesk.operators.periods import (
     DEFAULT_END_YEAR,
     DEFAULT_START_YEAR,
     month_spine,
     pending_periods,
 )
-from newsdesk.scratch import cached, materialize
+from newsdesk.scratch import materialize
 from newsdesk.sources.ledger import read_ledger, upsert_ledger
-from newsdesk.sources.raw_zone import write_raw
+from newsdesk.sources.raw_zone import newer_than_landed, write_raw
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +51,8 @@ def ingest_archive(
     """
     months = month_spine(feeds, as_of, start_year, end_year)
     outcomes = ingest_months(deliveries, months, raw_dir, ledger_dir, retry_failed)
-    return months.join(outcomes.rows, schema.FEED_PERIOD, "left").fillna("skipped", "status")
+    report = months.join(outcomes.rows.drop("fetched_at"), schema.FEED_PERIOD, "left")
+    return report.fillna("skipped", "status")
 
 
 def ingest_months(
@@ -53,11 +62,54 @@ def ingest_months(
     ledger_dir: str,
     retry_failed: bool = True,
 ) -> Outcomes:
-    """Land and record those of the given months that are pending."""
+    """Land and record those of the given months that are pending; none is ever refreshed."""
     outcomes = land_pending(deliveries, months, raw_dir, ledger_dir, retry_failed)
-    run = upsert_ledger(outcomes.rows, ledger_dir)
-    log.info("Ingest run %d: %d months landed, %d failed", run, outcomes.succeeded, outcomes.failed)
-    return outcomes
+    return _record(outcomes, outcomes.rows, ledger_dir)
+
+
+def refresh_open_months(
+    deliveries: DataFrame,
+    months: DataFrame,
+    raw_dir: str,
+    ledger_dir: str,
+    run_time: datetime.datetime | None = None,
+) -> Outcomes:
+    """Land the latest answer of every month that is not closed, unless it was landed already.
+
+    A month is closed once its payload was fetched after the month had ended. If the answer is bad,
+    the failure is recorded, the earlier payload stays and the month remains open. Impossible
+    months are ignored, as are deliveries from `run_time` on.
+    """
+    landed = landed_months(read_ledger(deliveries.sparkSession, ledger_dir))
+    held = landed.selectExpr(*schema.FEED_PERIOD, "delivery_id AS held", "closed")
+    candidates = (
+        months.where(F.isnotnull(period_start("period")))
+        .join(held, schema.FEED_PERIOD, "left")
+        .join(latest_answers(fetched_before(deliveries, run_time)), schema.FEED_PERIOD, "left")
+        .where("closed IS NULL OR NOT (closed OR delivery_id IS NULL OR delivery_id <=> held)")
+    )
+    outcomes = land_latest_valid(deliveries, candidates, raw_dir)
+    return _record(outcomes, outcomes.rows, ledger_dir)
+
+
+def ingest_changes(
+    deliveries: DataFrame, months: DataFrame, raw_dir: str, ledger_dir: str
+) -> Outcomes:
+    """Make every month hold its latest valid answer, looking only at those later than its payload.
+
+    Bad answers for a month that has a payload are reported, but the month stays recorded as done.
+    """
+    age = F.struct("fetched_at", "delivery_id")
+    landed = landed_months(read_ledger(deliveries.sparkSession, ledger_dir))
+    held = landed.select(*schema.FEED_PERIOD, age.alias("held"))
+    candidates = (
+        months.join(held, schema.FEED_PERIOD, "left")
+        .join(answers(deliveries), schema.FEED_PERIOD, "left")
+        .where(F.isnull("held") | (age > F.col("held")))
+    )
+    outcomes = land_latest_valid(deliveries, candidates, raw_dir)
+    news = outcomes.rows.join(held, schema.FEED_PERIOD, "left")
+    return _record(outcomes, news.where("reason IS NULL OR held IS NULL"), ledger_dir)
 
 
 def land_pending(
@@ -73,24 +125,47 @@ def land_pending(
     """
     state = ledger_state(read_ledger(deliveries.sparkSession, ledger_dir))
     pending = pending_periods(months, state, retry_failed).drop("is_retry")
-    # Deliveries are chosen without their bodies. Unless very many months are pending, the choice
-    # is then small enough for Spark to broadcast, and no body is shuffled.
-    chosen = materialize(pending.join(latest_answers(deliveries), schema.FEED_PERIOD, "left"))
-    payloads = deliveries.select("delivery_id", "body").join(chosen, "delivery_id")
-    unanswered = chosen.where(F.isnull("delivery_id")).select(
-        *schema.FEED_PERIOD,
-        F.lit(schema.FAILED).alias("status"),
-        "delivery_id",
-        F.lit("missing_file").alias("reason"),
-        F.lit(0).alias("doc_count"),
+    chosen = pending.join(latest_answers(deliveries), schema.FEED_PERIOD, "left")
+    return land_latest_valid(deliveries, chosen, raw_dir)
+
+
+def land_latest_valid(deliveries: DataFrame, candidates: DataFrame, raw_dir: str) -> Outcomes:
+    """Land each month's latest valid candidate; if it has none, report on its latest one.
+
+    Candidates are rows of `answers`. One without a `delivery_id` stands for an unanswered month.
+    """
+    # Unless there are very many candidates, Spark broadcasts them and no join shuffles a body.
+    candidates = materialize(candidates.select(*schema.FEED_PERIOD, "fetched_at", "delivery_id"))
+    bodies = deliveries.select("delivery_id", "body")
+    checked = validate_payloads(bodies.join(candidates, "delivery_id")).drop("body", "status")
+    unanswered = candidates.where(F.isnull("delivery_id")).selectExpr(
+        "*", "0L AS doc_count", "'missing_file' AS reason"
+    )
+    best = F.max(F.struct(F.isnull("reason"), "fetched_at", "delivery_id", "reason", "doc_count"))
+    months = checked.unionByName(unanswered).groupBy(schema.FEED_PERIOD).agg(best.alias("best"))
+    outcomes = save_outcomes(
+        with_status(months.select(*schema.FEED_PERIOD, "best.*")).select(
+            *schema.FEED_PERIOD, "status", "delivery_id", "reason", "doc_count", "fetched_at"
+        )
     )
-    with cached(validate_payloads(payloads)) as checked:
-        outcomes = save_outcomes(unanswered.unionByName(checked.drop("body")))
-        if outcomes.succeeded:
-            write_raw(checked.where(F.isnull("reason")), raw_dir)
+    if outcomes.succeeded:
+        write_raw(bodies.join(outcomes.rows.where(F.isnull("reason")), "delivery_id"), raw_dir)
     return outcomes
 
 
+def land_raw_files(raw_files: DataFrame, raw_dir: str) -> None:
+    """Take monthly files into the raw zone unchecked, if they are later than what it holds."""
+    files = monthly_payloads(raw_files, "modified_at").withColumnRenamed("modified_at", "fetched_at")
+    versions = files.drop("body").withColumn("delivery_id", F.lit(None).cast("bigint"))
+    newer = materialize(newer_than_landed(versions, raw_dir))
+    write_raw(files.join(newer, schema.FEED_PERIOD, "left_semi"), raw_dir)
+
+
+def fetched_before(deliveries: DataFrame, time: datetime.datetime | None) -> DataFrame:
+    """Keep the deliveries that a run at the given time sees; without a time, all."""
+    return deliveries.where(F.col("fetched_at") < time) if time else deliveries
+
+
 def delivered_months(deliveries: DataFrame) -> DataFrame:
     """List the months that were asked for, to ingest deliveries without a list of feeds."""
     return with_period(deliveries).select(schema.FEED_PERIOD).distinct()
@@ -101,3 +176,9 @@ def merge_ingest_log(ingest_log: DataFrame, ledger_dir: str) -> None:
     merged = read_ledger(ingest_log.sparkSession, ledger_dir)
     new = ingest_log.select(schema.LOG_ENTRY.names).distinct().join(merged, "entry_id", "left_anti")
     upsert_ledger(new, ledger_dir)
+
+
+def _record(outcomes: Outcomes, entries: DataFrame, ledger_dir: str) -> Outcomes:
+    run = upsert_ledger(entries, ledger_dir)
+    log.info("Ingest run %d: %d months landed, %d failed", run, outcomes.succeeded, outcomes.failed)
+    return outcomes

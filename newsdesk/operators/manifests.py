@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk import schema
+from newsdesk.functions.dates import period_start, utc_date
 from newsdesk.functions.json_text import is_json_object, parse_object
 
 
@@ -48,6 +49,24 @@ def ledger_state(entries: DataFrame) -> DataFrame:
     return state.select(*schema.FEED_PERIOD, "latest.*", "attempts", "imported_status")
 
 
+def landed_months(entries: DataFrame) -> DataFrame:
+    """Give the `run`, `fetched_at` and `delivery_id` of each month's last success, and `first_run`.
+
+    A month is `closed` unless its payload is known to have been fetched before it had ended.
+    """
+    successes = entries.where(F.col("status") == schema.SUCCESS).groupBy(schema.FEED_PERIOD)
+    last = F.max(F.struct(F.isnotnull("fetched_at"), "run", "fetched_at", "delivery_id"))
+    is_open = utc_date("last.fetched_at") < F.add_months(period_start("period"), 1)
+    return successes.agg(last.alias("last"), F.min("run").alias("first_run")).select(
+        *schema.FEED_PERIOD,
+        "first_run",
+        "last.run",
+        "last.fetched_at",
+        "last.delivery_id",
+        (~is_open.eqNullSafe(True)).alias("closed"),
+    )
+
+
 def ledger_counters(entries: DataFrame) -> DataFrame:
     """Give each feed's running numbers of `success` and `failed` attempts."""
     return entries.groupBy("feed_id").agg(

@@ -15,20 +15,26 @@ def with_period(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("period", period_key("archive_year", "archive_month"))
 
 
-def latest_answers(deliveries: DataFrame) -> DataFrame:
-    """Give the `delivery_id` of each feed's and period's latest successful request.
+def answers(deliveries: DataFrame) -> DataFrame:
+    """Give `feed_id`, `period`, `fetched_at` and `delivery_id` of the successful requests.
 
     Bodies are not read, so choosing among deliveries shuffles only a few numbers for each.
     """
     answered = with_period(deliveries.where(F.col("http_status") == schema.HTTP_OK))
-    latest = F.max_by("delivery_id", F.struct("fetched_at", "delivery_id"))
-    return answered.groupBy(schema.FEED_PERIOD).agg(latest.alias("delivery_id"))
+    return answered.select(*schema.FEED_PERIOD, "fetched_at", "delivery_id")
+
+
+def latest_answers(deliveries: DataFrame) -> DataFrame:
+    """Give the latest of the `answers` for each feed and period."""
+    latest = F.max(F.struct("fetched_at", "delivery_id")).alias("latest")
+    months = answers(deliveries).groupBy(schema.FEED_PERIOD).agg(latest)
+    return months.select(*schema.FEED_PERIOD, "latest.*")
 
 
-def monthly_payloads(raw_files: DataFrame) -> DataFrame:
+def monthly_payloads(raw_files: DataFrame, *carried: str) -> DataFrame:
     """Give `feed_id`, `period` and `body` of the files named `YYYY/MM.json`, ignoring strays."""
-    files = raw_files.select("feed_id", period_from_path("file_path").alias("period"), "body")
-    return files.where(F.isnotnull("period"))
+    period = period_from_path("file_path").alias("period")
+    return raw_files.select("feed_id", period, *carried, "body").where(F.isnotnull("period"))
 
 
 def with_doc_count(payloads: DataFrame) -> DataFrame:
@@ -78,10 +84,7 @@ def explode_documents_or_reason(payloads: DataFrame) -> DataFrame:
 
 
 def gather_documents(documents: DataFrame, per_chunk: int = DOCUMENTS_PER_CHUNK) -> DataFrame:
-    """Shuffle documents by period, so that flattening and writing them gives full-sized files.
-
-    Spark splits a period that is too large, and a long payload is dealt out in chunks.
-    """
+    """Deal the documents of long payloads out in chunks, for many tasks to flatten them."""
     chunked = documents.withColumn("_chunk", F.floor(F.col("pos") / per_chunk))
     return chunked.hint("rebalance", "period", "_chunk").drop("_chunk")
 

@@ -12,7 +12,7 @@ from newsdesk.scratch import materialize
 
 DEFAULT_START_YEAR = 2022
 DEFAULT_END_YEAR = 2024
-MAX_INLINE_PERIODS = 5_000
+MAX_INLINE_PARTITIONS = 5_000
 
 
 def month_spine(
@@ -51,17 +51,25 @@ def pending_periods(spine: DataFrame, state: DataFrame, retry_failed: bool = Tru
 
 
 def keep_periods_of(
-    df: DataFrame, other: DataFrame, max_inline: int = MAX_INLINE_PERIODS
+    df: DataFrame, other: DataFrame, max_inline: int = MAX_INLINE_PARTITIONS
 ) -> DataFrame:
-    """Keep the rows whose `period` occurs in `other`.
+    """Keep the rows whose `period` occurs in `other`."""
+    return keep_partitions_of(df, other, ["period"], max_inline)
 
-    A short list of periods becomes a filter, so that the scan skips all other periods.
+
+def keep_partitions_of(
+    df: DataFrame, other: DataFrame, columns: list[str], max_inline: int = MAX_INLINE_PARTITIONS
+) -> DataFrame:
+    """Keep the rows whose values in the partition `columns` occur together in `other`.
+
+    A short list of partitions becomes a filter, so that the scan skips all other folders.
     """
-    periods = other.select("period").distinct()
-    head = periods.take(max_inline + 1)
+    partition = F.concat_ws("/", *columns) if columns[1:] else F.col(columns[0])
+    head = other.select(partition).distinct().take(max_inline + 1)
     if len(head) > max_inline:
-        return df.join(materialize(periods), "period", "left_semi").select(df.columns)
-    return df.where(F.col("period").isin([row.period for row in head]))
+        wanted = materialize(other.select(columns).distinct())
+        return df.join(wanted, columns, "left_semi").select(df.columns)
+    return df.where(partition.isin([name for (name,) in head]))
 
 
 def period_runs(periods: DataFrame) -> DataFrame:

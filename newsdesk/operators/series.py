@@ -35,13 +35,14 @@ def monthly_sums(articles: DataFrame, keys: Sequence[str] = ("news_desk",)) -> D
     return months.agg(
         F.count("*").alias("article_count"),
         F.count("word_count").alias("measured"),
-        F.coalesce(F.sum("word_count"), F.lit(0)).alias("total_words"),
+        # A few absurd lengths would overflow a 64-bit sum.
+        F.expr("coalesce(sum(CAST(word_count AS decimal(38))), 0) AS total_words"),
     )
 
 
 def sums_to_figures(sums: DataFrame) -> DataFrame:
     """Replace the length sums of `monthly_sums` by their mean, `avg_word_count`."""
-    mean = F.try_divide("total_words", "measured")
+    mean = F.try_divide(F.col("total_words").cast("double"), "measured")
     return sums.withColumn("avg_word_count", mean).drop("total_words", "measured")
 
 

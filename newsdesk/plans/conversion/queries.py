@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.analyses import ingest_health
-from newsdesk.jobs import convert, load
+from newsdesk.jobs import convert, ingest, load
 from newsdesk.jobs.archive import Archive, update_archive
 from newsdesk.jobs.clean import CLEAN_TABLE
 from newsdesk.operators import flatten
@@ -50,5 +50,5 @@ def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the deliveries through all stages and give monthly figures from the cleaned table."""
     archive = Archive.scratch(spark)
-    update_archive(archive, read_table(spark, data_dir, "deliveries"))
+    update_archive(archive, read_table(spark, data_dir, "deliveries"), ingest=ingest.ingest_months)
     return sums_to_figures(monthly_sums(archive.warehouse.table(CLEAN_TABLE)))

@@ -63,7 +63,7 @@ def ingest_resume_after_stop(
     landed = payloads.with_doc_count(read_raw(spark, raw_dir))
     state = manifests.ledger_state(read_ledger(spark, ledger_dir))
     runs = state.selectExpr(*schema.FEED_PERIOD, "run AS landed_in_run")
-    return runs.join(landed.drop("body"), schema.FEED_PERIOD)
+    return runs.join(landed.drop("body", "fetched_at", "landing"), schema.FEED_PERIOD)
 
 
 def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_dir, ledger_dir = new_folder(spark, "raw"), new_folder(spark, "ledger")
     deliveries = read_table(spark, data_dir, "deliveries")
     ingest.land_pending(deliveries, ingest.delivered_months(deliveries), raw_dir, ledger_dir)
-    return read_raw(spark, raw_dir).withColumn("body_md5", F.md5("body")).drop("body")
+    checksum = F.md5("body").alias("body_md5")
+    return read_raw(spark, raw_dir).select(*schema.FEED_PERIOD, "delivery_id", checksum)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -74,7 +75,11 @@ LATEST_ARTICLE = _struct(
 
 DESK_TERM = _struct(news_desk=_TEXT, word=_TEXT, n=_BIGINT)
 DESK_MONTH_SUMS = _struct(
-    news_desk=_TEXT, month=DateType(), article_count=_BIGINT, measured=_BIGINT, total_words=_BIGINT
+    news_desk=_TEXT,
+    month=DateType(),
+    article_count=_BIGINT,
+    measured=_BIGINT,
+    total_words=DecimalType(38),
 )
 
 FEED = _struct(feed_id=_BIGINT, title=_TEXT, start_year=_INT, end_year=_INT)
@@ -93,7 +98,28 @@ DELIVERY = _struct(
     body=_TEXT,
 )
 
-LANDED_PAYLOAD = _struct(feed_id=_BIGINT, period=_TEXT, delivery_id=_BIGINT, body=_TEXT)
+# A payload that came as a file has no delivery, and was fetched when the file was modified.
+LANDED_PAYLOAD = _struct(
+    feed_id=_BIGINT, period=_TEXT, delivery_id=_BIGINT, fetched_at=_TIME, body=_TEXT
+)
+
+PAYLOAD_VERSION = _struct(
+    feed_id=_BIGINT, period=_TEXT, landing=_BIGINT, modified_at=_TIME, body=_TEXT
+)
+
+# An entry without a period carries the totals of its run.
+CONVERSION_ENTRY = _struct(
+    run=_INT,
+    feed_id=_BIGINT,
+    period=_TEXT,
+    landing=_BIGINT,
+    modified_at=_TIME,
+    status=_TEXT,
+    reason=_TEXT,
+    rows_written=_BIGINT,
+    succeeded=_BIGINT,
+    failed=_BIGINT,
+)
 
 LEDGER_ENTRY = _struct(
     feed_id=_BIGINT,
@@ -103,6 +129,7 @@ LEDGER_ENTRY = _struct(
     entry_id=_BIGINT,
     run=_INT,
     delivery_id=_BIGINT,
+    fetched_at=_TIME,
     reason=_TEXT,
     doc_count=_BIGINT,
     successes=_BIGINT,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import schema
 from newsdesk.operators.manifests import manifest_counters, manifest_entries
+from newsdesk.sources.tables import with_schema
 from newsdesk.sources.versioned import VersionedTable
 
 
@@ -49,9 +50,5 @@ def import_manifests(manifests: DataFrame, root: str) -> int:
 def _append(entries: DataFrame, root: str) -> int:
     table = _table(entries.sparkSession, root)
     run = table.version() + 1
-    absent = dict.fromkeys(set(schema.LEDGER_ENTRY.names) - set(entries.columns), F.lit(None))
-    complete = entries.withColumns({**absent, "run": F.lit(run)}).select(
-        [F.col(field.name).cast(field.dataType) for field in schema.LEDGER_ENTRY]
-    )
-    table.upsert(complete)
+    table.upsert(with_schema(entries.withColumn("run", F.lit(run)), schema.LEDGER_ENTRY))
     return run

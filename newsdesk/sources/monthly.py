@@ -1,18 +1,28 @@
-"""The monthly store: flattened articles as Parquet, in one `period=YYYY-MM` folder per month."""
+"""The monthly store: flattened articles as Parquet, in one `period=YYYY-MM` folder per month.
+
+Conversion divides each period further, into `bucket=N` folders with a bounded number of feeds.
+"""
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk import filesystem, schema
-from newsdesk.operators.periods import keep_periods_of
+from newsdesk.operators.periods import keep_partitions_of
 from newsdesk.scratch import materialize
 from newsdesk.sources.tables import empty_table
 
 PERIOD_FOLDER_PREFIX = "period="
 
+# Each block of consecutive feed ids is dealt into a few buckets, so buckets multiply with feeds.
+FEEDS_PER_BLOCK = 1_024
+BUCKETS_PER_BLOCK = 4
+
+_BUCKET_FOLDERS = ["period", "bucket"]
+_REPLACE_FOLDERS = {"partitionOverwriteMode": "dynamic"}
+
 # A streaming file sink keeps its log here, and readers then see only the files that it lists.
 _STREAM_LOG = "_spark_metadata"
 
@@ -29,18 +39,15 @@ def is_streamed(spark: SparkSession, root: str) -> bool:
 
 
 def write_monthly_parquet(rows: DataFrame, root: str) -> None:
-    """Write rows by `period`, replacing the periods that occur and leaving all others alone.
-
-    Nothing is shuffled: each task writes one file for every period it holds.
-    """
-    _write(rows, root, "overwrite", {"partitionOverwriteMode": "dynamic"})
+    """Write rows by `period`, replacing the periods that occur and leaving all others alone."""
+    _write(rows, root, ["period"], "overwrite", _REPLACE_FOLDERS)
 
 
 def scan_periods(spark: SparkSession, root: str, declared: StructType) -> DataFrame:
     """Read all periods under `root` as one relation; a missing store is empty."""
     if not has_periods(spark, root):
         return empty_table(spark, declared)
-    return restore_blank_period(spark.read.schema(declared).parquet(root))
+    return restore_blank_period(spark.read.schema(declared).parquet(root).select(declared.names))
 
 
 def scan_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -58,29 +65,45 @@ def restore_blank_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period", F.coalesce("period", F.lit("")))
 
 
-def replace_feed_periods(articles: DataFrame, root: str) -> None:
-    """Store converted articles in place of the earlier rows of the same feed and period.
+def replace_feed_periods(articles: DataFrame, root: str) -> DataFrame:
+    """Store articles in place of their feeds' periods, and give the stored `count` of each.
 
-    All feeds share a period's folder, since a folder per feed and month would mean a mass of
-    small files. New months are simply appended. Only a period that already holds one of the
-    converted feeds is rewritten, with the rows of its other feeds carried over.
+    Feeds share a bucket, since a folder per feed and month would mean a mass of small files. New
+    months are simply appended. Only a bucket that already holds one of the months is rewritten,
+    with the rows of its other feeds carried over. The articles are read several times.
     """
     spark = articles.sparkSession
-    rows = articles.select(schema.CONVERTED_ARTICLE.names)
+    rows = articles.select(*schema.CONVERTED_ARTICLE.names, _bucket().alias("bucket"))
+    converted = materialize(rows.select("feed_id", *_BUCKET_FOLDERS).distinct())
+
+    def stored_beside(months: DataFrame) -> DataFrame:
+        declared = StructType(list(schema.CONVERTED_ARTICLE)).add("bucket", "long")
+        return keep_partitions_of(scan_periods(spark, root, declared), months, _BUCKET_FOLDERS)
+
     if has_periods(spark, root):
-        converted = materialize(rows.select(schema.FEED_PERIOD).distinct())
-        stored = keep_periods_of(scan_converted(spark, root), converted)
-        outdated = materialize(converted.intersect(stored.select(schema.FEED_PERIOD).distinct()))
+        held = stored_beside(converted).select(converted.columns).distinct()
+        outdated = materialize(converted.intersect(held))
         if not outdated.isEmpty():
-            others = keep_periods_of(stored, outdated).join(outdated, schema.FEED_PERIOD, "anti")
-            write_monthly_parquet(keep_periods_of(rows, outdated).unionByName(others), root)
-            rows = rows.join(materialize(outdated.select("period").distinct()), "period", "anti")
+            others = stored_beside(outdated).join(outdated, schema.FEED_PERIOD, "anti")
+            rewritten = keep_partitions_of(rows, outdated, _BUCKET_FOLDERS).unionByName(others)
+            _write(rewritten, root, _BUCKET_FOLDERS, "overwrite", _REPLACE_FOLDERS)
+            rows = rows.join(outdated, _BUCKET_FOLDERS, "anti")
     # Under the default attempt id, Hadoop would also commit what a killed job left half done.
     attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    _write(rows, root, "append", attempt)
+    _write(rows, root, _BUCKET_FOLDERS, "append", attempt)
+    return stored_beside(converted).groupBy(schema.FEED_PERIOD).count()
+
+
+def _bucket() -> Column:
+    block = F.expr(f"feed_id DIV {FEEDS_PER_BLOCK}")
+    return block * BUCKETS_PER_BLOCK + F.pmod("feed_id", BUCKETS_PER_BLOCK)
 
 
-def _write(rows: DataFrame, root: str, mode: str, options: dict[str, str]) -> None:
+def _write(
+    rows: DataFrame, root: str, folders: list[str], mode: str, options: dict[str, str]
+) -> None:
     if is_streamed(rows.sparkSession, root):
         raise ValueError(f"a stream maintains {root}, so readers would not see these rows")
-    rows.write.mode(mode).options(**options).partitionBy("period").parquet(root)
+    # Unclustered, every task would write a file into every folder. Spark splits a large folder.
+    clustered = rows.hint("rebalance", *folders)
+    clustered.write.mode(mode).options(**options).partitionBy(folders).parquet(root)

@@ -1,55 +1,86 @@
-"""Payloads as plain files, `<root>/<feed_id>/YYYY/MM.json`."""
+"""Payloads as plain files, `<root>/<feed_id>/YYYY/MM.json`.
 
+Spark's own readers keep a list of all files in one place, and its writers choose their own file
+names. So only the feeds' folders are listed up front, and tasks do the rest through Arrow.
+"""
+
+import math
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk import filesystem, schema
+from newsdesk import filesystem
 from newsdesk.operators.payloads import explode_documents, monthly_payloads
-from newsdesk.sources.tables import empty_table
+from newsdesk.scratch import materialize
 
-_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
-_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_FILES_PER_TASK = 2_000
+_FEEDS_PER_TASK = 200
+_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this much.
+_BYTES_PER_OPEN = 64 << 10
+_BYTES_PER_BATCH = 8 << 20
 
 
-def scan_raw_folders(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
-    """Read the JSON files of every feed's folder as rows of the raw files table.
+def list_raw_files(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
+    """List the JSON files of all feeds' folders: `feed_id`, `file_path`, `modified_at`, `length`.
 
     With `feed_id`, `root` itself is that feed's folder. A missing or empty folder gives no rows.
     """
-    if not filesystem.list_names(spark, root):
-        return empty_table(spark, schema.RAW_FILE)
-    files = spark.read.format("binaryFile").schema(_WHOLE_FILE).options(**_JSON_FILES).load(root)
-    uris = filesystem.scanned_files(files)
+    store, base = _open(spark, root)
+    feeds = {base: feed_id}
+    if feed_id is None:
+        found = store.get_file_info(FileSelector(base, allow_not_found=True))
+        named = (f for f in found if not f.is_file and re.fullmatch(r"-?[0-9]+", f.base_name))
+        feeds = {folder.path: int(folder.base_name) for folder in named}
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feed in (row for batch in batches for row in batch.to_pylist()):
+            below = FileSelector(feed["folder"], allow_not_found=True, recursive=True)
+            if files := [
+                {**feed, "location": file.path, "length": file.size, "nanos": file.mtime_ns}
+                for file in store.get_file_info(below)
+                if file.is_file and file.extension == "json"
+            ]:
+                yield pa.RecordBatch.from_pylist(files)
+
+    table = pa.table({"folder": list(feeds), "feed_id": list(feeds.values())})
+    tasks = max(spark.sparkContext.defaultParallelism, len(feeds) // _FEEDS_PER_TASK)
+    folders = spark.createDataFrame(table, "folder string, feed_id bigint").repartition(tasks)
+    listed = "folder string, feed_id bigint, location string, length bigint, nanos bigint"
+    return folders.mapInArrow(list_files, listed).selectExpr(
+        "feed_id",
+        "substr(location, length(folder) + 2) AS file_path",
+        "timestamp_micros(nanos DIV 1000) AS modified_at",
+        "length",
+        "location",
+    )
+
+
+def read_listed_files(files: DataFrame, root: str) -> DataFrame:
+    """Give rows of `list_raw_files` their `body`, in tasks of about equal work."""
+    spark, files = files.sparkSession, materialize(files)
+    store, _ = _open(spark, root)
 
-    # Left alone, Spark starts a task for every 32 files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, len(uris) // _FILES_PER_TASK)
-    found, size = files.coalesce(tasks).selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    filled = _place(_contents(files), root, feed_id).coalesce(max(tasks, size // _BYTES_PER_TASK))
-    if found == len(uris):
-        return filled
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = 1 + _BYTES_PER_BATCH // max(batch["length"].to_pylist() + [1])
+            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                bodies = [store.open_input_stream(p).read() for p in part["location"].to_pylist()]
+                yield part.append_column("body", pa.array(bodies, pa.binary()))
 
-    # A scan skips files of zero bytes, yet they are failed downloads that must be reported.
-    # Spark has listed them anyway, and comparing the paths opens no file.
-    listed = _place(spark.createDataFrame(pa.table({"uri": uris})), root, feed_id)
-    blank = listed.join(filled, ["feed_id", "file_path"], "left_anti").withColumn("body", F.lit(""))
-    return filled.unionByName(blank, allowMissingColumns=True)
+    (work,) = files.agg(F.sum(F.col("length") + _BYTES_PER_OPEN)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / _BYTES_PER_TASK))
+    read = files.repartition(tasks).mapInArrow(read_files, f"{files.schema.toDDL()}, body binary")
+    return read.withColumn("body", F.col("body").cast("string")).drop("length", "location")
 
 
-def stream_raw_folders(
-    spark: SparkSession, root: str, feed_id: int | None = None, **options: str | int
-) -> DataFrame:
-    """Read the non-empty files of `scan_raw_folders` as a stream with the file source's options."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
-    return _place(_contents(reader.options(**_JSON_FILES, **options).load(root)), root, feed_id)
+def scan_raw_folders(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
+    """Read all files of `list_raw_files`, empty ones too, as rows of the raw files table."""
+    return read_listed_files(list_raw_files(spark, root, feed_id), root)
 
 
 def scan_archive(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
@@ -60,14 +91,12 @@ def scan_archive(spark: SparkSession, root: str, feed_id: int | None = None) ->
 def write_raw_folders(payloads: DataFrame, root: str) -> int:
     """Export payloads as one JSON file per feed and period, and give the number of files.
 
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file appears under its name only when complete, which makes a repeated task harmless.
     """
-    filesystem.make_folder(payloads.sparkSession, root)
-    uri = re.sub(r"\As3a:", "s3:", filesystem.qualify(payloads.sparkSession, root))
+    store, base = _open(payloads.sparkSession, root)
+    store.create_dir(base)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = FileSystem.from_uri(uri)
         for batch in batches:
             for feed, period, body in zip(*batch.columns):
                 if not re.fullmatch(r"\d{4}-\d\d", period.as_py(), re.ASCII):
@@ -85,20 +114,5 @@ def write_raw_folders(payloads: DataFrame, root: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _contents(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "_metadata.file_path AS uri", "modificationTime AS modified_at", "string(content) AS body"
-    )
-
-
-def _place(files: DataFrame, root: str, feed_id: int | None) -> DataFrame:
-    """Turn each file's `uri` into its feed and its path within that feed's folder."""
-    depth = urlsplit(filesystem.qualify(files.sparkSession, root)).path.rstrip("/").count("/")
-    below_root = F.regexp_replace("uri", rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    if feed_id is None:
-        feed = F.regexp_extract(below_root, r"\A(-?\d+)/", 1)
-        path = F.regexp_replace(below_root, r"\A[^/]*/", "")
-    else:
-        feed, path = F.lit(feed_id), below_root
-    placed = files.select(feed.try_cast("bigint").alias("feed_id"), path.alias("file_path"), "*")
-    return placed.drop("uri").where(F.isnotnull("feed_id"))
+def _open(spark: SparkSession, root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", filesystem.qualify(spark, root)))

@@ -1,26 +1,77 @@
-"""The raw zone: each feed's current payload for a period, kept unchanged as one row.
+"""The raw zone: each feed's payloads, kept unchanged as rows in `landing=N/period=YYYY-MM` folders.
 
-Packing payloads into Parquet avoids a file for every feed and month.
+Packing payloads into Parquet avoids a file for every feed and month. Each write is a new landing,
+and a month's current payload is that of its last one. A write that stops halfway leaves only whole
+payloads, and is simply repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from newsdesk import schema
-from newsdesk.sources.versioned import VersionedTable
+from newsdesk import filesystem, schema
+from newsdesk.operators.periods import keep_partitions_of
+from newsdesk.scratch import materialize
+from newsdesk.sources.tables import empty_table, with_schema
 
-
-def _table(spark: SparkSession, root: str) -> VersionedTable:
-    # Payloads are hardly ever replaced, so compacting would copy the whole zone for no gain.
-    return VersionedTable(
-        spark, root, schema.FEED_PERIOD, schema.LANDED_PAYLOAD, max_change_sets=None
-    )
+_LANDING_PREFIX = "landing="
+_STORED = StructType(list(schema.LANDED_PAYLOAD)).add("landing", "long")
 
 
 def write_raw(payloads: DataFrame, root: str) -> None:
-    """Land payloads whole, each replacing the one of its feed and period; repeating is harmless."""
-    _table(payloads.sparkSession, root).upsert(payloads.select(schema.LANDED_PAYLOAD.names))
+    """Land payloads whole, each replacing the one of its feed and period; repeating is harmless.
+
+    Nothing that is stored is read or rewritten. `delivery_id` and `fetched_at` may be absent.
+    """
+    landing = max(_landings(payloads.sparkSession, root), default=0) + 1
+    rows = with_schema(payloads, schema.LANDED_PAYLOAD).hint("rebalance", "period")
+    rows.write.partitionBy("period").parquet(f"{root}/{_LANDING_PREFIX}{landing}")
 
 
 def read_raw(spark: SparkSession, root: str, months: DataFrame | None = None) -> DataFrame:
-    """Read the payloads of all months, or of the given feeds' periods; a missing zone is empty."""
-    return _table(spark, root).read(months)
+    """Read the current payloads of all months, or of the given ones; a missing zone is empty.
+
+    Which payloads count is decided on the key columns alone. For given months, only the folders
+    that hold them are opened.
+    """
+    keys, stored = [*schema.FEED_PERIOD, "landing"], _stored(spark, root)
+    if months is None:
+        last = F.max("landing").over(Window.partitionBy(schema.FEED_PERIOD))
+        replaced = stored.select(*keys, last.alias("last")).where("landing < last").select(keys)
+        return stored.join(materialize(replaced), keys, "left_anti").select(stored.columns)
+    wanted = materialize(current_versions(spark, root, months).select(keys))
+    folders = keep_partitions_of(stored, wanted, ["landing", "period"])
+    return folders.join(wanted, keys, "left_semi").select(stored.columns)
+
+
+def current_versions(spark: SparkSession, root: str, months: DataFrame | None = None) -> DataFrame:
+    """Give the `landing`, `delivery_id` and `fetched_at` of current payloads, reading no body."""
+    stored = _stored(spark, root)
+    if months is not None:
+        stored = keep_partitions_of(stored, months, ["period"])
+        stored = stored.join(months.select(schema.FEED_PERIOD), schema.FEED_PERIOD, "left_semi")
+    last = F.max(F.struct("landing", "delivery_id", "fetched_at")).alias("last")
+    return stored.groupBy(schema.FEED_PERIOD).agg(last).select(*schema.FEED_PERIOD, "last.*")
+
+
+def newer_than_landed(candidates: DataFrame, root: str) -> DataFrame:
+    """Keep the rows that are later than their month's payload, by `fetched_at` and `delivery_id`.
+
+    The rows are read several times and shuffled, so pass them without their bodies.
+    """
+    age = F.struct("fetched_at", "delivery_id")
+    held = current_versions(candidates.sparkSession, root, candidates)
+    held = held.select(*schema.FEED_PERIOD, age.alias("_held"))
+    compared = candidates.join(held, schema.FEED_PERIOD, "left")
+    return compared.where(F.isnull("_held") | (age > F.col("_held"))).drop("_held")
+
+
+def _landings(spark: SparkSession, root: str) -> list[int]:
+    names = (name for name in filesystem.list_names(spark, root) if _LANDING_PREFIX in name)
+    return [int(name.removeprefix(_LANDING_PREFIX)) for name in names]
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    if not _landings(spark, root):
+        return empty_table(spark, _STORED)
+    return spark.read.schema(_STORED).parquet(root).select(_STORED.names)

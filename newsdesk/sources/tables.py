@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk import schema
@@ -14,7 +15,9 @@ TABLE_SCHEMAS = {
     "manifests": schema.MANIFEST,
     "ingest_log": schema.LOG_ENTRY,
     "deliveries": schema.DELIVERY,
+    "polled_deliveries": schema.DELIVERY,
     "raw_files": schema.RAW_FILE,
+    "relanded_files": schema.RAW_FILE,
     "stop_words": schema.STOP_WORD,
 }
 
@@ -26,6 +29,12 @@ def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     return spark.createDataFrame([], declared).limit(0)
 
 
+def with_schema(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Give rows exactly the declared columns and types; a column that they lack is null."""
+    absent = dict.fromkeys(set(declared.names) - set(rows.columns), F.lit(None))
+    return rows.withColumns(absent).select([F.col(f.name).cast(f.dataType) for f in declared])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -37,13 +46,8 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw files, spread over all cores if the scan alone would leave some idle.
-
-    JSON compresses so well that a table of a few splits can hold a great deal of text to parse.
-    One that Spark does not split at all is too small to repay the shuffle.
-    """
-    files, cores = read_table(spark, data_dir, "raw_files"), spark.sparkContext.defaultParallelism
-    return files.repartition(cores) if 1 < files.rdd.getNumPartitions() < cores else files
+    """Read the files of the feeds' raw folders."""
+    return read_table(spark, data_dir, "raw_files")
 
 
 def read_stop_words(

@@ -7,7 +7,8 @@ replayed streaming batch is recognised by its version. A table has one writer at
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,114 +18,101 @@ from pyspark.sql.types import StructType
 from newsdesk import filesystem
 from newsdesk.sources.tables import empty_table
 
-MAX_CHANGE_SETS = 32
-
-# Within one version the snapshot sorts last, so a compaction supersedes the changes it folds.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 _VERSION = "_version"
 
 
 class _Commit(NamedTuple):
+    """A folder with the effect of the last `span` writes up to `version`."""
+
     version: int
-    kind: str
+    span: int
     folder: str
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """A snapshot plus the change sets written since.
+    """A table that is the sum of its writes.
 
     With `keys`, a later row replaces the earlier one with the same key; keys must be non-null
-    and unique within a write. Without `keys`, change sets are appended. A table that has a
-    `schema` reads as empty before its first write. Beyond `max_change_sets` it compacts itself.
+    and unique within a write. Without `keys`, writes are appended. A table that has a `schema`
+    reads as empty before its first write. Every `fold_every` writes are folded into one folder,
+    as are that many folded ones, so a row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str] = (),
-        schema: StructType | None = None,
-        max_change_sets: int | None = MAX_CHANGE_SETS,
-    ) -> None:
-        self.spark = spark
-        self.root = root
-        self.keys = list(keys)
-        self.schema = schema
-        self.max_change_sets = max_change_sets
+    spark: SparkSession
+    root: str
+    keys: Sequence[str] = ()
+    schema: StructType | None = None
+    fold_every: int = 16
 
     def version(self) -> int:
         """Give the number of the last completed write, 0 before the first."""
         return max((commit.version for commit in self._commits()), default=0)
 
-    def replace(self, rows: DataFrame) -> str:
-        """Make `rows` the whole content and give the folder that holds them."""
-        return self._commit(rows, self.version() + 1, _SNAPSHOT)
+    def replace(self, rows: DataFrame, check: Callable | None = None) -> str:
+        """Make `rows` the content, unless `check` raises once they are written; give their folder."""
+        version = self.version() + 1
+        return self._commit(rows, version, version, check)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store new and changed rows, without rewriting the others."""
-        version = self.version() + 1
-        self._commit(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version, _CHANGES)
-        if self.max_change_sets and len(self._live_commits()) > self.max_change_sets:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot, which makes reads a plain scan again."""
-        if len(self._live_commits()) > 1:
-            self._commit(self.read(), self.version(), _SNAPSHOT)
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Give the current rows, or those whose keys occur in `wanted`.
-
-        The frame keeps showing the same rows after later writes.
-        """
-        live = [commit.folder for commit in self._live_commits()]
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table was written at {self.root}")
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        base = self._narrow(reader.parquet(live[0]).drop(_VERSION), wanted)
-        return self._apply_changes(base, live[1:], wanted) if live[1:] else base
+        """Store new and changed rows, without reading or rewriting the others."""
+        version, span = self.version() + 1, 1
+        stamp = F.lit(version).cast("bigint")
+        self._commit(rows.withColumn(_VERSION, stamp), version, span)
+        while version % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        recent = [commit for commit in self._live_commits() if commit.version > version - span]
+        if len(recent) > 1:
+            folded = self._combine(recent).withColumn(_VERSION, stamp)
+            self._commit(folded, version, sum(commit.span for commit in recent))
+
+    def read(self) -> DataFrame:
+        """Give the current rows. The frame keeps showing the same rows after later writes."""
+        if live := self._live_commits():
+            return self._combine(live)
+        if self.schema is None:
+            raise FileNotFoundError(f"no table was written at {self.root}")
+        return empty_table(self.spark, self.schema)
 
     def superseded_folders(self) -> list[str]:
-        """List the folders that reads no longer use, for a retention policy to expire."""
-        live = self._live_commits()
-        return [commit.folder for commit in self._commits() if commit not in live]
+        """List the folders that still exist although reads no longer use them."""
+        present = {f"{self.root}/{name}" for name in filesystem.list_names(self.spark, self.root)}
+        unused = set(self._commits()) - set(self._live_commits())
+        return sorted(present & {commit.folder for commit in unused})
 
-    def _apply_changes(
-        self, base: DataFrame, folders: list[str], wanted: DataFrame | None
-    ) -> DataFrame:
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        oldest, *later = (commit.folder for commit in commits)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        base, keys = reader.parquet(oldest).drop(_VERSION), list(self.keys)
+        if not later:
+            return base
         versioned = StructType(list(base.schema)).add(_VERSION, "long")
-        changes = self._narrow(self.spark.read.schema(versioned).parquet(*folders), wanted)
-        if not self.keys:
-            return base.unionByName(changes.drop(_VERSION))
-        unchanged = base.join(changes, self.keys, "left_anti").select(base.columns)
-        if len(folders) > 1:
+        changes = self.spark.read.schema(versioned).parquet(*later)
+        if keys:
+            base = base.join(changes, keys, "left_anti").select(base.columns)
+        if keys and len(later) > 1:
             # One aggregate per column lets a reader skip the columns it does not need.
-            values = [name for name in changes.columns if name not in self.keys]
-            newest = [F.max_by(name, _VERSION).alias(name) for name in values]
-            changes = changes.groupBy(self.keys).agg(*newest)
-        return unchanged.unionByName(changes.drop(_VERSION))
-
-    def _narrow(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-        if wanted is None:
-            return rows
-        return rows.join(wanted, self.keys, "left_semi").select(rows.columns)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+            values = [name for name in changes.columns if name not in keys]
+            changes = changes.groupBy(keys).agg(*[F.max_by(v, _VERSION).alias(v) for v in values])
+        return base.unionByName(changes.drop(_VERSION))
+
+    def _commit(
+        self, rows: DataFrame, version: int, span: int, check: Callable | None = None
+    ) -> str:
+        name = f"{version:010d}-{span:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{name}")
+        if check:
+            check()
         filesystem.create_marker(self.spark, f"{self.root}/_commits/{name}")
         return f"{self.root}/{name}"
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in filesystem.list_names(self.spark, f"{self.root}/_commits"):
-            version, kind, _ = name.split("-")
-            commits.append(_Commit(int(version), kind, f"{self.root}/{name}"))
-        return commits
+        names = filesystem.list_names(self.spark, f"{self.root}/_commits")
+        return [_Commit(*map(int, name.split("-")[:2]), f"{self.root}/{name}") for name in names]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        live: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not live or commit.version <= live[-1].version - live[-1].span:
+                live.append(commit)
+        return live[::-1]

@@ -1,6 +1,8 @@
 """Named tables that live in one folder and can be queried with Spark SQL."""
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.database = _identifier(database) if database else None
+        self._own_folders: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -35,19 +38,40 @@ class Warehouse:
         """Read a table."""
         return self._storage(name).read()
 
-    def rebuild_table(self, rows: DataFrame, name: str) -> DataFrame:
+    def rebuild_table(self, rows: DataFrame, name: str, check: Callable | None = None) -> DataFrame:
         """Replace a table by `rows` and read it back.
 
-        An earlier table of that name stays in place until the new one is completely written.
+        An earlier table of that name stays in place until the new one is completely written and
+        `check` has not raised.
         """
-        folder = self._storage(name).replace(rows)
-        if not self.database:
-            return self.spark.read.schema(rows.schema).parquet(folder)
-        qualified = f"{self.database}.{name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        location = unquote(filesystem.qualify(self.spark, folder))
-        return self.spark.catalog.createTable(qualified, location, "parquet", rows.schema)
+        folder = self._storage(name).replace(rows, check)
+        self._own_folders[folder] = name
+        if self.database:
+            # A view, unlike a table, can change its folder and its columns in a single step.
+            location = unquote(filesystem.qualify(self.spark, folder)).replace("`", "``")
+            view = f"{self.database}.{name} AS SELECT * FROM parquet.`{location}`"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view}")
+            self.spark.sql(f"ALTER VIEW {view}")
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def replaced_folders(self) -> list[str]:
+        """List the folders that hold replaced copies of tables, whichever run wrote them."""
+        names = filesystem.list_names(self.spark, self.root)
+        tables = (VersionedTable(self.spark, f"{self.root}/{name}") for name in names)
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+    def free_replaced(self) -> Counter[str]:
+        """Remove the replaced copies that this object wrote itself, and count them by table.
+
+        Frames that still read such a copy stop working. Copies from earlier runs are never removed
+        here; `replaced_folders` names them for a retention policy.
+        """
+        replaced, freed = set(self.replaced_folders()), Counter()
+        for folder in [own for own in self._own_folders if own in replaced]:
+            filesystem.remove_own_folder(self.spark, folder)
+            freed[self._own_folders.pop(folder)] += 1
+        return freed
 
     def _storage(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{_identifier(name)}")

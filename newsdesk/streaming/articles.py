@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk import schema
 from newsdesk.functions.text import STOP_WORDS
-from newsdesk.operators.duplicates import as_single_copies, collapse_copies
+from newsdesk.operators.duplicates import collapse_copies
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.series import monthly_sums, sums_to_figures
 from newsdesk.operators.terms import StopWords, term_frequencies, top_terms
-from newsdesk.scratch import materialize
 from newsdesk.sources.versioned import VersionedTable
-from newsdesk.streaming.runtime import merge_batches, store_updates
+from newsdesk.streaming.runtime import store_updates
 
 
 def start_desk_months(
@@ -49,15 +48,12 @@ def read_desk_top_words(spark: SparkSession, output_dir: str, k: int = 10) -> Da
 def start_latest_articles(
     articles: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest copy of each article that has an id, and count its `copies`."""
-    table = _latest_articles(articles.sparkSession, output_dir)
-
-    def changed_rows(batch: DataFrame) -> DataFrame:
-        arrived = drop_null_rows(batch, ["id"])
-        held = table.read(wanted=materialize(arrived.select("id").distinct()))
-        return collapse_copies(held.unionByName(as_single_copies(arrived)))
+    """Keep the latest copy of each article that has an id, and count its `copies`.
 
-    return merge_batches(articles, table, changed_rows, interval)
+    Each id's winner is keyed state, so a batch reads no stored row and writes only its own ids.
+    """
+    table = _latest_articles(articles.sparkSession, output_dir)
+    return store_updates(collapse_copies(drop_null_rows(articles, ["id"])), table, interval)
 
 
 def read_latest_articles(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsdesk import schema
+from newsdesk.jobs.convert import convert_archive
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.payloads import (
     explode_documents,
-    gather_documents,
     monthly_payloads,
     with_doc_count,
     with_period,
 )
-from newsdesk.scratch import materialize
+from newsdesk.scratch import materialize, new_folder, scratch_scope
 from newsdesk.sources.monthly import has_periods, is_streamed
-from newsdesk.sources.raw_folders import stream_raw_folders
-from newsdesk.sources.raw_zone import write_raw
+from newsdesk.sources.raw_zone import newer_than_landed, write_raw
 from newsdesk.sources.versioned import VersionedTable
 from newsdesk.streaming import runtime
 
@@ -26,40 +25,32 @@ def start_delivery_ingest(
 ) -> StreamingQuery:
     """Keep each month's newest valid payload in the raw zone, and count its deliveries.
 
-    The raw zone is `<output_dir>/raw`, so the output folder may be the root of an archive.
-    A batch lands its winners before it records them, so a replayed batch lands the same again.
+    The raw zone is `<output_dir>/raw`, so the output folder may be the root of an archive. A batch
+    reads only the landed keys of its own periods. It lands its winners before it adds its tallies,
+    so a replayed batch finds them landed.
     """
-    table = _delivery_state(deliveries.sparkSession, output_dir)
+    table, raw_dir = _delivery_tallies(deliveries.sparkSession, output_dir), f"{output_dir}/raw"
 
     def land_and_tally(batch: DataFrame) -> DataFrame:
         arrived = with_period(batch)
-        tallies = with_doc_count(arrived).selectExpr(
+        each = with_doc_count(arrived).selectExpr(
             *schema.FEED_PERIOD,
             "1L AS received",
             "if(doc_count > 0, 0L, 1L) AS rejected",
             "if(doc_count > 0, struct(fetched_at, delivery_id, doc_count), NULL) AS winner",
         )
-        held = table.read(wanted=arrived.select(schema.FEED_PERIOD).distinct())
-        merged = materialize(
-            held.unionByName(tallies)
-            .groupBy(schema.FEED_PERIOD)
-            .agg(
-                F.sum("received").alias("received"),
-                F.sum("rejected").alias("rejected"),
-                F.max("winner").alias("winner"),
-            )
-        )
-        winners = merged.select("winner.delivery_id")
-        write_raw(arrived.join(winners, "delivery_id", "left_semi"), f"{output_dir}/raw")
-        return merged
+        tallies = materialize(_add_up(each))
+        winners = tallies.where("winner IS NOT NULL").select(*schema.FEED_PERIOD, "winner.*")
+        newer = materialize(newer_than_landed(winners, raw_dir))
+        write_raw(arrived.join(newer, "delivery_id", "left_semi"), raw_dir)
+        return tallies
 
     return runtime.merge_batches(deliveries, table, land_and_tally, interval)
 
 
 def read_delivery_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read how many deliveries each month received and rejected, and which one it holds."""
-    tallies = _delivery_state(spark, output_dir).read()
-    return tallies.select(
+    return _add_up(_delivery_tallies(spark, output_dir).read()).select(
         *schema.FEED_PERIOD,
         "received",
         "rejected",
@@ -76,8 +67,8 @@ def start_conversion(
     spark = raw_files.sparkSession
     if has_periods(spark, monthly_dir) and not is_streamed(spark, monthly_dir):
         raise ValueError(f"batch jobs maintain {monthly_dir}, and a stream would hide their rows")
-    documents = gather_documents(explode_documents(monthly_payloads(raw_files)))
-    writer = flatten_articles(documents).writeStream.partitionBy("period")
+    articles = flatten_articles(explode_documents(monthly_payloads(raw_files)))
+    writer = articles.hint("rebalance", "period").writeStream.partitionBy("period")
     return runtime.start(writer.format("parquet").options(path=monthly_dir), monthly_dir, interval)
 
 
@@ -87,15 +78,21 @@ def ingest_new_files(
     monthly_dir: str,
     feed_id: int | None = None,
     interval: str | None = None,
-    files_per_batch: int = runtime.FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Convert each `<feed_id>/YYYY/MM.json` file once, as it appears under a folder.
+    """Convert each `<feed_id>/YYYY/MM.json` file as it appears under a folder or is rewritten.
 
-    Files are known by their paths, so one that is rewritten needs the batch conversion.
+    Spark's file source would hold every path that it ever saw in one process's memory. Here the
+    stream only sets the pace: each batch lists the files in tasks and skips those that the store's
+    conversion log knows, which is also how it resumes.
     """
-    options = runtime.file_source_options(files_per_batch)
-    raw_files = stream_raw_folders(spark, json_dir, feed_id, **options)
-    return start_conversion(raw_files, monthly_dir, interval)
+
+    def convert(*_: object) -> None:
+        with scratch_scope(spark):
+            convert_archive(spark, json_dir, monthly_dir, feed_id, only_new=True)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(convert)
+    return runtime.start(writer, new_folder(spark, "ticks"), interval)
 
 
 def start_manifest_state(
@@ -129,9 +126,16 @@ def read_manifest_state(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _delivery_state(spark: SparkSession, output_dir: str) -> VersionedTable:
-    root = f"{output_dir}/delivery-outcomes"
-    return VersionedTable(spark, root, schema.FEED_PERIOD, schema.DELIVERY_TALLY)
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(schema.FEED_PERIOD).agg(
+        F.sum("received").alias("received"),
+        F.sum("rejected").alias("rejected"),
+        F.max("winner").alias("winner"),
+    )
+
+
+def _delivery_tallies(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/delivery-outcomes", schema=schema.DELIVERY_TALLY)
 
 
 def _report_state(spark: SparkSession, root: str) -> VersionedTable:

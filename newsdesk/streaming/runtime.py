@@ -56,10 +56,7 @@ def merge_batches(
     changed_rows: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    """Fold each batch exactly once into a table that is too large to hold as streaming state.
-
-    `changed_rows` gives the rows that the table must have for the keys in a batch.
-    """
+    """Write the `changed_rows` of each batch to a table exactly once, without streaming state."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _is_stored(batch_id, table):

@@ -81,6 +81,8 @@ MANIFESTS = {
     99: '{"failed": 0, "success": 2, "completed": {"2022-01": "success", "2022-02": {"a": 1}}}',
 }
 FEED_YEARS = [(None, None), (2022, 2022), (2024, 2022), (2024, 9999), (None, 2022), (2026, 2027)]
+RELANDING_DAYS = ["2024-12-31", "2025-01-01", "2025-01-02", "2025-01-02"]
+POLLING_TIMES = ["2024-11-30T23:59:59", "2024-12-01", "2024-12-19", "2024-12-20", "2025-01-01"]
 
 
 def write_awkward_tables(folder) -> str:
@@ -112,6 +114,12 @@ def write_awkward_tables(folder) -> str:
         ingest_log=reports + reports[::7],
         deliveries=[_delivery(random, number) for number in random.sample(range(1000), 240)],
         raw_files=[raw_file(path, _body(random), feed) for feed in range(-1, 12) for path in paths],
+        relanded_files=[
+            raw_file(path, _body(random), feed, random.choice(RELANDING_DAYS))
+            for feed in range(4, 15)
+            for path in paths
+        ],
+        polled_deliveries=[_polled(random, number) for number in random.sample(range(1000), 300)],
         stop_words=[("the",), ("were",), ("storm",)],
     )
 
@@ -190,3 +198,14 @@ def _delivery(random: Random, delivery_id: int) -> dict:
         status=random.choice([200, 200, 200, 200, 429, 500, None]),
         feed_id=random.choice([1, 1, 1, 2, 3, 4, 5, 50]),
     )
+
+
+def _polled(random: Random, delivery_id: int) -> dict:
+    return delivery(
+        delivery_id,
+        random.choice(["2024-11", "2024-11", "2024-12", "2024-13"]),
+        _body(random),
+        at=random.choice(POLLING_TIMES),
+        status=random.choice([200] * 5 + [None]),
+        feed_id=random.randrange(30),
+    )

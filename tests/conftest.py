@@ -1,11 +1,9 @@
-import os
-
 import pytest
 from hypothesis import Phase, settings
 
 from newsdesk.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_data_dir
+from tests.support import given_tables, write_data_dir
 
 # Every example is a Spark job, so each property runs a few times on a whole batch of values.
 settings.register_profile(
@@ -35,12 +33,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,12 +3,14 @@
 import datetime
 import json
 import math
+import os
 from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,12 @@ from newsdesk import schema
 from newsdesk.sources.tables import TABLE_SCHEMAS
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 def utc(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.UTC)
 
@@ -47,8 +55,8 @@ def delivery(delivery_id, period, body, at="2025-01-09T00:00", status=200, feed_
     }
 
 
-def raw_file(file_path: str, body: str, feed_id: int = 1) -> dict:
-    return dict(feed_id=feed_id, file_path=file_path, modified_at=utc("2025-01-01"), body=body)
+def raw_file(file_path: str, body: str, feed_id: int = 1, at: str = "2025-01-01") -> dict:
+    return dict(feed_id=feed_id, file_path=file_path, modified_at=utc(at), body=body)
 
 
 def log_entry(entry_id, period, status, at, feed_id=1) -> dict:

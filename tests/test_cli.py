@@ -5,7 +5,7 @@ from newsdesk import schema
 from newsdesk.cli import main
 from newsdesk.jobs.archive import Archive
 from newsdesk.streaming.articles import read_desk_top_words
-from tests.support import article, log_entry, rows_of, write_parquet
+from tests.support import article, log_entry, rows_of, write_data_dir, write_files, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -70,3 +70,25 @@ def test_outcome_reports_are_merged_into_the_ledger(tmp_path, capsys):
     write_parquet(tmp_path / "log.parquet", reports, schema.LOG_ENTRY)
     main(["ledger", str(tmp_path), "--log", str(tmp_path / "log.parquet")])
     assert "|7|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_every_failed_file_is_in_a_report_that_outlasts_the_command(tmp_path):
+    # The cut-off files are made up for the test.
+    files = {f"{feed}/2022/01.json": "{" for feed in range(100)}
+    main(["convert", str(tmp_path), "--json-dir", write_files(tmp_path / "json", files)])
+    (report,) = tmp_path.glob("reports/conversion-failures/*")
+    assert sorted(pd.read_parquet(report).feed_id) == list(range(100))
+
+
+def test_a_query_runs_up_to_the_given_date(tmp_path):
+    data_dir, output = write_data_dir(tmp_path, feeds=[(1, "", 2026, 2026)]), str(tmp_path / "out")
+    main(["query", "month_spine", data_dir, "--as-of", "2026-02-01", "--output", output])
+    assert sorted(pd.read_parquet(output).period) == ["2026-01", "2026-02"]
+
+
+def test_replaced_copies_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for _ in range(2):
+        main(["load", str(tmp_path)])
+    capsys.readouterr()
+    main(["replaced", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.glob("tables/articles/0*")))]

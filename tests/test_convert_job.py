@@ -4,11 +4,24 @@ import pytest
 
 from newsdesk import schema
 from newsdesk.jobs.archive import Archive, update_archive
-from newsdesk.jobs.convert import convert_archive
+from newsdesk.jobs.convert import convert_archive, convert_landed
+from newsdesk.jobs.ingest import land_raw_files
 from newsdesk.jobs.load import load_articles
+from newsdesk.operators.payloads import DOCUMENTS_PER_CHUNK
+from newsdesk.sources.conversion_log import conversion_failures, conversion_runs
 from newsdesk.sources.monthly import scan_converted, write_monthly_parquet
 from newsdesk.sources.tables import read_table
-from tests.support import articles_frame, data_files, payload, rows_of, write_files, write_parquet
+from tests.support import (
+    articles_frame,
+    data_files,
+    delivery,
+    frame,
+    payload,
+    raw_file,
+    rows_of,
+    write_files,
+    write_parquet,
+)
 
 # The damaged files and the strays are made up for the tests.
 FILES = {
@@ -112,3 +125,56 @@ def test_updates_convert_only_what_is_new_and_then_change_nothing(spark, archive
     before, third = tables(), update_archive(archive, deliveries)
     assert (third.ingested.succeeded, third.converted.succeeded) == (0, 0)
     assert third.cleaned == second.cleaned and tables() == before
+
+
+def test_an_update_replaces_the_articles_of_a_payload_that_changed(spark, archive):
+    old = delivery(1, "2022-01", payload({"_id": "old"}))
+    new = delivery(2, "2022-01", payload({"_id": "new1"}, {"_id": "new2"}))
+    converted = []
+    for deliveries in [old], [old, new], [old, new, delivery(3, "2022-01", "{")]:
+        run = update_archive(archive, frame(spark, deliveries, schema.DELIVERY))
+        converted.append(run.converted.succeeded)
+    assert converted == [1, 1, 0]
+    assert rows_of(archive.warehouse.table("articles"), "id") == [("new1",), ("new2",)]
+
+
+def test_replacing_one_feeds_month_leaves_the_other_buckets_alone(spark, archive, tmp_path):
+    files = {f"{feed}/2022/01.json": payload({"_id": "old"}) for feed in range(8)}
+    convert_archive(spark, write_files(tmp_path / "all", files), archive.monthly_dir)
+    before = data_files(f"{archive.monthly_dir}/period=2022-01")
+    again = write_files(tmp_path / "one", {"5/2022/01.json": payload({"_id": "new"})})
+    convert_archive(spark, again, archive.monthly_dir)
+    after = data_files(f"{archive.monthly_dir}/period=2022-01")
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    stored = rows_of(scan_converted(spark, archive.monthly_dir), "feed_id", "id")
+    assert stored == [(feed, "new" if feed == 5 else "old") for feed in range(8)]
+
+
+def test_a_very_long_payload_is_converted_whole(spark, archive, tmp_path):
+    positions = range(DOCUMENTS_PER_CHUNK + 2)
+    files = {"1/2022/01.json": payload(*({"word_count": n} for n in positions), "no object")}
+    convert_archive(spark, write_files(tmp_path / "json", files), archive.monthly_dir)
+    stored = rows_of(scan_converted(spark, archive.monthly_dir), "pos", "word_count")
+    assert stored == [*zip(positions, positions), (len(positions), None)]
+
+
+def test_failures_stay_in_the_log_and_converted_payloads_are_not_read_again(spark, archive):
+    def land_and_convert(day, bodies):
+        files = [raw_file(f"2022/0{month}.json", body, at=day) for month, body in bodies.items()]
+        land_raw_files(frame(spark, files, schema.RAW_FILE), archive.raw_dir)
+        convert_landed(spark, archive.raw_dir, archive.monthly_dir)
+
+    land_and_convert("2025-01-01", {1: "{", 2: "{}", 3: payload({}, {}), 4: payload()})
+    convert_landed(spark, archive.raw_dir, archive.monthly_dir, only_new=False)
+    land_and_convert("2025-01-02", {1: payload({}), 2: "[]", 3: ""})
+    land_and_convert("2025-01-02", {3: payload({})})
+
+    assert rows_of(conversion_runs(spark, archive.monthly_dir)) == [(1, 1, 3), (2, 1, 3), (3, 1, 2)]
+    failures = conversion_failures(spark, archive.monthly_dir).drop("feed_id", "modified_at")
+    assert rows_of(failures) == [
+        ("2022/01.json", 1, "malformed", "resolved", 0),
+        ("2022/02.json", 1, "missing_response", "superseded", 0),
+        ("2022/02.json", 3, "malformed", "open", 0),
+        ("2022/03.json", 3, "malformed", "open", 2),
+        ("2022/04.json", 1, "empty", "open", 0),
+    ]

@@ -6,10 +6,21 @@ import pytest
 from newsdesk import schema
 from newsdesk.jobs import ingest
 from newsdesk.jobs.archive import Archive
+from newsdesk.jobs.repair import repair_raw_zone
 from newsdesk.operators.manifests import ledger_counters, ledger_manifests, ledger_state
 from newsdesk.sources.ledger import import_manifests, read_ledger
-from newsdesk.sources.raw_zone import read_raw
-from tests.support import data_files, delivery, frame, log_entry, payload, rows_of
+from newsdesk.sources.raw_zone import read_raw, write_raw
+from tests.support import (
+    data_files,
+    delivery,
+    frame,
+    log_entry,
+    payload,
+    physical_plan,
+    raw_file,
+    rows_of,
+    utc,
+)
 
 FIRST, SECOND = payload({"_id": "a", "unknown": 1}), payload({"_id": "b"}, {"_id": "c"})
 LATER = "2025-01-12T00:00"
@@ -49,7 +60,8 @@ def test_good_months_land_whole_and_a_second_run_lands_nothing(spark, archive, r
         ("2022-03", "failed", None, "missing_file", 0),
     ]
     assert run(DELIVERIES) == [("2022-01", "success", 1, None, 1), *failures]
-    assert rows_of(read_raw(spark, archive.raw_dir)) == [(1, "2022-01", 1, FIRST)]
+    fetched_at = datetime.datetime(2025, 1, 9)
+    assert rows_of(read_raw(spark, archive.raw_dir)) == [(1, "2022-01", 1, fetched_at, FIRST, 1)]
 
     landed = data_files(archive.raw_dir)
     assert run(DELIVERIES) == [("2022-01", "skipped", None, None, None), *failures]
@@ -95,3 +107,66 @@ def test_merging_raises_the_counters_once_and_the_latest_report_wins(spark, arch
         2: {"completed": {"2022-01": "success"}, "success": 1, "failed": 0},
     }
     assert rows_of(ledger_state(ledger), "attempts") == [(0,), (1,), (2,)]
+
+
+def test_the_raw_zone_picks_versions_without_their_bodies_and_opens_no_other_folder(spark, archive):
+    declared = "feed_id bigint, period string, body string"
+    for body in ("first", "second", "third"):
+        rows = [(1, "2022-01", body), (1, "2022-02", body), (len(body), "2022-01", body)]
+        write_raw(frame(spark, rows, declared), archive.raw_dir)
+    everything = read_raw(spark, archive.raw_dir)
+    assert sorted(row.body for row in everything.collect()) == ["second", *["third"] * 3]
+    assert "Aggregate" not in physical_plan(everything)
+
+    def damage(folder):
+        """Made-up damage: reading one of these files would fail the scan."""
+        for file in data_files(archive.raw_dir):
+            if folder in file.parts:
+                file.write_text("not Parquet")
+
+    damage("period=2022-02")
+    january = read_raw(spark, archive.raw_dir, frame(spark, [(1, "2022-01")], declared))
+    damage("landing=1")
+    assert rows_of(january, "body") == [("third",)]
+
+
+def test_a_month_is_refreshed_until_it_was_fetched_after_its_end(spark, archive):
+    answers = [
+        delivery(1, "2024-12", SECOND, "2024-12-10"),
+        delivery(2, "2024-12", FIRST, "2024-12-31T23:59:59"),
+        delivery(3, "2024-12", "{", "2025-01-01"),
+        delivery(4, "2024-12", SECOND, "2025-01-02"),
+        delivery(5, "2024-12", FIRST, "2025-01-03"),
+        delivery(6, "2024-13", FIRST, "2024-12-01"),
+    ]
+    deliveries, seen = frame(spark, answers, schema.DELIVERY), []
+    for day in ("2024-12-20", "2024-12-21", "2025-01-01", "2025-01-02", "2025-01-03", "2025-01-04"):
+        months = ingest.delivered_months(deliveries)
+        run = ingest.refresh_open_months(
+            deliveries, months, archive.raw_dir, archive.ledger_dir, utc(day)
+        )
+        seen += rows_of(run.rows, "delivery_id", "status")
+    assert seen == [(1, "success"), (2, "success"), (3, "failed"), (4, "success")]
+    assert rows_of(read_raw(spark, archive.raw_dir), "delivery_id") == [(4,)]
+
+
+def test_repair_mends_what_it_can_and_a_second_one_changes_nothing(spark, archive):
+    done = {f"2022-0{month}": "success" for month in (1, 3, 4)}
+    manifests = frame(spark, [(1, json.dumps({"completed": done}))], schema.MANIFEST)
+    import_manifests(manifests, archive.ledger_dir)
+    files = [raw_file(f"2022/0{n}.json", body) for n, body in enumerate([FIRST, FIRST, "{"], 1)]
+    ingest.land_raw_files(frame(spark, files, schema.RAW_FILE), archive.raw_dir)
+    spares = [delivery(7, "2022-03", SECOND), delivery(8, "2022-03", "{}", LATER)]
+
+    def repair():
+        deliveries = frame(spark, spares, schema.DELIVERY)
+        actions = repair_raw_zone(deliveries, archive.raw_dir, archive.ledger_dir)
+        ledger = rows_of(read_ledger(spark, archive.ledger_dir))
+        return [action for *_, action in rows_of(actions)], ledger, data_files(archive.raw_dir)
+
+    actions, *stored = repair()
+    assert actions == ["kept", "adopted", "restored", "requeued"]
+    state = rows_of(ledger_state(read_ledger(spark, archive.ledger_dir)), "period", "status")
+    assert [status for _, status in state] == ["success", "success", "success", "failed"]
+    assert rows_of(read_raw(spark, archive.raw_dir), "body") == [(FIRST,), (FIRST,), (SECOND,)]
+    assert repair() == (["kept"] * 3, *stored)

@@ -30,18 +30,20 @@ def test_later_rows_replace_earlier_ones_without_rewriting_them(spark, tmp_path)
     table.upsert(pairs(spark, ("b", 2), ("d", 2)))
     table.upsert(pairs(spark, ("b", None), ("c", 3)))
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", 3), ("d", 2)]
-    assert rows_of(table.read(wanted=pairs(spark, ("a", 0), ("c", 0)))) == [("a", 1), ("c", 3)]
     assert "value" not in physical_plan(table.read().select("key"))
     assert rows_of(first_view) == [("a", 1), ("b", 1), ("c", 1)]
     assert first_files < data_files(tmp_path)
 
 
-def test_many_change_sets_are_folded_without_changing_rows_or_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
-    for step in range(4):
+def test_writes_are_folded_in_tiers_without_changing_rows_or_version(spark, tmp_path):
+    table, files = VersionedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
+    for step in range(1, 8):
         table.upsert(pairs(spark, ("same", step), (f"new {step}", step)))
-    assert rows_of(table.read()) == [*((f"new {step}", step) for step in range(4)), ("same", 3)]
-    assert (table.version(), len(table.superseded_folders())) == (4, 3)
+        files[step] = set(table.read().inputFiles())
+    assert rows_of(table.read()) == [*((f"new {step}", step) for step in range(1, 8)), ("same", 7)]
+    assert (table.version(), len(table.superseded_folders())) == (7, 7)
+    folders = [len({Path(file).parent for file in read}) for read in files.values()]
+    assert folders == [1, 1, 2, 1, 2, 2, 3] and files[4] < files[6] < files[7]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -67,6 +69,34 @@ def test_a_rebuilt_table_replaces_the_earlier_one_in_the_catalog(spark, tmp_path
         warehouse.table("../things")
 
 
+def test_a_table_that_fails_its_check_is_never_published(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "checked")
+    warehouse.rebuild_table(pairs(spark, ("a", 1)), "things")
+    with pytest.raises(ZeroDivisionError):
+        warehouse.rebuild_table(pairs(spark, ("b", 2)), "things", check=lambda: 1 / 0)
+    assert rows_of(warehouse.table("things")) == rows_of(spark.table("checked.things")) == [("a", 1)]
+
+
+def test_only_the_replaced_copies_that_a_run_wrote_itself_are_freed(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), None).rebuild_table(pairs(spark, ("earlier run", 0)), "things")
+    earlier_files, notes = data_files(tmp_path), tmp_path / "things" / "notes.txt"
+    notes.write_text("someone else's")
+    warehouse = Warehouse(spark, str(tmp_path), None)
+    for step in range(3):
+        warehouse.rebuild_table(pairs(spark, ("this run", step)), "things")
+    assert len(warehouse.replaced_folders()) == 3
+    assert [warehouse.free_replaced(), warehouse.free_replaced()] == [{"things": 2}, {}]
+    (left,) = warehouse.replaced_folders()
+    assert data_files(left) == earlier_files and notes.exists()
+    assert rows_of(warehouse.table("things")) == [("this run", 2)]
+
+
+def test_tasks_with_mixed_periods_write_one_file_for_each(spark, tmp_path):
+    rows = articles_frame(spark, [{"period": f"2022-0{n % 5 + 1}"} for n in range(400)])
+    monthly.write_monthly_parquet(rows.repartition(16), str(tmp_path))
+    assert len(data_files(tmp_path)) == 5
+
+
 def test_writing_a_period_leaves_the_other_periods_files(spark, tmp_path):
     rows = [{"id": "a"}, {"id": "b", "period": "2022-02"}]
     monthly.write_monthly_parquet(articles_frame(spark, rows), str(tmp_path))

@@ -20,6 +20,7 @@ from tests.support import (
     delivery,
     log_entry,
     payload,
+    raw_file,
     rows_of,
     write_files,
     write_parquet,
@@ -83,6 +84,27 @@ def test_an_older_copy_arriving_later_is_only_counted(spark, output_dir, feed_wi
     assert rows_of(latest, "id", "snippet", "copies") == [("a", "newer", 2), ("b", "late", 2)]
 
 
+def test_a_batch_of_articles_reads_none_of_the_stored_ones(spark, tmp_path, output_dir):
+    def run(name, rows):
+        write_parquet(tmp_path / "inbox" / f"{name}.parquet", rows, schema.FILED_ARTICLE)
+        stream = read_inbox(spark, str(tmp_path / "inbox"), schema.FILED_ARTICLE)
+        articles.start_latest_articles(stream, output_dir).awaitTermination()
+        return data_files(output_dir)
+
+    stored = run("many", [article(id=str(number)) for number in range(100)])
+    for file in stored:
+        # Made-up damage: reading this file would fail the batch.
+        file.write_text("not Parquet")
+    added = run("one", [article(id="7")]) - stored
+    assert rows_of(spark.read.parquet(*map(str, added)), "id", "copies") == [("7", 2)]
+
+
+def test_huge_lengths_do_not_stop_the_desk_figures(spark, output_dir, feed_with_crash):
+    rows = [article(news_desk="Metro", pub_date="2022-01-01", word_count=2**62)] * 2
+    feed_with_crash(articles.start_desk_months, schema.FILED_ARTICLE, rows, rows)
+    assert rows_of(articles.read_desk_months(spark, output_dir), "avg_word_count") == [(2.0**62,)]
+
+
 def test_a_bad_or_older_delivery_never_displaces_a_good_one(spark, output_dir, feed_with_crash):
     old, new = payload({}), payload({}, {})
     first = [delivery(1, "2022-01", new, "2025-01-10"), delivery(2, "2022-02", old, "2025-01-10")]
@@ -97,7 +119,8 @@ def test_a_bad_or_older_delivery_never_displaces_a_good_one(spark, output_dir, f
         (1, "2022-02", 2, 0, "success", 5, 2),
     ]
     landed = read_raw(spark, f"{output_dir}/raw")
-    assert rows_of(landed) == [(1, "2022-01", 1, new), (1, "2022-02", 5, new)]
+    expected = [(1, "2022-01", 1, new), (1, "2022-02", 5, new)]
+    assert rows_of(landed, "feed_id", "period", "delivery_id", "body") == expected
 
 
 def test_a_report_repeated_after_a_restart_counts_once(spark, output_dir, feed_with_crash):
@@ -122,16 +145,22 @@ def test_each_file_is_converted_once_however_old_it_looks(spark, tmp_path, outpu
     stored = scan_converted(spark, output_dir)
     assert rows_of(stored, "feed_id", "id", "keywords") == [(1, "a", "[]"), (2, "b", "[]")]
 
+    run({"1/2022/01.json": payload({"_id": "rewritten"})})
+    assert rows_of(scan_converted(spark, output_dir), "id") == [("b",), ("rewritten",)]
+
 
 def test_streams_and_batch_jobs_refuse_each_others_stores(spark, tmp_path, output_dir):
     json_dir = write_files(tmp_path / "json", {"1/2022/01.json": payload({})})
-    ingest.ingest_new_files(spark, json_dir, output_dir).awaitTermination()
+    files = [raw_file("2022/01.json", payload({}))]
+    write_parquet(tmp_path / "inbox" / "files.parquet", files, schema.RAW_FILE)
+    stream = read_inbox(spark, str(tmp_path / "inbox"), schema.RAW_FILE)
+    ingest.start_conversion(stream, output_dir).awaitTermination()
     with pytest.raises(ValueError, match="a stream maintains"):
         convert_archive(spark, json_dir, output_dir)
 
     convert_archive(spark, json_dir, str(tmp_path / "batch"))
     with pytest.raises(ValueError, match="batch jobs maintain"):
-        ingest.ingest_new_files(spark, json_dir, str(tmp_path / "batch"))
+        ingest.start_conversion(stream, str(tmp_path / "batch"))
 
 
 def test_replay_resumes_one_stream_over_several_batches(spark, tiny_dir, output_dir):
@@ -145,3 +174,5 @@ def test_replay_resumes_one_stream_over_several_batches(spark, tiny_dir, output_
     assert len(runs) == 2 and runs[0].id == runs[1].id
     batches = [[progress.batchId for progress in run.recentProgress] for run in runs]
     assert batches == [[0, 1], [2, 3]]
+    (state,) = runs[1].lastProgress.stateOperators
+    assert state.numShufflePartitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
