@@ -2,12 +2,13 @@
 
 Pieces are dealt into shards by hash. Each shard is searched by several islands of a grouping
 genetic algorithm, one per Spark group, and between epochs a shuffle carries every island's best
-packing to the next island of its ring. The search sees lengths only, never tokens.
+packing to the next island of its ring. The search sees lengths only, never tokens. It gathers a
+shard's spare room in one sequence, and those sequences of all shards are packed together in turn.
 """
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +22,14 @@ from newsdesk.llm.tokens import shared_encoder
 from newsdesk.scratch import materialize
 
 _INDIVIDUAL = (
-    "shard bigint, island bigint, cost double, "
+    "shard bigint, island bigint, cost double, emptiest_bin bigint, emptiest_load bigint, "
     "sizes array<int>, bins array<int>, offsets array<int>"
 )
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to search. Rounding wastes about half a sequence for every shard."""
+    """How hard to search."""
 
     pieces_per_shard: int = 4_096
     islands: int = 3
@@ -37,6 +38,10 @@ class Search:
     children_per_epoch: int = 24
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.pieces_per_shard - 1, self.islands, self.population, self.epochs) < 1:
+            raise ValueError("a search needs two pieces a shard, an island, a member and an epoch")
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Encode whole texts, append `end_id` and cut only those longer than `capacity`.
@@ -86,11 +91,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 
     longest_first = Window.partitionBy("shard").orderBy(F.desc("size"), "row.doc_id", "row.piece")
     ranked = dealt.withColumn("item", F.row_number().over(longest_first) - 1)
-    return ranked.join(_best_packings(sizes, shards, capacity, search), "shard").select(
-        "row.*",
-        F.expr(f"bigint(bins[item]) * {shards} + shard AS sequence_id"),
-        F.expr("bigint(offsets[item]) AS offset"),
-    )
+    packings = _best_packings(sizes, shards, capacity, search)
+    sequence = F.expr(f"bigint(bins[item]) * {shards} + shard")
+    offset = F.expr("bigint(offsets[item])")
+    if shards > 1:
+        packings = materialize(packings)
+        remnants = packings.selectExpr("shard AS doc_id", "0 AS piece", "emptiest_load AS length")
+        pooled = pack_pieces(remnants, capacity, search).withColumnRenamed("doc_id", "shard")
+        packings, is_pooled = packings.join(pooled, "shard"), F.expr("bins[item] = emptiest_bin")
+        sequence = F.when(is_pooled, 2 * F.col("sequence_id") + 1).otherwise(2 * sequence)
+        offset += F.when(is_pooled, F.col("offset")).otherwise(0)
+    placed = ranked.join(packings, "shard")
+    return placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -121,11 +133,11 @@ def _best_packings(sizes: DataFrame, shards: int, capacity: int, search: Search)
         islands = individuals.repartition(min(tasks, shards * search.islands), "shard", "island")
         evolve = _epoch(epoch, capacity, search)
         individuals = islands.groupBy("shard", "island").applyInArrow(evolve, _INDIVIDUAL)
-    best = F.min(F.struct("cost", "bins", "offsets")).alias("best")
-    return individuals.groupBy("shard").agg(best).select("shard", "best.bins", "best.offsets")
+    best = F.min(F.struct("cost", "bins", "offsets", "emptiest_bin", "emptiest_load"))
+    return individuals.groupBy("shard").agg(best.alias("best")).select("shard", "best.*")
 
 
-def _epoch(epoch: int, capacity: int, search: Search):
+def _epoch(epoch: int, capacity: int, search: Search) -> Callable[[pa.Table], pa.Table]:
     """Make the function that evolves an island and sends a copy of its elite to the next one."""
 
     def evolve(members: pa.Table) -> pa.Table:
@@ -147,6 +159,8 @@ def _epoch(epoch: int, capacity: int, search: Search):
                     "shard": shard,
                     "island": home,
                     "cost": problem.cost(packing),
+                    "emptiest_bin": problem.loads(packing).argmin(),
+                    "emptiest_load": problem.loads(packing).min(),
                     "sizes": problem.sizes.astype(np.int32),
                     "bins": packing.astype(np.int32),
                     "offsets": problem.offsets(packing).astype(np.int32),

@@ -66,11 +66,19 @@ def test_the_search_needs_fewer_sequences_than_best_fit_alone(spark):
     assert packed == again
 
 
+def test_what_the_shards_leave_over_is_packed_together(spark):
+    pieces = frame(spark, [(n, 0, 1) for n in range(60)], PIECES)
+    packed = packing.pack_pieces(pieces, 60, packing.Search(pieces_per_shard=5, epochs=1))
+    sequences, offsets = zip(*rows_of(packed, "sequence_id", "offset"))
+    assert len(set(sequences)) == 1 and offsets == tuple(range(60))
+
+
 def test_every_token_of_every_row_is_packed_once_without_gaps(spark):
     random, capacity = Random(3), 128
     rows = odd_rows() + [(n, prose(random, random.randrange(70))) for n in range(100, 250)]
     rows += [(n, "a " * n) for n in (capacity * 3 - 1, capacity * 3)]
-    pieces = packing.token_pieces(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 1, capacity)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    pieces = packing.token_pieces(documents(spark, rows), tokenizer, 1, capacity)
     packed = packing.pack_pieces(pieces, capacity, packing.Search(pieces_per_shard=200)).cache()
 
     expected = []
