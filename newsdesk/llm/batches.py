@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_HASHED_AT_ONCE = 1 << 15
+
 T = TypeVar("T")
 
 
@@ -81,9 +83,15 @@ def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Give a 64-bit hash of each run of bytes; no run may be empty."""
-    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    # Each byte adds a random number that depends on its value and its place.
-    return scramble(np.add.reduceat(scramble((places << 8 | data).view(np.uint64)), offsets[:-1]))
+    sums = np.empty(len(offsets) - 1, np.uint64)
+    for first, last in spans(offsets, _HASHED_AT_ONCE):
+        bounds = offsets[first : last + 1] - offsets[first]
+        part = data[offsets[first] : offsets[last]]
+        places = np.arange(len(part)) - np.repeat(bounds[:-1], np.diff(bounds))
+        # Each byte adds a random number that depends on its value and its place.
+        terms = scramble((places << 8 | part).view(np.uint64))
+        sums[first:last] = np.add.reduceat(terms, bounds[:-1])
+    return scramble(sums)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

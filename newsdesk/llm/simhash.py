@@ -17,6 +17,7 @@ from newsdesk.operators.groups import with_group_stats
 from newsdesk.scratch import materialize
 
 SHINGLE_SEED = 42
+SHINGLES_AT_ONCE = 1 << 14
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -67,12 +68,13 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    votes = np.zeros((len(texts), 64), bool)
+    votes = np.zeros((len(texts), 64), np.int64)
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
         # On bytes, `lower` and `split` know only ASCII, which is what the definition asks for.
         words = text.lower().split()
         shingles = zip(*(islice(words, n, None) for n in range(min(shingle_words, len(words)))))
         hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SHINGLE_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8)).reshape(-1, 64)
-        votes[row] = bits.sum(0, dtype=np.uint32) > len(bits) // 2
-    return pa.array(np.packbits(votes).view("<i8"))
+        while len(lot := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), "<u8")):
+            bits = np.unpackbits(lot.view(np.uint8)).reshape(-1, 64)
+            votes[row] += 2 * bits.sum(0, dtype=np.int32) - len(lot)
+    return pa.array(np.packbits(votes > 0).view("<i8"))
