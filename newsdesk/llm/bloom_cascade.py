@@ -61,7 +61,7 @@ class Cascade:
     levels: tuple[BloomFilter, ...]
 
     def contains(self, key: Column) -> Column:
-        """Tell whether a key is listed: exactly, if it was in the universe. Null is never listed."""
+        """Tell whether a key is listed: exactly, if it was in the universe. Null is not."""
         rest = F.lit(False)
         for level in reversed(self.levels):
             rest = level.might_contain(key) & ~rest

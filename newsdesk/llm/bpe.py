@@ -69,7 +69,8 @@ class Vocabulary:
             token_id: bytes(map(byte_of.__getitem__, token))
             for token, token_id in definition["model"]["vocab"].items()
         }
-        spellings |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        for token in definition["added_tokens"]:
+            spellings[token["id"]] = token["content"].encode()
         self.unknown = max(spellings) + 1
         self.spellings = pa.array([spellings.get(i, b"") for i in range(self.unknown + 1)])
 

@@ -60,7 +60,7 @@ class BinPacking:
         return [by_cost[cost] for cost in sorted(by_cost)[:size]]
 
     def crossover(self, host: np.ndarray, donor: np.ndarray, chance: random.Random) -> np.ndarray:
-        """Inject well-filled bins of `donor` into `host`, whose bins that share an item dissolve."""
+        """Inject well-filled bins of `donor` into `host`, dissolving the bins they overlap."""
         loads = self.loads(donor)
         well_filled = np.flatnonzero(loads >= np.median(loads)).tolist()
         count = chance.randint(1, max(1, int(MAX_INJECTED_SHARE * len(well_filled))))
@@ -104,7 +104,7 @@ class BinPacking:
         return self.best_fit(packing, np.flatnonzero(packing < 0))
 
     def _lower_bound(self) -> int:
-        """Give Martello and Toth's bound: items too long to share a bin waste what is left of it."""
+        """Give Martello and Toth's bound: an item too long to share a bin wastes the rest of it."""
         rising = self.sizes[::-1]
         below, least = offsets_of(rising), np.append(rising[2 * rising <= self.capacity], 0)
         first, last = np.searchsorted(rising, [least, self.capacity - least + 1])

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.llm import bpe, exact_dedup, licences, packing, simhash, token_store, top_k, url_filter
+from newsdesk.llm import (
+    bpe,
+    exact_dedup,
+    licences,
+    packing,
+    simhash,
+    token_store,
+    top_k,
+    url_filter,
+)
 from newsdesk.llm.language import fit_language_model
 from newsdesk.llm.sampling import fold_of
 from newsdesk.llm.tokens import tokenizer_file

@@ -8,9 +8,9 @@ from newsdesk.operators.groups import top_per_group
 MAX_LABELS = 1_000
 
 
-def fold_of(doc_id: Column | str, folds: int) -> Column:
+def fold_of(doc_id: str, folds: int) -> Column:
     """Give the fold of a document: the CRC-32 of its id as text, modulo `folds`."""
-    return F.crc32(F.concat(doc_id).cast("binary")) % folds
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
 def label_counts(rows: DataFrame) -> dict:

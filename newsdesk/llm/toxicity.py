@@ -62,7 +62,8 @@ class ToxicityModel:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         owners, entries = _present(texts, HashIndex(self.features))
-        return pa.array(_sigmoid(self.bias + np.bincount(owners, self.weights[entries], len(texts))))
+        margins = self.bias + np.bincount(owners, self.weights[entries], len(texts))
+        return pa.array(_sigmoid(margins))
 
 
 @dataclass

@@ -1,5 +1,6 @@
 """Allow and block rules for URLs, looked up in Bloom filter cascades with Spark SQL alone."""
 
+import json
 import math
 import string
 
@@ -53,7 +54,7 @@ def judge_urls(
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
-    """Give each rule its `key`, whether it is `blocked`, and its shape: host labels, path length."""
+    """Give each rule its `key`, `blocked`, and its `shape`: host labels and path length."""
     host, path = _lower_ascii("host"), F.coalesce("path", F.lit(""))
     well_formed = F.col("verdict").isin("allow", "block") & path.rlike(r"\A(/|\z)")
     problem = F.raise_error(F.concat_ws(" ", F.lit("malformed URL rule:"), "verdict", host, path))
@@ -77,7 +78,7 @@ def _best(pages: DataFrame, page_count: int, rules: DataFrame) -> Column:
         ),
     )
     universe = pages.select(F.explode_outer(keys).alias("key"))
-    listed = build_cascade(rules, universe, page_count * shapes.count("["))
+    listed = build_cascade(rules, universe, page_count * len(json.loads(shapes)))
     blocked = build_cascade(rules.where("blocked"), rules, rules.count())
 
     def ranked(key: Column) -> Column:

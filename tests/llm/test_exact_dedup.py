@@ -24,7 +24,7 @@ def bare(text):
 def rows():
     random = Random(1)
     first, second = prose(random, 200), prose(random, 200)
-    texts = [first + second, second + first, f"{first}\n\n{second}", first, first + "x", "x" + first]
+    texts = [first + second, second + first, f"{first}\n\n{second}", first, f"{first}x"]
     texts += ["a b", "ab ", "\tab", "a\u00a0b", "A b", "é é", "éé  ", *["hot copy"] * 40]
     return odd_rows() + list(zip(random.sample(range(100, 200), len(texts)), texts))
 

@@ -57,7 +57,7 @@ def test_a_reworded_licence_scores_as_the_best_of_all_its_passages(every):
 
 
 def test_neighbouring_notices_are_all_reported_and_mere_mentions_are_not():
-    notices = "All rights reserved.\nReleased under the MIT License.\n\nLicensed under CC BY-NC 4.0."
+    notices = "All rights reserved.\nReleased under the MIT License\n\nLicensed under CC BY-NC 4.0"
     mention = "She studied at MIT and has a license to drive; all rights and wrongs are reserved."
     assert scan(notices, mention) == [
         [("CC-BY-NC-4.0", 1, 4, 4), ("MIT", 1, 2, 2), ("LicenseRef-All-Rights-Reserved", 1, 1, 1)],
@@ -66,7 +66,8 @@ def test_neighbouring_notices_are_all_reported_and_mere_mentions_are_not():
 
 
 def test_equal_templates_go_by_name_and_too_short_ones_match_nothing():
-    own = TemplateSet([("b", "free to share"), ("a", "Free to share!"), ("c", "free"), ("d", "")], 1)
+    wordings = [("b", "free to share"), ("a", "Free to share!"), ("c", "free"), ("d", "")]
+    own = TemplateSet(wordings, 1)
     assert scan("free to share", "free", templates=own) == [[("a", 1, 1, 1)], []]
     assert scan("free to share", templates=TemplateSet([], 0.8)) == [[]]
 

@@ -46,7 +46,8 @@ def test_a_run_ends_in_the_tokens_of_the_clean_documents(spark, planted):
     data_dir, rows = planted
     pieces = rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids")
     expected = library_ids(WORD_TOKENIZER, [text for _, text, _ in rows[:81]])
-    assert unpacked(b"".join(ids for *_, ids in pieces)) == [n for ids in expected for n in (*ids, 1)]
+    tokens = unpacked(b"".join(ids for *_, ids in pieces))
+    assert tokens == [token for ids in expected for token in (*ids, 1)]
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):

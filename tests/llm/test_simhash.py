@@ -53,15 +53,16 @@ def test_bits_that_move_together_share_a_partition():
     ("distance", "partitions", "probe_cost"),
     [(0, 1, 16), (2, 3, 16), (2, 3, 0.5), (2, 3, 0.001), (3, 2, 16)],
 )
-def test_no_close_pair_is_lost_whatever_is_cheap(spark, monkeypatch, distance, partitions, probe_cost):
+def test_no_close_pair_is_lost(spark, monkeypatch, distance, partitions, probe_cost):
     monkeypatch.setattr(pigeonhole, "PROBE_COST", probe_cost)
     monkeypatch.setattr(pigeonhole, "partition_count", lambda *_: partitions)
     random = Random(distance)
     centres = [0, 2**64 - 1] * 150 + [random.getrandbits(64) for _ in range(40)] * 5
-    values = {c ^ sum(1 << b for b in random.sample(range(64), random.randrange(4))) for c in centres}
+    flips = (random.sample(range(64), random.randrange(4)) for _ in centres)
+    values = {centre ^ sum(1 << bit for bit in bits) for centre, bits in zip(centres, flips)}
     values |= {random.getrandbits(12) << 52 for _ in range(300)}
     table = frame(spark, [(signed(value),) for value in values], "fingerprint bigint")
-    close = (pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance)
     expected = {tuple(sorted(map(signed, pair), reverse=True)) for pair in close}
     assert set(rows_of(pigeonhole.close_pairs(table.coalesce(2), distance))) == expected
 

@@ -58,16 +58,20 @@ def store(spark, tmp_path_factory):
     rows = odd_rows() + [(n * 7 - 300, prose(random, 40)) for n in range(100)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    token_store.write_token_store(documents(session, rows), path, tokenizer, 2, shard_text_bytes=900)
+    docs, tokenizer = documents(session, rows), tokenizer_file(BYTE_TOKENIZER)
+    token_store.write_token_store(docs, path, tokenizer, 2, shard_text_bytes=900)
     doc_ids, texts = zip(*sorted((key, text or "") for key, text in rows if key is not None))
     return path, doc_ids, [[*ids, 2] for ids in library_ids(BYTE_TOKENIZER, texts)]
 
 
+def with_ids_unpacked(rows):
+    return [(*row, unpacked(ids)) for *row, ids in rows_of(rows)]
+
+
 def test_documents_read_back_in_the_order_of_their_ids(spark, store):
     path, doc_ids, tokens = store
     starts = accumulate(map(len, tokens), initial=0)
-    stored = [(*row, unpacked(ids)) for *row, ids in rows_of(token_store.read_documents(spark, path))]
+    stored = with_ids_unpacked(token_store.read_documents(spark, path))
     assert stored == list(zip(doc_ids, starts, map(len, tokens), tokens))
     assert spark.read.parquet(f"{path}/parts").count() > 1
 
@@ -79,7 +83,7 @@ def test_spans_may_cross_shards_and_blocks(spark, store, monkeypatch):
     inside = [(-3, 5), (0, 1), (5, 4_000), (999, 2), (30_000, 17), (len(corpus) - 2, 10**15)]
     outside = [(len(corpus), 5), (-9, 3), (4, 0), (None, 1), (1, None)]
     spans = frame(spark, inside * 2 + outside, "start bigint, length bigint")
-    found = [(*span, unpacked(ids)) for *span, ids in rows_of(token_store.read_spans(spans, store[0]))]
+    found = with_ids_unpacked(token_store.read_spans(spans, store[0]))
     assert found == [(start, n, corpus[max(start, 0) : start + n]) for start, n in inside]
 
 

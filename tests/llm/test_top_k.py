@@ -18,7 +18,8 @@ def test_sorted_access_finds_what_scoring_everything_finds(count, dimensions, sp
     numbers = np.random.default_rng(count)
     queries, vectors = (numbers.integers(-spread, spread + 1, (n, dimensions)) for n in (70, count))
     expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
-    assert np.sort(best_by_sorted_access(queries, vectors, 5)[0]).tolist() == np.sort(expected).tolist()
+    winners, _ = best_by_sorted_access(queries, vectors, 5)
+    assert np.sort(winners).tolist() == np.sort(expected).tolist()
 
 
 def test_reading_stops_as_soon_as_no_outsider_can_qualify():
@@ -47,7 +48,8 @@ def test_shards_and_blocks_give_the_exact_ranking_of_odd_rows(spark):
 def test_fewer_candidates_than_asked_for(spark):
     two, none = frame(spark, [(1, [2]), (2, [-3])], VECTORS), frame(spark, [], VECTORS)
     assert rows_of(top_inner_products(two, two, 20)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
-    assert top_inner_products(two, none, 20).isEmpty() and top_inner_products(none, two, 20).isEmpty()
+    assert top_inner_products(two, none, 20).isEmpty()
+    assert top_inner_products(none, two, 20).isEmpty()
 
 
 def test_quantising_rounds_down_and_rejects_what_is_no_number(spark):

@@ -44,7 +44,7 @@ def fit(spark, corpus, partitions):
 def test_words_ignore_case_and_marks_and_grams_stay_inside_their_text():
     words, owners = hashed_words(pa.array(["Été—«ÉTÉ» x2", "", "été", "x2 _ été"]))
     assert owners.tolist() == [0, 0, 0, 2, 3, 3]
-    assert np.unique(words, return_inverse=True)[1].tolist() in ([0, 0, 1, 0, 1, 0], [1, 1, 0, 1, 0, 1])
+    assert [words.tolist().index(word) for word in words] == [0, 0, 2, 0, 2, 0]
     bigrams, owners = hashed_grams(words, owners, (0, 1))
     assert owners.tolist() == [0, 0, 3] and len(set(bigrams)) == 3
 

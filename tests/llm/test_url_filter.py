@@ -14,7 +14,7 @@ from tests.llm.corpus import with_clashes
 from tests.support import frame, physical_plan, rows_of
 
 PAGES, RULES = "page_id bigint, url string", "verdict string, host string, path string"
-HOSTS = ["test", "a.test", "b.a.test", "ba.test", "a.test.other", "A.Test", "É.test", "a.test:80", ""]
+HOSTS = ["test", "a.test", "b.a.test", "ba.test", "a.test.x", "A.Test", "É.test", "a.test:80", ""]
 PATHS = ["", "/", "/x", "/x/", "/X/1", "/x/1?q=/y#z", "?/x", "#/x", "/y/http://a.test/x", "/é\n"]
 
 
@@ -50,7 +50,8 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     rules += [("allow", "a.test", "/y/"), ("block", "a.test", "/y/")]
     urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += [None, "", "a.test/x", "://", urls[3], "http://" + "b." * 50_000 + "a.test/x/"]
-    pages = with_clashes(frame(spark, list(enumerate(urls)), PAGES), ["host", "key", "best", "rule"])
+    pages = frame(spark, list(enumerate(urls)), PAGES)
+    pages = with_clashes(pages, ["host", "path", "key", "best", "rule", "verdict"])
     judged = judge_urls(pages, frame(spark, rules, RULES), rules_per_pass=rules_per_pass)
     assert rows_of(judged) == [(n, *plain_verdict(url, rules)) for n, url in enumerate(urls)]
     assert not re.search("Join|Python|Arrow|Pandas|Exchange", physical_plan(judged))
@@ -58,7 +59,8 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
 
 def test_odd_rules_and_rows(spark):
     pages = frame(spark, [(None, "x://a.test"), (None, "x://a.test"), (1, "x://b")], PAGES)
-    rules = frame(spark, [("allow", "A.TEST", None), ("allow", None, "/"), ("allow", "", "")], RULES)
+    places = [("A.TEST", None), (None, "/"), ("", "")]
+    rules = frame(spark, [("allow", *place) for place in places], RULES)
     judged = judge_urls(pages, rules, default="block")
     assert rows_of(judged, "rule", "verdict") == [(None, "block"), *[("a.test", "allow")] * 2]
     assert rows_of(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")] * 3
