@@ -6,12 +6,15 @@ read whole, and an empty table stays empty. The two classifiers learn from the d
 `documents` and `labels`, so what they know does not depend on what earlier stages removed.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsdesk.llm import exact_dedup, language, packing, queries, simhash, toxicity
 from newsdesk.llm.queries import read_corpus_table
 from newsdesk.llm.tokens import tokenizer_file
-from newsdesk.scratch import materialize
+from newsdesk.scratch import new_folder, scratch_scope
+from newsdesk.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -64,9 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, writing each result to Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, and give the last one's result.
+
+    Each stage writes Parquet under its name in the new folder `output_dir`, by default one in the
+    shared folder, and its intermediate tables are freed before the next stage reads that result.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    output_dir = output_dir or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
