@@ -12,7 +12,7 @@ from newsdesk.operators.filters import drop_null_rows, select_complete
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.operators.series import monthly_volume
-from newsdesk.scratch import materialize
+from newsdesk.scratch import materialize, reusable
 
 
 def late_articles_by_period(articles: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def late_articles_by_period(articles: DataFrame) -> DataFrame:
 def desk_spelling_variants(articles: DataFrame) -> DataFrame:
     """Map each spelling of a desk to the most used one that differs only in case and spaces."""
     desks = select_complete(articles, ["news_desk"]).groupBy("news_desk")
-    spellings = materialize(
+    spellings = reusable(
         desks.agg(spelling_key("news_desk").alias("desk_key"), F.count("*").alias("article_count"))
     )
     return with_group_stats(

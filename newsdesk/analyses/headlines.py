@@ -15,7 +15,7 @@ from newsdesk.operators.groups import (
 from newsdesk.operators.series import with_month
 from newsdesk.operators.similarity import cosine_similarities
 from newsdesk.operators.terms import StopWords
-from newsdesk.scratch import materialize
+from newsdesk.scratch import materialize, reusable
 
 MIN_HEADLINES = 1000
 CLOUD_DESKS = 3
@@ -69,7 +69,7 @@ def headline_tokens(articles: DataFrame, stop_words: StopWords = STOP_WORDS) ->
 
 def desk_term_frequencies(articles: DataFrame, stop_words: StopWords = STOP_WORDS) -> DataFrame:
     """Give each desk's words with their occurrences, headlines and share of the desk's words."""
-    counts = materialize(terms.term_and_text_frequencies(articles, stop_words=stop_words))
+    counts = reusable(terms.term_and_text_frequencies(articles, stop_words=stop_words))
     return with_group_stats(counts, "news_desk", spread_by="word", total=(F.sum, "n")).selectExpr(
         "news_desk", "word", "n", "texts AS headlines", "n / total AS share"
     )
@@ -91,7 +91,7 @@ def distinctive_desk_words(
 
     `lift` compares the word's share in the desk with its smoothed share elsewhere.
     """
-    counts = materialize(terms.term_frequencies(articles, stop_words=stop_words))
+    counts = reusable(terms.term_frequencies(articles, stop_words=stop_words))
     frequent = counts.where(F.col("n") >= min_count)
     compared = with_group_stats(
         frequent, "word", spread_by="news_desk", source=counts, n_all=(F.sum, "n")
@@ -137,7 +137,7 @@ def headline_phrases(
         "first_word", "get(words, pos + 1) AS second_word"
     )
     pairs = neighbours.where("second_word IS NOT NULL").groupBy("first_word", "second_word")
-    counts = materialize(pairs.agg(F.count("*").alias("n")))
+    counts = reusable(pairs.agg(F.count("*").alias("n")))
 
     phrases = counts.where(F.col("n") >= min_count)
     phrases = with_group_stats(

@@ -8,7 +8,7 @@ from newsdesk.functions.json_text import field_types
 from newsdesk.operators.manifests import manifest_counters, manifest_entries
 from newsdesk.operators.payloads import explode_documents, monthly_payloads, with_doc_count
 from newsdesk.operators.periods import outcome_counts, period_runs
-from newsdesk.scratch import materialize
+from newsdesk.scratch import reusable
 
 CALLS_PER_MINUTE = 5
 
@@ -51,7 +51,7 @@ def payload_schema_drift(raw_files: DataFrame) -> DataFrame:
     # Every document also yields one row without a field, which counts the period's documents.
     fields = F.array_append(field_types("document"), None)
     typed = documents.select("period", F.inline(fields).alias("field", "json_type"))
-    counts = materialize(typed.groupBy(typed.columns).agg(F.count("*").alias("docs")))
+    counts = reusable(typed.groupBy(typed.columns).agg(F.count("*").alias("docs")))
     totals = counts.where("field IS NULL").selectExpr("period", "docs AS total")
     return (
         counts.where("field IS NOT NULL")

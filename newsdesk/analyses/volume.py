@@ -8,7 +8,7 @@ from newsdesk.functions.numbers import log_scale
 from newsdesk.operators import series
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.timestamps import dated
-from newsdesk.scratch import materialize
+from newsdesk.scratch import reusable
 
 BUSIEST_DESKS = 10
 HOURS_PER_DAY = 24
@@ -55,7 +55,7 @@ def desk_publishing_clock(articles: DataFrame, desks: int = BUSIEST_DESKS) -> Da
 
 def desk_monthly_series(articles: DataFrame) -> DataFrame:
     """Give every desk's monthly volume and length, its share of the month and its changes."""
-    figures = materialize(series.sums_to_figures(series.monthly_sums(articles)))
+    figures = reusable(series.sums_to_figures(series.monthly_sums(articles)))
     months = with_group_stats(
         figures, "month", spread_by="news_desk", month_total=(F.sum, "article_count")
     )

@@ -69,7 +69,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     months = _months(deliveries, args)
     if not args.retry:
         state = manifests.ledger_state(read_ledger(spark, archive.ledger_dir))
-        months = months.join(state.where(state.status != schema.SUCCESS), schema.FEED_PERIOD, "anti")
+        failed = state.where(state.status != schema.SUCCESS)
+        months = months.join(failed, schema.FEED_PERIOD, "left_anti")
     _REFRESHES[args.refresh](deliveries, months, archive.raw_dir, archive.ledger_dir)
 
 
@@ -148,7 +149,8 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Ingest, convert, load and clean in one run."""
     archive, deliveries = Archive.at(spark, args.archive), _deliveries(spark, args)
-    update_archive(archive, deliveries, _months(deliveries, args), _rules(args)).loaded.show()
+    months, rules = _months(deliveries, args), _rules(args)
+    update_archive(archive, deliveries, months, rules, _REFRESHES[args.refresh]).loaded.show()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -155,7 +155,7 @@ def land_latest_valid(deliveries: DataFrame, candidates: DataFrame, raw_dir: str
 
 def land_raw_files(raw_files: DataFrame, raw_dir: str) -> None:
     """Take monthly files into the raw zone unchecked, if they are later than what it holds."""
-    files = monthly_payloads(raw_files, "modified_at").withColumnRenamed("modified_at", "fetched_at")
+    files = monthly_payloads(raw_files.withColumnRenamed("modified_at", "fetched_at"), "fetched_at")
     versions = files.drop("body").withColumn("delivery_id", F.lit(None).cast("bigint"))
     newer = materialize(newer_than_landed(versions, raw_dir))
     write_raw(files.join(newer, schema.FEED_PERIOD, "left_semi"), raw_dir)

@@ -51,8 +51,9 @@ def headline_topics(
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
-    return hasher.transform(rows)
+    return HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
+    ).transform(rows)
 
 
 def _fit(wordings: DataFrame, topics: int, seed: int) -> KMeansModel:

@@ -45,7 +45,9 @@ def refresh_open_month(
     archive, deliveries = Archive.scratch(spark), read_table(spark, data_dir, "polled_deliveries")
     for run_time in (first_run, None):
         months = ingest.delivered_months(ingest.fetched_before(deliveries, run_time))
-        ingest.refresh_open_months(deliveries, months, archive.raw_dir, archive.ledger_dir, run_time)
+        ingest.refresh_open_months(
+            deliveries, months, archive.raw_dir, archive.ledger_dir, run_time
+        )
 
     landed = with_doc_count(read_raw(spark, archive.raw_dir))
     state = landed_months(read_ledger(spark, archive.ledger_dir)).drop("delivery_id")

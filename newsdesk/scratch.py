@@ -17,6 +17,10 @@ _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", defau
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster has named no folder for intermediate results."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder that the cluster shares for intermediate results.
 
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise NoSharedFolder(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="newsdesk-"))
     return context.getCheckpointDir()
 
@@ -70,6 +74,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Materialize a frame only to save computing it twice, so not where no folder is shared."""
+    try:
+        return materialize(df)
+    except NoSharedFolder:
+        return df
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the storage of frames that `materialize` gave and that nothing will read again."""
     for table in tables:

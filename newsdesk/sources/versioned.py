@@ -50,7 +50,7 @@ class VersionedTable:
         return max((commit.version for commit in self._commits()), default=0)
 
     def replace(self, rows: DataFrame, check: Callable | None = None) -> str:
-        """Make `rows` the content, unless `check` raises once they are written; give their folder."""
+        """Make `rows` the content and give their folder, unless `check` raises after the write."""
         version = self.version() + 1
         return self._commit(rows, version, version, check)
 

@@ -175,6 +175,6 @@ def test_a_number_in_a_text_column_keeps_its_spelling(spark):
 
 
 def test_protecting_numbers_mends_no_malformed_payload(spark):
-    flaws = ["{1.5: 2}", '{"a": 1.}', '{"a": 01.5}', '{"a": 1.5.5}', '{"a": 1.5e}', '{"a": 1.5 2.5}']
+    flaws = ["{1.5: 2}", "[1.]", "[01.5]", "[1.5.5]", "[1.5e]", "[1.5 2.5]"]
     bodies = [('{"response": {"docs": [{"b": 0.5}, %s]}}' % flaw,) for flaw in flaws]
     assert explode_documents(frame(spark, bodies, "body string")).isEmpty()

@@ -72,7 +72,8 @@ def test_desk_publishing_clock_is_in_utc_and_breaks_ties_by_name(run):
 
 def test_desk_volume_wide_has_the_years_of_the_ten_busiest_desks_only(run):
     rows = table("news_desk pub_date", *[("", "2022-12-31T23:00:00-0200")] * 2, ("", "2023-12-01"))
-    rows += table("news_desk pub_date", *((d, "2022-03-01") for d in "abcdefghi"), ("j", "2020-01-01"))
+    rows += table("news_desk pub_date", *((desk, "2022-03-01") for desk in "abcdefghi"))
+    rows += table("news_desk pub_date", ("j", "2020-01-01"))
     wide = run("desk_volume_wide", rows)
     assert len(wide) == 20
     assert wide[:3] == [
@@ -239,7 +240,7 @@ def test_author_output_counts_a_name_once_per_row(run):
 
 def test_archive_coverage_gaps_run_across_new_year_and_end_at_the_run_month(run):
     feeds = [(1, "", 2024, 2030), (2, "", None, None), (3, "", 2024, 2023), (4, "", 2025, 2025)]
-    bodies = {"2024/02.json": payload({}), "2024/03.json": payload(), "2024/04.json.tmp": payload({})}
+    bodies = {"2024/02.json": payload({}), "2024/03.json": payload(), "2024/04.json~": payload({})}
     files = [raw_file(path, body) for path, body in bodies.items()]
     files += [raw_file("2025/01.json", payload({}), feed) for feed in (4, 9)]
     assert run("archive_coverage_gaps", feeds=feeds, raw_files=files) == [

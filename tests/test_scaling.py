@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk import scratch
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.payloads import explode_documents, gather_documents
@@ -112,3 +113,23 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
 ):
     query = QUERIES[name]
     assert_matches_sql(query(large_scale, awkward_dir), equivalent_sql(query), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "desk_monthly_series",
+        "desk_spelling_variants",
+        "desk_term_frequencies",
+        "distinctive_desk_words",
+        "headline_phrases",
+        "payload_schema_drift",
+    ],
+)
+def test_plain_reports_need_no_shared_folder(spark, awkward_dir, monkeypatch, name):
+    def unconfigured(_):
+        raise scratch.NoSharedFolder
+
+    monkeypatch.setattr(scratch, "shared_folder", unconfigured)
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)

@@ -74,7 +74,8 @@ def test_a_table_that_fails_its_check_is_never_published(spark, tmp_path):
     warehouse.rebuild_table(pairs(spark, ("a", 1)), "things")
     with pytest.raises(ZeroDivisionError):
         warehouse.rebuild_table(pairs(spark, ("b", 2)), "things", check=lambda: 1 / 0)
-    assert rows_of(warehouse.table("things")) == rows_of(spark.table("checked.things")) == [("a", 1)]
+    for table in warehouse.table("things"), spark.table("checked.things"):
+        assert rows_of(table) == [("a", 1)]
 
 
 def test_only_the_replaced_copies_that_a_run_wrote_itself_are_freed(spark, tmp_path):
