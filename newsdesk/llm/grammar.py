@@ -15,6 +15,7 @@ MIN_PAIR_COUNT = 4
 MIN_GAIN_PER_PASS = 0.02
 
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
+_MIN_TABLE_BITS = 16
 
 
 class Grammar(NamedTuple):
@@ -77,12 +78,13 @@ def compress(ids: np.ndarray, min_gain: float = MIN_GAIN_PER_PASS) -> Grammar:
 
 def _replace_pairs(sequence: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
     """Do one pass, in place; give the shorter sequence and the pairs that became rules."""
-    slots, counts = _count_pairs(sequence, seed=first_new)
-    places = _without_overlaps(sequence, slots, counts)
+    slots, ranks = _rank_pairs(sequence, symbols=first_new)
+    places = _without_overlaps(sequence, ranks)
+    slots = slots[places]
     # A pair that lost most of its places to its neighbours is no longer worth a rule.
-    used = np.bincount(slots[places]) >= MIN_PAIR_COUNT
-    places = places[used[slots[places]]]
-    numbers = (np.cumsum(used, dtype=np.int32) - 1)[slots[places]]
+    used = np.bincount(slots) >= MIN_PAIR_COUNT
+    replaced = np.flatnonzero(used[slots])
+    places, numbers = places[replaced], (np.cumsum(used, dtype=np.int32) - 1)[slots[replaced]]
     example = np.zeros(np.count_nonzero(used), np.intp)
     example[numbers] = places
     rules = np.column_stack([sequence[example], sequence[example + 1]])
@@ -90,28 +92,37 @@ def _replace_pairs(sequence: np.ndarray, first_new: int) -> tuple[np.ndarray, np
     return np.delete(sequence, places + 1), rules
 
 
-def _count_pairs(sequence: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give each place the hash table slot of its pair and how often that pair occurs.
+def _rank_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give each place the hash table slot of its pair, and its rank by frequency: 0 if it is rare.
 
     A slot belongs to the last pair that hashes to it, most likely the most frequent. The other
-    pairs count as 0 and get their turn in a later pass, which hashes differently.
+    pairs rank as 0 and get their turn in a later pass, which hashes differently.
     """
-    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
-    bits = len(pairs).bit_length()
-    multiplier = np.uint64(_HASH_MULTIPLIER * (2 * seed + 1) % 2**64)
-    slots = (pairs * multiplier >> 64 - bits).view(np.int64)
-    owners = np.empty(1 << bits, np.uint64)
+    # Narrow keys and a small table stay in the processor's cache.
+    width = 32 if symbols <= 1 << 16 else 64
+    bits = max((len(sequence) // 3).bit_length(), _MIN_TABLE_BITS)
+    pairs = sequence[:-1].astype(f"uint{width}")
+    pairs <<= width // 2
+    pairs |= sequence[1:]
+    # An odd multiplier keeps different pairs different.
+    pairs *= _HASH_MULTIPLIER * (2 * symbols + 1) % 2**width
+    slots = (pairs >> width - bits).astype(np.intp)
+    owners = np.empty(1 << bits, pairs.dtype)
     owners[slots] = pairs
-    slots = np.where(owners[slots] == pairs, slots, len(owners))
-    counts = np.bincount(slots, minlength=len(owners) + 1).astype(np.int32)
-    counts[-1] = 0
-    return slots, counts[slots]
+    is_owner = owners.take(slots) == pairs
+    slots += 1
+    slots *= is_owner
+    counts = np.bincount(slots)
+    counts[0] = 0
+    # Slots break ties, so that all copies of a passage are paired up in the same way.
+    frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+    ranks = np.zeros(len(counts), np.int32)
+    ranks[frequent] = np.minimum(counts[frequent], 1 << 22) << 8 | frequent & 0xFF
+    return slots, ranks.take(slots)
 
 
-def _without_overlaps(sequence: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _without_overlaps(sequence: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Choose the places whose pair is frequent, and more so than the pairs that overlap it."""
-    # Slots break ties, so that all copies of a passage are paired up in the same way.
-    ranks = (np.minimum(counts, 1 << 22) << 8 | slots.astype(np.uint8)) * (counts >= MIN_PAIR_COUNT)
     # In a run of one symbol, every second pair overlaps the one before.
     doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
     run_starts = np.maximum.accumulate(np.where(np.diff(doubles, prepend=-2) > 1, doubles, 0))
