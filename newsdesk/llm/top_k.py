@@ -42,8 +42,8 @@ def top_inner_products(
 
     Both frames have `vec_id` and an integer `vector`. The vector with a query's own id is no
     candidate, and ties go to the smaller id. A shorter vector counts as padded with zeros. A row
-    takes no part if its id, its vector or a component is null, or if its squared length, and so
-    possibly a score, exceeds 62 bits. Of rows that share an id, the smallest vector counts.
+    takes no part if its id, its vector or a component is null. Of rows that share an id, the
+    smallest vector counts. A score beyond 64 bits is reported as the nearest one that fits.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     blocks = max(1, math.ceil(queries.count() / queries_per_block))
@@ -62,15 +62,21 @@ def top_inner_products(
         # One more than k, since the query's own vector may be among them.
         winners, _ = best_by_sorted_access(matrix[asks], matrix[~asks], k + 1)
         query, candidate = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)[winners]
-        scores = np.array([matrix[c] @ matrix[q] for (q,), c in zip(query, candidate)], np.int64)
-        columns = [np.broadcast_to(ids[query], winners.shape), ids[candidate], scores]
-        return pa.table([column.ravel() for column in columns], ["query_id", "vec_id", "score"])
+        exact = matrix.astype(_exact_type(matrix, matrix, headroom=1))
+        scores = np.array([exact[c] @ exact[q] for (q,), c in zip(query, candidate)], exact.dtype)
+        columns = {
+            "query_id": np.broadcast_to(ids[query], winners.shape),
+            "vec_id": ids[candidate],
+            "score": scores.clip(-(2**63), 2**63 - 1).astype(np.int64),
+            "magnitude": scores.astype(np.float64),
+        }
+        return pa.table({name: column.ravel() for name, column in columns.items()})
 
     # A tile is small but costly, so the number of tasks is not left to its size.
     tasks = min(shards * blocks, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = tiles.repartition(tasks, "tile").groupBy("tile")
-    found = found.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    order = [F.desc("score"), "vec_id"]
+    found = found.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, magnitude double")
+    order = [F.desc("score"), F.desc("magnitude"), "vec_id"]
     best = top_per_group(found.where("query_id != vec_id"), ["query_id"], order, k)
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -83,20 +89,19 @@ def best_by_sorted_access(
     Ties go to the earlier row. All queries share one scan, which reads each list from both ends,
     since a negative weight favours a list's smallest values.
     """
-    count, dimensions = vectors.shape
+    count = len(vectors)
     winners = np.tile(np.arange(min(k, count)), (len(queries), 1))
     shares = np.zeros(len(queries))
     if count <= k:
         return winners, shares
 
     # Bounds are doubled, and scaled to leave room for the tiebreak, so all are distinct integers.
-    largest = [float(np.abs(side).max(initial=0)) for side in (queries, vectors)]
-    number = np.float64 if 4 * count * dimensions * math.prod(largest) < 2**52 else object
+    number = _exact_type(queries, vectors, headroom=4 * count)
     weights, tiebreak = queries.astype(number) * count, np.arange(count)[::-1].astype(number)
     order = np.argsort(vectors, axis=0, kind="stable")
-    lists = np.take_along_axis(vectors, order, axis=0)
+    lists = np.take_along_axis(vectors, order, axis=0).astype(number)
 
-    values, seen, depth = np.zeros_like(vectors), np.zeros(vectors.shape, bool), 0
+    values, seen, depth = np.zeros_like(lists), np.zeros(vectors.shape, bool), 0
     contenders, undecided = np.ones((len(queries), count), bool), np.arange(len(queries))
     for share in SHARES_READ:
         reached = math.ceil(share * count / 2)
@@ -105,8 +110,8 @@ def best_by_sorted_access(
             np.put_along_axis(seen, order[entries], True, axis=0)
         depth = reached
         low, high = lists[depth], lists[count - 1 - depth]
-        middles = np.where(seen, 2 * values, low + high).astype(number)
-        margins = np.where(seen, 0, high - low).astype(number)
+        middles = np.where(seen, 2 * values, low + high)
+        margins = np.where(seen, 0, high - low)
 
         for start in range(0, len(undecided), QUERIES_PER_COMPARISON):
             lot = undecided[start : start + QUERIES_PER_COMPARISON]
@@ -127,10 +132,15 @@ def best_by_sorted_access(
     return winners, shares
 
 
+def _exact_type(queries: np.ndarray, vectors: np.ndarray, headroom: int) -> type:
+    """Choose doubles where they hold `headroom` times any score exactly, else Python's integers."""
+    largest = [np.abs(side.astype(np.float64)).max(initial=0) for side in (queries, vectors)]
+    return np.float64 if headroom * vectors.shape[1] * math.prod(largest) < 2**52 else object
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    squared_length = "aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)"
-    rows = rows.where(f"vec_id IS NOT NULL AND {squared_length} <= pow(2, 62)")
+    rows = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 

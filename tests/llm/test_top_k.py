@@ -12,12 +12,12 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 @pytest.mark.parametrize(
     ("count", "dimensions", "spread"),
-    [(3, 2, 5), (6, 1, 2), (7, 0, 1), (101, 3, 1), (400, 16, 30), (50, 4, 2**29)],
+    [(3, 2, 5), (6, 1, 2), (7, 0, 1), (101, 3, 1), (400, 16, 30), (50, 4, 2**62)],
 )
 def test_sorted_access_finds_what_scoring_everything_finds(count, dimensions, spread):
     numbers = np.random.default_rng(count)
     queries, vectors = (numbers.integers(-spread, spread + 1, (n, dimensions)) for n in (70, count))
-    expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
+    expected = np.argsort(-queries.astype(object) @ vectors.T, axis=1, kind="stable")[:, :5]
     winners, _ = best_by_sorted_access(queries, vectors, 5)
     assert np.sort(winners).tolist() == np.sort(expected).tolist()
 
@@ -32,7 +32,8 @@ def test_reading_stops_as_soon_as_no_outsider_can_qualify():
 def test_shards_and_blocks_give_the_exact_ranking_of_odd_rows(spark):
     usable = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (150, 3)).tolist(), -20))
     usable |= dict.fromkeys(range(200, 260), [2, 2, 2]) | {300: [], 301: [9], 302: [1, 1, 1, 1, 7]}
-    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None]), (402, [2**40]), (301, [10])]
+    usable[303] = [2**55 + 1]
+    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None]), (301, [10])]
     vectors = frame(spark, [*usable.items(), (0, usable[0]), *unusable], VECTORS)
     vectors = with_clashes(vectors, ["tile", "is_query", "rank", "score", "query_id"])
     found = top_inner_products(vectors, vectors, 4, vectors_per_shard=50, queries_per_block=90)
@@ -52,6 +53,12 @@ def test_fewer_candidates_than_asked_for(spark):
     assert top_inner_products(none, two, 20).isEmpty()
 
 
+def test_scores_beyond_64_bits_keep_their_order(spark):
+    vectors = frame(spark, [(1, [2**40]), (2, [2**41]), (3, [2**42]), (4, [-(2**63)])], VECTORS)
+    found = rows_of(top_inner_products(vectors.where("vec_id = 1"), vectors, 3), "rank", "vec_id", "score")
+    assert found == [(1, 3, 2**63 - 1), (2, 2, 2**63 - 1), (3, 4, -(2**63))]
+
+
 def test_quantising_rounds_down_and_rejects_what_is_no_number(spark):
     embeddings = [[0.999, -0.001, 0.0], [], None, [1, None], [math.nan], [-math.inf], [1e30]]
     quantised = evaluate(spark, lambda column: quantize(column, 64), embeddings, "array<float>")
