@@ -1,8 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
 Documents are rows with an integer `doc_id` and a `text`. Unless an operator says otherwise, a
-null text counts as empty, a text is always read whole, and columns that the operator does not
-name are ignored, whatever they are called.
+null text counts as empty, bytes that are no UTF-8 count as U+FFFD, a text is always read whole, an
+empty table gives an empty result, and columns that the operator does not name are ignored,
+whatever they are called.
 """
 
 import sys

@@ -23,8 +23,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def or_empty(text: Column | str) -> Column:
-    """Read a null text as an empty one."""
-    return F.coalesce(text, F.lit(""))
+    """Read a null text as an empty one, and bytes that are no UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:

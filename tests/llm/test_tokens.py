@@ -68,6 +68,13 @@ def test_odd_rows_survive_a_round_trip(spark):
     assert rows_of(bpe.decode_documents(encoded, path)) == rows_of(encoded, "doc_id", "decoded")
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # The damaged text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    encoded = bpe.encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), decode=True)
+    assert rows_of(encoded, "decoded") == [("a\ufffdb",)]
+
+
 def test_any_ids_decode_as_the_library_decodes_them(spark):
     random, path = Random(2), tokenizer_file(BYTE_TOKENIZER)
     lists = [random.choices([*range(400), 50_256, 60_000], k=12) for _ in range(300)]
