@@ -3,9 +3,13 @@
 They go through the session's Hadoop file systems, so they work wherever Spark reads and writes.
 """
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Give the Hadoop file system that holds a path, and the path as Hadoop's own object."""
@@ -47,7 +51,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def own_folder(prefix: str) -> str:
+    """Complete a path to one that nothing else uses, and remember that this run made it up."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder whose unique name the caller made up in this run; never pass any other."""
-    filesystem, location = locate(spark, folder)
-    filesystem.delete(location, True)
+    """Remove a folder that `own_folder` named in this run; any other path is left alone."""
+    if folder in _own_folders:
+        filesystem, location = locate(spark, folder)
+        filesystem.delete(location, True)
+        _own_folders.discard(folder)

@@ -19,6 +19,7 @@ from newsdesk.operators.payloads import (
     gather_documents,
     with_status,
 )
+from newsdesk.operators.periods import keep_partitions_of
 from newsdesk.scratch import materialize, scratch_scope
 from newsdesk.sources import conversion_log
 from newsdesk.sources.monthly import replace_feed_periods
@@ -54,11 +55,12 @@ def convert_landed(
     spark: SparkSession, raw_dir: str, monthly_dir: str, only_new: bool = True
 ) -> Outcomes:
     """Convert the raw zone's payloads: those that landed since their month was tried, or all."""
-    months = None
+    payloads = read_raw(spark, raw_dir).withColumnRenamed("fetched_at", "modified_at")
     if only_new:
         versions = current_versions(spark, raw_dir).withColumnRenamed("fetched_at", "modified_at")
-        months = materialize(conversion_log.not_yet_tried(versions, monthly_dir))
-    payloads = read_raw(spark, raw_dir, months).withColumnRenamed("fetched_at", "modified_at")
+        # A run tries whole landings, so choosing folders is enough.
+        untried = conversion_log.not_yet_tried(versions, monthly_dir)
+        payloads = keep_partitions_of(payloads, untried, ["landing"])
     return convert_payloads(payloads, monthly_dir)
 
 

@@ -134,10 +134,15 @@ def land_latest_valid(deliveries: DataFrame, candidates: DataFrame, raw_dir: str
 
     Candidates are rows of `answers`. One without a `delivery_id` stands for an unanswered month.
     """
-    # Unless there are very many candidates, Spark broadcasts them and no join shuffles a body.
-    candidates = materialize(candidates.select(*schema.FEED_PERIOD, "fetched_at", "delivery_id"))
-    bodies = deliveries.select("delivery_id", "body")
-    checked = validate_payloads(bodies.join(candidates, "delivery_id")).drop("body", "status")
+    known_by = [*schema.FEED_PERIOD, "fetched_at", "delivery_id"]
+
+    def payloads_of(chosen: DataFrame) -> DataFrame:
+        # Spark broadcasts the stored ids unless there are millions, and then shuffles no body.
+        found = deliveries.join(chosen.select("delivery_id"), "delivery_id", "left_semi")
+        return with_period(found).select(*known_by, "body")
+
+    candidates = materialize(candidates.select(known_by))
+    checked = validate_payloads(payloads_of(candidates)).drop("body", "status")
     unanswered = candidates.where(F.isnull("delivery_id")).selectExpr(
         "*", "0L AS doc_count", "'missing_file' AS reason"
     )
@@ -149,7 +154,7 @@ def land_latest_valid(deliveries: DataFrame, candidates: DataFrame, raw_dir: str
         )
     )
     if outcomes.succeeded:
-        write_raw(bodies.join(outcomes.rows.where(F.isnull("reason")), "delivery_id"), raw_dir)
+        write_raw(payloads_of(outcomes.rows.where(F.isnull("reason"))), raw_dir)
     return outcomes
 
 

@@ -1,7 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -39,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder inside the shared one, grouped under this application's id."""
     application = spark.sparkContext.applicationId
-    folder = f"{shared_folder(spark)}/newsdesk-{application}/{label}-{uuid.uuid4().hex}"
+    folder = filesystem.own_folder(f"{shared_folder(spark)}/newsdesk-{application}/{label}")
     if (folders := _scope_folders.get()) is not None:
         folders.append(folder)
     return folder

@@ -67,8 +67,8 @@ def newer_than_landed(candidates: DataFrame, root: str) -> DataFrame:
 
 
 def _landings(spark: SparkSession, root: str) -> list[int]:
-    names = (name for name in filesystem.list_names(spark, root) if _LANDING_PREFIX in name)
-    return [int(name.removeprefix(_LANDING_PREFIX)) for name in names]
+    names = filesystem.list_names(spark, root)
+    return [int(n.removeprefix(_LANDING_PREFIX)) for n in names if n.startswith(_LANDING_PREFIX)]
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ names it. A failed write therefore changes nothing, running readers are not dist
 replayed streaming batch is recognised by its version. A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -99,12 +98,12 @@ class VersionedTable:
     def _commit(
         self, rows: DataFrame, version: int, span: int, check: Callable | None = None
     ) -> str:
-        name = f"{version:010d}-{span:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{name}")
+        folder = filesystem.own_folder(f"{self.root}/{version:010d}-{span:010d}")
+        rows.write.parquet(folder)
         if check:
             check()
-        filesystem.create_marker(self.spark, f"{self.root}/_commits/{name}")
-        return f"{self.root}/{name}"
+        filesystem.create_marker(self.spark, f"{self.root}/_commits/{folder.rpartition('/')[2]}")
+        return folder
 
     def _commits(self) -> list[_Commit]:
         names = filesystem.list_names(self.spark, f"{self.root}/_commits")

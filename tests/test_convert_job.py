@@ -158,7 +158,7 @@ def test_a_very_long_payload_is_converted_whole(spark, archive, tmp_path):
     assert stored == [*zip(positions, positions), (len(positions), None)]
 
 
-def test_failures_stay_in_the_log_and_converted_payloads_are_not_read_again(spark, archive):
+def test_failures_stay_in_the_log_and_only_later_versions_are_tried(spark, archive):
     def land_and_convert(day, bodies):
         files = [raw_file(f"2022/0{month}.json", body, at=day) for month, body in bodies.items()]
         land_raw_files(frame(spark, files, schema.RAW_FILE), archive.raw_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newsdesk import schema, scratch
+from newsdesk import filesystem, schema, scratch
 from newsdesk.sources import monthly, raw_folders
 from newsdesk.sources.drifted import scan_drifted_articles
 from newsdesk.sources.versioned import VersionedTable
@@ -186,6 +186,11 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert outside.is_relative_to(urlsplit(scratch.shared_folder(spark)).path)
 
 
+def test_a_folder_that_the_library_did_not_name_is_never_removed(spark, tmp_path):
+    filesystem.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
