@@ -1,6 +1,7 @@
 """Working on Arrow batches inside tasks, in slices small enough to bound memory."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -31,8 +32,11 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     """Make a column function of `compute`, which gets slices of texts, null ones as empty."""
 
     @F.arrow_udf(returns)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[a:b]) for a, b in spans(flat_bytes(texts)[1])])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _returning_memory():
+            for texts in batches:
+                slices = (texts[start:end] for start, end in spans(flat_bytes(texts)[1]))
+                yield pa.concat_arrays(list(map(compute, slices)))
 
     return lambda text: apply(or_empty(text))
 
@@ -41,9 +45,10 @@ def text_slices(
     batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about `size` bytes of `text`; no text is cut."""
-    for batch in batches:
-        for start, end in spans(flat_bytes(batch["text"])[1], size):
-            yield batch.slice(start, end - start)
+    with _returning_memory():
+        for batch in batches:
+            for start, end in spans(flat_bytes(batch["text"])[1], size):
+                yield batch.slice(start, end - start)
 
 
 def spans(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -118,3 +123,14 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         return state["value"]
 
     return get
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Hand freed memory back before and after a task; a reused worker would keep its peak."""
+    pools = pa.default_memory_pool(), pa.system_memory_pool()
+    for pool in pools:
+        pool.release_unused()
+    yield
+    for pool in pools:
+        pool.release_unused()
