@@ -17,16 +17,29 @@ from newsdesk.scratch import new_folder, scratch_scope
 from newsdesk.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.4
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    An executor holds several copies of each task's batch, some outside its heap, and by default a
+    batch may have 64 MB. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no language; repeated rows share one fate."""
+    use_small_batches(spark)
     model = language.fit_language_model(read_corpus_table(spark, sf_dir, "documents"))
     return language.keep_identified(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are likelier toxic than not; null is empty, and repeats share one fate."""
+    use_small_batches(spark)
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(labelled, labels))
 
@@ -36,6 +49,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null is empty, repeated rows are copies, and rows without an id go.
     """
+    use_small_batches(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
@@ -44,6 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words form one group, repeated rows are copies, and rows without an id go.
     """
+    use_small_batches(spark)
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -53,6 +68,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is its end token alone. Repeated rows are all packed, and other columns
     are ignored. `packing.assemble_sequences` joins the pieces into one row per sequence.
     """
+    use_small_batches(spark)
     tokenizer, capacity = tokenizer_file(queries.WORD_TOKENIZER), queries.SEQUENCE_TOKENS
     pieces = packing.token_pieces(docs, tokenizer, queries.WORD_END_ID, capacity)
     return packing.pack_pieces(pieces, capacity)
