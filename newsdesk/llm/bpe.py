@@ -24,7 +24,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     """Give `doc_id` and the `ids` of its whole text; with `decode`, also the `decoded` text.
 
     The text of a special token becomes that token, and none is added. A null or empty text has
-    no ids. Every row gives one row, also a repeated one or one whose id is null.
+    no ids, and no text is too long. Of equal pairs, the leftmost merges first. Every row gives one
+    row, also a repeated one or one whose id is null, so an empty table gives none. Other columns
+    are ignored.
     """
     definition = _read_definition(tokenizer_path)
     encoder = per_worker(docs.sparkSession, partial(_wordwise_encoder, definition))

@@ -49,7 +49,8 @@ def exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     `text_sha256` of its text without white space, and `text_key`. The row with the most characters
     stays, then the one with the smallest id. Null, empty and blank texts are copies of each other.
     A repeated row is a copy too, so each group has exactly one kept row. Rows without an id are
-    left out.
+    left out, other columns are ignored, and an empty table gives no rows. A very long text just
+    has a longer recipe.
     """
     recipes = materialize(chunk_recipes(docs, chunking))
     # The stored recipes are read twice, so that a large group of copies is spread over many tasks.

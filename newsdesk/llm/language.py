@@ -108,7 +108,8 @@ def keep_identified(
     """Keep, with all columns, the rows identified with at least `min_score` as a wanted language.
 
     By default every learned language is wanted. Null texts and texts without a letter always go;
-    a model that learned no language rejects only those. Repeated rows share one fate.
+    a model that learned no language rejects only those. Only the text counts, however long it is,
+    so repeated rows share one fate and a null id does not matter. An empty table stays empty.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))

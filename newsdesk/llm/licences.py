@@ -44,7 +44,9 @@ def scan_licences(
     """Give each row's `doc_id`, its strongest `licence` with its `score`, and all `matches`.
 
     Without a match, as for a null or empty text, the first two are null and the list is empty.
-    Every row gives one row, also a repeated one or one whose id is null.
+    A text of any length is scanned to its end; `licence_matches` says how ties are broken. Every
+    row gives one row, also a repeated one or one whose id is null, so an empty table gives none.
+    Other columns are ignored.
     """
     found = docs.select("doc_id", licence_matches("text", templates, threshold).alias("matches"))
     best = F.get("matches", 0)

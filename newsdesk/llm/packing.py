@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     Gives `doc_id`, `piece` from 0, `start` in the document, `length` and the `ids` as little-endian
     unsigned 32-bit integers. A null or empty text is one piece of `end_id` alone. Repeated rows
-    and rows without an id are cut like any other.
+    and rows without an id are cut like any other, and other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -76,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 
     Pieces need `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an
     error. Further columns are kept, except that the two new ones replace their namesakes. Every
-    row is placed, repeats included. The result does not depend on partitioning.
+    row is placed, repeats and null ids included, and an empty table gives no rows. Pieces of equal
+    length are taken in the order of their ids, so the result does not depend on partitioning.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / search.pieces_per_shard))

@@ -14,7 +14,7 @@ from newsdesk.llm.pigeonhole import close_pairs
 from newsdesk.llm.survivors import keep_rows, text_key
 from newsdesk.operators.components import connected_components
 from newsdesk.operators.groups import with_group_stats
-from newsdesk.scratch import materialize
+from newsdesk.scratch import discard, materialize
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 1 << 14
@@ -34,7 +34,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. A component
     is named by its smallest id, and that document is kept. Texts without words are linked like
-    any other. Repeated rows give repeated results, and rows without an id are left out.
+    any other, and a text of any length is read whole. Repeated rows give repeated results, rows
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     rows = id_and_text(docs).where("doc_id IS NOT NULL")
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
@@ -52,6 +53,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     leaders = with_group_stats(
         materialize(shared), "group_id", spread_by="fingerprint", leader=(F.min, "first")
     )
+    discard(distinct)
     # Both sides are shuffled for this join alone, so adaptive execution splits a hot fingerprint.
     return rows.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").selectExpr(
         "doc_id",

@@ -39,7 +39,8 @@ def write_token_store(
 
     `path` must not hold a store yet. A null or empty text is stored as `end_id` alone, and a very
     long one makes its shard longer. Rows without an id are left out. Rows that repeat an id are
-    all stored, in the order of their texts. An empty table gives an empty store.
+    all stored, in the order of their texts. An empty table gives an empty store, and other columns
+    are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

@@ -44,6 +44,8 @@ def top_inner_products(
     candidate, and ties go to the smaller id. A shorter vector counts as padded with zeros. A row
     takes no part if its id, its vector or a component is null. Of rows that share an id, the
     smallest vector counts. A score beyond 64 bits is reported as the nearest one that fits.
+    With fewer than `k` candidates all are given, and with an empty table none. Other columns are
+    ignored.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     blocks = max(1, math.ceil(queries.count() / queries_per_block))
@@ -75,7 +77,7 @@ def top_inner_products(
     # A tile is small but costly, so the number of tasks is not left to its size.
     tasks = min(shards * blocks, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     found = tiles.repartition(tasks, "tile").groupBy("tile")
-    found = found.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, magnitude double")
+    found = found.applyInArrow(search, "query_id long, vec_id long, score long, magnitude double")
     order = [F.desc("score"), F.desc("magnitude"), "vec_id"]
     best = top_per_group(found.where("query_id != vec_id"), ["query_id"], order, k)
     return best.select("query_id", "rank", "vec_id", "score")

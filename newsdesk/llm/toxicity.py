@@ -100,7 +100,8 @@ def fit_toxicity_model(
 
     Other and null labels, null ids and labels of absent documents are ignored, and an id counts
     once per label. Without examples of both kinds, every text gets the share of toxic examples,
-    smoothed towards clean. The model does not depend on partitioning.
+    smoothed towards clean; that includes empty tables. Other columns are ignored, and the model
+    does not depend on partitioning.
     """
     marked = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS label").where("label IN (0, 1)")
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -126,7 +127,11 @@ def fit_toxicity_model(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep, with all columns, the rows that score under `threshold`; repeats share one fate."""
+    """Keep the rows that score under `threshold`, with all columns, whatever they are called.
+
+    A score equal to the threshold is toxic. Only the text counts, however long it is, so repeated
+    rows share one fate and a null id does not matter. An empty table stays empty.
+    """
     return docs.where(model.score("text") < threshold)
 
 

@@ -36,9 +36,11 @@ def judge_urls(
     A rule without a host is ignored, and a null path is empty.
 
     If no rule fits, as for a null or schemeless URL, `rule` is null and the verdict is `default`.
-    Every row gives one row, also a repeated one. `pages` is read twice and must not change between.
-    Tasks receive the filters of about `rules_per_pass` rules at most, some six bytes for each; a
-    longer list is applied in several passes.
+    A URL may have any length. Every row gives one row, also a repeated one or one whose id is null,
+    so an empty table gives none. Other columns are ignored.
+
+    `pages` is read twice and must not change in between. Tasks receive the filters of about
+    `rules_per_pass` rules at most, some six bytes for each; a longer list takes several passes.
     """
     rules = _keyed(rules)
     judged = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))

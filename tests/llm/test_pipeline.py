@@ -54,3 +54,11 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_batch_size_that_the_session_has_chosen_is_respected(spark):
+    unset, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(corpus_pipeline.BATCH_SETTING, "32m")
+    for session, expected in (unset, corpus_pipeline.BATCH_SIZE), (chosen, "32m"):
+        corpus_pipeline.use_small_batches(session)
+        assert session.conf.get(corpus_pipeline.BATCH_SETTING) == expected

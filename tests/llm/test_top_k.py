@@ -55,7 +55,7 @@ def test_fewer_candidates_than_asked_for(spark):
 
 def test_scores_beyond_64_bits_keep_their_order(spark):
     vectors = frame(spark, [(1, [2**40]), (2, [2**41]), (3, [2**42]), (4, [-(2**63)])], VECTORS)
-    found = rows_of(top_inner_products(vectors.where("vec_id = 1"), vectors, 3), "rank", "vec_id", "score")
+    found = rows_of(top_inner_products(vectors.where("vec_id = 1"), vectors, 3).drop("query_id"))
     assert found == [(1, 3, 2**63 - 1), (2, 2, 2**63 - 1), (3, 4, -(2**63))]
 
 
