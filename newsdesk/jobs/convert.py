@@ -73,7 +73,8 @@ def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
     spark, run = payloads.sparkSession, None
     with scratch_scope(spark):
         rows, tally = _parse_once(payloads)
-        if tally["succeeded"] or tally["failed"]:
+        succeeded, failed = tally["succeeded"], tally["failed"]
+        if succeeded or failed:
             counts = replace_feed_periods(_articles(rows, tally["put_off"]), monthly_dir)
             verdicts = with_status(rows.where("reason IS NOT NULL OR pos = 0")).select(
                 *schema.FEED_PERIOD, *conversion_log.VERSION, "status", "reason"
@@ -81,13 +82,13 @@ def convert_payloads(payloads: DataFrame, monthly_dir: str) -> Outcomes:
             report = verdicts.join(counts, schema.FEED_PERIOD, "left").withColumn(
                 "rows_written", F.expr("if(reason IS NULL, count, 0)")
             )
-            run = conversion_log.record_conversions(report, monthly_dir)
-            log.info("Converted %d files; %d failed", tally["succeeded"], tally["failed"])
+            run = conversion_log.record_conversions(report, succeeded, failed, monthly_dir)
+            log.info("Converted %d files; %d failed", succeeded, failed)
         else:
             log.warning("Found no monthly file to convert")
     logged = conversion_log.read_conversions(spark, monthly_dir).where(F.col("run") == run)
     outcomes = logged.select(*schema.FEED_PERIOD, "status", "reason", "rows_written")
-    return Outcomes(outcomes, tally["succeeded"], tally["failed"])
+    return Outcomes(outcomes, succeeded, failed)
 
 
 def _parse_once(payloads: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -7,7 +7,7 @@ and the next run lands them again under the same keys.
 import datetime
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdesk import schema
@@ -80,13 +80,11 @@ def refresh_open_months(
     the failure is recorded, the earlier payload stays and the month remains open. Impossible
     months are ignored, as are deliveries from `run_time` on.
     """
-    landed = landed_months(read_ledger(deliveries.sparkSession, ledger_dir))
-    held = landed.selectExpr(*schema.FEED_PERIOD, "delivery_id AS held", "closed")
     candidates = (
         months.where(F.isnotnull(period_start("period")))
-        .join(held, schema.FEED_PERIOD, "left")
+        .join(_held(deliveries.sparkSession, ledger_dir), schema.FEED_PERIOD, "left")
         .join(latest_answers(fetched_before(deliveries, run_time)), schema.FEED_PERIOD, "left")
-        .where("closed IS NULL OR NOT (closed OR delivery_id IS NULL OR delivery_id <=> held)")
+        .where("held IS NULL OR NOT closed AND struct(fetched_at, delivery_id) > held")
     )
     outcomes = land_latest_valid(deliveries, candidates, raw_dir)
     return _record(outcomes, outcomes.rows, ledger_dir)
@@ -99,13 +97,11 @@ def ingest_changes(
 
     Bad answers for a month that has a payload are reported, but the month stays recorded as done.
     """
-    age = F.struct("fetched_at", "delivery_id")
-    landed = landed_months(read_ledger(deliveries.sparkSession, ledger_dir))
-    held = landed.select(*schema.FEED_PERIOD, age.alias("held"))
+    held = _held(deliveries.sparkSession, ledger_dir)
     candidates = (
         months.join(held, schema.FEED_PERIOD, "left")
         .join(answers(deliveries), schema.FEED_PERIOD, "left")
-        .where(F.isnull("held") | (age > F.col("held")))
+        .where("held IS NULL OR struct(fetched_at, delivery_id) > held")
     )
     outcomes = land_latest_valid(deliveries, candidates, raw_dir)
     news = outcomes.rows.join(held, schema.FEED_PERIOD, "left")
@@ -183,6 +179,12 @@ def merge_ingest_log(ingest_log: DataFrame, ledger_dir: str) -> None:
     upsert_ledger(new, ledger_dir)
 
 
+def _held(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return landed_months(read_ledger(spark, ledger_dir)).select(
+        *schema.FEED_PERIOD, F.struct("fetched_at", "delivery_id").alias("held"), "closed"
+    )
+
+
 def _record(outcomes: Outcomes, entries: DataFrame, ledger_dir: str) -> Outcomes:
     run = upsert_ledger(entries, ledger_dir)
     log.info("Ingest run %d: %d months landed, %d failed", run, outcomes.succeeded, outcomes.failed)

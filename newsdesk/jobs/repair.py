@@ -37,8 +37,13 @@ def repair_raw_zone(deliveries: DataFrame, raw_dir: str, ledger_dir: str) -> Dat
     broken = months.where("coalesce(doc_count, 0) = 0").select(*schema.FEED_PERIOD, "recorded")
     candidates = broken.drop("recorded").join(answers(deliveries), schema.FEED_PERIOD, "left")
     landed = land_latest_valid(deliveries, candidates, raw_dir)
-    action = F.when(F.col("status") == schema.SUCCESS, "restored").otherwise("requeued")
-    mended = landed.rows.join(broken, schema.FEED_PERIOD).withColumn("action", action)
+    is_lost = F.col("status") == schema.FAILED
+    mended = landed.rows.join(broken, schema.FEED_PERIOD).withColumns(
+        {
+            "action": F.when(is_lost, "requeued").otherwise("restored"),
+            "reason": F.when(is_lost, schema.PAYLOAD_LOST),
+        }
+    )
 
     outcomes = sound.unionByName(mended, allowMissingColumns=True)
     upsert_ledger(outcomes.where("action = 'restored' OR NOT status <=> recorded"), ledger_dir)

@@ -52,12 +52,18 @@ def ledger_state(entries: DataFrame) -> DataFrame:
 def landed_months(entries: DataFrame) -> DataFrame:
     """Give the `run`, `fetched_at` and `delivery_id` of each month's last success, and `first_run`.
 
-    A month is `closed` unless its payload is known to have been fetched before it had ended.
+    A month is `closed` unless its payload is known to have been fetched before it had ended. One
+    whose payload has since been lost is left out.
     """
-    successes = entries.where(F.col("status") == schema.SUCCESS).groupBy(schema.FEED_PERIOD)
-    last = F.max(F.struct(F.isnotnull("fetched_at"), "run", "fetched_at", "delivery_id"))
+    succeeded, run = F.col("status") == schema.SUCCESS, F.col("run")
+    version = F.struct(F.isnotnull("fetched_at"), "run", "fetched_at", "delivery_id")
+    months = entries.groupBy(schema.FEED_PERIOD).agg(
+        F.max(F.when(succeeded, version)).alias("last"),
+        F.min(F.when(succeeded, run)).alias("first_run"),
+        F.max(F.when(F.col("reason") == schema.PAYLOAD_LOST, run).otherwise(0)).alias("lost_in"),
+    )
     is_open = utc_date("last.fetched_at") < F.add_months(period_start("period"), 1)
-    return successes.agg(last.alias("last"), F.min("run").alias("first_run")).select(
+    return months.where("last.run > lost_in").select(
         *schema.FEED_PERIOD,
         "first_run",
         "last.run",

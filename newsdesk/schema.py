@@ -22,6 +22,8 @@ def _struct(**types: DataType) -> StructType:
 
 SUCCESS = "success"
 FAILED = "failed"
+# The one reason for a failure that also takes back the month's earlier successes.
+PAYLOAD_LOST = "payload_lost"
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk import schema
-from newsdesk.operators.periods import outcome_counts
 from newsdesk.sources.tables import with_schema
 from newsdesk.sources.versioned import VersionedTable
 
@@ -19,10 +18,11 @@ def _table(spark: SparkSession, monthly_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{monthly_dir}/_conversions", schema=schema.CONVERSION_ENTRY)
 
 
-def record_conversions(outcomes: DataFrame, monthly_dir: str) -> int:
+def record_conversions(outcomes: DataFrame, succeeded: int, failed: int, monthly_dir: str) -> int:
     """Add a run's outcomes and totals, all at once or not at all, and give the run's number."""
     table = _table(outcomes.sparkSession, monthly_dir)
-    entries = outcomes.unionByName(outcome_counts(outcomes), allowMissingColumns=True)
+    totals = table.spark.sql(f"SELECT {succeeded} AS succeeded, {failed} AS failed")
+    entries = outcomes.unionByName(totals, allowMissingColumns=True)
     run = table.version() + 1
     table.upsert(with_schema(entries.withColumn("run", F.lit(run)), schema.CONVERSION_ENTRY))
     return run

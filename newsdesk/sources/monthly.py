@@ -74,24 +74,26 @@ def replace_feed_periods(articles: DataFrame, root: str) -> DataFrame:
     """
     spark = articles.sparkSession
     rows = articles.select(*schema.CONVERTED_ARTICLE.names, _bucket().alias("bucket"))
-    converted = materialize(rows.select("feed_id", *_BUCKET_FOLDERS).distinct())
-
-    def stored_beside(months: DataFrame) -> DataFrame:
-        declared = StructType(list(schema.CONVERTED_ARTICLE)).add("bucket", "long")
-        return keep_partitions_of(scan_periods(spark, root, declared), months, _BUCKET_FOLDERS)
-
-    if has_periods(spark, root):
-        held = stored_beside(converted).select(converted.columns).distinct()
-        outdated = materialize(converted.intersect(held))
-        if not outdated.isEmpty():
-            others = stored_beside(outdated).join(outdated, schema.FEED_PERIOD, "anti")
-            rewritten = keep_partitions_of(rows, outdated, _BUCKET_FOLDERS).unionByName(others)
-            _write(rewritten, root, _BUCKET_FOLDERS, "overwrite", _REPLACE_FOLDERS)
-            rows = rows.join(outdated, _BUCKET_FOLDERS, "anti")
     # Under the default attempt id, Hadoop would also commit what a killed job left half done.
     attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    if not has_periods(spark, root):
+        _write(rows, root, _BUCKET_FOLDERS, "append", attempt)
+        return scan_converted(spark, root).groupBy(schema.FEED_PERIOD).count()
+
+    def touched_buckets() -> DataFrame:
+        declared = StructType(list(schema.CONVERTED_ARTICLE)).add("bucket", "long")
+        return keep_partitions_of(scan_periods(spark, root, declared), converted, _BUCKET_FOLDERS)
+
+    converted = materialize(rows.select("feed_id", *_BUCKET_FOLDERS).distinct())
+    stored = touched_buckets()
+    outdated = materialize(converted.intersect(stored.select(converted.columns).distinct()))
+    if not outdated.isEmpty():
+        merged = stored.join(outdated, schema.FEED_PERIOD, "anti").unionByName(rows)
+        rewritten = keep_partitions_of(merged, outdated, _BUCKET_FOLDERS)
+        _write(rewritten, root, _BUCKET_FOLDERS, "overwrite", _REPLACE_FOLDERS)
+        rows = rows.join(outdated, _BUCKET_FOLDERS, "anti")
     _write(rows, root, _BUCKET_FOLDERS, "append", attempt)
-    return stored_beside(converted).groupBy(schema.FEED_PERIOD).count()
+    return touched_buckets().groupBy(schema.FEED_PERIOD).count()
 
 
 def _bucket() -> Column:

@@ -170,3 +170,15 @@ def test_repair_mends_what_it_can_and_a_second_one_changes_nothing(spark, archiv
     assert [status for _, status in state] == ["success", "success", "success", "failed"]
     assert rows_of(read_raw(spark, archive.raw_dir), "body") == [(FIRST,), (FIRST,), (SECOND,)]
     assert repair() == (["kept"] * 3, *stored)
+
+
+@pytest.mark.parametrize(
+    "ingest_next", [ingest.ingest_months, ingest.refresh_open_months, ingest.ingest_changes]
+)
+def test_every_kind_of_ingest_retries_a_requeued_month(spark, archive, ingest_next):
+    manifests = frame(spark, [(1, '{"completed": {"2022-01": "success"}}')], schema.MANIFEST)
+    import_manifests(manifests, archive.ledger_dir)
+    deliveries = frame(spark, DELIVERIES[:1], schema.DELIVERY)
+    repair_raw_zone(deliveries.limit(0), archive.raw_dir, archive.ledger_dir)
+    months = ingest.delivered_months(deliveries)
+    assert ingest_next(deliveries, months, archive.raw_dir, archive.ledger_dir).succeeded == 1
