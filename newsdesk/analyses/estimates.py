@@ -74,9 +74,10 @@ def approx_frequent_words(
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / max_error)
     candidates = min(math.ceil(1 / (min_share - 2 * max_error)), counters)
     words = explode_words(articles.select("headline_main"), stop_words=stop_words)
-    lots = words.groupBy((F.spark_partition_id() % SKETCH_LOTS).alias("lot")).agg(
-        F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n")
-    )
+    tally = F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("n")
+    lots = words.groupBy((F.spark_partition_id() % SKETCH_LOTS).alias("lot")).agg(*tally)
+    # Spark fails in a merging task that gets no sketch, so there is one task and an empty sketch.
+    lots = lots.drop("lot").union(words.limit(0).agg(*tally)).repartition(1)
     merged = f"approx_top_k_combine(sketch, {counters})"
     summary = lots.selectExpr(
         f"approx_top_k_estimate({merged}, {candidates}) AS leading", "sum(n) AS total"

@@ -71,6 +71,11 @@ def test_copies_are_reduced_before_their_only_shuffle(large_scale, tiny_dir, nam
     assert plan.count("Exchange") == 1 and "partial_" in plan and "Window" not in plan
 
 
+def test_word_sketches_merge_although_most_tasks_have_none(spark, large_scale, tiny_dir):
+    query = QUERIES["approx_frequent_words"]
+    assert rows_of(query(large_scale, tiny_dir)) == rows_of(query(spark, tiny_dir)) != []
+
+
 def test_a_hot_key_gets_its_statistics_in_many_tasks(large_scale):
     rows = large_scale.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     sized = with_group_stats(rows, "key", spread_by="id", size=(F.sum, F.lit(1)))
