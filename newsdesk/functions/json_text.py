@@ -115,7 +115,8 @@ def payload_documents(body: ColumnOrName) -> Column:
     # parsed again with such strings defaced.
     verified = F.zip_with(documents, _response(_deface_lookalikes(body))["docs"], if_object)
     plain = F.transform(documents, lambda text: if_object(text, text))
-    return F.when(F.regexp_like(body, F.lit(_LOOKALIKE)), verified).otherwise(plain)
+    is_suspect = F.contains(body, F.lit('"{')) | F.contains(body, F.lit('"\\u007'))
+    return F.when(is_suspect, verified).otherwise(plain)
 
 
 def payload_doc_count(body: ColumnOrName) -> Column:
