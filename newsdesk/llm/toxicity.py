@@ -41,7 +41,7 @@ class Training:
     smoothing: float = 16.0
     examples_per_shard: int = 1_000
     epochs: int = 2
-    passes_per_epoch: int = 4
+    passes_per_epoch: int = 16
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
@@ -84,10 +84,10 @@ class Ftrl:
         inertia = (rates.beta + np.sqrt(self.n[at])) / rates.alpha + rates.l2 * regular
         return -np.sign(z) * excess / inertia
 
-    def learn(self, at: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(self, at: np.ndarray, values: np.ndarray, label: int, importance: float = 1) -> None:
         """Take one step for an example with these `values` at distinct coordinates."""
         weights, n = self.weights(at), self.n[at]
-        gradient = (_sigmoid(weights @ values) - label) * values
+        gradient = importance * (_sigmoid(weights @ values) - label) * values
         slowdown = (np.sqrt(n + gradient**2) - np.sqrt(n)) / self.rates.alpha
         self.z[at] += gradient - slowdown * weights
         self.n[at] += gradient**2
@@ -112,18 +112,16 @@ def fit_toxicity_model(
 
     chosen = sample_ids(marked, counts, training.max_per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    most = sum(min(count, training.max_per_label) for count in counts.values())
-    shards = math.ceil(most / training.examples_per_shard)
+    labelled = np.array([counts[0], counts[1]])
+    sampled = np.minimum(labelled, training.max_per_label)
+    shards = math.ceil(sampled.sum() / training.examples_per_shard)
     sample = sample.repartition(shards, "doc_id").groupBy("doc_id", "label")
     with cached(sample.agg(or_empty(F.max("text")).alias("text"))) as sample:
-        sizes = label_counts(sample)
         features, values = _admit_features(sample, training)
-        start = math.log((sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 1))
         with cached(_examples(sample, features, shards)) as examples:
-            weights = _fit(examples, values, start, training)
+            weights = _fit(examples, values, prior, labelled / sampled, training)
     active = np.flatnonzero(weights[:-1])
-    # The sample may hold a greater share of toxic texts than the labels do.
-    return ToxicityModel(features[active], (weights * values)[active], weights[-1] + prior - start)
+    return ToxicityModel(features[active], (weights * values)[active], weights[-1])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -180,8 +178,14 @@ def _examples(sample: DataFrame, features: np.ndarray, shards: int) -> DataFrame
     return sample.select(shard, "doc_id", "label", at)
 
 
-def _fit(examples: DataFrame, values: np.ndarray, bias: float, training: Training) -> np.ndarray:
-    """Give all weights. Each epoch, shards learn from one state and their changes are averaged."""
+def _fit(
+    examples: DataFrame, values: np.ndarray, bias: float, thinning: np.ndarray, training: Training
+) -> np.ndarray:
+    """Give all weights. Each epoch, shards learn from one state and their changes are averaged.
+
+    An example of a label that sampling thinned out more counts for correspondingly more.
+    """
+    importance = thinning / thinning.min()
     state = Ftrl(np.zeros(len(values)), np.zeros(len(values)), training)
     state.z[-1] = -bias * training.beta / training.alpha
 
@@ -190,8 +194,8 @@ def _fit(examples: DataFrame, values: np.ndarray, bias: float, training: Trainin
         own, chance = Ftrl(state.z.copy(), state.n.copy(), training), np.random.default_rng(0)
         for _ in range(training.passes_per_epoch):
             for row in chance.permutation(len(rows)):
-                at = np.array([*rows[row]["at"], len(values) - 1])
-                own.learn(at, values[at], rows[row]["label"])
+                at, label = np.array([*rows[row]["at"], len(values) - 1]), rows[row]["label"]
+                own.learn(at, values[at], label, importance[label])
         at = np.flatnonzero(own.n != state.n)
         return pa.table({"at": at, "z": (own.z - state.z)[at], "n": (own.n - state.n)[at]})
 
