@@ -1,5 +1,7 @@
 """The wording of common licences, their standard notices, and short statements that name them."""
 
+from pathlib import Path
+
 # The customary names of licences, by SPDX identifier.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -7,9 +9,11 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Unlicense": ["the Unlicense"],
@@ -85,13 +89,25 @@ _MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozill
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
-_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+_GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the
 terms of the GNU {kind} Public License as published by the Free Software Foundation, either version
-{version} of the License, or (at your option) any later version. This program is distributed in the
+{version} of the License, or (at your option) any later version. This {work} is distributed in the
 hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more
 details."""
 
+_GNU_DOCUMENT_NOTICE = """Permission is granted to copy, distribute and/or modify this document
+under the terms of the GNU Free Documentation License, Version {version} or any later version
+published by the Free Software Foundation"""
+
+_OLD_MOZILLA_NOTICE = """The contents of this file are subject to the Mozilla Public License Version
+1.1 (the "License"); you may not use this file except in compliance with the License. You may obtain
+a copy of the License at http://www.mozilla.org/MPL/"""
+
+_ARTISTIC_PREAMBLE = """The intent of this document is to state the conditions under which a Package
+may be copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package"""
+
 # Pairs of a licence's identifier and one wording by which it can be recognised.
 TEMPLATES = (
     ("MIT", _MIT),
@@ -100,10 +116,20 @@ TEMPLATES = (
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("Apache-2.0", _APACHE_NOTICE),
     ("MPL-2.0", _MOZILLA_NOTICE),
-    ("GPL-2.0", _GNU_NOTICE.format(kind="General", version=2)),
-    ("GPL-3.0", _GNU_NOTICE.format(kind="General", version=3)),
-    ("LGPL-3.0", _GNU_NOTICE.format(kind="Lesser General", version=3)),
-    ("AGPL-3.0", _GNU_NOTICE.format(kind="Affero General", version=3)),
+    ("MPL-1.1", _OLD_MOZILLA_NOTICE),
+    ("GPL-1.0", _GNU_NOTICE.format(work="program", kind="General", version="1")),
+    ("GPL-2.0", _GNU_NOTICE.format(work="program", kind="General", version="2")),
+    ("GPL-3.0", _GNU_NOTICE.format(work="program", kind="General", version="3")),
+    ("LGPL-2.0", _GNU_NOTICE.format(work="library", kind="Library General", version="2")),
+    ("LGPL-2.1", _GNU_NOTICE.format(work="library", kind="Lesser General", version="2.1")),
+    ("LGPL-3.0", _GNU_NOTICE.format(work="library", kind="Lesser General", version="3")),
+    ("LGPL-2.1", _GNU_NOTICE.format(work="program", kind="Lesser General", version="2.1")),
+    ("LGPL-3.0", _GNU_NOTICE.format(work="program", kind="Lesser General", version="3")),
+    ("AGPL-3.0", _GNU_NOTICE.format(work="program", kind="Affero General", version="3")),
+    ("GFDL-1.2", _GNU_DOCUMENT_NOTICE.format(version="1.2")),
+    ("GFDL-1.3", _GNU_DOCUMENT_NOTICE.format(version="1.3")),
+    ("Artistic-1.0", _ARTISTIC_PREAMBLE),
+    ("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
@@ -114,3 +140,9 @@ TEMPLATES = (
         for opening in _OPENINGS
     ),
 )
+
+
+def read_templates(folder: str) -> list[tuple[str, str]]:
+    """Read further wordings, such as whole licences, from local files named `<licence>[.txt]`."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    return [(path.name.removesuffix(".txt"), path.read_text("utf-8", "replace")) for path in files]

@@ -2,11 +2,11 @@
 
 For bigram sets A and B, Dice is 2|A & B| / (|A| + |B|). It can reach a threshold t only if the
 smaller set has at least t / (2 - t) times the size of the larger, which rules out most templates
-before any comparison.
+before any comparison. Ordinary prose keeps no candidate, and so is never searched for passages.
 """
 
 import math
-from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -17,19 +17,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.llm.batches import text_function
+from newsdesk.llm.batches import places_in_runs, text_function
 from newsdesk.llm.licence_templates import TEMPLATES
 from newsdesk.llm.words import HashIndex, hashed_grams, hashed_words
 
 MAX_TEMPLATE_CHARACTERS = 20_000_000
 
 _BIGRAM = (0, 1)
+# Two small numbers a and b are sorted and counted as the one number a * _PAIR + b.
+_PAIR = 1 << 32
 _MATCHES = "array<struct<licence: string, score: double, first_line: int, last_line: int>>"
 _MATCH = pa.struct(
     {"licence": pa.string(), "score": pa.float64(), "first_line": "int32", "last_line": "int32"}
 )
 
 
+class _Template(NamedTuple):
+    licence: str
+    bigrams: frozenset[int]
+    stock_phrases: frozenset[int]
+    fewest_shared: int
+    most_foreign: int
+    longest_passage: int
+
+
 class _Match(NamedTuple):
     shared: int
     score: float
@@ -64,12 +75,15 @@ def licence_matches(
     reported with its `licence`, `first_line` and `last_line`, counted from 1. The strongest match,
     by shared bigrams times score, comes first and displaces those it overlaps. Ties go to the
     earlier passage, then to the licence whose name sorts first.
+
+    Stock phrases that most of the licences use, like "distributed under the", name none of them,
+    so a passage must also share some of the rest of its template.
     """
     return text_function(TemplateSet(templates, threshold).scan, _MATCHES)(text)
 
 
 class TemplateSet:
-    """Pairs of a licence and its wording, as bigram sets in order of size."""
+    """Pairs of a licence and its wording, as bigram sets in order of size, indexed by bigram."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float) -> None:
         templates = list(templates)
@@ -78,28 +92,32 @@ class TemplateSet:
         if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError("the templates are too long to send with every task; scan in lots")
         self.threshold = threshold
-        self.ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
-
-        wordings = pa.array([wording for _, wording in templates], pa.string())
-        bigrams, owners = hashed_grams(*hashed_words(wordings), _BIGRAM)
-        parts = np.split(bigrams, np.searchsorted(owners, np.arange(1, len(templates))))
-        sets = [(name, frozenset(part.tolist())) for (name, _), part in zip(templates, parts)]
-        self.templates = sorted(filter(lambda t: t[1], sets), key=lambda t: len(t[1]))
-        self.sizes = [len(template) for _, template in self.templates]
-        self.longest_passage = math.ceil(max(map(len, parts)) / self.ratio)
-        self.most_foreign = math.floor(max(self.sizes, default=0) * (1 / self.ratio - 1))
-
-        # The fewest bigrams that a text must share with some template that has a given bigram.
-        needed = {}
-        for _, template in reversed(self.templates):
-            needed |= dict.fromkeys(template, math.ceil(len(template) * self.ratio))
-        self.vocabulary = HashIndex(np.unique(bigrams))
-        self.needed = np.array([needed[key] for key in self.vocabulary.keys.tolist()], np.int64)
-
-    def candidates(self, size: int) -> list[tuple[str, frozenset[int]]]:
-        """Give the templates that a passage of `size` distinct bigrams could match."""
-        smallest, largest = math.ceil(size * self.ratio), math.floor(size / self.ratio)
-        return self.templates[bisect_left(self.sizes, smallest) : bisect_right(self.sizes, largest)]
+        ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
+        self.templates = sorted(_prepared(templates, ratio), key=lambda t: len(t.bigrams))
+        self.fewest_shared = np.array([t.fewest_shared for t in self.templates], np.int64)
+
+        bigrams = np.array([b for t in self.templates for b in t.bigrams], np.uint64)
+        numbers, _ = places_in_runs(np.array([len(t.bigrams) for t in self.templates], np.int64))
+        keys, entries = np.unique(bigrams, return_inverse=True)
+        self.vocabulary = HashIndex(keys)
+        self.postings = np.sort(entries * _PAIR + numbers)
+
+    def candidates(self, bigrams: np.ndarray, owners: np.ndarray) -> dict[int, list[_Template]]:
+        """Give the templates that some passage of each text could match, if there are any."""
+        hits, entries = self.vocabulary.find(bigrams)
+        texts, entries = np.divmod(np.unique(owners[hits] * _PAIR + entries), _PAIR)
+        # A bigram's templates are listed by size, so those too large for a text are never read.
+        small_enough = np.searchsorted(self.fewest_shared, np.bincount(texts), "right")[texts]
+        first = np.searchsorted(self.postings, entries * _PAIR)
+        last = np.searchsorted(self.postings, entries * _PAIR + small_enough)
+        runs, places = places_in_runs(last - first)
+        numbers = self.postings[first[runs] + places] % _PAIR
+        pairs, shared = np.unique(texts[runs] * _PAIR + numbers, return_counts=True)
+
+        found = defaultdict(list)
+        for pair in pairs[shared >= self.fewest_shared[pairs % _PAIR]].tolist():
+            found[pair // _PAIR].append(self.templates[pair % _PAIR])
+        return found
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """Give the matches of each text."""
@@ -108,50 +126,80 @@ class TemplateSet:
         text_of = pc.list_parent_indices(lines).to_numpy()[line_of]
         bigrams, owners = hashed_grams(words, text_of, _BIGRAM)
         first_word = np.flatnonzero(text_of[:-1] == text_of[1:])
-        hits, entries = self.vocabulary.find(bigrams)
-        hit_owners = owners[hits]
-        enough = self.needed[entries] <= np.bincount(hit_owners)[hit_owners]
 
         results = [[] for _ in range(len(texts))]
-        for text in np.unique(hit_owners[enough]):
-            own = hits[slice(*np.searchsorted(hit_owners, [text, text + 1]))]
-            # A stretch of known bigrams also ends with its line, so that notices can be neighbours.
-            place = line_of[first_word[own]] + line_of[first_word[own] + 1]
-            breaks = np.flatnonzero((np.diff(own) > 1) | (np.diff(place) > 0))
-            starts, ends = own[[0, *(breaks + 1)]] - own[0], own[[*breaks, -1]] + 1 - own[0]
-            stretches = list(zip(starts.tolist(), ends.tolist()))
-            passages = self._passages(bigrams[own[0] : own[-1] + 1].tolist(), stretches)
-            for match in _without_overlaps(passages):
-                span = first_word[[own[0] + match.start, own[0] + match.end - 1]] + [0, 1]
+        for text, templates in self.candidates(bigrams, owners).items():
+            start, end = np.searchsorted(owners, [text, text + 1])
+            for match in _without_overlaps(self._matches(bigrams[start:end], templates)):
+                span = first_word[[start + match.start, start + match.end - 1]] + [0, 1]
                 first, last = line_of[span] - lines.offsets[text].as_py() + 1
                 results[text].append((match.licence, match.score, first, last))
         return pa.array(results, pa.list_(_MATCH))
 
-    def _passages(self, bigrams: list[int], stretches: list[tuple[int, int]]) -> Iterator[_Match]:
-        """Compare every passage from the start of a stretch of known bigrams to the end of one."""
-        foreign_per_known = float(1 / self.ratio - 1) + 1e-9
-        for first, (origin, _) in enumerate(stretches):
-            known, foreign, reached = set(), set(), origin
-            for last in range(first, len(stretches)):
-                start, end = stretches[last]
-                if end - origin > self.longest_passage:
-                    break
-                foreign.update(bigrams[reached:start])
-                if len(foreign) > self.most_foreign:
-                    break
-                before, reached = len(known), end
-                known.update(bigrams[start:end])
-                if len(known) > before and len(foreign) <= foreign_per_known * len(known):
-                    size = len(known) + len(foreign)
-                    for licence, template in self.candidates(size):
-                        shared = len(known & template)
-                        if (score := 2 * shared / (size + len(template))) >= self.threshold:
-                            yield _Match(shared, score, licence, origin, end)
+    def _matches(self, bigrams: np.ndarray, templates: list[_Template]) -> Iterator[_Match]:
+        known, text = self.vocabulary.find(bigrams)[0].tolist(), bigrams.tolist()
+        for template in templates:
+            stretches = _stretches(place for place in known if text[place] in template.bigrams)
+            for first in range(len(stretches)):
+                yield from self._passages(text, template, stretches, first)
+
+    def _passages(
+        self, text: list[int], template: _Template, stretches: list[list[int]], first: int
+    ) -> Iterator[_Match]:
+        """Grow a passage from a stretch of a template's bigrams while its size allows a match."""
+        origin = reached = stretches[first][0]
+        shared, foreign, limit = set(), set(), origin + template.longest_passage
+        for last in range(first, len(stretches)):
+            start, end = stretches[last]
+            if start >= limit:
+                return
+            foreign.update(text[reached:start])
+            if len(foreign) > template.most_foreign:
+                return
+            before, reached = len(shared), min(end, limit)
+            shared.update(text[start:reached])
+            score = 2 * len(shared) / (len(shared) + len(foreign) + len(template.bigrams))
+            if len(shared) > before and score >= self.threshold and shared - template.stock_phrases:
+                yield _Match(len(shared), score, template.licence, origin, reached)
+
+
+def _prepared(templates: list[tuple[str, str]], ratio: Fraction) -> Iterator[_Template]:
+    """Work out the bigrams and size bounds of every wording that has at least two words."""
+    wordings = pa.array([wording for _, wording in templates], pa.string())
+    hashes, owners = hashed_grams(*hashed_words(wordings), _BIGRAM)
+    parts = np.split(hashes, np.searchsorted(owners, np.arange(1, len(templates))))
+    worded = [(name, part.tolist()) for (name, _), part in zip(templates, parts) if len(part)]
+
+    users = Counter(bigram for _, bigram in {(name, b) for name, part in worded for b in part})
+    licences = len({name for name, _ in worded})
+    for name, part in worded:
+        bigrams = frozenset(part)
+        stock = frozenset(bigram for bigram in bigrams if 2 * users[bigram] > licences)
+        yield _Template(
+            name,
+            bigrams,
+            stock_phrases=stock if stock < bigrams else frozenset(),
+            fewest_shared=math.ceil(len(bigrams) * ratio),
+            most_foreign=math.floor(len(bigrams) / ratio) - len(bigrams),
+            longest_passage=math.ceil(len(part) / ratio),
+        )
+
+
+def _stretches(places: Iterable[int]) -> list[list[int]]:
+    """Give the start and end of each run of consecutive places."""
+    stretches = []
+    for place in places:
+        if stretches and stretches[-1][1] == place:
+            stretches[-1][1] += 1
+        else:
+            stretches.append([place, place + 1])
+    return stretches
 
 
 def _without_overlaps(matches: Iterable[_Match]) -> Iterator[_Match]:
-    taken = set()
-    for match in sorted(matches, key=lambda m: (-m.shared * m.score, m.start, m.licence, m.end)):
-        if taken.isdisjoint(range(match.start, match.end)):
-            taken.update(range(match.start, match.end))
+    ranked = sorted(matches, key=lambda m: (-m.shared * m.score, m.start, m.licence, m.end))
+    taken = np.zeros(max((match.end for match in ranked), default=0), bool)
+    for match in ranked:
+        if not taken[match.start : match.end].any():
+            taken[match.start : match.end] = True
             yield match

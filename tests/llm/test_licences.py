@@ -5,8 +5,9 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from newsdesk.llm.licence_templates import TEMPLATES
+from newsdesk.llm.licence_templates import TEMPLATES, read_templates
 from newsdesk.llm.licences import TemplateSet, scan_licences
+from newsdesk.llm.words import hashed_grams, hashed_words
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -26,6 +27,11 @@ def scan(*texts, templates=STANDARD):
     return [[tuple(match.values()) for match in matches] for matches in found]
 
 
+def candidates(text):
+    found = STANDARD.candidates(*hashed_grams(*hashed_words(pa.array([text])), (0, 1)))
+    return [(template.licence, len(template.bigrams)) for template in found[0]]
+
+
 def test_every_template_is_found_as_itself_within_other_text():
     filler = prose(Random(1), 300, "qxz")
     found = scan(*(f"{filler}\n# {text.upper()} {filler}" for _, text in TEMPLATES))
@@ -33,13 +39,15 @@ def test_every_template_is_found_as_itself_within_other_text():
 
 
 def test_size_bounds_rule_out_most_templates_but_none_that_could_match():
-    random, sets = Random(2), [bigrams(text) for _, text in TEMPLATES]
+    random, sets = Random(2), [(licence, bigrams(text)) for licence, text in TEMPLATES]
     for _, text in TEMPLATES * 3:
         words = text.split()
-        passage = bigrams(" ".join(words[random.randrange(len(words) // 3 + 1) :]) + " zz" * 2)
-        reachable = {len(template) for template in sets if dice(passage, template) >= 0.8}
-        assert reachable <= {len(template) for _, template in STANDARD.candidates(len(passage))}
-    assert len(STANDARD.candidates(150)) < len(TEMPLATES) / 10
+        passage = " ".join(words[random.randrange(len(words) // 3 + 1) :]) + " zz" * 2
+        own = bigrams(passage)
+        reachable = {(licence, len(other)) for licence, other in sets if dice(own, other) >= 0.8}
+        assert reachable <= set(candidates(passage))
+    assert len(candidates(TEMPLATES[0][1])) < len(TEMPLATES) / 10
+    assert not candidates("The cat sat under the table, in the shade of the house, free of charge.")
 
 
 @pytest.mark.parametrize("every", [4, 8, 12, 40])
@@ -65,6 +73,39 @@ def test_neighbouring_notices_are_all_reported_and_mere_mentions_are_not():
     ]
 
 
+def test_stock_phrases_alone_name_no_licence():
+    texts = [
+        "Food was distributed under the new scheme.",
+        "This work is licensed under the Zlib License.",
+        "SPDX-License-Identifier: EUPL-1.2",
+    ]
+    assert scan(*texts, "Distributed under the GPLv3") == [[], [], [], [("GPL-3.0", 1, 1, 1)]]
+
+
+@pytest.mark.parametrize(
+    ("kind", "version", "licence"),
+    [("Library", "2", "LGPL-2.0"), ("Lesser", "2.1", "LGPL-2.1"), ("Lesser", "3", "LGPL-3.0")],
+)
+def test_the_versions_of_a_notice_are_told_apart(kind, version, licence):
+    header = f"""/* Frobnicator is free software; you can redistribute it and/or modify it under
+     * the terms of the GNU {kind} General Public License as published by the Free Software
+     * Foundation; either version {version} of the License, or (at your option) any later version.
+     * Frobnicator is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+     * without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    assert [match[0] for match in scan(header)[0]] == [licence]
+
+
+def test_whole_licences_from_a_folder_are_found_in_edited_copies(tmp_path):
+    random = Random(3)
+    terms = {name: [prose(random, 10) for _ in range(600)] for name in ("Long-1.0", "Long-2.0")}
+    for name, lines in terms.items():
+        (tmp_path / f"{name}.txt").write_text("\n".join(lines))
+    edited = "\n".join("zz" if n % 20 == 9 else line for n, line in enumerate(terms["Long-2.0"]))
+    score = dice(bigrams(edited), bigrams(" ".join(terms["Long-2.0"])))
+    templates = TemplateSet([*TEMPLATES, *read_templates(tmp_path)], 0.8)
+    assert scan(f"zzz\n{edited}\nzzz", templates=templates) == [[("Long-2.0", score, 2, 601)]]
+
+
 def test_equal_templates_go_by_name_and_too_short_ones_match_nothing():
     wordings = [("b", "free to share"), ("a", "Free to share!"), ("c", "free"), ("d", "")]
     own = TemplateSet(wordings, 1)
