@@ -1,5 +1,9 @@
 """Ingest and conversion as streams: of deliveries, of raw files and of outcome reports."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,7 +107,7 @@ def start_manifest_state(
     State is kept per month rather than per feed, so a very busy feed is spread over many tasks.
     """
     status = F.col("status")
-    months = ingest_log.dropDuplicates(["entry_id"]).groupBy(schema.FEED_PERIOD)
+    months = _first_arrivals(ingest_log, "entry_id").groupBy(schema.FEED_PERIOD)
     tallies = months.agg(
         F.count_if(status == schema.SUCCESS).alias("successes"),
         F.count_if(status == schema.FAILED).alias("failures"),
@@ -126,6 +130,19 @@ def read_manifest_state(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row of each key, however far apart its repeats arrive.
+
+    A stream's `dropDuplicates` shuffles every row, so a flood of one key is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def _add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(schema.FEED_PERIOD).agg(
         F.sum("received").alias("received"),

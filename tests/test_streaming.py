@@ -18,6 +18,7 @@ from tests.support import (
     article,
     data_files,
     delivery,
+    frame,
     log_entry,
     payload,
     raw_file,
@@ -131,6 +132,20 @@ def test_a_report_repeated_after_a_restart_counts_once(spark, output_dir, feed_w
     assert rows_of(state.drop("last_logged_at")) == [(1, 1, 1, 1, 0)]
 
 
+def test_a_flood_of_one_report_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path):
+    flood = [log_entry(1, "2022-01", "success", "2025-01-10")] * 30_000
+    entries = [*flood, log_entry(2, "2022-02", "failed", "2025-01-11")]
+    inbox, output_dir = str(tmp_path / "flooded"), str(tmp_path / "state")
+    frame(spark, entries, schema.LOG_ENTRY).coalesce(1).write.parquet(inbox)
+    query = ingest.start_manifest_state(read_inbox(spark, inbox, schema.LOG_ENTRY), output_dir)
+    query.awaitTermination()
+
+    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+    assert 0 < sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in steps) < 10
+    state = ingest.read_manifest_state(spark, output_dir)
+    assert rows_of(state.drop("last_logged_at")) == [(1, 1, 1, 1, 1)]
+
+
 def test_each_file_is_converted_once_however_old_it_looks(spark, tmp_path, output_dir):
     def run(files):
         json_dir = write_files(tmp_path / "json", files)
