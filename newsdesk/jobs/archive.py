@@ -4,15 +4,28 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsdesk.jobs.clean import DEFAULT_RULES, CleaningReport, CleaningRules, clean_articles
+from newsdesk import schema
+from newsdesk.jobs.clean import (
+    CLEAN_TABLE,
+    DEFAULT_RULES,
+    REJECTED_SUFFIX,
+    CleaningReport,
+    CleaningRules,
+    clean_articles,
+)
 from newsdesk.jobs.convert import convert_landed
 from newsdesk.jobs.ingest import delivered_months, ingest_changes
-from newsdesk.jobs.load import load_articles
+from newsdesk.jobs.load import ARTICLES_TABLE, load_articles, load_report
 from newsdesk.jobs.outcomes import Outcomes
 from newsdesk.scratch import new_folder
+from newsdesk.sources.conversion_log import last_conversion
+from newsdesk.sources.versioned import VersionedTable
 from newsdesk.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
+BUILT_TABLES = (ARTICLES_TABLE, CLEAN_TABLE, CLEAN_TABLE + REJECTED_SUFFIX)
+
 
 class Archive(NamedTuple):
     """Where the stages keep their data."""
@@ -20,6 +33,7 @@ class Archive(NamedTuple):
     raw_dir: str
     ledger_dir: str
     monthly_dir: str
+    builds_dir: str
     warehouse: Warehouse
 
     @classmethod
@@ -29,7 +43,7 @@ class Archive(NamedTuple):
         """Lay an archive out under one folder."""
         root = root.rstrip("/")
         warehouse = Warehouse(spark, f"{root}/tables", database)
-        return cls(f"{root}/raw", f"{root}/ledger", f"{root}/monthly", warehouse)
+        return cls(f"{root}/raw", f"{root}/ledger", f"{root}/monthly", f"{root}/builds", warehouse)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Archive":
@@ -56,11 +70,38 @@ def update_archive(
     """Ingest, convert, load and clean, ending in the tables `articles` and `articles_clean`.
 
     Without `months`, every month that has a delivery is taken. `ingest` decides which payloads are
-    replaced, and only new and replaced ones are converted. A second run gives the same tables. The
-    warehouse can then list or free the copies that were replaced.
+    replaced, and only new and replaced ones are converted. The tables are left as they are if an
+    earlier update built them from the same conversions by the same rules; otherwise the warehouse
+    can list or free the copies that were replaced.
     """
     months = delivered_months(deliveries) if months is None else months
     ingested = ingest(deliveries, months, archive.raw_dir, archive.ledger_dir)
     converted = convert_landed(deliveries.sparkSession, archive.raw_dir, archive.monthly_dir)
-    loaded = load_articles(archive.monthly_dir, archive.warehouse)
-    return ArchiveRun(ingested, converted, loaded, clean_articles(archive.warehouse, rules=rules))
+    cleaned = _build_tables(archive, rules)
+    loaded = load_report(archive.warehouse.table(ARTICLES_TABLE))
+    return ArchiveRun(ingested, converted, loaded, cleaned)
+
+
+def _build_tables(archive: Archive, rules: CleaningRules) -> CleaningReport:
+    """Load and clean, unless that would only write two more copies of the same articles.
+
+    A build is recorded last, so one that stopped halfway is done again.
+    """
+    warehouse, spark = archive.warehouse, archive.warehouse.spark
+    builds = VersionedTable(spark, archive.builds_dir, schema=schema.BUILD_ENTRY)
+    conversion = last_conversion(spark, archive.monthly_dir)
+
+    def state() -> str:
+        versions = [warehouse.version(name) for name in BUILT_TABLES]
+        return f"conversion {conversion}, tables {versions}, {rules}"
+
+    # Without a conversion log, nothing tells whether the monthly store has changed.
+    if conversion and (earlier := builds.read().where(F.col("state") == state()).first()):
+        for name in BUILT_TABLES:
+            warehouse.publish(name)
+        return CleaningReport.from_json(earlier.report)
+
+    load_articles(archive.monthly_dir, warehouse)
+    report = clean_articles(warehouse, rules=rules)
+    builds.upsert(spark.sql("SELECT ? AS state, ? AS report", [state(), report.to_json()]))
+    return report

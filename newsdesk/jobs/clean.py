@@ -1,5 +1,6 @@
 """Clean the articles table: missing values first, then dates, then copies."""
 
+import json
 import logging
 from dataclasses import dataclass
 from typing import Literal
@@ -18,6 +19,7 @@ from newsdesk.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 CLEAN_TABLE = "articles_clean"
+REJECTED_SUFFIX = "_rejected"
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,16 @@ class CleaningReport:
         """The number of rows that were removed as copies."""
         return self.rows_before - self.rows_after
 
+    def to_json(self) -> str:
+        """Give the whole report as text that `from_json` reads back."""
+        return json.dumps(vars(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "CleaningReport":
+        """Undo `to_json`."""
+        counts = json.loads(text)
+        return cls([nulls.NullDecision(*step) for step in counts.pop("decisions")], **counts)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Give the counts as one row, for monitoring."""
         counts = {name: count for name, count in vars(self).items() if name != "decisions"}
@@ -92,7 +104,7 @@ def clean_articles(
     The target has every column that survives. Rows with unreadable dates go to
     `<target>_rejected`, so that they can be repaired.
     """
-    rejected_table = f"{target}_rejected"
+    rejected_table = target + REJECTED_SUFFIX
     if isinstance(source, str):
         if source.lower() in (target.lower(), rejected_table.lower()):
             raise ValueError(f"cleaning would replace its own source, {source!r}")

@@ -21,7 +21,11 @@ def load_articles(
     Set `drifted` for months that another tool wrote with types of its own choosing.
     """
     scan = scan_drifted_articles if drifted else scan_articles
-    articles = warehouse.rebuild_table(scan(warehouse.spark, monthly_dir), table)
+    return load_report(warehouse.rebuild_table(scan(warehouse.spark, monthly_dir), table))
+
+
+def load_report(articles: DataFrame) -> DataFrame:
+    """Give one row with the number of periods and articles, and statistics on their length."""
     return summary_stats(articles).select(
         articles.agg(F.count_distinct("period")).scalar().alias("periods"),
         "*",

@@ -123,6 +123,9 @@ CONVERSION_ENTRY = _struct(
     failed=_BIGINT,
 )
 
+# What an update built its tables from, and the report of its cleaning as JSON.
+BUILD_ENTRY = _struct(state=_TEXT, report=_TEXT)
+
 LEDGER_ENTRY = _struct(
     feed_id=_BIGINT,
     period=_TEXT,

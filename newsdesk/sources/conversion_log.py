@@ -28,6 +28,11 @@ def record_conversions(outcomes: DataFrame, succeeded: int, failed: int, monthly
     return run
 
 
+def last_conversion(spark: SparkSession, monthly_dir: str) -> int:
+    """Give the number of the last run that had any payload to convert, 0 before the first."""
+    return _table(spark, monthly_dir).version()
+
+
 def read_conversions(spark: SparkSession, monthly_dir: str) -> DataFrame:
     """Read one row for every payload that any run tried."""
     entries = _table(spark, monthly_dir).read()

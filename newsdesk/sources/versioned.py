@@ -73,6 +73,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no table was written at {self.root}")
         return empty_table(self.spark, self.schema)
 
+    def current_folders(self) -> list[str]:
+        """List the folders that reads use; no write ever reuses a name."""
+        return [commit.folder for commit in self._live_commits()]
+
     def superseded_folders(self) -> list[str]:
         """List the folders that still exist although reads no longer use them."""
         present = {f"{self.root}/{name}" for name in filesystem.list_names(self.spark, self.root)}

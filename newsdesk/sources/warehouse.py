@@ -46,14 +46,23 @@ class Warehouse:
         """
         folder = self._storage(name).replace(rows, check)
         self._own_folders[folder] = name
+        self.publish(name)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def version(self, name: str) -> int:
+        """Count the completed rebuilds of a table."""
+        return self._storage(name).version()
+
+    def publish(self, name: str) -> None:
+        """Point a table's name in the catalog at its current copy."""
         if self.database:
+            (folder,) = self._storage(name).current_folders()
             # A view, unlike a table, can change its folder and its columns in a single step.
             location = unquote(filesystem.qualify(self.spark, folder)).replace("`", "``")
             view = f"{self.database}.{name} AS SELECT * FROM parquet.`{location}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view}")
             self.spark.sql(f"ALTER VIEW {view}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replaced_folders(self) -> list[str]:
         """List the folders that hold replaced copies of tables, whichever run wrote them."""

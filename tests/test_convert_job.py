@@ -4,8 +4,9 @@ import pytest
 
 from newsdesk import schema
 from newsdesk.jobs.archive import Archive, update_archive
+from newsdesk.jobs.clean import CleaningRules, clean_articles
 from newsdesk.jobs.convert import convert_archive, convert_landed
-from newsdesk.jobs.ingest import land_raw_files
+from newsdesk.jobs.ingest import delivered_months, ingest_changes, land_raw_files
 from newsdesk.jobs.load import load_articles
 from newsdesk.operators.payloads import DOCUMENTS_PER_CHUNK
 from newsdesk.sources.conversion_log import conversion_failures, conversion_runs
@@ -122,9 +123,35 @@ def test_updates_convert_only_what_is_new_and_then_change_nothing(spark, archive
     def tables():
         return [rows_of(archive.warehouse.table(name)) for name in ("articles", "articles_clean")]
 
+    files = data_files(archive.warehouse.root)
+    spark.sql("DROP VIEW newsdesk.articles_clean")
     before, third = tables(), update_archive(archive, deliveries)
     assert (third.ingested.succeeded, third.converted.succeeded) == (0, 0)
     assert third.cleaned == second.cleaned and tables() == before
+    assert rows_of(third.loaded) == rows_of(second.loaded)
+    assert data_files(archive.warehouse.root) == files
+    assert spark.table("newsdesk.articles_clean").count() == third.cleaned.rows_after
+
+
+def test_an_update_without_new_payloads_still_rebuilds_outdated_tables(spark, archive):
+    document = {"_id": "twice", "pub_date": "2022-01-05"}
+    deliveries = frame(spark, [delivery(1, "2022-01", payload(*[document] * 2))], schema.DELIVERY)
+    keep, purge = CleaningRules(None), CleaningRules(None, "purge")
+
+    def cleaned_by(rules):
+        update_archive(archive, deliveries, rules=rules)
+        return rows_of(archive.warehouse.table("articles_clean"), "id")
+
+    assert cleaned_by(purge) == []
+    assert cleaned_by(keep) == [("twice",)]
+    clean_articles(archive.warehouse, rules=purge)
+    assert cleaned_by(keep) == [("twice",)]
+
+    body = payload(document | {"_id": "x"})
+    later = frame(spark, [delivery(2, "2022-02", body)], schema.DELIVERY)
+    ingest_changes(later, delivered_months(later), archive.raw_dir, archive.ledger_dir)
+    convert_landed(spark, archive.raw_dir, archive.monthly_dir)
+    assert cleaned_by(keep) == [("twice",), ("x",)]
 
 
 def test_an_update_replaces_the_articles_of_a_payload_that_changed(spark, archive):
