@@ -44,7 +44,7 @@ def judge_urls(
     """
     rules = _keyed(rules)
     judged = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    judged = judged.withColumn("best", F.lit(None))
+    judged = judged.withColumns({"shape": _shape("host", "path"), "best": F.lit(None)})
     passes, page_count = max(1, math.ceil(rules.count() / rules_per_pass)), pages.count()
     for number in range(passes):
         judged = materialize(judged) if number else judged
@@ -56,7 +56,7 @@ def judge_urls(
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
-    """Give each rule its `key`, `blocked`, and its `shape`: host labels and path length."""
+    """Give each rule its `key`, `blocked` and `shape`."""
     host, path = _lower_ascii("host"), F.coalesce("path", F.lit(""))
     well_formed = F.col("verdict").isin("allow", "block") & path.rlike(r"\A(/|\z)")
     problem = F.raise_error(F.concat_ws(" ", F.lit("malformed URL rule:"), "verdict", host, path))
@@ -64,16 +64,26 @@ def _keyed(rules: DataFrame) -> DataFrame:
     return rules.where(host != "").select(
         key.alias("key"),
         (F.col("verdict") == "block").alias("blocked"),
-        F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape"),
+        _shape(host, path).alias("shape"),
     )
 
 
+def _shape(host: Column | str, path: Column | str) -> Column:
+    """Give the number of a host's labels and the length of a path."""
+    return F.array(F.size(F.split(host, r"\.")), F.length(path))
+
+
 def _best(pages: DataFrame, page_count: int, rules: DataFrame) -> Column:
     """Make the expression for the best of these rules that fits a page, null if none does."""
     (shapes,) = rules.agg(F.to_json(F.sort_array(F.collect_set("shape")))).first()
-    # For each shape that rules have, a page has the one key by which such a rule could fit it.
-    keys = F.transform(
+    own = F.col("shape")
+    short_enough = F.filter(
         F.from_json(F.lit(shapes), "array<array<int>>"),
+        lambda shape: (shape[0] <= own[0]) & (shape[1] <= own[1]),
+    )
+    # For each of these shapes, a page has the one key by which such a rule could fit it.
+    keys = F.transform(
+        short_enough,
         lambda shape: F.concat(
             F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]),
             F.left("path", shape[1]),

@@ -51,7 +51,7 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += [None, "", "a.test/x", "://", urls[3], "http://" + "b." * 50_000 + "a.test/x/"]
     pages = frame(spark, list(enumerate(urls)), PAGES)
-    pages = with_clashes(pages, ["host", "path", "key", "best", "rule", "verdict"])
+    pages = with_clashes(pages, ["host", "path", "key", "shape", "best", "rule", "verdict"])
     judged = judge_urls(pages, frame(spark, rules, RULES), rules_per_pass=rules_per_pass)
     assert rows_of(judged) == [(n, *plain_verdict(url, rules)) for n, url in enumerate(urls)]
     assert not re.search("Join|Python|Arrow|Pandas|Exchange", physical_plan(judged))
