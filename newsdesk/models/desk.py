@@ -2,10 +2,12 @@
 
 import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsdesk.functions.text import spelling_key
+from newsdesk.functions.text import normalize_text, spelling_key, split_words
+from newsdesk.models.ballots import count_ballots
 from newsdesk.models.holdout import TEST_FROM, Predictions, report, split_by_time
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.groups import with_group_stats
@@ -13,13 +15,19 @@ from newsdesk.operators.terms import explode_words, term_frequencies
 from newsdesk.scratch import materialize
 
 SMOOTHING = 3
+MAX_BROADCAST_VOTES = 1_000_000
 
 
-def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FROM) -> Predictions:
+def predict_missing_desk(
+    articles: DataFrame,
+    test_from: datetime.date = TEST_FROM,
+    max_broadcast_votes: int = MAX_BROADCAST_VOTES,
+) -> Predictions:
     """Predict the lower-cased, trimmed desk of later rows and of rows that have none.
 
     Each word of a headline votes for the desks that used it. A headline without a known word
-    gets the commonest desk, which is also the baseline.
+    gets the commonest desk, which is also the baseline. `max_broadcast_votes` only decides how
+    the votes reach the headlines: all of them count, whatever its value.
     """
     headlines = drop_null_rows(articles, ["headline_main"])
     # Words carry a fingerprint of their headline through the shuffles rather than its whole text.
@@ -29,13 +37,9 @@ def predict_missing_desk(articles: DataFrame, test_from: datetime.date = TEST_FR
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest.label if commonest else None).cast("string")
 
-    elected = materialize(_elect(wanted, word_votes(training)))
+    elected = _elect(wanted, word_votes(training), max_broadcast_votes)
     predicted = F.coalesce("desk", fallback).alias("predicted_desk")
-    rows = materialize(
-        wanted.join(elected, "fingerprint", "left").select(
-            "id", "headline_main", "role", "label", predicted
-        )
-    )
+    rows = materialize(elected.select("id", "headline_main", "role", "label", predicted))
     hits = rows.where("role = 'test'").agg(_accuracy(rows.predicted_desk), _accuracy(fallback))
     return report(rows, "Accuracy", *hits.first())
 
@@ -48,18 +52,43 @@ def word_votes(training: DataFrame) -> DataFrame:
     """
     counts = materialize(term_frequencies(training, ["label"]))
     shares = with_group_stats(counts, "word", spread_by="label", total=(F.sum, "n"))
-    votes = shares.selectExpr(
-        "word", "label AS desk", f"bigint(1e9 * pow(n / (total + {SMOOTHING}), 2)) AS vote"
-    )
-    return materialize(votes)
+    vote = f"bigint(1e9 * pow(n / (total + {SMOOTHING}), 2)) AS vote"
+    return materialize(shares.selectExpr("word", "label AS desk", vote, "total AS uses"))
 
 
-def _elect(rows: DataFrame, votes: DataFrame) -> DataFrame:
+def _elect(rows: DataFrame, votes: DataFrame, max_broadcast_votes: int) -> DataFrame:
+    """Add each headline's winning `desk` without shuffling a row per headline and desk.
+
+    Common words vote for nearly every desk, so their votes are sent to all tasks. The other
+    words have few uses and so few desks; their votes are joined to the headlines.
+    """
+    ballots = F.collect_list(F.struct("desk", "vote")).alias("ballots")
+    by_word = materialize(votes.groupBy("word", "uses").agg(ballots))
+    is_common = F.col("uses") >= _fewest_common_uses(votes, max_broadcast_votes)
+    common, rare = by_word.where(is_common), by_word.where(~is_common)
+
     headlines = rows.select("fingerprint", "headline_main").distinct()
-    ballots = explode_words(headlines).join(votes, "word")
-    tallies = ballots.groupBy("fingerprint", "desk").agg(F.sum("vote").alias("votes"))
-    winner = F.expr("min_by(desk, struct(-votes, desk)) AS desk")
-    return tallies.groupBy("fingerprint").agg(winner)
+    others = explode_words(headlines).join(F.broadcast(common.select("word")), "word", "left_anti")
+    gathered = F.flatten(F.collect_list("ballots")).alias("ballots")
+    brought = materialize(others.join(rare, "word").groupBy("fingerprint").agg(gathered))
+    shared = rows.sparkSession.sparkContext.broadcast(common.select("word", "ballots").toArrow())
+
+    @F.arrow_udf("string")
+    def winner(words: pa.Array, own: pa.Array) -> pa.Array:
+        return count_ballots(words, own, shared.value)
+
+    desk = winner(split_words(normalize_text("headline_main")), F.coalesce("ballots", F.array()))
+    return rows.join(brought, "fingerprint", "left").withColumn("desk", desk)
+
+
+def _fewest_common_uses(votes: DataFrame, max_votes: int) -> int:
+    """Give the least power of two such that words used so often have at most `max_votes` votes."""
+    levels = votes.groupBy(F.length(F.bin("uses")).alias("bits")).count()
+    for bits, count in sorted(levels.collect(), reverse=True):
+        max_votes -= count
+        if max_votes < 0:
+            return 1 << bits
+    return 1
 
 
 def _accuracy(guess: Column) -> Column:

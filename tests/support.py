@@ -135,6 +135,23 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Compute a frame and give the uncompressed size of all that its plan shuffles."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes, total = [execution.executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def _arrow_table(rows: list, declared: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(declared))

@@ -2,12 +2,15 @@
 
 import datetime
 import math
+import random
+from collections import Counter
 from itertools import permutations, product
 from string import ascii_lowercase
 
 import pandas as pd
 import pytest
 
+from newsdesk.models import ballots
 from newsdesk.models.desk import predict_missing_desk
 from newsdesk.models.forecast import forecast_desk_volume
 from newsdesk.models.front_page import predict_front_page
@@ -53,6 +56,35 @@ def test_desk_prediction_learns_only_from_earlier_rows(spark):
     assert rows_of(untrained.rows, "predicted_desk") == [(None,), (None,)]
 
 
+@pytest.mark.parametrize("max_broadcast_votes", [0, 60, 10_000])
+def test_every_vote_counts_whether_broadcast_or_joined(spark, monkeypatch, max_broadcast_votes):
+    monkeypatch.setattr(ballots, "TALLIES_AT_ONCE", 20)
+    draw, desks = random.Random(1), ["", "arts", "metro", "zoo", "économie"]
+    words = ["word" + "".join(letters) for letters in product("abcdefghij", repeat=2)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [draw.choices(words, weights, k=draw.randrange(7)) for _ in range(400)]
+    training = [(draw.choice(desks), text) for text in texts[:100]]
+    uses = Counter(word for _, text in training for word in text)
+    counts = Counter((word, desk) for desk, text in training for word in text)
+
+    def expected(text):
+        if not any(uses[word] for word in text):
+            return max(desks, key=[desk for desk, _ in training].count)
+        shares = {desk: [counts[word, desk] / (uses[word] + 3) for word in text] for desk in desks}
+        return max(desks, key=lambda desk: sum(int(1e9 * share**2) for share in shares[desk]))
+
+    rows = [
+        {"news_desk": desk, "headline_main": " ".join(text), "pub_date": EARLY}
+        for desk, text in [*training, *((None, text) for text in texts)]
+    ]
+    result = predict_missing_desk(
+        articles_frame(spark, rows), max_broadcast_votes=max_broadcast_votes
+    )
+    assert rows_of(result.rows, "headline_main", "predicted_desk") == sorted(
+        (" ".join(text), expected(text)) for text in texts
+    )
+
+
 def test_length_prediction_beats_the_median(articles):
     predictions = predict_word_count(articles)
     rows = predictions.rows.toPandas()

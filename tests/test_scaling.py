@@ -1,18 +1,30 @@
 """Properties of the physical plans that matter only on large or skewed data."""
 
 import re
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsdesk import scratch
+from newsdesk.models.desk import predict_missing_desk
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.groups import with_group_stats
 from newsdesk.operators.payloads import explode_documents, gather_documents
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.plans.catalog import equivalent_sql, named_queries
 from newsdesk.sources.monthly import scan_articles, write_monthly_parquet
-from tests.support import articles_frame, assert_matches_sql, frame, payload, physical_plan, rows_of
+from tests.support import (
+    articles_frame,
+    assert_matches_sql,
+    frame,
+    payload,
+    physical_plan,
+    rows_of,
+    shuffled_bytes,
+)
 
 QUERIES = named_queries()
 
@@ -28,6 +40,19 @@ def large_scale(spark):
     return session
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The bytes that are shuffled for each Parquet table that the test writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, *args, **kwargs):
+        write(writer, *args, **kwargs)
+        sizes.append(shuffled_bytes(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return sizes
+
+
 def executed_plan(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     result.collect()
@@ -85,6 +110,18 @@ def test_a_hot_key_gets_its_statistics_in_many_tasks(large_scale):
     assert max(count for _, count in shares) < 5_000
 
 
+def test_desk_votes_are_not_shuffled_per_headline_and_desk(large_scale, shuffles):
+    rows = [
+        {"news_desk": f"desk {number:03}", "headline_main": "Report", "pub_date": "2023-01-01"}
+        for number in [*range(300), 7]
+    ]
+    headlines = ["Report " + "".join(word) for word in product(ascii_lowercase[:10], repeat=3)]
+    rows += [{"headline_main": headline} for headline in headlines]
+    predicted = predict_missing_desk(articles_frame(large_scale, rows)).rows
+    assert rows_of(predicted, "predicted_desk") == [("desk 007",)] * len(headlines)
+    assert 0 < sum(shuffles) < 1_000 * len(headlines)
+
+
 def test_a_long_payload_is_flattened_in_many_tasks(large_scale):
     payloads = frame(large_scale, [("2022-01", payload(*[{}] * 500))], "period string, body string")
     articles = flatten_articles(gather_documents(explode_documents(payloads), per_chunk=10))
