@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsdesk import schema
 from newsdesk.jobs.load import ARTICLES_TABLE
 from newsdesk.operators import nulls
-from newsdesk.operators.duplicates import as_single_copies, collapse_copies
+from newsdesk.operators.duplicates import as_single_copies, collapse_wide_copies
 from newsdesk.operators.timestamps import classify_dates, unreadable_dates
 from newsdesk.sources.warehouse import Warehouse
 
@@ -160,7 +160,7 @@ def _remove_nulls(
 
 
 def _one_row_per_id(articles: DataFrame, has_null_ids: bool) -> DataFrame:
-    unique = collapse_copies(articles.where(F.isnotnull("id")))
+    unique = collapse_wide_copies(articles.where(F.isnotnull("id")))
     if not has_null_ids:
         return unique
     return unique.unionByName(as_single_copies(articles.where(F.isnull("id"))))

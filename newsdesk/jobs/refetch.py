@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdesk.operators.duplicates import collapse_copies
+from newsdesk.operators.duplicates import collapse_wide_copies
 from newsdesk.operators.filters import drop_null_rows
 from newsdesk.operators.periods import period_inventory
 from newsdesk.scratch import materialize
@@ -55,4 +55,4 @@ def upsert_articles(refetched: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def _latest(articles: DataFrame) -> DataFrame:
-    return collapse_copies(drop_null_rows(articles, ["id"])).drop("copies")
+    return collapse_wide_copies(drop_null_rows(articles, ["id"])).drop("copies")

@@ -45,7 +45,7 @@ class PeriodCounts:
         # A row without keys for each period replaces even a part that has nothing left to count.
         periods = articles.select("period").distinct()
         parts = self.count(articles).unionByName(periods, allowMissingColumns=True)
-        write_monthly_parquet(parts.hint("rebalance", "period"), self.root)
+        write_monthly_parquet(parts, self.root, gather=True)
 
     def totals(self) -> DataFrame:
         """Add up all stored parts."""

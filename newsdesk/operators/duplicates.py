@@ -15,6 +15,8 @@ from newsdesk.operators.filters import quoted
 from newsdesk.operators.timestamps import cast_timestamp
 from newsdesk.scratch import materialize
 
+REPEAT_FILTER_BITS = 1 << 25
+
 
 def as_single_copies(df: DataFrame, order: str = "pub_date") -> DataFrame:
     """Give rows the shape of collapsed ones, with `order` as a time and one copy each."""
@@ -48,6 +50,30 @@ def collapse_copies(
     return winners.selectExpr(*fields, "copies")
 
 
+def collapse_wide_copies(
+    df: DataFrame, key: str = "id", filter_bits: int = REPEAT_FILTER_BITS
+) -> DataFrame:
+    """Give the rows of `collapse_copies`, but sort and shuffle only those whose key may repeat.
+
+    A pass over the keys marks the repeated ones in a bitmap of bounded size, which all tasks get.
+    An unmarked row has no copy. A row that is marked by chance is merely collapsed with itself.
+    The frame is read three times, so it should come from stored rows.
+    """
+    hashes = df.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1")
+    slots = hashes.select(F.pmod("hash", filter_bits).alias("slot"))
+    bitmap = slots.groupBy(F.expr("slot DIV 64 AS _block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS _marks")
+    )
+    slot = F.pmod(F.xxhash64(key), filter_bits)
+    marked = df.join(F.broadcast(bitmap), F.shiftright(slot, 6) == F.col("_block"), "left")
+    may_repeat = F.bit_get(F.coalesce("_marks", F.lit(0)), (slot % 64).cast("int")) == 1
+    suspects, singles = (
+        marked.where(side).drop("_block", "_marks") for side in (may_repeat, ~may_repeat)
+    )
+    counted = singles if "copies" in df.columns else as_single_copies(singles)
+    return collapse_copies(suspects, [key]).unionByName(counted)
+
+
 def dedup_keep_latest(
     df: DataFrame,
     key: str = "id",

@@ -4,6 +4,8 @@ Conversion divides each period further, into `bucket=N` folders with a bounded n
 """
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from newsdesk import filesystem, schema
 from newsdesk.operators.periods import keep_partitions_of
 from newsdesk.scratch import materialize
-from newsdesk.sources.tables import empty_table
+from newsdesk.sources.tables import COMPRESSION, empty_table
 
 PERIOD_FOLDER_PREFIX = "period="
 
@@ -20,6 +22,10 @@ PERIOD_FOLDER_PREFIX = "period="
 FEEDS_PER_BLOCK = 1_024
 BUCKETS_PER_BLOCK = 4
 
+MIN_ROWS_PER_FILE = 10_000
+MAX_OPEN_FILES = 48
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _BUCKET_FOLDERS = ["period", "bucket"]
 _REPLACE_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 
@@ -38,9 +44,17 @@ def is_streamed(spark: SparkSession, root: str) -> bool:
     return _STREAM_LOG in filesystem.list_names(spark, root)
 
 
-def write_monthly_parquet(rows: DataFrame, root: str) -> None:
-    """Write rows by `period`, replacing the periods that occur and leaving all others alone."""
-    _write(rows, root, ["period"], "overwrite", _REPLACE_FOLDERS)
+def write_monthly_parquet(rows: DataFrame, root: str, gather: bool = False) -> None:
+    """Write rows by `period`, replacing the periods that occur and leaving all others alone.
+
+    Rows are gathered by period only if a pass over that column shows that they would otherwise
+    make small files. Set `gather` to spare that pass, for rows that are costly to compute.
+    """
+    if gather or _rows_per_file(rows) < MIN_ROWS_PER_FILE:
+        _write(rows, root, ["period"], "overwrite", _REPLACE_FOLDERS)
+        return
+    with _without_sorting(rows.sparkSession):
+        _write(rows, root, ["period"], "overwrite", _REPLACE_FOLDERS, gather=False)
 
 
 def scan_periods(spark: SparkSession, root: str, declared: StructType) -> DataFrame:
@@ -101,11 +115,38 @@ def _bucket() -> Column:
     return block * BUCKETS_PER_BLOCK + F.pmod("feed_id", BUCKETS_PER_BLOCK)
 
 
+def _rows_per_file(rows: DataFrame) -> float:
+    files = rows.select(F.spark_partition_id().alias("task"), "period").groupBy("task", "period")
+    return files.count().agg(F.avg("count")).first()[0] or 0
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per folder, rather than sort its rows by folder and spill them.
+
+    Spark still sorts what goes beyond `MAX_OPEN_FILES`. A session's own limit is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _write(
-    rows: DataFrame, root: str, folders: list[str], mode: str, options: dict[str, str]
+    rows: DataFrame,
+    root: str,
+    folders: list[str],
+    mode: str,
+    options: dict[str, str],
+    gather: bool = True,
 ) -> None:
     if is_streamed(rows.sparkSession, root):
         raise ValueError(f"a stream maintains {root}, so readers would not see these rows")
     # Unclustered, every task would write a file into every folder. Spark splits a large folder.
-    clustered = rows.hint("rebalance", *folders)
-    clustered.write.mode(mode).options(**options).partitionBy(folders).parquet(root)
+    clustered = rows.hint("rebalance", *folders) if gather else rows
+    writer = clustered.write.mode(mode).options(**options).partitionBy(folders)
+    writer.parquet(root, compression=COMPRESSION)

@@ -23,6 +23,9 @@ TABLE_SCHEMAS = {
 
 MAX_INLINE_STOP_WORDS = 5_000
 
+# Stored tables are mostly text, which Spark's default, Snappy, leaves far larger.
+COMPRESSION = "zstd"
+
 
 def empty_table(spark: SparkSession, declared: StructType) -> DataFrame:
     """Give a table without rows. The limit tells the optimizer so, which spares joins with it."""

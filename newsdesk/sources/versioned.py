@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk import filesystem
-from newsdesk.sources.tables import empty_table
+from newsdesk.sources.tables import COMPRESSION, empty_table
 
 _VERSION = "_version"
 
@@ -103,7 +103,7 @@ class VersionedTable:
         self, rows: DataFrame, version: int, span: int, check: Callable | None = None
     ) -> str:
         folder = filesystem.own_folder(f"{self.root}/{version:010d}-{span:010d}")
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
         if check:
             check()
         filesystem.create_marker(self.spark, f"{self.root}/_commits/{folder.rpartition('/')[2]}")

@@ -43,6 +43,14 @@ def test_result_is_stable_under_repetition_and_reordering(spark, awkward_dir, st
     assert rows_of(step(once)) == rows_of(once) == rows_of(step(articles.repartition(7)))
 
 
+@pytest.mark.parametrize("filter_bits", [1, 100, duplicates.REPEAT_FILTER_BITS])
+def test_wide_rows_collapse_alike_however_full_the_filter_is(spark, awkward_dir, filter_bits):
+    articles = read_articles(spark, awkward_dir)
+    expected = duplicates.collapse_copies(articles)
+    actual = duplicates.collapse_wide_copies(articles, filter_bits=filter_bits)
+    assert actual.dtypes == expected.dtypes and rows_of(actual) == rows_of(expected)
+
+
 def test_conflicts_tell_null_from_empty_and_respect_list_order(spark):
     rows = [
         {"id": "equal"},

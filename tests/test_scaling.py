@@ -4,11 +4,13 @@ import re
 from itertools import product
 from string import ascii_lowercase
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsdesk import scratch
+from newsdesk.jobs.clean import clean_articles
 from newsdesk.models.desk import predict_missing_desk
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.groups import with_group_stats
@@ -16,9 +18,11 @@ from newsdesk.operators.payloads import explode_documents, gather_documents
 from newsdesk.operators.periods import keep_periods_of
 from newsdesk.plans.catalog import equivalent_sql, named_queries
 from newsdesk.sources.monthly import scan_articles, write_monthly_parquet
+from newsdesk.sources.warehouse import Warehouse
 from tests.support import (
     articles_frame,
     assert_matches_sql,
+    data_files,
     frame,
     payload,
     physical_plan,
@@ -122,6 +126,34 @@ def test_desk_votes_are_not_shuffled_per_headline_and_desk(large_scale, shuffles
     assert 0 < sum(shuffles) < 1_000 * len(headlines)
 
 
+def test_cleaning_does_not_shuffle_the_text_of_articles_without_copies(large_scale, shuffles):
+    fields = {"pub_date": "2022-01-01", "news_desk": "Arts", "headline_main": "x", "word_count": 1}
+    rows = [{"id": str(n % 490), "snippet": "word " * 1_000, **fields} for n in range(500)]
+    report = clean_articles(Warehouse.scratch(large_scale), articles_frame(large_scale, rows))
+    assert (report.rows_before, report.repeated_ids, report.rows_after) == (500, 10, 490)
+    assert 0 < sum(shuffles) < 0.1 * sum(len(row["snippet"]) for row in rows)
+
+
+@pytest.mark.parametrize(("count", "files"), [(600, 3), (60_000, 6)])
+def test_months_are_gathered_only_to_avoid_small_files(spark, tmp_path, shuffles, count, files):
+    rows = spark.range(0, count, 1, 2).selectExpr("string(id)", "'2022-0' || (id % 3 + 1) period")
+    settings = spark.conf.getAll
+    for _ in range(2):
+        write_monthly_parquet(rows, str(tmp_path))
+    assert len(data_files(tmp_path)) == files and any(shuffles) == (files == 3)
+    assert rows_of(scan_articles(spark, str(tmp_path)), "id", "period") == rows_of(rows)
+    assert spark.conf.getAll == settings
+
+
+def test_months_and_tables_are_stored_compactly(spark, tmp_path):
+    rows = articles_frame(spark, [{}])
+    write_monthly_parquet(rows, str(tmp_path / "monthly"))
+    Warehouse(spark, str(tmp_path / "tables"), database=None).rebuild_table(rows, "articles")
+    footers = [pq.read_metadata(file) for file in data_files(tmp_path)]
+    codecs = [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows]
+    assert codecs == ["ZSTD", "ZSTD"]
+
+
 def test_a_long_payload_is_flattened_in_many_tasks(large_scale):
     payloads = frame(large_scale, [("2022-01", payload(*[{}] * 500))], "period string, body string")
     articles = flatten_articles(gather_documents(explode_documents(payloads), per_chunk=10))
