@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.functions.text import STOP_WORDS
 from newsdesk.operators.terms import StopWords, top_terms, with_words
-from newsdesk.scratch import materialize
+from newsdesk.scratch import materialize, materialize_in_pieces
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +18,7 @@ MAX_ITERATIONS = 12
 MAX_TOPIC_SHARE = 0.5
 MIN_SHARE_OF_TOPICS_USED = 0.5
 LEADING_WORDS = 10
+EXAMPLES_PER_TASK = 200_000
 
 # Orders headlines by the least hash of their words, which keeps similar ones close together.
 _POSITION = "shiftleft(bigint(array_min(transform(words, w -> hash(w)))), 32) ^ hash(words)"
@@ -58,7 +59,9 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def _fit(wordings: DataFrame, topics: int, seed: int) -> KMeansModel:
     word_sets = wordings.groupBy(F.array_sort(F.array_distinct("words")).alias("words"))
-    examples = materialize(word_sets.agg(F.sum("count").alias("count")))
+    weighted = word_sets.agg(F.sum("count").alias("count"))
+    # K-means reads its cached vectors in every pass, and they are far larger than the stored words.
+    examples = materialize_in_pieces(weighted, EXAMPLES_PER_TASK)
     return KMeans(
         k=topics,
         distanceMeasure="cosine",

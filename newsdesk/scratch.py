@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsdesk import filesystem
 
@@ -73,6 +74,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_in_pieces(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Store a frame so that no task reads more than `rows_per_task` of it, without a shuffle.
+
+    Spark sizes tasks by stored bytes, which is too coarse for rows that grow manifold once read.
+    The result may belong to a session of its own, which gives every file a task.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "table")
+    df.write.option("maxRecordsPerFile", rows_per_task).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    shares = stored.groupBy(F.spark_partition_id()).count()
+    if shares.where(F.col("count") > rows_per_task).isEmpty():
+        return stored
+    own = spark.newSession()
+    whole_task = own.conf.get("spark.sql.files.maxPartitionBytes")
+    own.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    return own.read.schema(df.schema).parquet(folder)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Materialize a frame only to save computing it twice, so not where no folder is shared."""
     try:

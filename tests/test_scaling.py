@@ -6,11 +6,13 @@ from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsdesk import scratch
 from newsdesk.jobs.clean import clean_articles
+from newsdesk.models import topics
 from newsdesk.models.desk import predict_missing_desk
 from newsdesk.operators.flatten import flatten_articles
 from newsdesk.operators.groups import with_group_stats
@@ -154,6 +156,22 @@ def test_months_and_tables_are_stored_compactly(spark, tmp_path):
     assert codecs == ["ZSTD", "ZSTD"]
 
 
+def test_topics_are_learned_from_all_headlines_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    shares, fit, task = [], KMeans.fit, F.spark_partition_id()
+
+    def watched(estimator, examples):
+        shares.extend(row["count"] for row in examples.groupBy(task).count().collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    monkeypatch.setattr(topics, "EXAMPLES_PER_TASK", 50, raising=False)
+    rows = [{"headline_main": f"story{x} place{y}"} for x, y in product(ascii_lowercase, repeat=2)]
+    assigned = topics.headline_topics(articles_frame(spark, rows), str(tmp_path / "words"))
+    sizes = assigned.toPandas().topic.value_counts()
+    assert sum(shares) == len(rows) and max(shares) <= 50
+    assert sizes.sum() == len(rows) and len(sizes) >= 10 and sizes.max() <= len(rows) / 2
+
+
 def test_a_long_payload_is_flattened_in_many_tasks(large_scale):
     payloads = frame(large_scale, [("2022-01", payload(*[{}] * 500))], "period string, body string")
     articles = flatten_articles(gather_documents(explode_documents(payloads), per_chunk=10))
