@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Add up the sizes of the files under a folder, without opening them."""
+    filesystem, location = locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = locate(spark, folder)

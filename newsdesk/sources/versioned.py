@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsdesk import filesystem
+from newsdesk.operators.filters import quoted
 from newsdesk.sources.tables import COMPRESSION, empty_table
 
 _VERSION = "_version"
@@ -90,6 +91,10 @@ class VersionedTable:
         if not later:
             return base
         versioned = StructType(list(base.schema)).add(_VERSION, "long")
+        # The join below can spare the base a shuffle, but it scans the changes a second time.
+        if keys and len(later) > 1 and self._bytes(*later) >= self._bytes(oldest):
+            rows = self.spark.read.schema(versioned).parquet(oldest, *later)
+            return self._current_rows(rows, base_version=commits[0].version)
         changes = self.spark.read.schema(versioned).parquet(*later)
         if keys:
             base = base.join(changes, keys, "left_anti").select(base.columns)
@@ -99,6 +104,22 @@ class VersionedTable:
             changes = changes.groupBy(keys).agg(*[F.max_by(v, _VERSION).alias(v) for v in values])
         return base.unionByName(changes.drop(_VERSION))
 
+    def _current_rows(self, rows: DataFrame, base_version: int) -> DataFrame:
+        """Keep each key's last change, and the base rows that no change replaces.
+
+        A key has one row per folder, so no window grows with the table.
+        """
+        latest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
+        # Rows that `replace` wrote have no version.
+        is_change = F.coalesce(_VERSION, F.lit(0)) > base_version
+        has_key = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys))
+        replaced = has_key & F.first(is_change).over(latest_first)
+        current = F.when(is_change, F.row_number().over(latest_first) == 1).otherwise(~replaced)
+        return rows.withColumn("_current", current).where("_current").drop("_current", _VERSION)
+
+    def _bytes(self, *folders: str) -> int:
+        return sum(filesystem.stored_bytes(self.spark, folder) for folder in folders)
+
     def _commit(
         self, rows: DataFrame, version: int, span: int, check: Callable | None = None
     ) -> str:

@@ -102,6 +102,11 @@ def test_copies_are_reduced_before_their_only_shuffle(large_scale, tiny_dir, nam
     assert plan.count("Exchange") == 1 and "partial_" in plan and "Window" not in plan
 
 
+def test_streamed_articles_are_read_back_in_one_scan_and_one_shuffle(large_scale, tiny_dir):
+    plan = executed_plan(large_scale, tiny_dir, "stream_latest_articles")
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1) and "snippet" not in plan
+
+
 def test_word_sketches_merge_although_most_tasks_have_none(spark, large_scale, tiny_dir):
     query = QUERIES["approx_frequent_words"]
     assert rows_of(query(large_scale, tiny_dir)) == rows_of(query(spark, tiny_dir)) != []

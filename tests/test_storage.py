@@ -35,6 +35,23 @@ def test_later_rows_replace_earlier_ones_without_rewriting_them(spark, tmp_path)
     assert first_files < data_files(tmp_path)
 
 
+@pytest.mark.parametrize(("untouched", "scans"), [(0, 1), (50_000, 3)])
+def test_small_and_large_bases_treat_odd_keys_alike(spark, tmp_path, untouched, scans):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    base = pairs(spark, (None, 1), (None, 1), ("", 1), ("a", 1), ("a", 1), ("b", 1), ("b", 1))
+    others = spark.range(untouched).selectExpr("md5(string(id))", "0")
+    table.replace(base.union(others).coalesce(1))
+    table.upsert(pairs(spark, (None, 2), ("", 2), ("a", 2), ("a", 2)))
+    table.upsert(pairs(spark))
+    table.upsert(pairs(spark, (None, 4), ("", None)))
+
+    current = table.read().where("value IS DISTINCT FROM 0")
+    keyless = [(None, 1), (None, 1), (None, 4)]
+    assert rows_of(current) == [*keyless, ("", None), ("a", 2), ("b", 1), ("b", 1)]
+    assert physical_plan(current).count("FileScan") == scans
+    assert ("BroadcastHashJoin" in physical_plan(current)) == bool(untouched)
+
+
 def test_writes_are_folded_in_tiers_without_changing_rows_or_version(spark, tmp_path):
     table, files = VersionedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
     for step in range(1, 8):
