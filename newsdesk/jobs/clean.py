@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from newsdesk import schema
 from newsdesk.jobs.load import ARTICLES_TABLE
 from newsdesk.operators import nulls
-from newsdesk.operators.duplicates import as_single_copies, collapse_wide_copies
-from newsdesk.operators.timestamps import classify_dates, unreadable_dates
+from newsdesk.operators.duplicates import (
+    REPEAT_FILTER_BITS,
+    as_single_copies,
+    collapse_wide_copies,
+    key_hash,
+    mark_repeats,
+)
+from newsdesk.operators.timestamps import classify_dates, has_unreadable_date, unreadable_dates
+from newsdesk.scratch import reusable, reusable_by_task, scratch_scope
 from newsdesk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,6 +28,9 @@ log = logging.getLogger(__name__)
 CLEAN_TABLE = "articles_clean"
 REJECTED_SUFFIX = "_rejected"
 
+# Writing a row costs several times as much as scanning it, so only a small excerpt is stored.
+MAX_EXCERPT_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -93,6 +103,14 @@ class CleaningReport:
         return "\n".join(lines)
 
 
+class _SourceCounts(NamedTuple):
+    """The source's `count` of rows for each pattern of nulls and for each repeated id's `hash`."""
+
+    patterns: DataFrame
+    repeated: DataFrame
+    marked_share: float
+
+
 def clean_articles(
     warehouse: Warehouse,
     source: str | DataFrame = ARTICLES_TABLE,
@@ -110,16 +128,27 @@ def clean_articles(
             raise ValueError(f"cleaning would replace its own source, {source!r}")
         source = warehouse.table(source)
 
-    complete, policy = _remove_nulls(source, rules.max_null_share)
-    classified = classify_dates(complete, strict=rules.strict_dates)
-    readable = classified.where("outcome != 'unreadable'").select(complete.columns)
+    with scratch_scope(source.sparkSession):
+        report = _write_tables(warehouse, source, target, rejected_table, rules)
+    log.info("Cleaned into %s\n%s", target, report)
+    return report
+
+
+def _write_tables(
+    warehouse: Warehouse, source: DataFrame, target: str, rejected_table: str, rules: CleaningRules
+) -> CleaningReport:
+    keeps_nulls = rules.max_null_share is None
+    counts = _count_source(source.select("id") if keeps_nulls else source)
+    complete, policy = _remove_nulls(source, rules.max_null_share, counts.patterns)
+    excerpt = _excerpt(complete, counts)
+    readable, readable_excerpt = _readable(complete), _readable(excerpt, rules.strict_dates)
 
     # The counts are taken while the tables are written, so the report costs no scan of its own.
     rejected, copies, saved = Observation(), Observation(), Observation()
-    set_aside = unreadable_dates(complete).observe(rejected, F.expr("count(*) AS n"))
+    set_aside = unreadable_dates(excerpt).observe(rejected, F.expr("count(*) AS n"))
     warehouse.rebuild_table(set_aside, rejected_table)
 
-    unique = _one_row_per_id(readable, has_null_ids=rules.max_null_share is None).observe(
+    unique = _one_row_per_id(readable, readable_excerpt, counts.repeated, keeps_nulls).observe(
         copies, F.expr("sum(copies) AS n"), F.expr("count_if(copies > 1) AS repeated")
     )
     cleaned = (unique.where("copies = 1") if rules.dedup == "purge" else unique).drop("copies")
@@ -132,7 +161,7 @@ def clean_articles(
     counted = cleaned.observe(saved, F.expr("count(*) AS n"), null_cells)
     warehouse.rebuild_table(counted, target, check_no_nulls)
 
-    report = CleaningReport(
+    return CleaningReport(
         decisions=policy.decisions,
         null_cells_before=policy.null_cells,
         null_cells_after=saved.get["total_null_cells"],
@@ -141,26 +170,67 @@ def clean_articles(
         rows_before=copies.get["n"] or 0,
         rows_after=saved.get["n"],
     )
-    log.info("Cleaned into %s\n%s", target, report)
-    return report
 
 
 def _article_columns(df: DataFrame) -> list[str]:
     return [column for column in df.columns if column in schema.ARTICLE_COLUMNS]
 
 
+def _count_source(articles: DataFrame) -> _SourceCounts:
+    """Count patterns and ids in one scan, and estimate the share of rows that will be marked.
+
+    Ids are thus counted before any row is removed. That may mark a row too many, never too few.
+    """
+    pattern = nulls.null_pattern(_article_columns(articles))
+    id_hash = F.when(F.isnotnull("id"), key_hash("id"))
+    # Each article counts once under its pattern and once, with an empty pattern, under its hash.
+    keys = F.stack(F.lit(2), pattern, F.expr("0L"), F.lit(""), id_hash).alias("pattern", "hash")
+    groups = articles.select(keys).groupBy("pattern", "hash").count()
+    counts = reusable(groups.where("pattern != '' OR (hash IS NOT NULL AND count > 1)"))
+    rows, copies, repeated_ids = counts.selectExpr(
+        "sum(if(pattern != '', count, 0))",
+        "sum(if(pattern = '', count, 0))",
+        "count_if(pattern = '')",
+    ).first()
+    return _SourceCounts(
+        patterns=counts.where("pattern != ''").drop("hash"),
+        repeated=counts.where("pattern = ''").drop("pattern"),
+        marked_share=copies / rows + repeated_ids / REPEAT_FILTER_BITS if rows else 0,
+    )
+
+
 def _remove_nulls(
-    articles: DataFrame, max_null_share: float | None
+    articles: DataFrame, max_null_share: float | None, patterns: DataFrame
 ) -> tuple[DataFrame, nulls.NullPolicy]:
     columns = _article_columns(articles)
     if max_null_share is None:
         null_cells = nulls.total_null_cells(articles.select(columns)).first()[0]
         return articles, nulls.NullPolicy([], null_cells)
-    return nulls.apply_null_policy(articles, columns, max_null_share, schema.CORE_COLUMNS)
+    return nulls.apply_null_policy(articles, columns, max_null_share, schema.CORE_COLUMNS, patterns)
+
+
+def _excerpt(articles: DataFrame, counts: _SourceCounts) -> DataFrame:
+    """Give at least the rows that have an unreadable date or may have a copy.
+
+    If they are few, one scan stores them for both uses. Otherwise each use scans the source.
+    """
+    if counts.marked_share > MAX_EXCERPT_SHARE:
+        return articles
+    marked = mark_repeats(articles, counts.repeated)
+    wanted = marked.where(F.col("_may_repeat") | has_unreadable_date(articles))
+    return reusable_by_task(wanted.drop("_may_repeat"))
+
+
+def _readable(articles: DataFrame, strict: bool = False) -> DataFrame:
+    classified = classify_dates(articles, strict=strict)
+    return classified.where("outcome != 'unreadable'").select(articles.columns)
 
 
-def _one_row_per_id(articles: DataFrame, has_null_ids: bool) -> DataFrame:
-    unique = collapse_wide_copies(articles.where(F.isnotnull("id")))
+def _one_row_per_id(
+    articles: DataFrame, excerpt: DataFrame, repeated: DataFrame, has_null_ids: bool
+) -> DataFrame:
+    keyed, keyed_excerpt = (rows.where(F.isnotnull("id")) for rows in (articles, excerpt))
+    unique = collapse_wide_copies(keyed, repeated=repeated, excerpt=keyed_excerpt)
     if not has_null_ids:
         return unique
     return unique.unionByName(as_single_copies(articles.where(F.isnull("id"))))

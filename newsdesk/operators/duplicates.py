@@ -50,26 +50,51 @@ def collapse_copies(
     return winners.selectExpr(*fields, "copies")
 
 
-def collapse_wide_copies(
-    df: DataFrame, key: str = "id", filter_bits: int = REPEAT_FILTER_BITS
+def key_hash(key: str = "id") -> Column:
+    """Give the `hash` that stands for a key while repeats are looked for."""
+    return F.xxhash64(key).alias("hash")
+
+
+def mark_repeats(
+    df: DataFrame, repeated: DataFrame, key: str = "id", filter_bits: int = REPEAT_FILTER_BITS
 ) -> DataFrame:
-    """Give the rows of `collapse_copies`, but sort and shuffle only those whose key may repeat.
+    """Set `_may_repeat` on the rows whose `key_hash` is in `repeated`, and by chance on others.
 
-    A pass over the keys marks the repeated ones in a bitmap of bounded size, which all tasks get.
-    An unmarked row has no copy. A row that is marked by chance is merely collapsed with itself.
-    The frame is read three times, so it should come from stored rows.
+    The hashes reach all tasks as a bitmap of bounded size, so the rows are not shuffled.
     """
-    hashes = df.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1")
-    slots = hashes.select(F.pmod("hash", filter_bits).alias("slot"))
+    slots = repeated.select(F.pmod("hash", filter_bits).alias("slot"))
     bitmap = slots.groupBy(F.expr("slot DIV 64 AS _block")).agg(
         F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS _marks")
     )
-    slot = F.pmod(F.xxhash64(key), filter_bits)
+    slot = F.pmod(key_hash(key), filter_bits)
     marked = df.join(F.broadcast(bitmap), F.shiftright(slot, 6) == F.col("_block"), "left")
     may_repeat = F.bit_get(F.coalesce("_marks", F.lit(0)), (slot % 64).cast("int")) == 1
-    suspects, singles = (
-        marked.where(side).drop("_block", "_marks") for side in (may_repeat, ~may_repeat)
-    )
+    return marked.withColumn("_may_repeat", may_repeat).drop("_block", "_marks")
+
+
+def collapse_wide_copies(
+    df: DataFrame,
+    key: str = "id",
+    filter_bits: int = REPEAT_FILTER_BITS,
+    repeated: DataFrame | None = None,
+    excerpt: DataFrame | None = None,
+) -> DataFrame:
+    """Give the rows of `collapse_copies`, but sort and shuffle only those whose key may repeat.
+
+    A pass over the keys finds the repeated ones for `mark_repeats`. An unmarked row has no copy.
+    A row that is marked by chance is merely collapsed with itself.
+
+    The frame is read three times, so it should come from stored rows. Each of two arguments spares
+    a pass: `repeated` has at least the hashes of all repeated keys, `excerpt` all marked rows.
+    """
+    if repeated is None:
+        repeated = df.groupBy(key_hash(key)).count().where("count > 1")
+
+    def marked(rows: DataFrame, condition: str) -> DataFrame:
+        return mark_repeats(rows, repeated, key, filter_bits).where(condition).drop("_may_repeat")
+
+    suspects = marked(df if excerpt is None else excerpt, "_may_repeat")
+    singles = marked(df, "NOT _may_repeat")
     counted = singles if "copies" in df.columns else as_single_copies(singles)
     return collapse_copies(suspects, [key]).unionByName(counted)
 

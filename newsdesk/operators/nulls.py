@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -98,21 +98,31 @@ def drop_sparse_columns(df: DataFrame, max_null_share: float = MAX_NULL_SHARE) -
     return df.drop(*[row.column_name for row in sparse.collect()])
 
 
+def null_pattern(columns: Sequence[str]) -> Column:
+    """Spell a row's `pattern` of nulls, with 1 for a column that is null and 0 for the others."""
+    digits = [F.when(F.isnull(quoted(column)), "1").otherwise("0") for column in columns]
+    return F.concat(*digits).alias("pattern")
+
+
 def decide_null_policy(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     max_null_share: float = MAX_NULL_SHARE,
     protect: Collection[str] = (),
     max_local_patterns: int = MAX_LOCAL_PATTERNS,
+    patterns: DataFrame | None = None,
 ) -> NullPolicy:
     """Decide, column by column, whether to drop the column or the rows that are null in it.
 
     A column goes if it is null in more than `max_null_share` of the rows still left, unless it
     is protected. Each decision thus depends on the earlier ones. To spare a scan per column,
     rows are counted once per pattern of nulls, and all decisions are made on those counts.
+    A caller that already has the `count` of rows by `null_pattern` passes it as `patterns`.
     """
     columns = list(columns or df.columns)
-    tally = _pattern_tally(df, columns, max_local_patterns)
+    if patterns is None:
+        patterns = df.groupBy(null_pattern(columns)).count()
+    tally = _pattern_tally(patterns, columns, max_local_patterns)
     required: list[int] = []
     rows, nulls = tally(required)
     null_cells = sum(nulls)
@@ -136,21 +146,21 @@ def apply_null_policy(
     columns: Sequence[str] | None = None,
     max_null_share: float = MAX_NULL_SHARE,
     protect: Collection[str] = (),
+    patterns: DataFrame | None = None,
 ) -> tuple[DataFrame, NullPolicy]:
     """Give the table without a null in the examined columns, and the decisions that led there."""
-    policy = decide_null_policy(df, columns, max_null_share, protect)
+    policy = decide_null_policy(df, columns, max_null_share, protect, patterns=patterns)
     complete = drop_null_rows(df, policy.columns_with(DROP_ROWS))
     return complete.drop(*policy.columns_with(DROP_COLUMN)), policy
 
 
 def _pattern_tally(
-    df: DataFrame, columns: Sequence[str], max_local_patterns: int
+    counts: DataFrame, columns: Sequence[str], max_local_patterns: int
 ) -> Callable[[Sequence[int]], tuple[int, list[int]]]:
     """Give a function that counts rows and nulls among the rows that have the required columns."""
     positions = range(len(columns))
-    flags = [f"{quoted(column)} IS NULL AS null_{i}" for i, column in enumerate(columns)]
-    flagged = df.selectExpr(flags)
-    patterns = flagged.groupBy(flagged.columns).count()
+    flags = [f"substr(pattern, {i + 1}, 1) = '1' AS null_{i}" for i in positions]
+    patterns = counts.selectExpr(*flags, "count")
     # There are usually a few hundred patterns, but there can be 2 ** len(columns).
     few = patterns.limit(max_local_patterns + 1).collect()
 

@@ -1,6 +1,6 @@
 """Turning publication dates from text into times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,11 +12,16 @@ class UnreadableDateError(ValueError):
     """A strict cast met text that is no ISO-8601 time."""
 
 
+def has_unreadable_date(df: DataFrame, column: str = "pub_date") -> Column:
+    """Give the condition by which `unreadable_dates` keeps a row."""
+    if not _is_text(df, column):
+        return F.lit(False)
+    return F.isnotnull(column) & F.isnull(parse_timestamp(column))
+
+
 def unreadable_dates(df: DataFrame, column: str = "pub_date") -> DataFrame:
     """Keep the rows whose date text is present but cannot be read."""
-    if not _is_text(df, column):
-        return df.limit(0)
-    return df.where(F.isnotnull(column) & F.isnull(parse_timestamp(column)))
+    return df.where(has_unreadable_date(df, column))
 
 
 def cast_timestamp(df: DataFrame, column: str = "pub_date", strict: bool = True) -> DataFrame:

@@ -87,7 +87,11 @@ def materialize_in_pieces(df: DataFrame, rows_per_task: int) -> DataFrame:
     shares = stored.groupBy(F.spark_partition_id()).count()
     if shares.where(F.col("count") > rows_per_task).isEmpty():
         return stored
-    own = spark.newSession()
+    return _read_file_by_file(df, folder)
+
+
+def _read_file_by_file(df: DataFrame, folder: str) -> DataFrame:
+    own = df.sparkSession.newSession()
     whole_task = own.conf.get("spark.sql.files.maxPartitionBytes")
     own.conf.set("spark.sql.files.openCostInBytes", whole_task)
     return own.read.schema(df.schema).parquet(folder)
@@ -101,6 +105,18 @@ def reusable(df: DataFrame) -> DataFrame:
         return df
 
 
+def reusable_by_task(df: DataFrame) -> DataFrame:
+    """Like `reusable`, but no task reads more of the frame than one task wrote.
+
+    Spark would otherwise pack the small files of a filtered table into a few large tasks.
+    """
+    stored = reusable(df)
+    if stored is df:
+        return df
+    # The empty side keeps the result in the caller's session, with the caller's settings.
+    return df.limit(0).union(_read_file_by_file(df, _table_folders[stored]))
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the storage of frames that `materialize` gave and that nothing will read again."""
     for table in tables:

@@ -1,13 +1,14 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from newsdesk import scratch
 from newsdesk.analyses import headlines, length, volume
 from newsdesk.jobs.analyse import analyse_articles
 from newsdesk.jobs.clean import CleaningRules, clean_articles
 from newsdesk.operators.timestamps import UnreadableDateError
 from newsdesk.sources.tables import read_articles
 from newsdesk.sources.warehouse import Warehouse
-from tests.support import frame, rows_of
+from tests.support import data_files, frame, rows_of
 
 COLUMNS = """
     id string, pub_date string, news_desk string, subsection_name string,
@@ -78,6 +79,70 @@ def test_a_table_of_which_nothing_is_left(spark, tmp_path, rows):
     assert (report.repeated_ids, report.rows_before, report.rows_after) == (0, 0, 0)
 
 
+def among_single_articles(spark, count):
+    singles = [(str(n), "2022-01-01", "Arts", None, "Single", 1, "2022-01") for n in range(count)]
+    odd = [
+        *[("d", "unknown", "Metro", None, "Rejected twice", 1, "2022-01")] * 2,
+        ("e", "", "Metro", None, "Rejected alone", 1, "2022-01"),
+        (None, "unknown", "Metro", None, "Rejected without id", 1, "2022-01"),
+        ("f", "2022-01-01", "Metro", None, "Complete", 1, "2022-01"),
+        ("f", "2022-01-02", "Metro", None, None, 1, "2022-01"),
+    ]
+    return frame(spark, [*ROWS, *odd, *singles], COLUMNS)
+
+
+@pytest.mark.parametrize(("singles", "scans"), [(500, 3), (5, 4)])
+def test_cleaning_shares_its_scans_of_the_source(spark, tmp_path, singles, scans):
+    source, rows_read = among_single_articles(spark, singles), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    clean_articles(Warehouse(spark, str(tmp_path), None), source.mapInArrow(counted, source.schema))
+    assert rows_read.value == scans * source.count()
+
+
+@pytest.mark.parametrize("singles", [500, 5])
+@pytest.mark.parametrize(
+    ("max_null_share", "kept", "rejected", "repeated"),
+    [
+        (0.1, ["", "Complete", "Newer"], [*"bdde"], 1),
+        (None, [None, "", "Newer", "No id", "No id", "Undated"], [None, *"bdde"], 2),
+    ],
+)
+def test_odd_rows_fare_alike_whether_rare_or_common(
+    spark, tmp_path, singles, max_null_share, kept, rejected, repeated
+):
+    warehouse, source = Warehouse(spark, str(tmp_path), None), among_single_articles(spark, singles)
+    scratch_files = data_files(scratch.shared_folder(spark).removeprefix("file:"))
+    report = clean_articles(warehouse, source, rules=CleaningRules(max_null_share))
+
+    assert [text for text in cleaned_headlines(warehouse) if text != "Single"] == kept
+    assert [key for key, *_ in rows_of(warehouse.table("articles_clean_rejected"))] == rejected
+    assert (report.repeated_ids, report.rows_removed) == (repeated, repeated)
+    assert (report.unreadable_dates, report.rows_after) == (len(rejected), singles + len(kept))
+    assert data_files(scratch.shared_folder(spark).removeprefix("file:")) == scratch_files
+
+
+def test_a_rare_unreadable_date_fails_strict_cleaning(spark, tmp_path):
+    warehouse, source = Warehouse(spark, str(tmp_path), None), among_single_articles(spark, 500)
+    with pytest.raises(UnreadableDateError):
+        clean_articles(warehouse, source, rules=CleaningRules(strict_dates=True))
+    assert not data_files(tmp_path)
+
+
+def test_cleaning_needs_no_shared_folder(spark, tmp_path, monkeypatch):
+    def unconfigured(_):
+        raise scratch.NoSharedFolder
+
+    monkeypatch.setattr(scratch, "shared_folder", unconfigured)
+    warehouse, source = Warehouse(spark, str(tmp_path), None), among_single_articles(spark, 500)
+    report = clean_articles(warehouse, source)
+    assert (report.unreadable_dates, report.repeated_ids, report.rows_after) == (4, 1, 503)
+
+
 def test_strict_cleaning_fails_before_it_writes(warehouse):
     clean_articles(warehouse, rules=CleaningRules(dedup="purge"))
     with pytest.raises(UnreadableDateError):

@@ -141,6 +141,12 @@ def test_cleaning_does_not_shuffle_the_text_of_articles_without_copies(large_sca
     assert 0 < sum(shuffles) < 0.1 * sum(len(row["snippet"]) for row in rows)
 
 
+def test_a_stored_excerpt_is_not_packed_into_larger_tasks(large_scale):
+    excerpt = scratch.reusable_by_task(large_scale.range(0, 6_400, 1, 64).where("id % 10 = 0"))
+    assert rows_of(excerpt.groupBy(F.spark_partition_id()).count(), "count") == [(10,)] * 64
+    assert excerpt.sparkSession is large_scale
+
+
 @pytest.mark.parametrize(("count", "files"), [(600, 3), (60_000, 6)])
 def test_months_are_gathered_only_to_avoid_small_files(spark, tmp_path, shuffles, count, files):
     rows = spark.range(0, count, 1, 2).selectExpr("string(id)", "'2022-0' || (id % 3 + 1) period")
