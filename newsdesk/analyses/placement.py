section_rollup: shuffle each id once instead of once per depth

Symptom: The section totals shuffled as much as the whole articles table holds, although they read only four of its columns.
Evidence: The distinct count inside the rollup sent every id once for each of the three depths: 3,630,375 rows and 94 MB for 1,245,431 articles.
Fix: Gather each id's subsections in one aggregation, count the id once in every total it belongs to, and add these few counts to a rollup that carries no ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 216 -> 233 s, shuffle 1.02 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 68 MB; at 6 GB of input CPU 672 -> 717 s, shuffle 6.17 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.73 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 68 MB; with hot keys, at 1 GB of input CPU 202 -> 212 s, shuffle 1.02 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 68 MB.

@@ -12,18 +12,42 @@ IS_FRONT_PAGE = "print_section = 'A' AND print_page = '1'"
 
 def section_rollup(articles: DataFrame) -> DataFrame:
     """Total the archive at `depth` 0, each section at depth 1 and each subsection at depth 2."""
-    rows = articles.selectExpr("section_name", "subsection_name", "id", "word_count", "1L AS n")
+    rows = articles.selectExpr("section_name", "subsection_name", "word_count", "1L AS n")
     # A rollup of nothing has no grand total, so one weightless row always takes part.
     rows = rows.unionByName(rows.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
+    # A distinct count within the rollup would shuffle every id once for each depth.
+    rows = rows.unionByName(_count_ids(articles), allowMissingColumns=True)
+    depth = F.expr("2 - grouping(section_name) - grouping(subsection_name)")
+    counted_ids = F.when(depth >= F.col("counts_from"), F.col("ids"))
     totals = rows.rollup("section_name", "subsection_name").agg(
-        F.expr("2 - grouping(section_name) - grouping(subsection_name) AS depth"),
+        depth.alias("depth"),
         F.sum("n").alias("article_count"),
-        F.count_distinct("id").alias("distinct_ids"),
+        F.coalesce(F.sum(counted_ids), F.lit(0)).alias("distinct_ids"),
         F.avg("word_count").alias("avg_word_count"),
     )
     return totals.where("article_count > 0 OR depth = 0").selectExpr("depth", "* EXCEPT (depth)")
 
 
+def _count_ids(articles: DataFrame) -> DataFrame:
+    """Count each subsection's distinct `ids`, split by the depth that an id `counts_from`.
+
+    An id's first subsection counts at every depth, its first in another section from depth 1,
+    and any further one at depth 2 only. No total thus counts an id twice.
+    """
+    places = F.sort_array(F.collect_set(F.struct("section_name", "subsection_name")))
+    same_section = F.expr("get(places, pos - 1).section_name <=> place.section_name")
+    counts_from = F.when(F.col("pos") == 0, 0).when(same_section, 2).otherwise(1)
+    return (
+        drop_null_rows(articles, ["id"])
+        .groupBy("id")
+        .agg(places.alias("places"))
+        .select("places", F.posexplode("places").alias("pos", "place"))
+        .groupBy("place", counts_from.alias("counts_from"))
+        .agg(F.count("*").alias("ids"))
+        .select("place.*", "counts_from", "ids")
+    )
+
+
 def print_prominence(articles: DataFrame) -> DataFrame:
     """Tell per desk and year how many articles reach print and the front page."""
     pub_year = F.year(utc_date("pub_date")).alias("pub_year")

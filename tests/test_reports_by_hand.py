@@ -186,6 +186,30 @@ def test_section_rollup_tells_totals_from_null_and_empty_names(run):
     ]
 
 
+def test_section_rollup_counts_an_id_once_in_each_total_that_it_belongs_to(run):
+    rows = table(
+        "section_name subsection_name id word_count",
+        *[("World", "Asia", "a", 10)] * 2,
+        ("World", "Europe", "a", 40),
+        (None, "Asia", "a", None),
+        (None, None, "a", None),
+        (None, None, "", 30),
+        ("World", "Europe", "b", None),
+        *[("", None, None, 0)] * 2,
+    )
+    assert run("section_rollup", rows) == [
+        (0, None, None, 9, 3, 15),
+        (1, None, None, 3, 2, 30),
+        (1, "", None, 2, 0, 0),
+        (1, "World", None, 4, 2, 20),
+        (2, None, None, 2, 2, 30),
+        (2, None, "Asia", 1, 1, None),
+        (2, "", None, 2, 0, 0),
+        (2, "World", "Asia", 2, 1, 10),
+        (2, "World", "Europe", 2, 2, 40),
+    ]
+
+
 def test_late_articles_by_period_give_signed_lags(run):
     days = ["2021-11-30", "2022-01-15", "2022-01-15", "2022-01-31T23:00:00-0100", "unknown"]
     rows = table("period pub_date", *(("2022-01", day) for day in days), ("2022-13", days[1]))

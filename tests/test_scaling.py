@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newsdesk import scratch
+from newsdesk.analyses.placement import section_rollup
 from newsdesk.jobs.clean import clean_articles
 from newsdesk.models import topics
 from newsdesk.models.desk import predict_missing_desk
@@ -121,6 +122,22 @@ def test_a_hot_key_gets_its_statistics_in_many_tasks(large_scale):
     assert max(count for _, count in shares) < 5_000
 
 
+def articles_in_sections(spark, article_id):
+    return spark.range(0, 6_000, 1, 4).selectExpr(
+        f"rpad(string({article_id}), 1000, '.') AS id",
+        "string(id % 2) AS section_name",
+        "string(id % 5) AS subsection_name",
+        "id AS word_count",
+    )
+
+
+@pytest.mark.parametrize(("article_id", "ids"), [("id", 6_000), ("if(id % 3 = 0, id, -1)", 2_001)])
+def test_the_section_rollup_shuffles_each_id_about_once(large_scale, article_id, ids):
+    totals = section_rollup(articles_in_sections(large_scale, article_id))
+    assert 0 < shuffled_bytes(totals) < 1.5 * 1_000 * ids
+    assert rows_of(totals.where("depth = 0"), "article_count", "distinct_ids") == [(6_000, ids)]
+
+
 def test_desk_votes_are_not_shuffled_per_headline_and_desk(large_scale, shuffles):
     rows = [
         {"news_desk": f"desk {number:03}", "headline_main": "Report", "pub_date": "2023-01-01"}
